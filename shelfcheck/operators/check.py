@@ -1,0 +1,114 @@
+"""How a check is declared, and how one or several are evaluated."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcheck.dates import DateRange
+from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Comparison, Thresholds
+from shelfcheck.functions.keys import none_null
+from shelfcheck.functions.measures import Measure
+from shelfcheck.operators.compare import Regions, in_regions, measure_both_days, pair_days
+from shelfcheck.operators.tallies import product_tallies
+
+
+@dataclass(frozen=True, eq=False)
+class Check:
+    """A measure compared day over day by some keys, and the rule for reporting a key.
+
+    Call it with a history and a run date to get the reported keys.
+
+    Attributes:
+        tallies: restates the history as the amounts that `measure` adds up.
+        regroup: an aggregation that the tallies go through before they are compared.
+        where: a SQL condition that chooses the tallies that count.
+        values: the columns of the comparison that are reported.
+        keep_null_keys: whether a key with a null in it can be reported.
+        labels: the names under which the check shows some of its columns.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    measure: Measure
+    rule: Callable[[Thresholds, Comparison], Column]
+    tallies: Callable[[DataFrame], DataFrame] = product_tallies
+    regroup: Callable[[DataFrame], DataFrame] | None = None
+    where: str = "true"
+    values: tuple[str, ...] = ("tday", "yday")
+    keep_null_keys: bool = False
+    labels: Mapping[str, str] = field(default_factory=dict)
+
+    def __call__(
+        self,
+        history: DataFrame,
+        run_date: date,
+        regions: Regions = None,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    ) -> DataFrame:
+        reported = self.evaluate(in_regions(self.tallies(history), regions), run_date, thresholds)
+        return reported.drop("run_date").withColumnsRenamed(dict(self.labels))
+
+    def evaluate(self, tallies: DataFrame, run_dates: date | DateRange, thresholds: Thresholds) -> DataFrame:
+        """`run_date`, keys and values of what the check reports, from tallies at any finer grain."""
+        if self.regroup is not None:
+            tallies = self.regroup(tallies)
+        days = Comparison.of()
+        return (
+            pair_days(tallies, run_dates)
+            .where(F.expr(self.where) & self.has_valid_key())
+            .groupBy("run_date", *self.keys)
+            .agg(*measure_both_days(self.measure))
+            .where(self.rule(thresholds, days))
+            .select("run_date", *self.keys, *days.columns(self.values))
+        )
+
+    def has_valid_key(self) -> Column:
+        return none_null(() if self.keep_null_keys else self.keys)
+
+
+def evaluate_together(
+    checks: Sequence[Check], tallies: DataFrame, run_dates: date | DateRange, thresholds: Thresholds
+) -> DataFrame:
+    """Evaluate several checks in one aggregation, with a grouping set for each different key.
+
+    Returns `run_date`, every key column, `check_name` and every reported value as a double. Keys
+    and values that a row's check does not have are null.
+    """
+    if any(check.regroup is not None for check in checks):
+        raise ValueError("a check that regroups its tallies must be evaluated by itself")
+    keys = list(dict.fromkeys(key for check in checks for key in check.keys))
+    values = list(dict.fromkeys(value for check in checks for value in check.values))
+    key_sets = [["run_date", *key_set] for key_set in dict.fromkeys(check.keys for check in checks)]
+
+    aggregates = [F.grouping_id().alias("key_set")]
+    findings = []
+    for number, check in enumerate(checks):
+        prefix = f"check{number}_"
+        aggregates += measure_both_days(check.measure, check.where, prefix)
+        days = Comparison.of(f"{prefix}tday", f"{prefix}yday")
+        is_own_group = F.col("key_set") == _grouping_id(keys, check.keys)
+        is_reported = is_own_group & check.has_valid_key() & check.rule(thresholds, days)
+        findings.append(F.when(is_reported, _finding(check, days, values)))
+
+    measured = pair_days(tallies, run_dates).groupingSets(key_sets, "run_date", *keys).agg(*aggregates)
+    return (
+        measured.select("run_date", *keys, F.explode(F.array(*findings)).alias("finding"))
+        .where("finding IS NOT NULL")
+        .select("run_date", *keys, "finding.*")
+    )
+
+
+def _grouping_id(all_keys: Sequence[str], key_set: Sequence[str]) -> int:
+    """The value of `grouping_id()` for a key set: a bit for each key left out, the last key lowest."""
+    return sum(1 << bit for bit, key in enumerate(reversed(all_keys)) if key not in key_set)
+
+
+def _finding(check: Check, days: Comparison, values: Sequence[str]) -> Column:
+    shown = {name: getattr(days, name) if name in check.values else F.lit(None) for name in values}
+    doubles = (value.cast("double").alias(name) for name, value in shown.items())
+    return F.struct(F.lit(check.name).alias("check_name"), *doubles)

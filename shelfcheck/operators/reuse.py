@@ -1,0 +1,16 @@
+"""Letting several branches of one plan read the same shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def shared(aggregate: DataFrame) -> DataFrame:
+    """The same rows, scanned and shuffled once however many branches of a plan read them.
+
+    Spark reuses a shuffle only between identical subplans, and makes them differ by pushing each
+    branch's filters and column list down to the scan. Packing every row into a one-element array
+    and unpacking it again stops that. Unlike a cache, it holds no memory and needs no release.
+    Apply the filters that all branches share before this call.
+    """
+    return aggregate.selectExpr("inline(array(struct(*)))")
