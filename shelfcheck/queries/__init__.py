@@ -6,3 +6,36 @@ Queries that store something do so in a new scratch folder and return what they
 Where SQL can state a result, a `*_SQL` constant beside the query does so for DuckDB, for the default
 arguments and over the raw tables. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from shelfcheck.queries import (
+    catalog,
+    checks,
+    drilldown,
+    exceptions,
+    integrity,
+    listings,
+    loads,
+    models,
+    reports,
+    search,
+    trends,
+)
+
+_MODULES = (catalog, checks, drilldown, exceptions, integrity, listings, loads, models, reports, search, trends)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All ready-made queries."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -40,7 +40,8 @@ def write_customer_csv(rows: DataFrame, path: str, max_rows_per_task: int = 1_00
 def _write_whole(rows: DataFrame, path: str) -> None:
     # The writer leaves the partition column out of the files, hence the copy.
     writer = rows.withColumn("customer", F.col("customers_id")).repartition("customer").write
-    writer.partitionBy("customer").options(**_DIALECT).csv(path, "overwrite", compression="gzip", header=True)
+    writer = writer.partitionBy("customer").options(partitionOverwriteMode="static", **_DIALECT)
+    writer.csv(path, mode="overwrite", compression="gzip", header=True)
 
 
 def _write_in_pieces(rows: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in ALL_TABLES:
             database.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def _naive(table: pa.Table) -> pa.Table:
@@ -45,3 +46,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"got {got}, wanted {wanted}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls last."""
+    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
+
+
+def read_pandas(statement: str, folder: str) -> pd.DataFrame:
+    return run_sql(statement, folder).to_pandas()
