@@ -36,7 +36,7 @@ class DateRange:
 
     def covers(self, column: str = "report_date") -> Column:
         """A condition on the bare column, so that it prunes partitions and reaches the scan."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
 
 
 _NO_DAYS = DateRange(date(1970, 1, 2), date(1970, 1, 1))

@@ -1 +1,5 @@
-"""Column expressions shared by the operators: measures, comparisons, ordering and markup."""
+"""Expressions shared by the operators: measures, comparisons, keys and markup.
+
+Most are Spark SQL text. Text can be declared before a session exists, and reaches the JVM in one
+call, where a `Column` takes several calls for every node.
+"""

@@ -1,70 +1,53 @@
-"""The differences between two days' values, and the rules that turn them into exceptions."""
+"""The differences between two days' values, and the rules that turn them into exceptions, as SQL."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 COMPARISON_COLUMNS = ("tday", "yday", "nom_diff", "abs_diff", "dec_diff", "change")
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def double(value: float) -> str:
+    """A literal of exactly this double. Spark would read plain digits as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
+def ratio(numerator: str, denominator: str) -> str:
     """Division in which x / 0 is infinite, with the sign of x, and 0 / 0 is null.
 
     A key that is new today must pass the relative thresholds, and one that is 0 on both days
     must not. Plain `/` would raise, and NaN counts as larger than every number in Spark.
     """
-    by_zero = F.when(numerator != 0, F.signum(numerator) * math.inf)
-    return F.coalesce(F.try_divide(numerator, denominator), by_zero)
+    by_zero = f"CASE WHEN {numerator} != 0 THEN sign({numerator}) * double('inf') END"
+    return f"coalesce(try_divide({numerator}, {denominator}), {by_zero})"
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
+def share(part: str, whole: str) -> str:
     """`part` divided by `whole`, and 0 where the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return f"coalesce(try_divide({part}, {whole}), 0)"
 
 
 class Comparison:
-    """A later value against an earlier one. A side that was not measured counts as 0."""
-
-    def __init__(self, later: Column, earlier: Column):
-        self.later = later
-        self.earlier = earlier
+    """A later value against an earlier one. A side that was not measured counts as 0.
 
-    @classmethod
-    def of(cls, later: str = "tday", earlier: str = "yday") -> Comparison:
-        return cls(F.col(later), F.col(earlier))
-
-    @cached_property
-    def tday(self) -> Column:
-        return F.coalesce(self.later, F.lit(0))
-
-    @cached_property
-    def yday(self) -> Column:
-        return F.coalesce(self.earlier, F.lit(0))
-
-    @cached_property
-    def nom_diff(self) -> Column:
-        return self.tday - self.yday
+    `dec_diff` keeps the sign of `yday`, so a move from a negative value passes no relative threshold.
+    """
 
-    @cached_property
-    def abs_diff(self) -> Column:
-        return F.abs(self.nom_diff)
+    def __init__(self, later: str = "tday", earlier: str = "yday"):
+        self.is_measured_today = f"{later} IS NOT NULL"
+        self.tday = f"coalesce({later}, 0)"
+        self.yday = f"coalesce({earlier}, 0)"
+        self.nom_diff = f"({self.tday} - {self.yday})"
+        self.abs_diff = f"abs({self.nom_diff})"
+        self.dec_diff = ratio(self.abs_diff, self.yday)
+        self.change = ratio(self.tday, self.yday)
 
-    @cached_property
-    def dec_diff(self) -> Column:
-        """The relative move. It keeps the sign of `yday`, so a negative base passes no threshold."""
-        return ratio(self.abs_diff, self.yday)
+    def columns(self, names: tuple[str, ...] = COMPARISON_COLUMNS) -> list[str]:
+        return [f"{getattr(self, name)} AS {name}" for name in names]
 
-    @cached_property
-    def change(self) -> Column:
-        return ratio(self.tday, self.yday)
 
-    def columns(self, names: tuple[str, ...] = COMPARISON_COLUMNS) -> list[Column]:
-        return [getattr(self, name).alias(name) for name in names]
+def _both_above(amount: str, min_amount: float, fraction: str, min_fraction: float) -> str:
+    return f"({amount} > {double(min_amount)} AND {fraction} > {double(min_fraction)})"
 
 
 @dataclass(frozen=True)
@@ -83,24 +66,25 @@ class Thresholds:
     price_min_drop: float = 5
     price_min_fraction: float = 0.05
 
-    def is_spike(self, days: Comparison) -> Column:
-        return (days.nom_diff > self.spike_min_rise) & (days.dec_diff > self.spike_min_fraction)
+    def is_spike(self, days: Comparison) -> str:
+        return _both_above(days.nom_diff, self.spike_min_rise, days.dec_diff, self.spike_min_fraction)
 
-    def is_shift(self, days: Comparison) -> Column:
-        outside_band = (days.change <= self.shift_low_ratio) | (days.change >= self.shift_high_ratio)
-        return (days.abs_diff > self.shift_min_move) & outside_band
+    def is_shift(self, days: Comparison) -> str:
+        low, high = double(self.shift_low_ratio), double(self.shift_high_ratio)
+        is_large = f"{days.abs_diff} > {double(self.shift_min_move)}"
+        return f"({is_large} AND ({days.change} <= {low} OR {days.change} >= {high}))"
 
-    def is_score_drop(self, days: Comparison) -> Column:
-        return (days.nom_diff < -self.score_min_drop) & (days.dec_diff > self.score_min_fraction)
+    def is_score_drop(self, days: Comparison) -> str:
+        return _both_above(f"-{days.nom_diff}", self.score_min_drop, days.dec_diff, self.score_min_fraction)
 
-    def is_review_drop(self, days: Comparison) -> Column:
-        return days.nom_diff < -self.review_min_drop
+    def is_review_drop(self, days: Comparison) -> str:
+        return f"(-{days.nom_diff} > {double(self.review_min_drop)})"
 
-    def is_rating_move(self, days: Comparison) -> Column:
-        return days.abs_diff > self.rating_min_move
+    def is_rating_move(self, days: Comparison) -> str:
+        return f"({days.abs_diff} > {double(self.rating_min_move)})"
 
-    def is_price_drop(self, days: Comparison) -> Column:
-        return (days.nom_diff < -self.price_min_drop) & (days.dec_diff > self.price_min_fraction)
+    def is_price_drop(self, days: Comparison) -> str:
+        return _both_above(f"-{days.nom_diff}", self.price_min_drop, days.dec_diff, self.price_min_fraction)
 
 
 DEFAULT_THRESHOLDS = Thresholds()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 _STORE_SHARDS = 16
 
 
-def none_null(columns: Sequence[str]) -> Column:
+def none_null(columns: Sequence[str]) -> str:
     """True where no column is null. Unlike `dropna`, this condition reaches the scan."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns) or "true")
+    return f"({' AND '.join(f'`{column}` IS NOT NULL' for column in columns) or 'true'})"
 
 
 def same_key(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -21,17 +21,17 @@ def same_key(left: str, right: str, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.`{column}` <=> {right}.`{column}`" for column in columns))
 
 
-def nulls_last(*columns: str) -> list[Column]:
+def nulls_last(*columns: str) -> str:
     """Struct fields that order by the columns in turn, each with its nulls after its values."""
-    fields = []
-    for column in columns:
-        fields += [F.isnull(column).alias(f"{column}_is_null"), F.col(column)]
-    return fields
+    return ", ".join(f"{column} IS NULL, {column}" for column in columns)
 
 
-def latest_load_first() -> Column:
-    """A struct field that is smallest on the row loaded last."""
-    return (-F.unix_micros("loaded_at")).alias("load_order")
+def last_loaded_first(*tie_breakers: str) -> str:
+    """A struct that is smallest on the row loaded last, ties going to the smallest values, nulls last.
+
+    It carries the tie breakers and `loaded_at`, so its minimum picks one row's values together.
+    """
+    return f"struct(-unix_micros(loaded_at), {nulls_last(*tie_breakers)}, loaded_at)"
 
 
 def store_shard() -> Column:

@@ -1,37 +1,34 @@
-"""Values as HTML table cells, and back again without loss."""
+"""Values as HTML table cells, and back again without loss, as SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Line breaks are escaped too, so that a table row is always one line of its file.
 _ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\n", "&#10;"), ("\r", "&#13;"))
-_CELL_START = "<td>"
-_NULL_CELL_START = '<td class="null">'
-_CELL_END = "</td>"
 
 
-def escape(text: Column) -> Column:
+def literal(text: str) -> str:
+    """A SQL string with exactly this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def escape(text: str) -> str:
     for character, entity in _ENTITIES:
-        text = F.replace(text, F.lit(character), F.lit(entity))
+        text = f"replace({text}, {literal(character)}, {literal(entity)})"
     return text
 
 
-def unescape(markup: Column) -> Column:
+def unescape(markup: str) -> str:
     for character, entity in reversed(_ENTITIES):
-        markup = F.replace(markup, F.lit(entity), F.lit(character))
+        markup = f"replace({markup}, {literal(entity)}, {literal(character)})"
     return markup
 
 
-def cell(content: Column) -> Column:
+def cell(content: str) -> str:
     """A cell with content that is already escaped. A null cell differs from an empty one."""
-    filled = F.concat(F.lit(_CELL_START), content, F.lit(_CELL_END))
-    return F.coalesce(filled, F.lit(_NULL_CELL_START + _CELL_END))
+    return f"""coalesce('<td>' || {content} || '</td>', '<td class="null"></td>')"""
 
 
-def cell_values(row: Column) -> Column:
+def cell_values(row: str) -> str:
     """The texts of a table row's cells, as an array."""
-    cells = F.regexp_extract_all(row, F.lit("<td[^>]*>[^<]*"), 0)
-    content_at = F.lit(len(_CELL_START) + 1)
-    return F.transform(cells, lambda td: F.when(td.startswith(_CELL_START), unescape(F.substr(td, content_at))))
+    cells = f"regexp_extract_all({row}, '<td([^>]*>[^<]*)')"
+    return f"transform({cells}, rest -> if(startswith(rest, '>'), {unescape('substr(rest, 2)')}, NULL))"

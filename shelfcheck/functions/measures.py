@@ -1,44 +1,46 @@
 """Measures: aggregates that can be taken over a chosen part of a group's rows.
 
-A measure maps a row condition to an aggregate column. That lets one aggregation measure today
-and yesterday side by side, instead of aggregating twice and joining.
+A measure maps a SQL row condition to a SQL aggregate. That lets one aggregation measure today and
+yesterday side by side, instead of aggregating twice and joining.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Measure = Callable[[str], str]
 
-Measure = Callable[[Column], Column]
 
-
-def count(column: str) -> Measure:
+def count(value: str) -> Measure:
     """The number of non-null values."""
-    return lambda rows: F.count(F.when(rows, F.col(column)))
+    return lambda rows: f"count({value}) FILTER (WHERE {rows})"
 
 
-def count_distinct(column: str) -> Measure:
+def count_distinct(value: str) -> Measure:
     """The exact number of different non-null values."""
-    return lambda rows: F.count_distinct(F.when(rows, F.col(column)))
+    return count(f"DISTINCT {value}")
 
 
-def total(column: str) -> Measure:
+def total(value: str) -> Measure:
     """The sum of the non-null values, null without any."""
-    return lambda rows: F.sum(F.when(rows, F.col(column)))
+    return lambda rows: f"sum({value}) FILTER (WHERE {rows})"
 
 
-def mean(column: str) -> Measure:
+def mean(value: str) -> Measure:
     """The mean of the non-null values, null without any."""
-    return lambda rows: F.avg(F.when(rows, F.col(column)))
+    return lambda rows: f"avg({value}) FILTER (WHERE {rows})"
+
+
+def smallest(value: str) -> Measure:
+    """The smallest non-null value, null without any."""
+    return lambda rows: f"min({value}) FILTER (WHERE {rows})"
 
 
-def pooled_mean(sum_column: str, count_column: str) -> Measure:
-    """The mean of values that each row carries as a partial sum and count."""
-    return lambda rows: F.try_divide(total(sum_column)(rows), total(count_column)(rows))
+def pooled_mean(partial_sum: str, partial_count: str) -> Measure:
+    """The mean of values that each row carries as a sum and a count."""
+    return lambda rows: f"try_divide({total(partial_sum)(rows)}, {total(partial_count)(rows)})"
 
 
 def nearest_whole(measure: Measure) -> Measure:
     """`measure` as the nearest whole number, halves going away from zero."""
-    return lambda rows: F.round(measure(rows)).cast("bigint")
+    return lambda rows: f"bigint(round({measure(rows)}))"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
 from shelfcheck.operators.compare import day_over_day
-from shelfcheck.operators.joins import join_lookup
+from shelfcheck.operators.joins import Lookup
 from shelfcheck.operators.tallies import product_tallies
 from shelfcheck.schemas import FEED, STORE
 from shelfcheck.workspace import checkpoint
@@ -53,7 +53,7 @@ def store_customer_effects(product_history: DataFrame, run_date: date, max_direc
 
 def _best_values(feeds: DataFrame, keys: Sequence[str], given: DataFrame, given_keys: Sequence[str]) -> DataFrame:
     """One side's optimal values, with the other side's held fixed."""
-    joined = join_lookup(feeds, given.select(*given_keys, "value"), given_keys)
+    joined = Lookup(given.select(*given_keys, "value"), given_keys).join(feeds)
     return joined.groupBy(*keys).agg(
         F.expr("sum(y - value) / (count(*) + 1)").alias("value"), F.count("*").alias("n_feeds")
     )

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcheck.functions import measures
 from shelfcheck.functions.keys import none_null
+from shelfcheck.operators.trends import listings_on
 from shelfcheck.schemas import FEED
 from shelfcheck.workspace import checkpoint
 
@@ -34,14 +34,14 @@ _RULES: tuple[Rule, ...] = (
 
 def listing_count_forecast(product_history: DataFrame, run_date: date, coverage: float = 0.95) -> DataFrame:
     """Forecast the run date from earlier days only, with a range meant to hold `coverage` of the feeds."""
-    listings = measures.count("trusted_rpc")
     days = [run_date - timedelta(days=age) for age in range(_REPLAY_DAYS + _RULE_DAYS + 1)]
     feeds = checkpoint(
-        product_history.where(none_null(FEED) & (F.col("report_date") <= run_date))
+        product_history.where(F.col("report_date") <= run_date)
+        .where(none_null(FEED))
         .groupBy(*FEED)
         .agg(
             F.datediff(F.lit(run_date), F.min("report_date")).alias("feed_age"),
-            F.array(*(listings(F.col("report_date") == day) for day in days)).alias("counts"),
+            F.expr(f"array({', '.join(map(listings_on, days))})").alias("counts"),
         )
         .where("feed_age > 0")
     )

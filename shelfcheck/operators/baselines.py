@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange
@@ -28,8 +28,8 @@ def _count_series(product_history: DataFrame, thresholds: Thresholds) -> DataFra
     return series.where(F.array_max(F.map_values("counts")) > thresholds.shift_min_move)
 
 
-def _count_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("counts", day), F.lit(0))
+def _count_on(day: str) -> str:
+    return f"coalesce(try_element_at(counts, {day}), 0)"
 
 
 def rolling_count_outliers(
@@ -40,20 +40,20 @@ def rolling_count_outliers(
     Every day of `loaded` that has seven days before it is checked, and a day without rows is 0.
     """
     # Only a day with rows, or in the week after one, can differ from its baseline.
-    weeks = F.transform(F.map_keys("counts"), lambda day: F.sequence(day, F.date_add(day, MEDIAN_DAYS)))
-    days = (
+    weeks = f"transform(map_keys(counts), day -> sequence(day, date_add(day, {MEDIAN_DAYS})))"
+    week_before = ", ".join(_count_on(f"date_sub(report_date, {back + 1})") for back in range(MEDIAN_DAYS))
+    return (
         _count_series(product_history, thresholds)
-        .withColumn("report_date", F.explode(F.array_distinct(F.flatten(weeks))))
+        .selectExpr("*", f"explode(array_distinct(flatten({weeks}))) AS report_date")
         .where(loaded.without_first_days(MEDIAN_DAYS).covers())
+        .selectExpr(
+            "report_date",
+            *FEED,
+            f"{_count_on('report_date')} AS rpc",
+            f"sort_array(array({week_before}))[{MEDIAN_DAYS // 2}] AS baseline",
+        )
+        .where(thresholds.is_shift(Comparison("rpc", "baseline")))
     )
-    week = F.array(*(_count_on(F.date_sub("report_date", back + 1)) for back in range(MEDIAN_DAYS)))
-    compared = days.select(
-        "report_date",
-        *FEED,
-        _count_on(F.col("report_date")).alias("rpc"),
-        F.sort_array(week)[MEDIAN_DAYS // 2].alias("baseline"),
-    )
-    return compared.where(thresholds.is_shift(Comparison.of("rpc", "baseline")))
 
 
 def last_good_baseline(
@@ -64,20 +64,19 @@ def last_good_baseline(
     A feed's first day is good. Whether a later one is depends on the verdicts before it, so each
     feed's days are folded in order. An outage stays reported, and the recovery raises no alarm.
     """
-
-    def good_day(day: Column, bad_days: Column) -> Column:
-        return F.struct(day.alias("baseline_date"), _count_on(day).alias("baseline"), bad_days.alias("bad"))
-
-    def step(state: Column, day: Column) -> Column:
-        baseline = [state[name].alias(name) for name in ("baseline_date", "baseline")]
-        finding = F.struct(day.alias("report_date"), _count_on(day).alias("rpc"), *baseline)
-        after_bad_day = F.struct(*baseline, F.array_append(state["bad"], finding).alias("bad"))
-        is_bad = thresholds.is_shift(Comparison(_count_on(day), state["baseline"]))
-        return F.when(is_bad, after_bad_day).otherwise(good_day(day, state["bad"]))
-
-    first_day = F.array_min(F.map_keys("counts"))
-    none_yet = F.array().cast("array<struct<report_date date, rpc bigint, baseline_date date, baseline bigint>>")
-    final_state = F.aggregate(F.sequence(first_day, F.lit(last_day)), good_day(first_day, none_yet), step)
-    series = _count_series(product_history.where(F.col("report_date") <= last_day), thresholds)
-    bad_days = series.select(*FEED, F.inline(final_state["bad"]))
-    return bad_days.select("report_date", *FEED, "rpc", "baseline_date", "baseline")
+    first_day = "array_min(map_keys(counts))"
+    days = f"""transform(
+        sequence({first_day}, DATE '{last_day}'), day -> struct(day AS report_date, {_count_on("day")} AS rpc))"""
+    # Collects the last good day as of each day. A good day is its own.
+    last_good_days = f"""aggregate(
+        slice(days, 2, size(days)),
+        slice(days, 1, 1),
+        (good, day) -> array_append(good, if(
+            {thresholds.is_shift(Comparison("day.rpc", "element_at(good, -1).rpc"))}, element_at(good, -1), day)))"""
+    return (
+        _count_series(product_history.where(F.col("report_date") <= last_day), thresholds)
+        .selectExpr(*FEED, f"{days} AS days")
+        .selectExpr(*FEED, f"inline(arrays_zip(days, {last_good_days})) AS (day, good)")
+        .where("good.report_date < day.report_date")
+        .selectExpr("day.report_date", *FEED, "day.rpc", "good.report_date AS baseline_date", "good.rpc AS baseline")
+    )

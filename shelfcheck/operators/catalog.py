@@ -82,7 +82,7 @@ def catalog_listing_gaps(
     products: DataFrame, online_stores: DataFrame, product_history: DataFrame, run_date: date
 ) -> DataFrame:
     """Products that are active but not listed today, or listed without an active entry."""
-    listed = product_history.where((F.col("report_date") == run_date) & none_null(ITEM)).select(*ITEM)
+    listed = product_history.where(F.col("report_date") == run_date).where(none_null(ITEM)).select(*ITEM)
     items = (
         catalog_entries(products, online_stores)
         .unionByName(listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange
@@ -14,6 +15,7 @@ from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Comparison, Thre
 from shelfcheck.functions.keys import none_null
 from shelfcheck.functions.measures import Measure
 from shelfcheck.operators.compare import Regions, in_regions, measure_both_days, pair_days
+from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.tallies import product_tallies
 
 
@@ -24,6 +26,7 @@ class Check:
     Call it with a history and a run date to get the reported keys.
 
     Attributes:
+        rule: gives the SQL condition under which a key is reported.
         tallies: restates the history as the amounts that `measure` adds up.
         regroup: an aggregation that the tallies go through before they are compared.
         where: a SQL condition that chooses the tallies that count.
@@ -35,7 +38,7 @@ class Check:
     name: str
     keys: tuple[str, ...]
     measure: Measure
-    rule: Callable[[Thresholds, Comparison], Column]
+    rule: Callable[[Thresholds, Comparison], str]
     tallies: Callable[[DataFrame], DataFrame] = product_tallies
     regroup: Callable[[DataFrame], DataFrame] | None = None
     where: str = "true"
@@ -46,69 +49,81 @@ class Check:
     def __call__(
         self,
         history: DataFrame,
-        run_date: date,
+        run_dates: date | DateRange,
         regions: Regions = None,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ) -> DataFrame:
-        reported = self.evaluate(in_regions(self.tallies(history), regions), run_date, thresholds)
-        return reported.drop("run_date").withColumnsRenamed(dict(self.labels))
-
-    def evaluate(self, tallies: DataFrame, run_dates: date | DateRange, thresholds: Thresholds) -> DataFrame:
-        """`run_date`, keys and values of what the check reports, from tallies at any finer grain."""
+        """The reported keys with their values; for a range of run dates, also with `run_date`."""
+        days = Comparison()
+        keys = ["run_date", *self.keys] if isinstance(run_dates, DateRange) else list(self.keys)
+        measured = self.measure_days(in_regions(self.tallies(history), regions), run_dates)
+        reported = measured.where(self.rule(thresholds, days)).selectExpr(*keys, *days.columns(self.values))
+        return reported.withColumnsRenamed(dict(self.labels))
+
+    def measure_days(self, tallies: DataFrame, run_dates: date | DateRange) -> DataFrame:
+        """`run_date`, the keys, and the measure as `tday` and `yday`, each null without a value."""
         if self.regroup is not None:
             tallies = self.regroup(tallies)
-        days = Comparison.of()
-        return (
-            pair_days(tallies, run_dates)
-            .where(F.expr(self.where) & self.has_valid_key())
-            .groupBy("run_date", *self.keys)
-            .agg(*measure_both_days(self.measure))
-            .where(self.rule(thresholds, days))
-            .select("run_date", *self.keys, *days.columns(self.values))
-        )
+        counted = pair_days(tallies, run_dates).where(f"({self.where}) AND {self.has_valid_key}")
+        return counted.groupBy("run_date", *self.keys).agg(*measure_both_days(self.measure))
 
-    def has_valid_key(self) -> Column:
+    @property
+    def has_valid_key(self) -> str:
         return none_null(() if self.keep_null_keys else self.keys)
 
 
-def evaluate_together(
-    checks: Sequence[Check], tallies: DataFrame, run_dates: date | DateRange, thresholds: Thresholds
+def evaluate_checks(
+    tallies_of: Mapping[Check, DataFrame], run_dates: date | DateRange, thresholds: Thresholds
 ) -> DataFrame:
-    """Evaluate several checks in one aggregation, with a grouping set for each different key.
+    """What several checks report, each on its tallies, as one table.
 
-    Returns `run_date`, every key column, `check_name` and every reported value as a double. Keys
-    and values that a row's check does not have are null.
+    Checks that are given the same DataFrame share one aggregation, unless they regroup it. Returns
+    `run_date`, `check_name`, all checks' keys, and their values as doubles. Keys and values that a
+    row's check does not have are null.
     """
-    if any(check.regroup is not None for check in checks):
-        raise ValueError("a check that regroups its tallies must be evaluated by itself")
-    keys = list(dict.fromkeys(key for check in checks for key in check.keys))
-    values = list(dict.fromkeys(value for check in checks for value in check.values))
-    key_sets = [["run_date", *key_set] for key_set in dict.fromkeys(check.keys for check in checks)]
-
-    aggregates = [F.grouping_id().alias("key_set")]
-    findings = []
+    groups = defaultdict(list)
+    for check, tallies in tallies_of.items():
+        groups[check if check.regroup else id(tallies)].append(check)
+    measured = stacked(_measure_together(group, tallies_of[group[0]], run_dates) for group in groups.values())
+
+    days = Comparison()
+    rules = " ".join(f"WHEN '{check.name}' THEN {check.rule(thresholds, days)}" for check in tallies_of)
+    shown_by = defaultdict(list)
+    for check in tallies_of:
+        for value in check.values:
+            shown_by[value].append(f"'{check.name}'")
+    values = (
+        f"if(check_name IN ({', '.join(names)}), {getattr(days, value)}, NULL) AS {value}"
+        for value, names in shown_by.items()
+    )
+    reported = measured.where(f"CASE check_name {rules} END")
+    return reported.selectExpr("run_date", "check_name", *_all_keys(list(tallies_of)), *values)
+
+
+def _measure_together(checks: Sequence[Check], tallies: DataFrame, run_dates: date | DateRange) -> DataFrame:
+    """Each check's `measure_days` under its `check_name`, from one aggregation over grouping sets."""
+    if len(checks) == 1:
+        return checks[0].measure_days(tallies, run_dates).selectExpr("*", f"'{checks[0].name}' AS check_name")
+    keys = _all_keys(checks)
+    key_sets = {_grouping_id(keys, check.keys): ["run_date", *check.keys] for check in checks}
+    aggregates, readings = [F.grouping_id().alias("key_set")], []
     for number, check in enumerate(checks):
         prefix = f"check{number}_"
         aggregates += measure_both_days(check.measure, check.where, prefix)
-        days = Comparison.of(f"{prefix}tday", f"{prefix}yday")
-        is_own_group = F.col("key_set") == _grouping_id(keys, check.keys)
-        is_reported = is_own_group & check.has_valid_key() & check.rule(thresholds, days)
-        findings.append(F.when(is_reported, _finding(check, days, values)))
-
-    measured = pair_days(tallies, run_dates).groupingSets(key_sets, "run_date", *keys).agg(*aggregates)
-    return (
-        measured.select("run_date", *keys, F.explode(F.array(*findings)).alias("finding"))
-        .where("finding IS NOT NULL")
-        .select("run_date", *keys, "finding.*")
-    )
+        applies = (
+            f"key_set = {_grouping_id(keys, check.keys)} AND {check.has_valid_key}"
+            f" AND coalesce({prefix}tday, {prefix}yday) IS NOT NULL"
+        )
+        readings.append(f"struct({applies}, '{check.name}', double({prefix}tday), double({prefix}yday))")
+    one_row_per_check = f"inline(array({', '.join(readings)})) AS (applies, check_name, tday, yday)"
+    groups = pair_days(tallies, run_dates).groupingSets(list(key_sets.values()), "run_date", *keys)
+    return groups.agg(*aggregates).selectExpr("run_date", *keys, one_row_per_check).where("applies")
+
+
+def _all_keys(checks: Sequence[Check]) -> list[str]:
+    return list(dict.fromkeys(key for check in checks for key in check.keys))
 
 
 def _grouping_id(all_keys: Sequence[str], key_set: Sequence[str]) -> int:
     """The value of `grouping_id()` for a key set: a bit for each key left out, the last key lowest."""
     return sum(1 << bit for bit, key in enumerate(reversed(all_keys)) if key not in key_set)
-
-
-def _finding(check: Check, days: Comparison, values: Sequence[str]) -> Column:
-    shown = {name: getattr(days, name) if name in check.values else F.lit(None) for name in values}
-    doubles = (value.cast("double").alias(name) for name, value in shown.items())
-    return F.struct(F.lit(check.name).alias("check_name"), *doubles)

@@ -13,7 +13,7 @@ from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_UNKNOWN, IS_VOID, lower_code, region_code
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.functions.keys import nulls_last
-from shelfcheck.operators.check import Check, evaluate_together
+from shelfcheck.operators.check import Check, evaluate_checks
 from shelfcheck.operators.tallies import (
     MEAN_PRICE_CHANGE,
     MEAN_RATING,
@@ -34,9 +34,9 @@ def _voids_per_owner(tallies: DataFrame) -> DataFrame:
 
 def _store_counts_under_lowest_customer(tallies: DataFrame) -> DataFrame:
     keys = ("report_date", *STORE, "availability")
-    customer = F.struct(*nulls_last("customers_id", "brand_owner"))
-    counts = tallies.groupBy(*keys).agg(F.sum("n_rpc").alias("n_rpc"), F.min(customer).alias("label"))
-    return counts.select(*keys, "label.customers_id", "label.brand_owner", "n_rpc")
+    lowest_customer = F.expr(f"min(struct({nulls_last('customers_id', 'brand_owner')}))")
+    counts = tallies.groupBy(*keys).agg(F.sum("n_rpc").alias("n_rpc"), lowest_customer.alias("label"))
+    return counts.selectExpr(*keys, "label.customers_id", "label.brand_owner", "n_rpc")
 
 
 #: Customers whose number of listed products at a store changed at all.
@@ -44,7 +44,7 @@ product_count_change = Check(
     name="product_count_change",
     keys=FEED,
     measure=_LISTINGS,
-    rule=lambda _, days: days.nom_diff != 0,
+    rule=lambda _, days: f"{days.nom_diff} != 0",
     values=("tday", "yday", "nom_diff"),
 )
 
@@ -54,7 +54,7 @@ unknown_availability = Check(
     name="unknown_availability",
     keys=NAMED_FEED,
     measure=_LISTINGS,
-    rule=lambda _, days: days.later.isNotNull(),
+    rule=lambda _, days: days.is_measured_today,
     where=f"{IS_UNKNOWN} AND report_date = run_date",
     values=("tday",),
     keep_null_keys=True,
@@ -161,10 +161,10 @@ def brand_measure_shifts(
     product_history: DataFrame, run_date: date, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The review, rating and price checks per brand, where an owner's totals cannot hide a fault."""
-    keys = (*NAMED_FEED, "brand")
+    keys, tallies = (*NAMED_FEED, "brand"), product_tallies(product_history)
     per_brand = [
         replace(check, keys=keys, values=("tday", "yday"))
         for check in (review_count_drop, rating_shift, price_change_drop)
     ]
-    reported = evaluate_together(per_brand, product_tallies(product_history), run_date, thresholds)
+    reported = evaluate_checks(dict.fromkeys(per_brand, tallies), run_date, thresholds)
     return reported.select("check_name", *keys, "tday", "yday")

@@ -34,17 +34,15 @@ def pair_days(rows: DataFrame, run_dates: date | DateRange) -> DataFrame:
     dates = DateRange.of(run_dates)
     rows = rows.where(compared_days(dates).covers())
     if len(dates) == 1:
-        return rows.withColumn("run_date", F.lit(dates.first))
-    own_and_next_day = F.explode(F.array("report_date", F.date_add("report_date", 1)))
-    return rows.withColumn("run_date", own_and_next_day).where(dates.covers("run_date"))
+        return rows.selectExpr("*", f"DATE '{dates.first}' AS run_date")
+    own_and_next_day = "explode(array(report_date, date_add(report_date, 1)))"
+    return rows.selectExpr("*", f"{own_and_next_day} AS run_date").where(dates.covers("run_date"))
 
 
 def measure_both_days(measure: Measure, where: str = "true", prefix: str = "") -> list[Column]:
     """The aggregates `<prefix>tday` and `<prefix>yday` over the `pair_days` rows that meet `where`."""
-    return [
-        measure(F.expr(f"report_date = run_date AND ({where})")).alias(f"{prefix}tday"),
-        measure(F.expr(f"report_date < run_date AND ({where})")).alias(f"{prefix}yday"),
-    ]
+    sides = {"tday": f"report_date = run_date AND ({where})", "yday": f"report_date < run_date AND ({where})"}
+    return [F.expr(f"{measure(rows)} AS {prefix}{name}") for name, rows in sides.items()]
 
 
 def day_over_day(
@@ -65,4 +63,4 @@ def day_over_day(
     paired = pair_days(rows.where(none_null(keys)), run_dates)
     labels = ["run_date", *keys] if isinstance(run_dates, DateRange) else list(keys)
     measured = paired.groupBy(*labels).agg(*measure_both_days(measure))
-    return measured.select(*labels, *Comparison.of().columns())
+    return measured.selectExpr(*labels, *Comparison().columns())

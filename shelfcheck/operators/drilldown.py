@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_LIVE, UNKNOWN, VOID
-from shelfcheck.functions.keys import latest_load_first, nulls_last
+from shelfcheck.functions.keys import last_loaded_first
 from shelfcheck.operators.compare import day_over_day, measure_both_days, pair_days
 from shelfcheck.operators.joins import with_keys_in
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
-from shelfcheck.operators.reuse import shared
+from shelfcheck.operators.frames import shared
 from shelfcheck.operators.tallies import by_region
 from shelfcheck.schemas import LISTING, NAMED_FEED, STORE
 
@@ -27,15 +27,11 @@ def listing_churn(product_history: DataFrame, run_date: date) -> DataFrame:
 
 def void_spike_listings(product_history: DataFrame, spikes: DataFrame, run_date: date) -> DataFrame:
     """The listings that turned void at the stores in `spikes`, with yesterday's status."""
-
-    def last_loaded(rows: Column) -> Column:
-        return F.min(F.when(rows, F.struct(latest_load_first(), *nulls_last("availability"))))
-
     rows = listing_rows(product_history).select("report_date", *LISTING, "availability", "loaded_at")
     rows = with_keys_in(pair_days(rows, run_date), spikes, STORE)
     return (
         rows.groupBy(*LISTING_SORT_KEY)
-        .agg(*measure_both_days(last_loaded))
+        .agg(*measure_both_days(measures.smallest(last_loaded_first("availability"))))
         .where((F.col("tday.availability") == VOID) & ~F.col("yday.availability").eqNullSafe(VOID))
         .selectExpr(*LISTING, "yday IS NOT NULL AS listed_yday", "yday.availability AS yday_status")
     )

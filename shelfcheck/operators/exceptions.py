@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange, compared_days, loaded_days
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.operators import checks
-from shelfcheck.operators.check import Check, evaluate_together
+from shelfcheck.operators.check import Check, evaluate_checks
 from shelfcheck.operators.compare import Regions, in_regions
-from shelfcheck.operators.reuse import shared
+from shelfcheck.operators.frames import shared
 from shelfcheck.operators.tallies import add_up, coverage_tallies, product_tallies, score_tallies
 from shelfcheck.schemas import NAMED_FEED
 
@@ -106,16 +104,9 @@ def find_exceptions(
     numbers = {section.check(per_customer): section.number for section in SECTIONS}
     product_sums = shared(add_up(inputs.product.drop("n_void", "n_unknown"), PRODUCT_GRAIN))
     rows_of = {product_tallies: product_sums, coverage_tallies: inputs.coverage, score_tallies: inputs.scores}
-
-    together = [check for check in numbers if check.tallies is product_tallies and check.regroup is None]
-    findings = [evaluate_together(together, product_sums, run_dates, thresholds)]
-    for check in numbers:
-        if check not in together:
-            reported = check.evaluate(rows_of[check.tallies], run_dates, thresholds)
-            findings.append(reported.withColumn("check_name", F.lit(check.name)))
-
+    findings = evaluate_checks({check: rows_of[check.tallies] for check in numbers}, run_dates, thresholds)
     cases = " ".join(f"WHEN '{check.name}' THEN {number}" for check, number in numbers.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings).selectExpr(
+    return findings.selectExpr(
         "run_date",
         f"CASE check_name {cases} END AS section",
         "check_name",

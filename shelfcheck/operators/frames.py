@@ -1,7 +1,10 @@
-"""Letting several branches of one plan read the same shuffle."""
+"""Branching a plan and bringing the branches together again."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 
@@ -14,3 +17,8 @@ def shared(aggregate: DataFrame) -> DataFrame:
     Apply the filters that all branches share before this call.
     """
     return aggregate.selectExpr("inline(array(struct(*)))")
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import compared_days
 from shelfcheck.functions.keys import none_null
+from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.ordered import running_totals
 from shelfcheck.operators.tallies import both_histories
 from shelfcheck.schemas import (
@@ -44,7 +44,7 @@ _FOREIGN_KEYS = {
 def with_verdict(product_history: DataFrame) -> DataFrame:
     """Add `verdict`: the first reason for which the checks would skip or miscount a row, or `VALID`."""
     verdict = (
-        F.when(~none_null(NAMED_FEED), "missing_key")
+        F.when(~F.expr(none_null(NAMED_FEED)), "missing_key")
         .when(F.isnull("trusted_rpc"), "missing_code")
         .when(F.isnull("availability"), "missing_availability")
         .when(F.col("number_of_customer_reviews") < 0, "negative_reviews")
@@ -58,18 +58,13 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The numbers of rows, nulls and different values in every column of the named tables."""
     profiles = []
     for table_name, rows in tables.items():
-        counts = [
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.isnull(column)).alias("n_null"),
-                F.count_distinct(column).alias("n_distinct"),
-            )
+        counts = ", ".join(
+            f"""struct('{table_name}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+                       count_if(`{column}` IS NULL) AS n_null, count(DISTINCT `{column}`) AS n_distinct)"""
             for column in rows.columns
-        ]
-        profiles.append(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
-    return reduce(DataFrame.union, profiles)
+        )
+        profiles.append(rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)"))
+    return stacked(profiles)
 
 
 def referential_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,18 +72,18 @@ def referential_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     uses = []
     for table_name, targets in _FOREIGN_KEYS.items():
         cells = ", ".join(f"'{column}', '{target}', string({column})" for column, target in targets.items())
-        stacked = f"stack({len(targets)}, {cells}) AS (column_name, target, value)"
+        unpivoted = f"stack({len(targets)}, {cells}) AS (column_name, target, value)"
         counts = tables[table_name].groupBy(*targets).agg(F.count("*").alias("n_rows"))
-        uses.append(counts.selectExpr(f"'{table_name}' AS table_name", stacked, "n_rows"))
+        uses.append(counts.selectExpr(f"'{table_name}' AS table_name", unpivoted, "n_rows"))
     known = []
     for target in (_CUSTOMER_ID, _STORE_ID, _STORE_NAME):
         table_name, column = target.split(".")
         known.append(tables[table_name].selectExpr(f"'{target}' AS target", f"string({column}) AS value"))
     return (
-        reduce(DataFrame.union, uses)
+        stacked(uses)
         .groupBy("table_name", "column_name", "target", "value")
         .agg(F.sum("n_rows").alias("n_rows"))
-        .join(reduce(DataFrame.union, known), ["target", "value"], "left_anti")
+        .join(stacked(known), ["target", "value"], "left_anti")
         .selectExpr("table_name", "column_name", "value AS bad_value", "n_rows")
     )
 
@@ -112,7 +107,8 @@ def stores_not_loaded(product_history: DataFrame, search_history: DataFrame, run
     """Stores that delivered rows of a history yesterday and none today."""
     rows = both_histories(product_history, search_history, "report_date", *STORE, "customers_id")
     stores = (
-        rows.where(compared_days(run_date).covers() & none_null(STORE))
+        rows.where(compared_days(run_date).covers())
+        .where(none_null(STORE))
         .groupBy("source", *STORE)
         .agg(
             F.max("report_date").alias("last_day"),

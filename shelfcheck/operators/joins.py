@@ -9,26 +9,36 @@ from pyspark.sql import functions as F
 
 from shelfcheck.workspace import checkpoint
 
+# Measured as JSON, which repeats the column names in every row and so errs on the large side.
 MAX_BROADCAST_BYTES = 64 << 20
 _SALTS = 32
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join with a `lookup` that has few rows per key.
+class Lookup:
+    """A table with few rows per key, computed and measured once so that rows can be joined to it.
 
-    The lookup is computed and measured first. A small one is broadcast, so that `rows` is not
-    shuffled at all. Otherwise each key's rows are spread over several salts, and adaptive
-    execution can split what is still too large.
+    A small one is broadcast, and the rows are not shuffled at all. Otherwise each key's rows are
+    spread over several salts, and adaptive execution can split what is still too large.
     """
-    lookup = checkpoint(lookup)
-    [(n_bytes,)] = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table = checkpoint(table)
+        self._keys = list(keys)
+        [(n_bytes,)] = self._table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+        self.is_empty = n_bytes == 0
+        self.is_small = n_bytes <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join. The columns of `rows` come first, in their order."""
+        if self.is_small:
+            joined = rows.join(F.broadcast(self._table), self._keys, how)
+        else:
+            salted_rows = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS salt")
+            salted_table = self._table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+            joined = salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
+        return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def with_keys_in(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `chosen`."""
-    return join_lookup(rows, chosen.select(*keys), keys, "left_semi")
+    return Lookup(chosen.selectExpr(*keys), keys).join(rows, "left_semi")

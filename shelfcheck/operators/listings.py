@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IS_UNKNOWN, UNKNOWN
-from shelfcheck.functions.keys import latest_load_first, none_null, nulls_last
+from shelfcheck.functions.keys import last_loaded_first, none_null
 from shelfcheck.operators.ordered import consecutive_runs
 from shelfcheck.schemas import FEED, LISTING, STORE
 
@@ -30,21 +30,20 @@ def listing_days() -> WindowSpec:
     return Window.partitionBy(*LISTING_SORT_KEY).orderBy("report_date")
 
 
-def status_claims(product_history: DataFrame) -> DataFrame:
-    """Each availability that a listing was given on a day, with the last time it was loaded.
+def daily_status(product_history: DataFrame) -> DataFrame:
+    """One row per listing and `report_date`, with that day's status in `availability`.
 
-    This is all that `daily_status` needs of the history, and it absorbs any number of repeats.
+    A hash aggregation first absorbs any number of repeats, leaving each availability claimed for a
+    day with the last time it was loaded. Windows over `listing_days` need no further sort.
     """
     claims = listing_rows(product_history).groupBy(*LISTING, "report_date", "availability")
-    return claims.agg(F.max("loaded_at").alias("loaded_at"))
-
-
-def daily_status(product_history: DataFrame) -> DataFrame:
-    """One row per listing and `report_date`, with that day's status in `availability`."""
     winner_first = listing_days().orderBy("report_date", F.desc("loaded_at"), F.asc_nulls_last("availability"))
-    is_superseded = F.lag("report_date").over(winner_first).eqNullSafe(F.col("report_date"))
-    claims = status_claims(product_history).withColumn("is_superseded", is_superseded)
-    return claims.where("NOT is_superseded").select(*LISTING, "report_date", "availability")
+    return (
+        claims.agg(F.max("loaded_at").alias("loaded_at"))
+        .withColumn("day_above", F.lag("report_date").over(winner_first))
+        .where("day_above IS DISTINCT FROM report_date")
+        .select(*LISTING, "report_date", "availability")
+    )
 
 
 def status_steps(product_history: DataFrame) -> DataFrame:
@@ -104,8 +103,7 @@ def latest_states(product_history: DataFrame, known: DataFrame | None = None) ->
     )
     if known is not None:
         states = states.unionByName(known)
-    latest_day_first = (-F.unix_date("last_seen")).alias("day_order")
-    newest = F.min(F.struct(latest_day_first, latest_load_first(), *nulls_last(*_STATE_VALUES), "loaded_at"))
+    newest = F.expr(f"min(struct(-unix_date(last_seen), {last_loaded_first(*_STATE_VALUES)} AS state)).state")
     merged = states.groupBy(*LISTING_SORT_KEY).agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), newest.alias("newest")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.reuse import shared
+from shelfcheck.operators.frames import shared
 
 _BAND_BITS = 12
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.markup import cell, cell_values, escape
+from shelfcheck.functions.markup import cell, cell_values, escape, literal
 from shelfcheck.operators.exceptions import EXCEPTION_SUBJECT, EXCEPTION_VALUES, SECTIONS, Section
 from shelfcheck.operators.ordered import running_totals
 from shelfcheck.workspace import checkpoint
@@ -37,6 +37,7 @@ LINE_ORDER = (
 )
 
 _OPENING, _BODY, _CLOSING = range(3)
+_CELL_COLUMNS = (*EXCEPTION_SUBJECT, *EXCEPTION_VALUES)
 _NUMBER_TYPES = {"customers_id": "bigint", **dict.fromkeys(EXCEPTION_VALUES, "double")}
 _STYLE = (
     "body{font-family:sans-serif}table{border-collapse:collapse}"
@@ -53,52 +54,39 @@ def _shown_columns(section: Section) -> tuple[str, ...]:
     return (*section.standard.keys, *section.standard.values)
 
 
-def _for_section(values: list[Column]) -> Column:
-    """The value that belongs to the row's section, given one for each of `SECTIONS`."""
-    return F.elt(F.col("section"), *values)
-
-
 def _row_lines(exceptions: DataFrame) -> DataFrame:
-    cells = {
-        name: cell(F.regexp_replace(F.col(name).cast("string"), r"\.0$", ""))
-        if name in _NUMBER_TYPES
-        else cell(escape(F.col(name)))
-        for name in (*EXCEPTION_SUBJECT, *EXCEPTION_VALUES)
-    }
-    rows = [
-        F.concat(
-            F.lit(f'<tr data-section="{section.number}">'),
-            *(f"{name}_cell" for name in _shown_columns(section)),
-            F.lit("</tr>"),
-        )
-        for section in SECTIONS
-    ]
-    owner_leads = F.col("section").isin([section.number for section in SECTIONS if section.ordered_by_owner])
-    ordering = {"part": F.lit(_BODY), "leading_owner": F.when(owner_leads, F.col("brand_owner"))}
-    prepared = exceptions.withColumns({f"{name}_cell": markup for name, markup in cells.items()} | ordering)
-    return prepared.select(*PAGE, *LINE_ORDER, _for_section(rows).alias("line"))
+    def content(name: str) -> str:
+        return f"regexp_replace(string({name}), '[.]0$', '')" if name in _NUMBER_TYPES else escape(name)
+
+    def row(section: Section) -> str:
+        cells = ", ".join(f"{name}_cell" for name in _shown_columns(section))
+        return f"""WHEN {section.number} THEN concat('<tr data-section="{section.number}">', {cells}, '</tr>')"""
+
+    by_owner = ", ".join(str(section.number) for section in SECTIONS if section.ordered_by_owner)
+    prepared = exceptions.selectExpr(
+        "*",
+        f"{_BODY} AS part",
+        f"if(section IN ({by_owner}), brand_owner, NULL) AS leading_owner",
+        *(f"{cell(content(name))} AS {name}_cell" for name in _CELL_COLUMNS),
+    )
+    return prepared.selectExpr(*PAGE, *LINE_ORDER, f"CASE section {' '.join(map(row, SECTIONS))} END AS line")
 
 
 def _frame_lines(pages: DataFrame) -> DataFrame:
     """All lines but the table rows, from pages with the array `filled` of their non-empty sections."""
-
-    def line(section: int, part: int, text: Column) -> Column:
-        return F.struct(F.lit(section).alias("section"), F.lit(part).alias("part"), text.alias("line"))
-
-    title = F.format_string(
-        f"<h1>{PAGE_HEADING} %s, %s</h1>", escape(F.col("region")), F.col("run_date").cast("string")
-    )
-    lines = [line(0, _OPENING, F.concat(F.lit(_PAGE_START), title))]
+    title = f"'<h1>{PAGE_HEADING} ' || {escape('region')} || ', ' || string(run_date) || '</h1>'"
+    lines = [(0, _OPENING, f"{literal(_PAGE_START)} || {title}")]
     for section in SECTIONS:
-        is_filled = F.array_contains("filled", section.number)
         heading = f'<h2 data-section="{section.number}">{section.heading}</h2>'
-        labels = (section.standard.labels.get(name, name) for name in _shown_columns(section))
-        table_start = f"<table><thead><tr>{''.join(f'<th>{label}</th>' for label in labels)}</tr></thead><tbody>"
-        opening = F.when(is_filled, heading + table_start).otherwise(f"{heading}<p>{QUIET_MARKER}</p>")
-        lines.append(line(section.number, _OPENING, opening))
-        lines.append(line(section.number, _CLOSING, F.when(is_filled, "</tbody></table>")))
-    lines.append(line(len(SECTIONS) + 1, _CLOSING, F.lit(_PAGE_END)))
-    return pages.select(*PAGE, F.inline(F.array(*lines))).where("line IS NOT NULL")
+        labels = "".join(f"<th>{section.standard.labels.get(name, name)}</th>" for name in _shown_columns(section))
+        with_table = literal(f"{heading}<table><thead><tr>{labels}</tr></thead><tbody>")
+        without_table = literal(f"{heading}<p>{QUIET_MARKER}</p>")
+        is_filled = f"array_contains(filled, {section.number})"
+        lines.append((section.number, _OPENING, f"if({is_filled}, {with_table}, {without_table})"))
+        lines.append((section.number, _CLOSING, f"if({is_filled}, '</tbody></table>', NULL)"))
+    lines.append((len(SECTIONS) + 1, _CLOSING, literal(_PAGE_END)))
+    structs = ", ".join(f"struct({section}, {part}, {text})" for section, part, text in lines)
+    return pages.selectExpr(*PAGE, f"inline(array({structs})) AS (section, part, line)").where("line IS NOT NULL")
 
 
 def page_lines(exceptions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -159,14 +147,10 @@ def shown_exceptions(lines: DataFrame) -> DataFrame:
     numbered = running_totals(rows, (*PAGE, "section"), "line_order", ["n"], band=F.col("block"))
     layouts = [_shown_columns(section) for section in SECTIONS]
 
-    def value(name: str) -> Column:
+    def value(name: str) -> str:
         places = ", ".join(str(layout.index(name)) if name in layout else "NULL" for layout in layouts)
-        text = F.expr(f"get(cells, element_at(array({places}), section))")
-        return text.cast(_NUMBER_TYPES.get(name, "string")).alias(name)
-
-    return numbered.withColumn("cells", cell_values(F.col("line"))).select(
-        *PAGE,
-        "section",
-        F.col("n_so_far").alias("position"),
-        *(value(name) for name in (*EXCEPTION_SUBJECT, *EXCEPTION_VALUES) if name not in PAGE),
-    )
+        return f"{_NUMBER_TYPES.get(name, 'string')}(get(cells, element_at(array({places}), section))) AS {name}"
+
+    values = (value(name) for name in _CELL_COLUMNS if name not in PAGE)
+    parsed = numbered.selectExpr("*", f"{cell_values('line')} AS cells")
+    return parsed.selectExpr(*PAGE, "section", "n_so_far AS position", *values)

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.keys import latest_load_first, none_null, nulls_last
-from shelfcheck.operators.joins import join_lookup
+from shelfcheck.functions.keys import last_loaded_first, none_null
+from shelfcheck.operators.joins import Lookup
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
 from shelfcheck.schemas import FEED, LISTING, PRODUCT_HISTORY, STORE
 
@@ -33,14 +33,14 @@ def compact(product_history: DataFrame) -> Compaction:
     columns = PRODUCT_HISTORY.columns
     hashed = listing_rows(product_history).withColumn("key_hash", F.xxhash64(*LISTING, "report_date"))
     repeated = hashed.groupBy("key_hash").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    marked = join_lookup(hashed, repeated, ["key_hash"], "left")
+    marked = Lookup(repeated, ["key_hash"]).join(hashed, "left")
     single = marked.where("n_rows IS NULL").select(*columns)
     contested = marked.where("n_rows IS NOT NULL").select(*columns)
 
-    ranking = F.struct(latest_load_first(), *nulls_last(*_OBSERVED, "brand_owner", "brand"), "loaded_at")
+    ranking = F.expr(last_loaded_first(*_OBSERVED, "brand_owner", "brand"))
     best = contested.groupBy(*LISTING_SORT_KEY, "report_date").agg(F.min(ranking).alias("best"))
     winners = best.select("*", "best.*").select(*columns)
-    unidentified = product_history.where(~none_null(LISTING)).select(*columns)
+    unidentified = product_history.where(f"NOT {none_null(LISTING)}").select(*columns)
     return Compaction(single.union(winners).union(unidentified), _except_all(contested, winners))
 
 
@@ -96,7 +96,8 @@ def frozen_feeds(product_history: DataFrame, min_listings: int = 10) -> DataFram
         )
     )
     observations = (
-        join_lookup(rows, suspects, [*FEED, "report_date"])
+        Lookup(suspects, [*FEED, "report_date"])
+        .join(rows)
         .groupBy("suspect_date", *FEED, *content)
         .agg((F.min("report_date") != F.max("report_date")).alias("on_both_days"))
     )

@@ -14,7 +14,7 @@ from shelfcheck.functions.comparison import share
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.compare import day_over_day
 from shelfcheck.operators.ordered import running_totals
-from shelfcheck.operators.reuse import shared
+from shelfcheck.operators.frames import shared
 from shelfcheck.schemas import MARKET_STORE
 
 _STORE_DAY = ("report_date", *MARKET_STORE)
@@ -32,8 +32,8 @@ def share_of_search_shift(search_history: DataFrame, run_date: date) -> DataFram
     counts = shared(counts.select(*keys, "tday", "yday"))
     # A join and not a window: a common term has a row for most customers, and only a join can be split.
     totals = counts.groupBy(*term).agg(F.sum("tday").alias("tday_all"), F.sum("yday").alias("yday_all"))
-    shares = [share(day, f"{day}_all").alias(f"{day}_share") for day in ("tday", "yday")]
-    compared = counts.join(totals, term).select(*keys, "tday", "yday", *shares)
+    shares = [f"{share(day, f'{day}_all')} AS {day}_share" for day in ("tday", "yday")]
+    compared = counts.join(totals, term).selectExpr(*keys, "tday", "yday", *shares)
     return compared.withColumn("share_diff", F.col("tday_share") - F.col("yday_share"))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange
@@ -22,6 +22,11 @@ TODAY_LABEL = "TDAY"
 _LISTING_COUNTS = ("n_rpc", "n_void", "n_unknown")
 
 
+def listings_on(day: date) -> str:
+    """The SQL aggregate that counts a group's rows with a code on one day."""
+    return measures.count("trusted_rpc")(f"report_date = DATE '{day}'")
+
+
 def store_count_trend(product_history: DataFrame, run_date: date, days: int = 7) -> DataFrame:
     """Each store's number of listings on the run date and on each of the `days` before it."""
     rows = product_history.where(DateRange.of(run_date).with_days_before(days).covers())
@@ -38,11 +43,10 @@ def daily_feed_sums(product_history: DataFrame) -> DataFrame:
 
 def daily_metrics(feed_sums: DataFrame) -> DataFrame:
     """The checks' measures per day and feed, from one or more sets of `daily_feed_sums`."""
-    every_row = F.lit(True)
     return feed_sums.groupBy("report_date", *FEED).agg(
         *(F.sum(name).alias(name) for name in (*_LISTING_COUNTS, "reviews")),
-        MEAN_RATING(every_row).alias("mean_rating"),
-        MEAN_PRICE_CHANGE(every_row).alias("mean_price_change"),
+        F.expr(MEAN_RATING("true")).alias("mean_rating"),
+        F.expr(MEAN_PRICE_CHANGE("true")).alias("mean_price_change"),
     )
 
 
@@ -73,7 +77,7 @@ def geo_availability_change(
     `n_stores_shifted` out of `n_stores` tells a regional event from a fault at one large store.
     """
     stores = day_over_day(product_history, (*STORE, "availability"), measures.count("trusted_rpc"), run_date)
-    is_shift = thresholds.is_shift(Comparison.of())
+    is_shift = F.expr(thresholds.is_shift(Comparison()))
     regions = stores.groupBy("region", "availability").agg(
         F.sum("tday").alias("tday"),
         F.sum("yday").alias("yday"),
@@ -81,11 +85,9 @@ def geo_availability_change(
         F.count("*").alias("n_stores"),
         F.count_if(is_shift).alias("n_stores_shifted"),
     )
-    in_region = Window.partitionBy("region")
-    shares = {f"{day}_share": share(day, F.sum(day).over(in_region)) for day in ("tday", "yday")}
-    return regions.withColumns(shares).withColumns(
-        {"share_diff": F.col("tday_share") - F.col("yday_share"), "is_shift": is_shift}
-    )
+    shares = [f"{share(day, f'sum({day}) OVER (PARTITION BY region)')} AS {day}_share" for day in ("tday", "yday")]
+    compared = regions.selectExpr("*", *shares)
+    return compared.withColumns({"share_diff": F.expr("tday_share - yday_share"), "is_shift": is_shift})
 
 
 def availability_week_over_week(
@@ -95,15 +97,15 @@ def availability_week_over_week(
     keys = (*FEED, "availability")
     week = DateRange.of(run_date).with_days_before(7)
     names = ["week_ago", *(f"day_{number}" for number in range(1, 7)), "tday"]
-    listings = measures.count("trusted_rpc")
     counts = (
-        product_history.where(week.covers() & none_null(keys))
+        product_history.where(week.covers())
+        .where(none_null(keys))
         .groupBy(*keys)
-        .agg(*(listings(F.col("report_date") == day).alias(name) for day, name in zip(week, names)))
+        .agg(*(F.expr(f"{listings_on(day)} AS {name}") for day, name in zip(week, names)))
     )
-    daily_shifts = [thresholds.is_shift(Comparison.of(later, earlier)) for earlier, later in pairwise(names)]
-    shifted = counts.where(thresholds.is_shift(Comparison.of("tday", "week_ago")))
-    return shifted.select(*keys, "tday", "week_ago", (~F.greatest(*daily_shifts)).alias("gradual"))
+    any_daily_shift = " OR ".join(thresholds.is_shift(Comparison(*days)) for days in pairwise(reversed(names)))
+    shifted = counts.where(thresholds.is_shift(Comparison("tday", "week_ago")))
+    return shifted.selectExpr(*keys, "tday", "week_ago", f"NOT ({any_daily_shift}) AS gradual")
 
 
 def threshold_sweep(
@@ -121,19 +123,14 @@ def threshold_sweep(
         return Thresholds(spike_min_rise=rise, spike_min_fraction=percent / 100)
 
     lowest = thresholds(min(min_rises), min(min_percents))
-    alerts = void_spike_customer.evaluate(product_tallies(product_history), run_dates, lowest)
-    days = Comparison.of()
+    alerts = void_spike_customer(product_history, run_dates, thresholds=lowest)
     per_customer, totals = [], []
     for number, (rise, percent) in enumerate(product(min_rises, min_percents)):
         name = f"alerts_{number}"
-        per_customer.append(F.count_if(thresholds(rise, percent).is_spike(days)).alias(name))
+        per_customer.append(F.expr(f"count_if({thresholds(rise, percent).is_spike(Comparison())}) AS {name}"))
         totals.append(
-            F.struct(
-                F.lit(rise).alias("min_rise"),
-                F.lit(percent).alias("min_percent"),
-                F.coalesce(F.sum(name), F.lit(0)).alias("n_exceptions"),
-                F.count_if(F.col(name) > 0).alias("n_customers"),
-            )
+            f"""struct({rise:d} AS min_rise, {percent:d} AS min_percent,
+                       coalesce(sum({name}), 0) AS n_exceptions, count_if({name} > 0) AS n_customers)"""
         )
     customers = alerts.groupBy("customers_id").agg(*per_customer)
-    return customers.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return customers.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcheck.dates import DateRange
 from shelfcheck.operators.integrity import VALID, with_verdict
@@ -29,14 +29,15 @@ class SplitHistory(NamedTuple):
 def load_product_history(source: Source, folder: str, days: DateRange | None = None) -> PartitionedTable:
     """Store the conformed product snapshots of all or some days, replacing just those days."""
     rows = source.read(PRODUCT_HISTORY, days)
-    table = PartitionedTable(source.spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema)
+    table = _product_table(source.spark, folder)
     table.replace(rows, days or ())
     return table
 
 
 def load_search_delivery(rows: DataFrame, delivery: str, folder: str) -> DeliveryTable:
     """Append a named delivery of search snapshots, conformed, unless an earlier run has loaded it."""
-    table = DeliveryTable(rows.sparkSession, table_path(folder, SEARCH_HISTORY), SEARCH_HISTORY.schema)
+    path = table_path(folder, SEARCH_HISTORY)
+    table = DeliveryTable(rows.sparkSession, path, SEARCH_HISTORY.schema, bulk=True)
     if not table.is_done(delivery):
         table.write(conform(rows), delivery)
         table.mark_done(delivery)
@@ -57,9 +58,13 @@ def compact_history(source: Source, folder: str, days: DateRange | None = None)
     return _store_split(rows, *compact(rows), folder, "superseded")
 
 
+def _product_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema, bulk=True)
+
+
 def _store_split(rows: DataFrame, kept: DataFrame, others: DataFrame, folder: str, name: str) -> SplitHistory:
     spark = rows.sparkSession
-    history = PartitionedTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema)
+    history = _product_table(spark, folder)
     set_aside = PartitionedTable(spark, f"{folder}/{name}", others.schema)
     days = history.partitions_of(rows)
     set_aside.replace(others, days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcheck.operators.joins import join_lookup
+from shelfcheck.operators.joins import Lookup
 from shelfcheck.sources.files import write_files
 from shelfcheck.sources.folders import Folder
 
@@ -29,12 +29,11 @@ def write_customer_csv(rows: DataFrame, path: str, max_rows_per_task: int = 1_00
     are instead formatted and compressed by many tasks, and the pieces joined into their file.
     """
     rows = rows.where("customers_id IS NOT NULL")
-    large = rows.groupBy("customers_id").count().where(F.col("count") > max_rows_per_task).drop("count")
-    if large.isEmpty():
-        _write_whole(rows, path)
-    else:
-        _write_whole(join_lookup(rows, large, ["customers_id"], "left_anti").select(*rows.columns), path)
-        _write_in_pieces(join_lookup(rows, large, ["customers_id"], "left_semi").select(*rows.columns), path)
+    sizes = rows.groupBy("customers_id").count()
+    large = Lookup(sizes.where(F.col("count") > max_rows_per_task), ["customers_id"])
+    _write_whole(large.join(rows, "left_anti"), path)
+    if not large.is_empty:
+        _write_in_pieces(large.join(rows, "left_semi"), path)
 
 
 def _write_whole(rows: DataFrame, path: str) -> None:

@@ -22,13 +22,25 @@ Partition = date | int
 
 
 class _StoredTable:
+    """Rows are regrouped into files of a good size on writing, a large partition by many tasks.
+
+    For a `bulk` table, as large as a history, that shuffle is not worth it: every task has enough
+    rows for files of its own.
+    """
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str = "report_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str = "report_date",
+        bulk: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.bulk = bulk
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -48,6 +60,8 @@ class _StoredTable:
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def _write_partitions(self, rows: DataFrame, *sub_partitions: str) -> None:
+        if not self.bulk:
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.selectExpr(*self.schema.fieldNames(), *sub_partitions).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder.path, mode="overwrite", partitionBy=[self.partition_by, *sub_partitions]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.operators.exceptions import EXCEPTION_SUBJECT, CheckInputs, check_inputs, find_exceptions
+from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.tallies import add_up
 from shelfcheck.plans.exception_log import ExceptionLog
 from shelfcheck.streaming.job import StreamJob
@@ -28,8 +28,7 @@ def live_exceptions(
     on their running sums. An exception that later rows disprove is gone from the next result.
     """
     inputs = check_inputs(product_stream, search_stream, run_date)
-    labelled = (tallies.withColumn("kind", F.lit(kind)) for kind, tallies in inputs._asdict().items())
-    all_tallies = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    all_tallies = stacked(tallies.withColumn("kind", F.lit(kind)) for kind, tallies in inputs._asdict().items())
     table = ExceptionLog(product_stream.sparkSession, folder).table
 
     def store_exceptions(sums: DataFrame, _: str) -> None:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.keys import same_key
-from shelfcheck.operators.listings import status_changes, status_claims
+from shelfcheck.operators.joins import Lookup
+from shelfcheck.operators.listings import listing_rows, status_changes
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
 from shelfcheck.sources.parquet import table_path
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
@@ -20,7 +20,7 @@ from shelfcheck.streaming.job import StreamJob
 def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
     """Append arriving snapshots to the table by day, without exact copies of rows seen before."""
     spark = product_stream.sparkSession
-    table = DeliveryTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema)
+    table = DeliveryTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema, bulk=True)
 
     def append_new_rows(batch: DataFrame, name: str) -> None:
         load_time = F.unix_micros("loaded_at")
@@ -30,9 +30,10 @@ def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
             return
         # A copy has the same load time, so Parquet's statistics rule out most of the stored rows.
         same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
-        stored = table.read_others(name, days).where(same_time).alias("stored")
-        is_copy = same_key("arrived", "stored", PRODUCT_HISTORY.columns)
-        table.write(batch.distinct().alias("arrived").join(stored, is_copy, "left_anti"), name)
+        stored = table.read_others(name, days).where(same_time)
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        different = both.groupBy(*PRODUCT_HISTORY.columns).agg(F.bool_and("is_new").alias("is_new"))
+        table.write(different.where("is_new"), name)
 
     return StreamJob(product_stream, "append", append_new_rows, table, folder)
 
@@ -41,21 +42,25 @@ def listing_changes(product_stream: DataFrame, folder: str) -> StreamJob:
     """Keep the log of each listing's `status_changes`, correcting it when late rows arrive.
 
     A row can alter its own day's change and the listing's next one. So the log is worked out again
-    for the listings in a batch, from the batch's earliest day on.
+    from the batch's earliest day on: after a small batch only for its listings, and after a bulk
+    load, where picking these out would cost more than it saves, for all.
     """
     spark = product_stream.sparkSession
-    rows = product_stream.select(*LISTING, "report_date", "availability", "loaded_at")
-    claims = DeliveryTable(spark, f"{folder}/status_claims", rows.schema)
+    rows = listing_rows(product_stream).select(*LISTING, "report_date", "availability", "loaded_at")
+    statuses = DeliveryTable(spark, f"{folder}/statuses", rows.schema, bulk=True)
     table = PartitionedTable(spark, f"{folder}/listing_changes", status_changes(rows).schema)
 
     def update_log(batch: DataFrame, name: str) -> None:
-        days = claims.write(status_claims(batch), name)
+        days = statuses.write(batch, name)
         if not days:
             return
-        listings = batch.select(*LISTING).distinct()
         logged_days = [day for day in table.stored_days() if day >= min(days)]
-        unaffected = table.read(logged_days).join(listings, list(LISTING), "left_anti")
-        changes = status_changes(claims.read().join(listings, list(LISTING), "left_semi"))
-        table.replace(unaffected.unionByName(changes.where(F.col("report_date") >= min(days))), logged_days)
+        listings = Lookup(batch.select(*LISTING).distinct(), LISTING)
+        if listings.is_small:
+            unaffected = listings.join(table.read(), "left_anti")
+            log = unaffected.union(status_changes(listings.join(statuses.read(), "left_semi")))
+        else:
+            log = status_changes(statuses.read())
+        table.replace(log.where(F.col("report_date") >= min(days)), logged_days)
 
     return StreamJob(rows, "append", update_log, table, folder)

@@ -37,8 +37,9 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Without the cache, every action on the batch would update the stream's state again.
-        batch.persist()
+        if self.output_mode != "append":
+            # Without the cache, every action on an aggregate would update the stream's state again.
+            batch.persist()
         try:
             self.store_batch(batch, f"batch-{batch_id}")
         finally:
