@@ -72,7 +72,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _report_job(spark: SparkSession, arguments: argparse.Namespace) -> ReportJob:
     source, metadata = _sources(spark, arguments)
     thresholds = Thresholds(**dict(arguments.threshold))
-    return ReportJob(source, arguments.output, arguments.regions, metadata, thresholds)
+    return ReportJob(source, arguments.output, arguments.regions, metadata, thresholds, arguments.per_customer)
 
 
 def _sources(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Source, Source]:
@@ -124,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pages = argparse.ArgumentParser(add_help=False)
     pages.add_argument("--regions", nargs="+", help="by default, those found in the catalogue")
+    pages.add_argument("--per-customer", action="store_true", help="compute sections 4 and 6 per customer")
 
     parser = argparse.ArgumentParser(prog="shelfcheck", description="Quality checks for retail snapshots.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

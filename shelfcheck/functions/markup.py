@@ -23,6 +23,11 @@ def unescape(markup: str) -> str:
     return markup
 
 
+def number(value: str) -> str:
+    """Whole numbers in plain digits, and others with as many digits as it takes to read them back."""
+    return f"if(try_cast({value} AS bigint) = {value}, string(try_cast({value} AS bigint)), string({value}))"
+
+
 def cell(content: str) -> str:
     """A cell with content that is already escaped. A null cell differs from an empty one."""
     return f"""coalesce('<td>' || {content} || '</td>', '<td class="null"></td>')"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange, loaded_days
 from shelfcheck.functions import measures
+from shelfcheck.functions.comparison import double
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.compare import measure_both_days, pair_days
 from shelfcheck.operators.ordered import running_totals
@@ -82,25 +83,25 @@ class UsualChanges:
 
     def score(self) -> Column:
         """The Mahalanobis distance: the length of the deviations once they are decorrelated."""
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
         deviations = self._deviations()
         components = (
-            " + ".join(f"{weight!r}D * {deviation}" for weight, deviation in zip(row[: number + 1], deviations))
+            " + ".join(f"{double(weight)} * {deviation}" for weight, deviation in zip(row[: number + 1], deviations))
             for number, row in enumerate(whitening)
         )
         return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))
 
     def main_signal(self) -> Column:
         """The signal that is most standard deviations from its mean."""
-        spreads = np.sqrt(np.diag(self.covariance)).tolist()
+        spreads = np.sqrt(np.diag(self.covariance))
         sized = (
-            f"struct(abs({deviation}) / {spread!r}D AS size, '{signal}' AS name)"
+            f"struct(abs({deviation}) / {double(spread)} AS size, '{signal}' AS name)"
             for signal, deviation, spread in zip(SIGNALS, self._deviations(), spreads)
         )
         return F.expr(f"greatest({', '.join(sized)}).name")
 
     def _deviations(self) -> list[str]:
-        return [f"({signal} - {mean!r}D)" for signal, mean in zip(SIGNALS, self.mean.tolist())]
+        return [f"({signal} - {double(mean)})" for signal, mean in zip(SIGNALS, self.mean)]
 
 
 def feed_changes(product_history: DataFrame, search_history: DataFrame, run_dates: DateRange) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IS_UNKNOWN, IS_VOID
+from shelfcheck.functions.comparison import double
 from shelfcheck.functions.keys import none_null
 from shelfcheck.schemas import FEED
 from shelfcheck.workspace import checkpoint
@@ -50,8 +51,8 @@ def feed_behaviour_clusters(product_history: DataFrame, n_clusters: int = 5) ->
 
 def _distances(centres: np.ndarray) -> Column:
     squares = (
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_SHARES, centre))
-        for centre in centres.tolist()
+        " + ".join(f"pow({name} - {double(value)}, 2)" for name, value in zip(_SHARES, centre))
+        for centre in centres
     )
     return F.array(*(F.sqrt(F.expr(square)) for square in squares)).cast("array<double>")
 

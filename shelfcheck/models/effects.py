@@ -10,7 +10,7 @@ hardly do, so the customers are eliminated and only a system over the stores is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
+from shelfcheck.functions.comparison import double
 from shelfcheck.operators.compare import day_over_day
 from shelfcheck.operators.joins import Lookup
 from shelfcheck.operators.tallies import product_tallies
@@ -26,7 +27,7 @@ from shelfcheck.schemas import FEED, STORE
 from shelfcheck.workspace import checkpoint
 
 _CUSTOMER = ("customers_id",)
-_TOLERANCE = 5e-4
+_TOLERANCE = 1e-4
 _CUSTOMERS_PER_BLOCK = 1024
 
 
@@ -34,7 +35,7 @@ def store_customer_effects(product_history: DataFrame, run_date: date, max_direc
     """One row per store and per customer, with `factor` = e to the power of its value.
 
     Up to `max_direct_stores` stores are solved for exactly, in one pass over the feeds. Beyond
-    that, where their matrix would be too large, stores and customers are updated in turn.
+    that, where their matrix would be too large, it is never formed and the solution is iterated.
     """
     voids = day_over_day(product_tallies(product_history), FEED, measures.total("n_void"), run_date)
     feeds = checkpoint(voids.selectExpr(*FEED, "ln((tday + 1) / (yday + 1)) AS y"))
@@ -43,19 +44,18 @@ def store_customer_effects(product_history: DataFrame, run_date: date, max_direc
     if len(some_totals) <= max_direct_stores:
         stores = _solve_directly(feeds, some_totals)
     else:
-        stores = _solve_in_turns(feeds, totals)
-    customers = _best_values(feeds, _CUSTOMER, given=stores, given_keys=STORE)
+        stores = _solve_iteratively(feeds, totals)
+    customers = _customer_values(Lookup(stores.select(*STORE, "value"), STORE).join(feeds), "y - value")
     both = stores.withColumn("kind", F.lit("store")).unionByName(
         customers.withColumn("kind", F.lit("customer")), allowMissingColumns=True
     )
     return both.select("kind", *FEED, F.exp("value").alias("factor"), "n_feeds")
 
 
-def _best_values(feeds: DataFrame, keys: Sequence[str], given: DataFrame, given_keys: Sequence[str]) -> DataFrame:
-    """One side's optimal values, with the other side's held fixed."""
-    joined = Lookup(given.select(*given_keys, "value"), given_keys).join(feeds)
-    return joined.groupBy(*keys).agg(
-        F.expr("sum(y - value) / (count(*) + 1)").alias("value"), F.count("*").alias("n_feeds")
+def _customer_values(feeds: DataFrame, residual: str) -> DataFrame:
+    """Each customer's best value for the given residuals of its feeds."""
+    return feeds.groupBy(*_CUSTOMER).agg(
+        F.expr(f"sum({residual}) / (count(*) + 1)").alias("value"), F.count("*").alias("n_feeds")
     )
 
 
@@ -98,14 +98,29 @@ def _solve_directly(feeds: DataFrame, totals: list[Row]) -> DataFrame:
     return stores_with(value=values, n_feeds=n_feeds)
 
 
-def _solve_in_turns(feeds: DataFrame, totals: DataFrame) -> DataFrame:
-    """Alternate until the equations' residual, which bounds every store's error, is small."""
-    stores = checkpoint(totals.withColumn("value", F.lit(0.0)))
-    while True:
-        customers = _best_values(feeds, _CUSTOMER, given=stores, given_keys=STORE)
-        before = stores.select(*STORE, F.col("value").alias("before"))
-        stores = checkpoint(_best_values(feeds, STORE, given=customers, given_keys=_CUSTOMER))
-        moves = stores.join(before, list(STORE))
-        [(residual,)] = moves.selectExpr("sqrt(sum(pow((value - before) * (n_feeds + 1), 2)))").collect()
-        if residual < _TOLERANCE:
-            return stores
+def _solve_iteratively(feeds: DataFrame, totals: DataFrame) -> DataFrame:
+    """Solve the same equations by preconditioned conjugate gradients, with every vector a column.
+
+    The matrix has no eigenvalue below 1, so the residual's length bounds every store's error.
+    """
+
+    def with_customers_part(stores: DataFrame, rows: DataFrame, amount: str) -> DataFrame:
+        customers = Lookup(_customer_values(rows, amount).drop("n_feeds"), _CUSTOMER)
+        return stores.join(customers.join(feeds).groupBy(*STORE).agg(F.sum("value").alias("part")), list(STORE))
+
+    def total(stores: DataFrame, term: str) -> float:
+        return stores.selectExpr(f"sum({term})").first()[0]
+
+    start = ("n_feeds", "0D AS value", "0D AS direction", "y_sum - part AS residual")
+    stores, last_progress = checkpoint(with_customers_part(totals, feeds, "y").selectExpr(*STORE, *start)), 1.0
+    while total(stores, "residual * residual") > _TOLERANCE**2:
+        progress = total(stores, "residual * residual / (n_feeds + 1)")
+        direction = F.expr("residual / (n_feeds + 1)") + progress / last_progress * F.col("direction")
+        stores, last_progress = stores.withColumn("direction", direction), progress
+        directed_feeds = Lookup(stores.select(*STORE, "direction"), STORE).join(feeds)
+        stores = checkpoint(with_customers_part(stores, directed_feeds, "direction"))
+        product = "((n_feeds + 1) * direction - part)"
+        step = double(progress / total(stores, f"direction * {product}"))
+        moved = {"value": F.expr(f"value + {step} * direction"), "residual": F.expr(f"residual - {step} * {product}")}
+        stores = stores.withColumns(moved).drop("part")
+    return stores.select(*STORE, "value", "n_feeds")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IN_STOCK, OUT_OF_STOCK, UNKNOWN, VOID
+from shelfcheck.functions.comparison import double
 from shelfcheck.operators.listings import listing_days, listing_rows
 from shelfcheck.schemas import LISTING
 
@@ -75,7 +76,8 @@ class VoidRiskModel:
         examples = void_examples(product_history.where(F.col("report_date") <= before))
         shape = tuple(_FEATURES.values())
         n_examples, n_voids = np.zeros(shape), np.zeros(shape)
-        for cell, known, voids in examples.groupBy("cell").agg(F.count("went_void"), F.count_if("went_void")).collect():
+        counts = examples.groupBy("cell").agg(F.count("went_void"), F.count_if("went_void"))
+        for cell, known, voids in counts.collect():
             n_examples.flat[cell], n_voids.flat[cell] = known, voids
 
         rates, weight = 0.5, 2
@@ -89,4 +91,4 @@ class VoidRiskModel:
         """`p_void` for the examples from a day on, beside `went_void` where that is known yet."""
         recent = product_history.where(F.col("report_date") >= since - timedelta(days=1))
         examples = void_examples(recent).where(F.col("report_date") >= since)
-        return examples.withColumn("p_void", F.get(F.lit(list(self.rates)), "cell")).drop("cell")
+        return examples.selectExpr("* EXCEPT (cell)", f"array({', '.join(map(double, self.rates))})[cell] AS p_void")

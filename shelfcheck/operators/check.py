@@ -67,6 +67,10 @@ class Check:
         counted = pair_days(tallies, run_dates).where(f"({self.where}) AND {self.has_valid_key}")
         return counted.groupBy("run_date", *self.keys).agg(*measure_both_days(self.measure))
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.keys, *self.values)
+
     @property
     def has_valid_key(self) -> str:
         return none_null(() if self.keep_null_keys else self.keys)

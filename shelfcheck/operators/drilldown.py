@@ -11,9 +11,9 @@ from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_LIVE, UNKNOWN, VOID
 from shelfcheck.functions.keys import last_loaded_first
 from shelfcheck.operators.compare import day_over_day, measure_both_days, pair_days
+from shelfcheck.operators.frames import shared
 from shelfcheck.operators.joins import with_keys_in
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
-from shelfcheck.operators.frames import shared
 from shelfcheck.operators.tallies import by_region
 from shelfcheck.schemas import LISTING, NAMED_FEED, STORE
 
@@ -37,20 +37,36 @@ def void_spike_listings(product_history: DataFrame, spikes: DataFrame, run_date:
     )
 
 
-def review_drop_top_listings(
-    product_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5
-) -> DataFrame:
+def review_drop_top_listings(product_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
     """For each result of the review check in `drops`, the `top` products that lost most reviews."""
-    keys = (*NAMED_FEED, "trusted_rpc")
-    reviews = "number_of_customer_reviews"
-    rows = with_keys_in(product_history.select("report_date", *keys, reviews), drops, NAMED_FEED)
-    codes = day_over_day(rows, keys, measures.total(reviews), run_date).withColumn("lost", -F.col("nom_diff"))
+    rows = product_history.selectExpr("report_date", *NAMED_FEED, "trusted_rpc", "number_of_customer_reviews AS value")
+    return _largest_losses(rows, drops, "trusted_rpc", measures.total("value"), run_date, top)
+
+
+def price_drop_top_listings(product_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
+    """For each result of the price check in `drops`, the `top` products whose price change fell most."""
+    live = product_history.where(IS_LIVE)
+    rows = live.selectExpr("report_date", *NAMED_FEED, "trusted_rpc", "change_on_last_period AS value")
+    return _largest_losses(rows, drops, "trusted_rpc", measures.mean("value"), run_date, top)
+
+
+def score_drop_top_terms(search_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
+    """For each result of the score check in `drops`, the `top` terms whose mean score fell most."""
+    rows = by_region(search_history).select("report_date", *NAMED_FEED, "search_term", "score")
+    mean_score = measures.nearest_whole(measures.mean("score"))
+    losses = _largest_losses(rows, by_region(drops), "search_term", mean_score, run_date, top)
+    return losses.withColumnRenamed("region", "market")
+
+
+def _largest_losses(
+    rows: DataFrame, drops: DataFrame, item: str, measure: measures.Measure, run_date: date, top: int
+) -> DataFrame:
+    """The items of each customer in `drops` whose measure fell most; ties go to the smallest item."""
+    items = day_over_day(with_keys_in(rows, drops, NAMED_FEED), (*NAMED_FEED, item), measure, run_date)
     # Spark applies the limit on the position in every task before it shuffles for the window.
-    position = F.row_number().over(Window.partitionBy(*NAMED_FEED).orderBy(F.desc("lost"), "trusted_rpc"))
-    ranked = codes.where("lost > 0").select(
-        *NAMED_FEED, position.alias("position"), "trusted_rpc", "tday", "yday", "lost"
-    )
-    return ranked.where(F.col("position") <= top)
+    position = F.row_number().over(Window.partitionBy(*NAMED_FEED).orderBy("nom_diff", item))
+    ranked = items.where("nom_diff < 0").withColumn("position", position).where(F.col("position") <= top)
+    return ranked.selectExpr(*NAMED_FEED, "position", item, "tday", "yday", "abs_diff AS lost")
 
 
 def rating_shift_like_for_like(product_history: DataFrame, shifts: DataFrame, run_date: date) -> DataFrame:

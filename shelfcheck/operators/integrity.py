@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.dates import compared_days
+from shelfcheck.dates import DateRange, compared_days
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.ordered import running_totals
@@ -28,6 +28,9 @@ VALID = "valid"
 MAX_RATING = 5
 _SECONDS_PER_DAY = 86_400
 
+# The whole seconds from the start of a row's day, in UTC, to its load.
+_DELAY = f"unix_seconds(loaded_at) - bigint(unix_date(report_date)) * {_SECONDS_PER_DAY}"
+
 _CUSTOMER_ID = f"{CUSTOMERS.name}.id"
 _STORE_ID = f"{ONLINE_STORES.name}.id"
 _STORE_NAME = f"{ONLINE_STORES.name}.name"
@@ -119,15 +122,39 @@ def stores_not_loaded(product_history: DataFrame, search_history: DataFrame, run
     return stores.where(F.col("last_day") < run_date).drop("last_day")
 
 
+def load_progress(
+    product_history: DataFrame,
+    search_history: DataFrame,
+    run_date: date,
+    time_of_day: timedelta,
+    min_progress: float = 0.8,
+) -> DataFrame:
+    """How far each store's load had come at a time of the run date, in UTC.
+
+    `usual_rows` is the median number of rows that had arrived by the same time on the seven days
+    before. A store that `is_behind` will raise exceptions that only mean it is still loading.
+    """
+    week_and_today = DateRange.of(run_date).with_days_before(7)
+    rows = both_histories(product_history, search_history, *STORE, "report_date", "loaded_at")
+    *week, today = (f"count_if(report_date = DATE '{day}')" for day in week_and_today)
+    counts = (
+        rows.where(week_and_today.covers())
+        .where(f"{none_null(STORE)} AND {_DELAY} < {time_of_day // timedelta(seconds=1)}")
+        .groupBy("source", *STORE)
+        .agg(F.expr(f"{today} AS n_rows"), F.expr(f"sort_array(array({', '.join(week)}))[3] AS usual_rows"))
+    )
+    progress = F.try_divide("n_rows", "usual_rows")
+    return counts.withColumns({"progress": progress, "is_behind": F.coalesce(progress < min_progress, F.lit(False))})
+
+
 def load_lateness(product_history: DataFrame, search_history: DataFrame) -> DataFrame:
     """Per history and store, exact quantiles of the seconds from the start of a row's day to its load.
 
     The quantiles are read off a count per second of delay, so the rows themselves are never sorted.
     """
     keys = ("source", *STORE)
-    delay = F.unix_seconds("loaded_at") - F.unix_date("report_date").cast("bigint") * _SECONDS_PER_DAY
     rows = both_histories(product_history, search_history, *STORE, "report_date", "loaded_at")
-    histogram = rows.groupBy(*keys, delay.alias("delay")).agg(F.count("*").alias("n"))
+    histogram = rows.groupBy(*keys, F.expr(_DELAY).alias("delay")).agg(F.count("*").alias("n"))
     return (
         running_totals(histogram, keys, "delay", ["n"])
         .groupBy(*keys)

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.markup import cell, cell_values, escape, literal
+from shelfcheck.functions.markup import cell, cell_values, escape, literal, number
 from shelfcheck.operators.exceptions import EXCEPTION_SUBJECT, EXCEPTION_VALUES, SECTIONS, Section
+from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.ordered import running_totals
 from shelfcheck.workspace import checkpoint
 
@@ -50,16 +51,12 @@ _PAGE_START = (
 _PAGE_END = "</body>\n</html>"
 
 
-def _shown_columns(section: Section) -> tuple[str, ...]:
-    return (*section.standard.keys, *section.standard.values)
-
-
-def _row_lines(exceptions: DataFrame) -> DataFrame:
+def _row_lines(exceptions: DataFrame, per_customer: bool) -> DataFrame:
     def content(name: str) -> str:
-        return f"regexp_replace(string({name}), '[.]0$', '')" if name in _NUMBER_TYPES else escape(name)
+        return number(name) if name in _NUMBER_TYPES else escape(name)
 
     def row(section: Section) -> str:
-        cells = ", ".join(f"{name}_cell" for name in _shown_columns(section))
+        cells = ", ".join(f"{name}_cell" for name in section.check(per_customer).columns)
         return f"""WHEN {section.number} THEN concat('<tr data-section="{section.number}">', {cells}, '</tr>')"""
 
     by_owner = ", ".join(str(section.number) for section in SECTIONS if section.ordered_by_owner)
@@ -72,13 +69,14 @@ def _row_lines(exceptions: DataFrame) -> DataFrame:
     return prepared.selectExpr(*PAGE, *LINE_ORDER, f"CASE section {' '.join(map(row, SECTIONS))} END AS line")
 
 
-def _frame_lines(pages: DataFrame) -> DataFrame:
+def _frame_lines(pages: DataFrame, per_customer: bool) -> DataFrame:
     """All lines but the table rows, from pages with the array `filled` of their non-empty sections."""
     title = f"'<h1>{PAGE_HEADING} ' || {escape('region')} || ', ' || string(run_date) || '</h1>'"
     lines = [(0, _OPENING, f"{literal(_PAGE_START)} || {title}")]
     for section in SECTIONS:
         heading = f'<h2 data-section="{section.number}">{section.heading}</h2>'
-        labels = "".join(f"<th>{section.standard.labels.get(name, name)}</th>" for name in _shown_columns(section))
+        check = section.check(per_customer)
+        labels = "".join(f"<th>{check.labels.get(name, name)}</th>" for name in check.columns)
         with_table = literal(f"{heading}<table><thead><tr>{labels}</tr></thead><tbody>")
         without_table = literal(f"{heading}<p>{QUIET_MARKER}</p>")
         is_filled = f"array_contains(filled, {section.number})"
@@ -89,24 +87,26 @@ def _frame_lines(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(*PAGE, f"inline(array({structs})) AS (section, part, line)").where("line IS NOT NULL")
 
 
-def page_lines(exceptions: DataFrame, pages: DataFrame) -> DataFrame:
+def page_lines(exceptions: DataFrame, pages: DataFrame, per_customer: bool = False) -> DataFrame:
     """The `line`s of the given `PAGE`s, with their `LINE_ORDER`. Other exceptions are on no page.
 
-    The exceptions are read twice, so pass stored or checkpointed ones.
+    The exceptions are read twice, so pass stored or checkpointed ones. `per_customer` says how they
+    were computed, which decides the columns of two sections.
     """
     page = list(PAGE)
     filled = exceptions.groupBy(*page).agg(F.collect_set("section").alias("filled"))
-    frames = _frame_lines(pages.join(filled, page, "left"))
-    return _row_lines(exceptions.join(pages, page, "left_semi")).unionByName(frames, allowMissingColumns=True)
+    frames = _frame_lines(pages.join(filled, page, "left"), per_customer)
+    return stacked([_row_lines(exceptions.join(pages, page, "left_semi"), per_customer), frames])
 
 
-def region_reports(exceptions: DataFrame, regions: DataFrame, run_date: date) -> DataFrame:
+def region_reports(exceptions: DataFrame, regions: DataFrame, run_date: date, per_customer: bool = False) -> DataFrame:
     """Each region's whole page as one `html` value, for instance to send by mail.
 
     A value has to fit in one task's memory. `shelfcheck.sources.page_folder` writes the same
     pages as files without that limit.
     """
-    lines = page_lines(checkpoint(exceptions), regions.select(F.lit(run_date).alias("run_date"), "region"))
+    pages = regions.select(F.lit(run_date).alias("run_date"), "region")
+    lines = page_lines(checkpoint(exceptions), pages, per_customer)
     in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line")))
     row_section = F.when(F.col("part") == _BODY, F.col("section"))
     return lines.groupBy("region").agg(
@@ -118,8 +118,8 @@ def region_reports(exceptions: DataFrame, regions: DataFrame, run_date: date) ->
 
 
 def _section_lines(lines: DataFrame) -> DataFrame:
-    number = F.regexp_extract("line", r'^<(?:h2|tr) data-section="(\d+)"', 1).try_cast("int")
-    parsed = lines.withColumns({"section": number, "is_row": F.col("line").startswith("<tr")})
+    section = F.regexp_extract("line", r'^<(?:h2|tr) data-section="(\d+)"', 1).try_cast("int")
+    parsed = lines.withColumns({"section": section, "is_row": F.col("line").startswith("<tr")})
     return parsed.where("section IS NOT NULL")
 
 
@@ -137,15 +137,15 @@ def shown_sections(lines: DataFrame) -> DataFrame:
     )
 
 
-def shown_exceptions(lines: DataFrame) -> DataFrame:
+def shown_exceptions(lines: DataFrame, per_customer: bool = False) -> DataFrame:
     """The exceptions that written pages hold, each with its `position` in its section.
 
     The lines carry `block`, which orders the parts in which a file was read, and `line_order`,
     which orders the lines within a block.
     """
-    rows = _section_lines(lines).where("is_row").selectExpr(*PAGE, "section", "block", "line_order", "line", "1 AS n")
+    rows = _section_lines(lines).where("is_row").withColumn("n", F.lit(1))
     numbered = running_totals(rows, (*PAGE, "section"), "line_order", ["n"], band=F.col("block"))
-    layouts = [_shown_columns(section) for section in SECTIONS]
+    layouts = [section.check(per_customer).columns for section in SECTIONS]
 
     def value(name: str) -> str:
         places = ", ".join(str(layout.index(name)) if name in layout else "NULL" for layout in layouts)

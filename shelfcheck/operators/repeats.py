@@ -11,6 +11,7 @@ from shelfcheck.functions.keys import last_loaded_first, none_null
 from shelfcheck.operators.joins import Lookup
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
 from shelfcheck.schemas import FEED, LISTING, PRODUCT_HISTORY, STORE
+from shelfcheck.workspace import checkpoint
 
 # What was observed about a listing. Rows that agree in these say the same thing.
 _OBSERVED = ("availability", "number_of_customer_reviews", "normalised_ratings", "change_on_last_period")
@@ -31,26 +32,27 @@ def compact(product_history: DataFrame) -> Compaction:
     over narrow key hashes first finds those that may have more, and only their rows are compared.
     """
     columns = PRODUCT_HISTORY.columns
-    hashed = listing_rows(product_history).withColumn("key_hash", F.xxhash64(*LISTING, "report_date"))
-    repeated = hashed.groupBy("key_hash").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    marked = Lookup(repeated, ["key_hash"]).join(hashed, "left")
-    single = marked.where("n_rows IS NULL").select(*columns)
-    contested = marked.where("n_rows IS NOT NULL").select(*columns)
+    hashed = product_history.selectExpr(
+        *columns, f"if({none_null(LISTING)}, xxhash64({', '.join(LISTING)}, report_date), NULL) AS key_hash"
+    )
+    repeated = hashed.where("key_hash IS NOT NULL").groupBy("key_hash").count().where("count > 1")
+    repeated_keys = Lookup(repeated.drop("count"), ["key_hash"])
+    contested = checkpoint(repeated_keys.join(hashed, "left_semi").drop("key_hash"))
+    uncontested = repeated_keys.join(hashed, "left_anti").drop("key_hash")
 
     ranking = F.expr(last_loaded_first(*_OBSERVED, "brand_owner", "brand"))
     best = contested.groupBy(*LISTING_SORT_KEY, "report_date").agg(F.min(ranking).alias("best"))
     winners = best.select("*", "best.*").select(*columns)
-    unidentified = product_history.where(f"NOT {none_null(LISTING)}").select(*columns)
-    return Compaction(single.union(winners).union(unidentified), _except_all(contested, winners))
+    return Compaction(uncontested.union(winners), _except_all(contested, winners))
 
 
 def _except_all(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """`rows.exceptAll(taken)`, but with the copies of a much repeated row made by many tasks."""
     signed = rows.withColumn("copies", F.lit(1)).union(taken.withColumn("copies", F.lit(-1)))
     surplus = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    chunks = surplus.withColumn("left", F.expr(f"explode(sequence(copies, 1, -{_COPIES_PER_CHUNK}))"))
-    each_copy = F.expr(f"explode(sequence(1, least(`left`, {_COPIES_PER_CHUNK})))")
-    return chunks.repartition(*rows.columns, "left").withColumn("copy", each_copy).select(*rows.columns)
+    chunks = surplus.withColumn("remaining", F.expr(f"explode(sequence(copies, 1, -{_COPIES_PER_CHUNK}))"))
+    each_copy = F.expr(f"explode(sequence(1, least(remaining, {_COPIES_PER_CHUNK})))")
+    return chunks.repartition(*rows.columns, "remaining").withColumn("copy", each_copy).select(*rows.columns)
 
 
 def duplicate_snapshots(product_history: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from shelfcheck.functions.codes import lower_code
 from shelfcheck.functions.comparison import share
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.compare import day_over_day
-from shelfcheck.operators.ordered import running_totals
 from shelfcheck.operators.frames import shared
+from shelfcheck.operators.ordered import running_totals
 from shelfcheck.schemas import MARKET_STORE
 
 _STORE_DAY = ("report_date", *MARKET_STORE)
@@ -78,7 +78,7 @@ def _term_counts(search_history: DataFrame) -> DataFrame:
 def frequent_terms(search_history: DataFrame, min_percent: float = 1) -> DataFrame:
     """The terms with at least `min_percent` of their market's rows.
 
-    Tasks count their terms before the shuffle, so exact counts cost no more than a sketch would.
+    The counts are exact. Tasks count before the shuffle, which so grows with the terms, not the rows.
     """
     counts = shared(_term_counts(search_history))
     totals = counts.groupBy("market").agg(F.sum("n_rows").alias("market_rows"))

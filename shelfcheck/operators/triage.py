@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcheck.dates import compared_days
 from shelfcheck.functions.keys import none_null, same_key
-from shelfcheck.operators.exceptions import EXCEPTION_KEY, SECTIONS
+from shelfcheck.operators.exceptions import EXCEPTION_KEY, SECTIONS, daily_exceptions
 from shelfcheck.operators.ordered import consecutive_runs
-from shelfcheck.operators.tallies import both_histories
+from shelfcheck.operators.repeats import compact
+from shelfcheck.operators.tallies import both_histories, product_tallies
 from shelfcheck.schemas import FEED, STORE
 from shelfcheck.workspace import checkpoint
 
@@ -50,6 +54,21 @@ def exception_outcomes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def double_load_exceptions(product_history: DataFrame, search_history: DataFrame, run_date: date) -> DataFrame:
+    """The exceptions that repeated product rows cause or hide.
+
+    These are the `exception_outcomes` between the history as it is and with one row per listing
+    and day: `cleared` ones are false alarms, and `raised` ones were hidden.
+    """
+    product = product_history.where(compared_days(run_date).covers())
+    sections = [section.number for section in SECTIONS if section.standard.tallies is product_tallies]
+    as_loaded, compacted = (
+        daily_exceptions(rows, search_history, run_date).where(F.col("section").isin(sections))
+        for rows in (product, compact(product).kept)
+    )
+    return exception_outcomes(as_loaded, compacted).where("outcome != 'kept'")
+
+
 def exception_streaks(exceptions: DataFrame) -> DataFrame:
     """The runs of consecutive days on which each exception was reported, numbered in date order."""
     streaks = consecutive_runs(exceptions, EXCEPTION_KEY, "run_date")

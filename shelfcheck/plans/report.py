@@ -43,6 +43,7 @@ class ReportJob:
     Attributes:
         regions: the regions that get a page; by default those found in the catalogue.
         metadata: where the catalogue and the schedule are, if not with the histories.
+        per_customer: whether the two customer sections are computed per customer instead of per store.
     """
 
     source: Source
@@ -50,6 +51,7 @@ class ReportJob:
     regions: Collection[str] | None = None
     metadata: Source | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    per_customer: bool = False
 
     @property
     def pages(self) -> PageFolder:
@@ -98,8 +100,8 @@ class ReportJob:
     def _exceptions(self, run_dates: DateRange, regions: Collection[str]) -> DataFrame:
         days = compared_days(run_dates)
         histories = self.source.read(PRODUCT_HISTORY, days), self.source.read(SEARCH_HISTORY, days)
-        return checkpoint(daily_exceptions(*histories, run_dates, regions, self.thresholds))
+        return checkpoint(daily_exceptions(*histories, run_dates, regions, self.thresholds, self.per_customer))
 
     def _publish(self, exceptions: DataFrame, run_date: date, regions: Collection[str]) -> None:
-        self.pages.write(exceptions, run_date, regions)
+        self.pages.write(exceptions, run_date, regions, self.per_customer)
         log.info("wrote %d pages for %s below %s", len(regions), run_date, self.output_folder)

@@ -9,15 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcheck.operators import checks, drilldown
 from shelfcheck.queries import sql
 from shelfcheck.queries.checks import (
+    PRICE_CHANGE_DROP_SQL,
     RATING_SHIFT_SQL,
     REVIEW_COUNT_DROP_SQL,
+    SEARCH_SCORE_DROP_SQL,
     SEARCH_TERM_COVERAGE_SHIFT_SQL,
     VOID_SPIKE_STORE_SQL,
 )
-from shelfcheck.queries.inputs import RUN_DATE, histories, product_history
+from shelfcheck.queries.inputs import RUN_DATE, histories, product_history, search_history
 
 _OWNED_LISTING = f"{sql.NAMED_FEED}, trusted_rpc"
-_TERM = "market, online_store, customers_id, brand_owner, search_term"
+_MARKET_FEED = "market, online_store, customers_id, brand_owner"
+_TERM = f"{_MARKET_FEED}, search_term"
+
+
+def _top_losses(drops: str, rows: str, keys: str, item: str, measure: str, where: str = "true") -> str:
+    return f"""
+        SELECT {keys}, row_number() OVER (PARTITION BY {keys} ORDER BY tday - yday, {item})::INT AS position,
+               {item}, tday, yday, yday - tday AS lost
+        FROM {sql.compared(rows, f"{keys}, {item}", measure, where)} SEMI JOIN ({drops}) USING ({keys})
+        WHERE run_date = {sql.TODAY} AND tday < yday QUALIFY position <= 5"""
 
 
 def listing_churn(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -50,13 +61,36 @@ def review_drop_top_listings(spark: SparkSession, folder: str, run_date: date =
     return drilldown.review_drop_top_listings(history, checks.review_count_drop(history, run_date), run_date)
 
 
-REVIEW_DROP_TOP_LISTINGS_SQL = f"""
-    SELECT {sql.NAMED_FEED},
-           row_number() OVER (PARTITION BY {sql.NAMED_FEED} ORDER BY tday - yday, trusted_rpc)::INT AS position,
-           trusted_rpc, tday, yday, yday - tday AS lost
-    FROM {sql.compared(sql.PRODUCT, _OWNED_LISTING, "sum(number_of_customer_reviews)::BIGINT")}
-    SEMI JOIN ({REVIEW_COUNT_DROP_SQL}) USING ({sql.NAMED_FEED})
-    WHERE run_date = {sql.TODAY} AND tday < yday QUALIFY position <= 5"""
+REVIEW_DROP_TOP_LISTINGS_SQL = _top_losses(
+    REVIEW_COUNT_DROP_SQL, sql.PRODUCT, sql.NAMED_FEED, "trusted_rpc", "sum(number_of_customer_reviews)::BIGINT"
+)
+
+
+def price_drop_top_listings(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For each price exception, the five products whose price change fell most."""
+    history = product_history(spark, folder)
+    return drilldown.price_drop_top_listings(history, checks.price_change_drop(history, run_date), run_date)
+
+
+PRICE_DROP_TOP_LISTINGS_SQL = _top_losses(
+    PRICE_CHANGE_DROP_SQL,
+    sql.PRODUCT,
+    sql.NAMED_FEED,
+    "trusted_rpc",
+    "avg(change_on_last_period)",
+    "availability <> 'void'",
+)
+
+
+def score_drop_top_terms(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For each search score exception, the five terms whose mean score fell most."""
+    history = search_history(spark, folder)
+    return drilldown.score_drop_top_terms(history, checks.search_score_drop(history, run_date), run_date)
+
+
+SCORE_DROP_TOP_TERMS_SQL = _top_losses(
+    SEARCH_SCORE_DROP_SQL, sql.SEARCH, _MARKET_FEED, "search_term", "round(avg(score))::BIGINT"
+)
 
 
 def rating_shift_like_for_like(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

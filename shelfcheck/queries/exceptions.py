@@ -13,6 +13,7 @@ from shelfcheck.queries import sql
 from shelfcheck.queries.catalog import CUSTOMERS_DUE_SQL, customers_due
 from shelfcheck.queries.checks import FINDINGS_SQL
 from shelfcheck.queries.inputs import RUN_DATE, histories, morning_of
+from shelfcheck.queries.loads import HISTORY_COMPACTION_SQL
 from shelfcheck.workspace import scratch_folder
 
 _SUBJECT = f"{sql.NAMED_FEED}, availability, search_term"
@@ -110,19 +111,39 @@ def exceptions_rerun_merge(spark: SparkSession, folder: str, run_date: date = RU
     return log.rerun(*all_rows, run_date)
 
 
-_ON_TIME = f"loaded_at < {sql.TODAY} + INTERVAL 7 HOUR"
+def _exceptions_over(product: str, search: str = "FROM rpt_share_of_search_hist") -> str:
+    """The day's exceptions, with other rows in the place of the two histories."""
+    return f"""
+        WITH other_product AS ({product}), other_search AS ({search})
+        FROM (WITH rpt_product_hist AS (FROM other_product), rpt_share_of_search_hist AS (FROM other_search)
+              {DAILY_EXCEPTIONS_SQL})"""
+
+
+def _outcomes(first_run: str, second_run: str) -> str:
+    return f"""
+        SELECT {_KEY}, CASE sum(run) WHEN 1 THEN 'cleared' WHEN 2 THEN 'raised' ELSE 'kept' END AS outcome,
+               max(r.tday) FILTER (run = 1) AS first_tday, max(r.yday) FILTER (run = 1) AS first_yday,
+               max(r.tday) FILTER (run = 2) AS tday, max(r.yday) FILTER (run = 2) AS yday
+        FROM (SELECT 1 AS run, * FROM ({first_run}) UNION ALL SELECT 2, * FROM ({second_run})) r
+        GROUP BY {_KEY}"""
+
+
+_ON_TIME = f"WHERE loaded_at < {sql.TODAY} + INTERVAL 7 HOUR"
 
-EXCEPTIONS_RERUN_MERGE_SQL = f"""
-    WITH early_product AS (SELECT * FROM rpt_product_hist WHERE {_ON_TIME}),
-    early_search AS (SELECT * FROM rpt_share_of_search_hist WHERE {_ON_TIME}),
-    first_run AS (
-        WITH rpt_product_hist AS (FROM early_product), rpt_share_of_search_hist AS (FROM early_search)
-        {DAILY_EXCEPTIONS_SQL})
-    SELECT {_KEY}, CASE sum(run) WHEN 1 THEN 'cleared' WHEN 2 THEN 'raised' ELSE 'kept' END AS outcome,
-           max(r.tday) FILTER (run = 1) AS first_tday, max(r.yday) FILTER (run = 1) AS first_yday,
-           max(r.tday) FILTER (run = 2) AS tday, max(r.yday) FILTER (run = 2) AS yday
-    FROM (SELECT 1 AS run, * FROM first_run UNION ALL SELECT 2, * FROM ({DAILY_EXCEPTIONS_SQL})) r
-    GROUP BY {_KEY}"""
+EXCEPTIONS_RERUN_MERGE_SQL = _outcomes(
+    _exceptions_over(f"FROM rpt_product_hist {_ON_TIME}", f"FROM rpt_share_of_search_hist {_ON_TIME}"),
+    DAILY_EXCEPTIONS_SQL,
+)
+
+
+def double_load_exceptions(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The exceptions that only double loads cause, and those that double loads hide."""
+    return triage.double_load_exceptions(*histories(spark, folder), run_date)
+
+
+DOUBLE_LOAD_EXCEPTIONS_SQL = (
+    f"{_outcomes(DAILY_EXCEPTIONS_SQL, _exceptions_over(HISTORY_COMPACTION_SQL))} HAVING outcome <> 'kept'"
+)
 
 
 def exception_streaks(spark: SparkSession, folder: str) -> DataFrame:

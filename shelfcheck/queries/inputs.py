@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,12 @@ from shelfcheck.sources import ParquetSource
 
 RUN_DATE = date(2024, 3, 1)
 
+#: When, in UTC, the day's first run takes place. Rows loaded from then on are late for it.
+FIRST_RUN_TIME = timedelta(hours=7)
+
 
 def morning_of(run_date: date) -> datetime:
-    """When the day's first run takes place. Rows loaded from then on are late for it."""
-    return datetime.combine(run_date, time(7), UTC)
+    return datetime.combine(run_date, time(), UTC) + FIRST_RUN_TIME
 
 
 def tables(spark: SparkSession, folder: str) -> ParquetSource:

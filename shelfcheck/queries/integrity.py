@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcheck.operators import identity, integrity, repeats
 from shelfcheck.queries import sql
-from shelfcheck.queries.inputs import RUN_DATE, histories, product_history, tables
+from shelfcheck.queries.inputs import FIRST_RUN_TIME, RUN_DATE, histories, product_history, tables
 from shelfcheck.schemas import ALL_TABLES, CUSTOMERS
 
 _OBSERVED = "availability, number_of_customer_reviews, normalised_ratings, change_on_last_period"
@@ -92,6 +92,23 @@ NULL_RATE_PROFILE_SQL = f"""
     ON t.report_date = y.report_date + 1 AND {sql.matching("t", "y", f"{sql.STORE}, column_name")}"""
 
 
+def load_progress(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each store's rows at the time of the day's first run, against what it has usually delivered by then."""
+    return integrity.load_progress(*histories(spark, folder), run_date, FIRST_RUN_TIME)
+
+
+LOAD_PROGRESS_SQL = f"""
+    WITH arrived AS (
+        SELECT source, {sql.STORE}, {sql.TODAY} - report_date AS age, count(*) AS n FROM {sql.BOTH_HISTORIES}
+        WHERE age BETWEEN 0 AND 7 AND loaded_at < report_date + INTERVAL 7 HOUR AND {sql.filled(sql.STORE)}
+        GROUP BY ALL)
+    SELECT source, {sql.STORE}, max(coalesce(n, 0)) FILTER (age = 0) AS n_rows,
+           (median(coalesce(n, 0)) FILTER (age > 0))::BIGINT AS usual_rows,
+           n_rows / nullif(usual_rows, 0) AS progress, 5 * n_rows < 4 * usual_rows AS is_behind
+    FROM (SELECT DISTINCT source, {sql.STORE}, unnest(range(8)) AS age FROM arrived)
+    LEFT JOIN arrived USING (source, {sql.STORE}, age) GROUP BY source, {sql.STORE}"""
+
+
 def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late each store's snapshots arrive, to decide when the checks can run."""
     return integrity.load_lateness(*histories(spark, folder))

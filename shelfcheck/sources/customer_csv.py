@@ -27,13 +27,18 @@ def write_customer_csv(rows: DataFrame, path: str, max_rows_per_task: int = 1_00
 
     Spark's CSV writer gives a file to one task. Customers with more than `max_rows_per_task` rows
     are instead formatted and compressed by many tasks, and the pieces joined into their file.
+
+    A folder that holds anything but an export is refused.
     """
+    folder = Folder(rows.sparkSession, path)
+    if folder.count("*") > folder.count("{customer=*,_SUCCESS,_temporary}"):
+        raise FileExistsError(f"{path} holds files that are not part of an export")
     rows = rows.where("customers_id IS NOT NULL")
     sizes = rows.groupBy("customers_id").count()
     large = Lookup(sizes.where(F.col("count") > max_rows_per_task), ["customers_id"])
     _write_whole(large.join(rows, "left_anti"), path)
     if not large.is_empty:
-        _write_in_pieces(large.join(rows, "left_semi"), path)
+        _write_in_pieces(large.join(rows, "left_semi"), folder)
 
 
 def _write_whole(rows: DataFrame, path: str) -> None:
@@ -43,15 +48,16 @@ def _write_whole(rows: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite", compression="gzip", header=True)
 
 
-def _write_in_pieces(rows: DataFrame, path: str) -> None:
+def _write_in_pieces(rows: DataFrame, folder: Folder) -> None:
     file = F.format_string("customer=%d/rows.csv.gz", "customers_id").alias("file")
     headers = rows.select(file, F.lit(-1).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
     # Rows stay with their neighbours from the same input partition, among which they compress best.
     body = rows.select(file, F.spark_partition_id(), F.to_csv(F.struct(*rows.columns), _DIALECT))
-    write_files(headers.union(body), ["place"], Folder(rows.sparkSession, path).uri, compress=True)
+    write_files(headers.union(body), ["place"], folder.uri, compress=True)
 
 
 def read_customer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of an export. A line that does not fit the schema fails the read."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    # Left unset, the parser would take the NUL character for this escape and drop it.
+    reader = spark.read.schema(schema).options(charToEscapeQuoteEscaping='"', **_DIALECT)
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)

@@ -27,16 +27,21 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder."""
         prefix = f"{self._root.toString()}/"
-        matches = self._files.globStatus(self._below(pattern)) or []
-        return [match.getPath().toString().removeprefix(prefix) for match in matches]
+        return [match.getPath().toString().removeprefix(prefix) for match in self._matches(pattern)]
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
 
     def first_match(self, pattern: str) -> str | None:
         """The file name of one match, without fetching the others."""
-        matches = self._files.globStatus(self._below(pattern))
+        matches = self._matches(pattern)
         return matches[0].getPath().getName() if matches else None
 
     def touch(self, name: str) -> None:
         self._files.createNewFile(self._below(name))
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._below(pattern)) or []
+
     def _below(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -31,13 +31,12 @@ class PageFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def write(self, exceptions: DataFrame, run_date: date, regions: Collection[str]) -> None:
+    def write(self, exceptions: DataFrame, run_date: date, regions: Collection[str], per_customer: bool) -> None:
         """Write or replace these regions' pages, quiet ones included. No other page is touched."""
         codes = F.lit(sorted(set(regions))).cast("array<string>")
-        pages = self.spark.range(0, 1, 1, 1).select(
-            F.lit(run_date).alias("run_date"), F.explode(codes).alias("region")
-        )
-        write_files(page_lines(exceptions, pages).withColumn("file", _page_path()), LINE_ORDER, self.folder.uri)
+        pages = self.spark.tvf.explode(codes).toDF("region").withColumn("run_date", F.lit(run_date))
+        lines = page_lines(exceptions, pages, per_customer)
+        write_files(lines.withColumn("file", _page_path()), LINE_ORDER, self.folder.uri)
 
     def complete_regions(self, run_date: date) -> set[str]:
         """The regions whose page for the run date is there and was recorded as complete."""

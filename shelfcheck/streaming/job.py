@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
+from shelfcheck.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,18 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as `processingTime="5 minutes"`."""
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        spark = self.rows.sparkSession
+        batch_path = scratch_folder(spark, "batch")
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if self.output_mode != "append":
+                # Every action on an aggregate would update the stream's state again, and would run
+                # without adaptive execution. So it is computed once, into a table.
+                batch.write.parquet(batch_path, mode="overwrite")
+                batch = spark.read.schema(batch.schema).parquet(batch_path)
+            self.store_batch(batch, f"batch-{batch_id}")
+
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/progress")
@@ -36,11 +48,6 @@ class StreamJob:
         """Process all that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output_mode != "append":
-            # Without the cache, every action on an aggregate would update the stream's state again.
-            batch.persist()
-        try:
-            self.store_batch(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+    def read(self) -> DataFrame:
+        """The table as the last batch left it."""
+        return self.table.read().drop("shard")

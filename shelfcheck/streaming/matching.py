@@ -13,6 +13,11 @@ from shelfcheck.schemas import LISTING
 from shelfcheck.sources.tables import PartitionedTable
 from shelfcheck.streaming.job import StreamJob
 
+_UNCATALOGUED_SCHEMA = """
+    customers_id bigint, online_store string, trusted_rpc string, catalogued boolean,
+    first_date date, last_date date, n_rows bigint, shard int
+"""
+
 
 def uncatalogued_listings(
     product_stream: DataFrame, products: DataFrame, online_stores: DataFrame, folder: str
@@ -29,23 +34,14 @@ def uncatalogued_listings(
             F.count("*").alias("n_rows"),
         )
     )
-
-    def looked_up(items: DataFrame) -> DataFrame:
-        return items.join(catalog, list(ITEM), "left").select(
-            *ITEM,
-            F.isnotnull("is_active").alias("catalogued"),
-            "first_date",
-            "last_date",
-            "n_rows",
-            store_shard().alias("shard"),
-            "is_active",
-        )
-
-    schema = looked_up(seen).drop("is_active").schema
-    table = PartitionedTable(seen.sparkSession, f"{folder}/uncatalogued_listings", schema, "shard")
+    table = PartitionedTable(seen.sparkSession, f"{folder}/uncatalogued_listings", _UNCATALOGUED_SCHEMA, "shard")
 
     def store_items(changed: DataFrame, _: str) -> None:
-        table.upsert(looked_up(changed), ITEM, keep="is_active IS NOT true")
+        # After a small batch Spark applies this semi join at the scan, so the catalogue is not shuffled.
+        relevant = catalog.join(changed, list(ITEM), "left_semi")
+        derived = {"catalogued": F.isnotnull("is_active"), "shard": store_shard()}
+        items = changed.join(relevant, list(ITEM), "left").withColumns(derived)
+        table.upsert(items, ITEM, keep="is_active IS NOT true")
 
     return StreamJob(seen, "update", store_items, table, folder)
 
@@ -71,10 +67,11 @@ def search_listing_mismatch(product_stream: DataFrame, search_stream: DataFrame,
             ).alias("problem"),
             F.count_if(F.col("kind") == "hit").alias("n_hits"),
         )
+        .where("n_hits > 0")
     )
     table = PartitionedTable(matches.sparkSession, f"{folder}/search_listing_mismatch", matches.schema)
 
     def store_problems(changed: DataFrame, _: str) -> None:
-        table.upsert(changed.where("n_hits > 0"), keys, keep="problem IS NOT NULL")
+        table.upsert(changed, keys, keep="problem IS NOT NULL")
 
     return StreamJob(matches, "update", store_problems, table, folder)

@@ -43,6 +43,8 @@ AWKWARD_TEXTS = [
     "#hash",
     "100%s",
     "007",
+    "nul\x00, \x00\x00 and \x00\"",
+    "\ufeffmark\u2028\x85",
     "crème",
     "crème",
     "洗发水 \U0001f56f",
@@ -141,6 +143,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         search_rows += _search_feed(chance, feed, codes)
         entry = {"customer_id": customer, "online_store_id": _STORES.index(store)}
         catalog += [entry | {"rpc": code, "active": chance.choice([1, 1, 0, 2])} for code in codes[1:]]
+    product_rows += [product(online_store="Closing down", trusted_rpc=f"p{n}", availability="void") for n in range(90)]
     schedule = [
         {
             "customer_id": chance.choice([*_NAMES, 404, None]),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import itertools
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,21 @@ def test_each_customer_gets_one_file_that_keeps_any_text(spark, tmp_path, max_ro
     assert_same_rows(read_back, rows.replace("", None))
 
 
+def test_every_short_text_of_special_characters_comes_back(spark, tmp_path):
+    terms = ["".join(text) for length in range(1, 5) for text in itertools.product('a ,"\\\n\r\x00', repeat=length)]
+    rows = hits_of(spark, [hit(search_term=term) for term in terms])
+    write_customer_csv(rows, str(tmp_path))
+    assert sorted(row["search_term"] for row in read_files(tmp_path)["1"]) == sorted(terms)
+    assert_same_rows(read_customer_csv(spark, str(tmp_path), SEARCH_HISTORY.schema), rows)
+
+
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_customer_csv(hits_of(spark, [hit()]), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_rerun_replaces_its_period_and_no_other(spark, tmp_path, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     rows = [hit(on, customers_id=customer, market="uk ") for on in (YESTERDAY, TODAY) for customer in (1, 2)]

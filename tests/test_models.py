@@ -60,13 +60,9 @@ def test_effects_equal_the_dense_solution(spark, folder):
     assert {row[:4]: row[4:] for row in found} == dense_effects(folder)
 
 
-def test_effects_for_too_many_stores_converge_to_the_same_values(spark):
-    voids = {("A", 1): 30, ("A", 2): 25, ("B", 2): 1, ("C", 3): 4}
-    rows = [product(online_store=s, customers_id=c, availability="void") for (s, c), n in voids.items() for _ in range(n)]
-    history = products_of(spark, rows)
-    direct = rows_of(store_customer_effects(history, TODAY))
-    iterated = rows_of(store_customer_effects(history, TODAY, max_direct_stores=2))
-    assert iterated == [(*row[:4], pytest.approx(row[4], rel=1e-3), row[5]) for row in direct]
+def test_effects_for_too_many_stores_converge_to_the_dense_solution(spark, awkward_folder):
+    found = rows_of(store_customer_effects(product_history(spark, awkward_folder), TODAY, max_direct_stores=2))
+    assert {row[:4]: row[4:] for row in found} == dense_effects(awkward_folder)
 
 
 def test_void_risk_is_given_for_exactly_the_held_out_examples(spark, folder):

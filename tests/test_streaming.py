@@ -49,7 +49,7 @@ class Feeder:
         self.land(*batches)
         job = self.job()
         job.catch_up()
-        return job.table.read()
+        return job.read()
 
     def fail_after_storing(self, *batches):
         """Stop where it hurts most: the table is changed, but the progress is not saved."""
@@ -117,7 +117,10 @@ def test_late_rows_move_and_withdraw_logged_changes(spark, tmp_path):
     assert log_after() == []
 
 
-def test_the_change_log_does_not_depend_on_the_order_of_rows(spark, tmp_path):
+@pytest.mark.parametrize("large", [False, True])
+def test_the_change_log_does_not_depend_on_the_order_of_rows(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     feed = Feeder(spark, tmp_path, streaming.listing_changes, PRODUCT_HISTORY)
     rows = awkward_tables(seed=3)[PRODUCT_HISTORY.name]
     feed(rows[200:])
