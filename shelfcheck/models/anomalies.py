@@ -27,7 +27,7 @@ from shelfcheck.operators.tallies import (
     MEAN_SCORE,
     add_up,
     product_tallies,
-    score_tallies,
+    search_tallies,
 )
 from shelfcheck.schemas import FEED
 from shelfcheck.workspace import checkpoint
@@ -107,7 +107,7 @@ class UsualChanges:
 def feed_changes(product_history: DataFrame, search_history: DataFrame, run_dates: DateRange) -> DataFrame:
     """The `SIGNALS` for each run date and each feed with rows on it or on the day before."""
     sums = add_up(product_tallies(product_history), FEED).unionByName(
-        add_up(score_tallies(search_history), FEED), allowMissingColumns=True
+        add_up(search_tallies(search_history), FEED), allowMissingColumns=True
     )
     both_days = [
         side for name, measure in _MEASURES.items() for side in measure_both_days(measure, prefix=f"{name}_")

@@ -19,9 +19,8 @@ from shelfcheck.operators.tallies import (
     MEAN_RATING,
     MEAN_SCORE,
     add_up,
-    coverage_tallies,
     product_tallies,
-    score_tallies,
+    search_tallies,
 )
 from shelfcheck.schemas import FEED, NAMED_FEED, STORE
 
@@ -39,6 +38,10 @@ def _store_counts_under_lowest_customer(tallies: DataFrame) -> DataFrame:
     return counts.selectExpr(*keys, "label.customers_id", "label.brand_owner", "n_rpc")
 
 
+def _different_products(tallies: DataFrame) -> DataFrame:
+    return tallies.selectExpr("report_date", *NAMED_FEED, "search_term", "trusted_rpc").distinct()
+
+
 #: Customers whose number of listed products at a store changed at all.
 product_count_change = Check(
     name="product_count_change",
@@ -103,9 +106,10 @@ availability_shift_attributed = replace(
 search_term_coverage_shift = Check(
     name="search_term_coverage_shift",
     keys=(*NAMED_FEED, "search_term"),
-    measure=measures.total("n_products"),
+    measure=measures.count("trusted_rpc"),
     rule=Thresholds.is_shift,
-    tallies=coverage_tallies,
+    tallies=search_tallies,
+    regroup=_different_products,
     labels={"region": "market"},
 )
 
@@ -115,7 +119,7 @@ search_score_drop = Check(
     keys=NAMED_FEED,
     measure=measures.nearest_whole(MEAN_SCORE),
     rule=Thresholds.is_score_drop,
-    tallies=score_tallies,
+    tallies=search_tallies,
     labels={"region": "market"},
 )
 

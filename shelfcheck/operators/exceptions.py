@@ -14,7 +14,7 @@ from shelfcheck.operators import checks
 from shelfcheck.operators.check import Check, evaluate_checks
 from shelfcheck.operators.compare import Regions, in_regions
 from shelfcheck.operators.frames import shared
-from shelfcheck.operators.tallies import add_up, coverage_tallies, product_tallies, score_tallies
+from shelfcheck.operators.tallies import add_up, product_tallies, search_tallies
 from shelfcheck.schemas import NAMED_FEED
 
 EXCEPTION_SCHEMA = """
@@ -65,16 +65,12 @@ SECTIONS = (
     Section(11, "Average Price Change on last Period Store Level Exceptions", checks.price_change_drop),
 )
 
-#: The finest key that any product check groups by.
-PRODUCT_GRAIN = (*NAMED_FEED, "availability")
-
 
 class CheckInputs(NamedTuple):
-    """The three kinds of tallies that the eleven checks read."""
+    """The tallies of the two histories, with the keys and amounts that the sections need."""
 
     product: DataFrame
-    coverage: DataFrame
-    scores: DataFrame
+    search: DataFrame
 
 
 def check_inputs(
@@ -85,9 +81,9 @@ def check_inputs(
 ) -> CheckInputs:
     """The tallies of the days and regions to be checked. The histories may be streams."""
     is_needed = compared_days(run_dates).covers()
-    product, search = product_history.where(is_needed), search_history.where(is_needed)
-    tallies = (product_tallies(product), coverage_tallies(search), score_tallies(search))
-    return CheckInputs(*(in_regions(rows, regions) for rows in tallies))
+    product = product_tallies(product_history.where(is_needed)).drop("n_void", "n_unknown")
+    search = search_tallies(search_history.where(is_needed))
+    return CheckInputs(in_regions(product, regions), in_regions(search, regions))
 
 
 def find_exceptions(
@@ -98,12 +94,13 @@ def find_exceptions(
 ) -> DataFrame:
     """The exceptions of all sections, in the columns of `EXCEPTION_SCHEMA`.
 
-    The product tallies are read and summed once. All product checks work from those sums, most
-    of them in a single further aggregation.
+    The product tallies are read once and summed by the finest key of any check. All product checks
+    work from those sums, most of them in a single further aggregation. The two search checks each
+    scan their own columns, which is cheaper than sharing sums that are as fine as the rows.
     """
     numbers = {section.check(per_customer): section.number for section in SECTIONS}
-    product_sums = shared(add_up(inputs.product.drop("n_void", "n_unknown"), PRODUCT_GRAIN))
-    rows_of = {product_tallies: product_sums, coverage_tallies: inputs.coverage, score_tallies: inputs.scores}
+    product_sums = shared(add_up(inputs.product, (*NAMED_FEED, "availability")))
+    rows_of = {product_tallies: product_sums, search_tallies: inputs.search}
     findings = evaluate_checks({check: rows_of[check.tallies] for check in numbers}, run_dates, thresholds)
     cases = " ".join(f"WHEN '{check.name}' THEN {number}" for check, number in numbers.items())
     return findings.selectExpr(

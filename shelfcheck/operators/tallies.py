@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_LIVE, IS_UNKNOWN, IS_VOID
-from shelfcheck.functions.keys import none_null
 from shelfcheck.schemas import NAMED_FEED
 
 _AMOUNTS = {
@@ -27,7 +26,6 @@ _AMOUNTS = {
     "n_price_changes",
     "score_sum",
     "n_scores",
-    "n_products",
 }
 
 MEAN_RATING = measures.pooled_mean("rating_sum", "n_ratings")
@@ -64,20 +62,18 @@ def product_tallies(product_history: DataFrame) -> DataFrame:
     )
 
 
-def score_tallies(search_history: DataFrame) -> DataFrame:
-    """One tally per search row."""
+def search_tallies(search_history: DataFrame) -> DataFrame:
+    """One tally per search row. The code stays a key, because counts of different codes do not add up."""
     return by_region(search_history).selectExpr(
-        "report_date", *NAMED_FEED, "score AS score_sum", "if(score IS NOT NULL, 1, 0) AS n_scores"
+        "report_date",
+        *NAMED_FEED,
+        "search_term",
+        "trusted_rpc",
+        "score AS score_sum",
+        "if(score IS NOT NULL, 1, 0) AS n_scores",
     )
 
 
-def coverage_tallies(search_history: DataFrame) -> DataFrame:
-    """One tally per different product found for a search term on a day."""
-    keys = ("report_date", *NAMED_FEED, "search_term")
-    found = by_region(search_history).select(*keys, "trusted_rpc")
-    return found.where(none_null(found.columns)).distinct().selectExpr(*keys, "1 AS n_products")
-
-
 def add_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the tallies per day and key, keeping null keys."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name in _AMOUNTS]

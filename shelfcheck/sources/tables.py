@@ -76,8 +76,9 @@ class PartitionedTable(_StoredTable):
 
         A partition named in `partitions` is replaced even if no row falls in it: it becomes empty.
         """
-        names = [f"{self.partition_by}={value}" for value in partitions]
-        earlier_files = {name: self.folder.first_match(f"{name}/*.parquet") for name in names}
+        named = {f"{self.partition_by}={value}" for value in partitions}
+        existing = named.intersection(self.folder.glob(f"{self.partition_by}=*")) if named else ()
+        earlier_files = {name: self.folder.first_match(f"{name}/*.parquet") for name in existing}
         self._write_partitions(rows)
         # File names are unique to a write, so a file that is still there marks an untouched partition.
         for name, file_name in earlier_files.items():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,28 +9,39 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.keys import none_null, store_shard
 from shelfcheck.schemas import MARKET_STORE, STORE
-from shelfcheck.sources.tables import PartitionedTable
+from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 from shelfcheck.streaming.job import StreamJob
 
 
-def _upserting(counts: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
-    table = PartitionedTable(counts.sparkSession, f"{folder}/{name}", counts.schema)
-    return StreamJob(counts, "update", lambda changed, _: table.upsert(changed, keys), table, folder)
-
-
 def store_counts(product_stream: DataFrame, folder: str) -> StreamJob:
     """Keep the numbers of rows and listings per day, store and availability state, nulls included."""
     keys = ("report_date", *STORE, "availability")
     counts = product_stream.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count("trusted_rpc").alias("rpc"))
-    return _upserting(counts, keys, folder, "store_counts")
+    table = PartitionedTable(counts.sparkSession, f"{folder}/store_counts", counts.schema)
+    return StreamJob(counts, "update", lambda changed, _: table.upsert(changed, keys), table, folder)
 
 
 def search_coverage(search_stream: DataFrame, folder: str) -> StreamJob:
-    """Keep the exact number of a customer's different products found per day, store and term."""
+    """Keep the exact number of a customer's different products found per day, store and term.
+
+    The codes seen so far would be stream state that grows for ever. They are stored in a table by
+    day instead, and the days that a batch touches are counted again.
+    """
+    spark = search_stream.sparkSession
     keys = ("report_date", *MARKET_STORE, "customers_id", "search_term")
-    found = search_stream.select(*keys, "trusted_rpc")
-    counts = found.where(none_null(found.columns)).distinct().groupBy(*keys).agg(F.count("*").alias("n_products"))
-    return _upserting(counts, keys, folder, "search_coverage")
+    found = search_stream.select(*keys, "trusted_rpc").where(none_null((*keys, "trusted_rpc")))
+
+    def count_products(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_distinct("trusted_rpc").alias("n_products"))
+
+    codes = DeliveryTable(spark, f"{folder}/found_codes", found.schema, bulk=True)
+    table = PartitionedTable(spark, f"{folder}/search_coverage", count_products(codes.read()).schema)
+
+    def update_counts(batch: DataFrame, name: str) -> None:
+        days = codes.write(batch, name)
+        table.replace(count_products(codes.read(days)))
+
+    return StreamJob(found, "append", update_counts, table, folder)
 
 
 def load_sessions(product_stream: DataFrame, folder: str, max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:

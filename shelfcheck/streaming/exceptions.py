@@ -35,5 +35,5 @@ def live_exceptions(
         so_far = CheckInputs(*(sums.where(F.col("kind") == kind) for kind in CheckInputs._fields))
         table.replace(find_exceptions(so_far, run_date, thresholds), [run_date])
 
-    running_sums = add_up(all_tallies, ("kind", *EXCEPTION_SUBJECT))
+    running_sums = add_up(all_tallies, ("kind", *EXCEPTION_SUBJECT, "trusted_rpc"))
     return StreamJob(running_sums, "complete", store_exceptions, table, folder)
