@@ -18,8 +18,8 @@ def ratio(numerator: str, denominator: str) -> str:
     A key that is new today must pass the relative thresholds, and one that is 0 on both days
     must not. Plain `/` would raise, and NaN counts as larger than every number in Spark.
     """
-    by_zero = f"CASE WHEN {numerator} != 0 THEN sign({numerator}) * double('inf') END"
-    return f"coalesce(try_divide({numerator}, {denominator}), {by_zero})"
+    by_zero = f"nanvl({numerator} * double('inf'), NULL)"
+    return f"if({denominator} = 0, {by_zero}, try_divide({numerator}, {denominator}))"
 
 
 def share(part: str, whole: str) -> str:
@@ -34,7 +34,6 @@ class Comparison:
     """
 
     def __init__(self, later: str = "tday", earlier: str = "yday"):
-        self.is_measured_today = f"{later} IS NOT NULL"
         self.tday = f"coalesce({later}, 0)"
         self.yday = f"coalesce({earlier}, 0)"
         self.nom_diff = f"({self.tday} - {self.yday})"

@@ -14,7 +14,7 @@ from shelfcheck.dates import DateRange
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Comparison, Thresholds
 from shelfcheck.functions.keys import none_null
 from shelfcheck.functions.measures import Measure
-from shelfcheck.operators.compare import Regions, in_regions, measure_both_days, pair_days
+from shelfcheck.operators.compare import Regions, in_regions, measure_both_days, measure_days, pair_days
 from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.tallies import product_tallies
 
@@ -31,6 +31,7 @@ class Check:
         regroup: an aggregation that the tallies go through before they are compared.
         where: a SQL condition that chooses the tallies that count.
         values: the columns of the comparison that are reported.
+        today_only: whether yesterday plays no part.
         keep_null_keys: whether a key with a null in it can be reported.
         labels: the names under which the check shows some of its columns.
     """
@@ -43,6 +44,7 @@ class Check:
     regroup: Callable[[DataFrame], DataFrame] | None = None
     where: str = "true"
     values: tuple[str, ...] = ("tday", "yday")
+    today_only: bool = False
     keep_null_keys: bool = False
     labels: Mapping[str, str] = field(default_factory=dict)
 
@@ -56,16 +58,23 @@ class Check:
         """The reported keys with their values; for a range of run dates, also with `run_date`."""
         days = Comparison()
         keys = ["run_date", *self.keys] if isinstance(run_dates, DateRange) else list(self.keys)
-        measured = self.measure_days(in_regions(self.tallies(history), regions), run_dates)
+        measured = self.measured(in_regions(self.tallies(history), regions), run_dates)
         reported = measured.where(self.rule(thresholds, days)).selectExpr(*keys, *days.columns(self.values))
         return reported.withColumnsRenamed(dict(self.labels))
 
-    def measure_days(self, tallies: DataFrame, run_dates: date | DateRange) -> DataFrame:
-        """`run_date`, the keys, and the measure as `tday` and `yday`, each null without a value."""
+    def measured(self, tallies: DataFrame, run_dates: date | DateRange) -> DataFrame:
+        """The check's `measure_days`, before any rule is applied."""
         if self.regroup is not None:
             tallies = self.regroup(tallies)
-        counted = pair_days(tallies, run_dates).where(f"({self.where}) AND {self.has_valid_key}")
-        return counted.groupBy("run_date", *self.keys).agg(*measure_both_days(self.measure))
+        if self.today_only:
+            tallies = tallies.where(DateRange.of(run_dates).covers())
+        counted = tallies.where(f"({self.where}) AND {self.has_valid_key}")
+        return measure_days(counted, self.keys, self.measure, run_dates).where(self.has_value())
+
+    def has_value(self, prefix: str = "") -> str:
+        """The SQL condition that a key was measured at all. Other keys are never reported."""
+        value = f"{prefix}tday" if self.today_only else f"coalesce({prefix}tday, {prefix}yday)"
+        return f"{value} IS NOT NULL"
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -91,39 +100,41 @@ def evaluate_checks(
     measured = stacked(_measure_together(group, tallies_of[group[0]], run_dates) for group in groups.values())
 
     days = Comparison()
-    rules = " ".join(f"WHEN '{check.name}' THEN {check.rule(thresholds, days)}" for check in tallies_of)
-    shown_by = defaultdict(list)
+    sharing_rule, showing_value = defaultdict(list), defaultdict(list)
     for check in tallies_of:
+        sharing_rule[check.rule(thresholds, days)].append(check)
         for value in check.values:
-            shown_by[value].append(f"'{check.name}'")
+            showing_value[value].append(check)
+    rules = " ".join(f"WHEN {_is_one_of(group)} THEN {rule}" for rule, group in sharing_rule.items())
     values = (
-        f"if(check_name IN ({', '.join(names)}), {getattr(days, value)}, NULL) AS {value}"
-        for value, names in shown_by.items()
+        f"if({_is_one_of(group)}, {getattr(days, value)}, NULL) AS {value}" for value, group in showing_value.items()
     )
-    reported = measured.where(f"CASE check_name {rules} END")
+    reported = measured.where(f"CASE {rules} END")
     return reported.selectExpr("run_date", "check_name", *_all_keys(list(tallies_of)), *values)
 
 
 def _measure_together(checks: Sequence[Check], tallies: DataFrame, run_dates: date | DateRange) -> DataFrame:
     """Each check's `measure_days` under its `check_name`, from one aggregation over grouping sets."""
     if len(checks) == 1:
-        return checks[0].measure_days(tallies, run_dates).selectExpr("*", f"'{checks[0].name}' AS check_name")
+        return checks[0].measured(tallies, run_dates).selectExpr("*", f"'{checks[0].name}' AS check_name")
     keys = _all_keys(checks)
     key_sets = {_grouping_id(keys, check.keys): ["run_date", *check.keys] for check in checks}
     aggregates, readings = [F.grouping_id().alias("key_set")], []
     for number, check in enumerate(checks):
         prefix = f"check{number}_"
         aggregates += measure_both_days(check.measure, check.where, prefix)
-        applies = (
-            f"key_set = {_grouping_id(keys, check.keys)} AND {check.has_valid_key}"
-            f" AND coalesce({prefix}tday, {prefix}yday) IS NOT NULL"
-        )
-        readings.append(f"struct({applies}, '{check.name}', double({prefix}tday), double({prefix}yday))")
+        applies = f"key_set = {_grouping_id(keys, check.keys)} AND {check.has_valid_key} AND {check.has_value(prefix)}"
+        days = Comparison(f"{prefix}tday", f"{prefix}yday")
+        readings.append(f"struct({applies}, '{check.name}', double({days.tday}), double({days.yday}))")
     one_row_per_check = f"inline(array({', '.join(readings)})) AS (applies, check_name, tday, yday)"
     groups = pair_days(tallies, run_dates).groupingSets(list(key_sets.values()), "run_date", *keys)
     return groups.agg(*aggregates).selectExpr("run_date", *keys, one_row_per_check).where("applies")
 
 
+def _is_one_of(checks: Sequence[Check]) -> str:
+    return f"check_name IN ({', '.join(repr(check.name) for check in checks)})"
+
+
 def _all_keys(checks: Sequence[Check]) -> list[str]:
     return list(dict.fromkeys(key for check in checks for key in check.keys))
 

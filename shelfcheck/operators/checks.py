@@ -57,9 +57,10 @@ unknown_availability = Check(
     name="unknown_availability",
     keys=NAMED_FEED,
     measure=_LISTINGS,
-    rule=lambda _, days: days.is_measured_today,
-    where=f"{IS_UNKNOWN} AND report_date = run_date",
+    rule=lambda *_: "true",
+    where=IS_UNKNOWN,
     values=("tday",),
+    today_only=True,
     keep_null_keys=True,
     labels={"tday": "rpc"},
 )

@@ -12,7 +12,7 @@ from shelfcheck.dates import DateRange, compared_days
 from shelfcheck.functions.codes import region_code
 from shelfcheck.functions.comparison import Comparison
 from shelfcheck.functions.keys import none_null
-from shelfcheck.functions.measures import Measure
+from shelfcheck.functions.measures import Measure, total
 
 Regions = Iterable[str] | DataFrame | None
 
@@ -45,6 +45,15 @@ def measure_both_days(measure: Measure, where: str = "true", prefix: str = "") -
     return [F.expr(f"{measure(rows)} AS {prefix}{name}") for name, rows in sides.items()]
 
 
+def measure_days(rows: DataFrame, keys: Sequence[str], measure: Measure, run_dates: date | DateRange) -> DataFrame:
+    """`run_date`, the keys, and the measure as `tday` and `yday`, each null on a day without a value."""
+    if len(DateRange.of(run_dates)) > 1:
+        # Each day serves two run dates here. Measuring it first saves doubling the rows.
+        days = rows.where(compared_days(run_dates).covers()).groupBy("report_date", *keys)
+        rows, measure = days.agg(F.expr(f"{measure('true')} AS daily_value")), total("daily_value")
+    return pair_days(rows, run_dates).groupBy("run_date", *keys).agg(*measure_both_days(measure))
+
+
 def day_over_day(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,7 +69,6 @@ def day_over_day(
     """
     if where is not None:
         rows = rows.where(where)
-    paired = pair_days(rows.where(none_null(keys)), run_dates)
+    measured = measure_days(rows.where(none_null(keys)), keys, measure, run_dates)
     labels = ["run_date", *keys] if isinstance(run_dates, DateRange) else list(keys)
-    measured = paired.groupBy(*labels).agg(*measure_both_days(measure))
     return measured.selectExpr(*labels, *Comparison().columns())

@@ -11,7 +11,7 @@ from shelfcheck.plans.loads import load_product_history
 from shelfcheck.queries import by_name
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
-from tests.made_up import TODAY
+from tests.made_up import TODAY, YESTERDAY
 
 QUERIES = by_name()
 
@@ -38,8 +38,8 @@ def scans(plan, table):
 def test_a_check_scans_its_days_once_without_joins_or_python(spark, sample_folder, final_plan, name):
     plan = final_plan(QUERIES[name](spark, sample_folder))
     assert plan.count("FileScan") == 1
-    two_days = "GreaterThanOrEqual(report_date,2024-02-29), LessThanOrEqual(report_date,2024-03-01)"
-    assert ("EqualTo(report_date,2024-03-01)" if name == "unknown_availability" else two_days) in plan
+    assert f"GreaterThanOrEqual(report_date,{TODAY if name == 'unknown_availability' else YESTERDAY})" in plan
+    assert f"LessThanOrEqual(report_date,{TODAY})" in plan
     assert plan.count("Exchange") <= 2
     assert not re.search("Join|Python|loaded_at", plan)
 
@@ -69,3 +69,10 @@ def test_totals_and_their_parts_share_one_scan(spark, sample_folder, final_plan,
 @pytest.mark.parametrize("name", ["listing_audit_sample", "review_drop_top_listings"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_folder, final_plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(QUERIES[name](spark, sample_folder)))
+
+
+@pytest.mark.parametrize("name", ["daily_exceptions", "daily_exceptions_per_customer"])
+def test_the_combined_checks_stay_small_enough_for_the_jit_compiler(spark, sample_folder, settings, capsys, name):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, sample_folder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
