@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _report_job(spark, arguments).run(arguments.run_date)
+    summary = _report_job(spark, arguments).run(arguments.run_date)
+    summary.customers_due.toDF("customers_due").orderBy("customers_due").show()
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:

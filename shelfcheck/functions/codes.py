@@ -5,6 +5,8 @@ The source database ignores case and trailing spaces, so the stored codes vary i
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,6 @@ def title_code(column: Column | str) -> Column:
     return F.initcap(F.rtrim(column))
 
 
-def region_code(text: str) -> str:
-    """`upper_code` for a region given as an argument."""
-    return text.rstrip(" ").upper()
+def region_codes(regions: Collection[str]) -> list[str]:
+    """Regions given as an argument, sorted and spelled as `upper_code` does. One may be given bare."""
+    return sorted({code.rstrip(" ").upper() for code in ([regions] if isinstance(regions, str) else regions)})

@@ -43,17 +43,18 @@ _MEASURES = {
     "score": MEAN_SCORE,
 }
 
-# The level of each signal on a `{day}`; its change is today's level less yesterday's. The added
-# constants damp the jumps of very small feeds. A mean that is missing on either day has not changed.
+# The level of each signal on a `{day}`; its change is today's level less yesterday's. Logarithms
+# keep one wild value from ruling the fit, and the added constants damp the jumps of very small feeds.
+# A mean that is missing on either day has not changed.
 _LEVELS = {
     "listing_change": "ln(coalesce(listings_{day}, 0) + 10)",
     "void_share_change": "coalesce(voids_{day} / (listings_{day} + 10), 0)",
     "unknown_share_change": "coalesce(unknowns_{day} / (listings_{day} + 10), 0)",
     "review_change": "ln(greatest(reviews_{day}, 0) + 100)",
-    "rating_change": "rating_{day}",
-    "price_change": "asinh(price_{day} / 5)",
+    "rating_change": "sign(rating_{day}) * log1p(abs(rating_{day}))",
+    "price_change": "sign(price_{day}) * log1p(abs(price_{day}) / 5)",
     "search_hit_change": "ln(coalesce(hits_{day}, 0) + 10)",
-    "search_score_change": "asinh(score_{day} / 100)",
+    "search_score_change": "sign(score_{day}) * log1p(abs(score_{day}) / 100)",
 }
 SIGNALS = tuple(_LEVELS)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
-from shelfcheck.functions.codes import IS_UNKNOWN, IS_VOID, lower_code, region_code
+from shelfcheck.functions.codes import IS_UNKNOWN, IS_VOID, lower_code, region_codes
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.functions.keys import nulls_last
 from shelfcheck.operators.check import Check, evaluate_checks
@@ -150,12 +150,12 @@ price_change_drop = Check(
 def status_spike(
     product_history: DataFrame,
     run_date: date,
-    states: Iterable[str] | None = None,
-    exclude_regions: Iterable[str] = ("CN",),
+    states: Collection[str] | None = None,
+    exclude_regions: Collection[str] = ("CN",),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The store void rule applied to the given availability states, or to all of them."""
-    rows = product_history.where(~F.col("region").isin([region_code(code) for code in exclude_regions]))
+    rows = product_history.where(~F.col("region").isin(region_codes(exclude_regions)))
     if states is not None:
         rows = rows.where(F.col("availability").isin([lower_code(F.lit(state)) for state in states]))
     per_state = replace(void_spike_store, name="status_spike", keys=("availability", *STORE), where="true")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange, compared_days
-from shelfcheck.functions.codes import region_code
+from shelfcheck.functions.codes import region_codes
 from shelfcheck.functions.comparison import Comparison
 from shelfcheck.functions.keys import none_null
 from shelfcheck.functions.measures import Measure, total
 
-Regions = Iterable[str] | DataFrame | None
+Regions = Collection[str] | DataFrame | None
 
 
 def in_regions(rows: DataFrame, regions: Regions) -> DataFrame:
@@ -23,7 +23,7 @@ def in_regions(rows: DataFrame, regions: Regions) -> DataFrame:
         return rows
     if isinstance(regions, DataFrame):
         return rows.join(regions.select("region"), "region", "left_semi")
-    return rows.where(F.col("region").isin([region_code(region) for region in regions]))
+    return rows.where(F.col("region").isin(region_codes(regions)))
 
 
 def pair_days(rows: DataFrame, run_dates: date | DateRange) -> DataFrame:

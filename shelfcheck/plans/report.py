@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcheck.dates import DateRange, compared_days
-from shelfcheck.functions.codes import region_code
+from shelfcheck.functions.codes import region_codes
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.operators.catalog import catalog_counts, discover_regions
 from shelfcheck.operators.exceptions import daily_exceptions
@@ -91,7 +91,7 @@ class ReportJob:
 
     def _page_regions(self) -> list[str]:
         if self.regions is not None:
-            return sorted({region_code(region) for region in self.regions})
+            return region_codes(self.regions)
         # Regions are two-character codes, so their number does not grow with the data.
         found = [row.region for row in discover_regions(read_catalog(self.metadata or self.source)).collect()]
         log.info("regions found in the catalogue: %s", found)

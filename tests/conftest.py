@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4, 2]",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
