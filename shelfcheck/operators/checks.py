@@ -13,7 +13,7 @@ from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_UNKNOWN, IS_VOID, lower_code, region_codes
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.functions.keys import nulls_last
-from shelfcheck.operators.check import Check, evaluate_checks
+from shelfcheck.operators.evaluation import Check, evaluate_checks
 from shelfcheck.operators.tallies import (
     MEAN_PRICE_CHANGE,
     MEAN_RATING,

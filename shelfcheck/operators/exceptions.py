@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from shelfcheck.dates import DateRange, compared_days, loaded_days
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.operators import checks
-from shelfcheck.operators.check import Check, evaluate_checks
 from shelfcheck.operators.compare import Regions, in_regions
+from shelfcheck.operators.evaluation import Check, evaluate_checks
 from shelfcheck.operators.frames import shared
 from shelfcheck.operators.tallies import add_up, product_tallies, search_tallies
 from shelfcheck.schemas import NAMED_FEED

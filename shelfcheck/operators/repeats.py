@@ -16,6 +16,7 @@ from shelfcheck.workspace import checkpoint
 # What was observed about a listing. Rows that agree in these say the same thing.
 _OBSERVED = ("availability", "number_of_customer_reviews", "normalised_ratings", "change_on_last_period")
 _COPIES_PER_CHUNK = 10_000
+_FINGERPRINT_SEEDS = 12
 
 
 class Compaction(NamedTuple):
@@ -75,18 +76,18 @@ def duplicate_snapshots(product_history: DataFrame) -> DataFrame:
 def frozen_feeds(product_history: DataFrame, min_listings: int = 10) -> DataFrame:
     """Feeds and days whose set of observations is exactly that of the day before.
 
-    Equal sets have the same lowest and highest hash, which takes one small shuffle to test. Only
-    the days that pass are then compared value by value.
+    Equal sets have the same lowest hash under every seed, which takes one small shuffle to test.
+    Only the days that pass are then compared value by value.
     """
     content = ("trusted_rpc", *_OBSERVED)
     rows = listing_rows(product_history).select("report_date", *FEED, *content)
-    digest = F.xxhash64(*content)
-    days = rows.groupBy(*FEED, "report_date").agg(
-        F.array(F.min(digest), F.max(digest)).alias("fingerprint"), F.count("*").alias("n_rows")
-    )
-    previous = F.lag(F.struct("report_date", "fingerprint")).over(
-        Window.partitionBy(*FEED).orderBy("report_date")
+    lowest_hashes = ", ".join(f"min(xxhash64({seed}, digest))" for seed in range(_FINGERPRINT_SEEDS))
+    days = (
+        rows.withColumn("digest", F.xxhash64(*content))
+        .groupBy(*FEED, "report_date")
+        .agg(F.expr(f"array({lowest_hashes})").alias("fingerprint"), F.count("*").alias("n_rows"))
     )
+    previous = F.lag(F.struct("report_date", "fingerprint")).over(Window.partitionBy(*FEED).orderBy("report_date"))
     suspects = (
         days.where(F.col("n_rows") >= min_listings)
         .withColumn("previous", previous)

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Times in Spark's default encoding get no statistics, so filters on `loaded_at` could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,7 +43,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
-        "spark.buffer.pageSize": "2m",
+        # Just under a power of two: the garbage collector would give a slightly larger page twice its size.
+        "spark.buffer.pageSize": "1000k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session({**local, **(settings or {})})
