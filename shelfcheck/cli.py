@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from shelfcheck.dates import DateRange, compared_days
 from shelfcheck.functions.comparison import Thresholds
 from shelfcheck.operators.schedule import customers_due
+from shelfcheck.plans import loads
 from shelfcheck.plans.exception_log import ExceptionLog
 from shelfcheck.plans.export import export_search_history
 from shelfcheck.plans.report import ReportJob
@@ -26,6 +27,9 @@ from shelfcheck.sources import JdbcSource, ParquetSource, Source
 
 log = logging.getLogger(__name__)
 
+# Ways of storing the product history, by the rows that they keep in it.
+_LOADS = {"all": loads.load_product_history, "valid": loads.quarantine_history, "latest": loads.compact_history}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -52,6 +56,12 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info("stored the exceptions of %d run dates in %s", len(arguments.days), stored.table.folder.path)
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    source, _ = _sources(spark, arguments)
+    _LOADS[arguments.keep](source, arguments.output, arguments.days)
+    log.info("stored %d days of product history below %s", len(arguments.days), arguments.output)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     source, metadata = _sources(spark, arguments)
     customers = arguments.customers or customers_due(metadata.read(SCHEDULE), arguments.due_on)
@@ -140,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume, "write the pages that some days still lack", places, period, rules, pages)
     command("backfill", _backfill, "store the exceptions of some days as a table", places, period, rules)
 
+    load = command("load", _load, "store some days of product history in a table by day", places, period)
+    load.add_argument("--keep", choices=_LOADS, default="all", help="other rows go to a side table")
+
     export = command("export", _export, "write search history as one CSV file per customer", places, period)
     customers = export.add_mutually_exclusive_group(required=True)
     customers.add_argument("--customers", nargs="+", type=int, metavar="ID")

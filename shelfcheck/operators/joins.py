@@ -11,7 +11,10 @@ from shelfcheck.workspace import checkpoint
 
 # Measured as JSON, which repeats the column names in every row and so errs on the large side.
 MAX_BROADCAST_BYTES = 64 << 20
-_SALTS = 32
+
+# Every salt needs its own copy of the table, so a larger table gets fewer salts.
+_MAX_SALTS = 32
+_MAX_COPIED_BYTES = 64 << 30
 
 
 class Lookup:
@@ -27,14 +30,15 @@ class Lookup:
         [(n_bytes,)] = self._table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
         self.is_empty = n_bytes == 0
         self.is_small = n_bytes <= MAX_BROADCAST_BYTES
+        self._salts = min(_MAX_COPIED_BYTES // (n_bytes + 1) + 1, _MAX_SALTS)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. The columns of `rows` come first, in their order."""
         if self.is_small:
             joined = rows.join(F.broadcast(self._table), self._keys, how)
         else:
-            salted_rows = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS salt")
-            salted_table = self._table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+            salted_rows = rows.selectExpr("*", f"pmod(hash(*), {self._salts}) AS salt")
+            salted_table = self._table.selectExpr("*", f"explode(sequence(0, {self._salts - 1})) AS salt")
             joined = salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
         return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 

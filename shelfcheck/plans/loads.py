@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck.dates import DateRange
+from shelfcheck.dates import DateRange, loaded_days
 from shelfcheck.operators.integrity import VALID, with_verdict
 from shelfcheck.operators.repeats import compact
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
@@ -48,25 +48,25 @@ def quarantine_history(source: Source, folder: str, days: DateRange | None = Non
     """Store the valid product snapshots, and all others in `quarantine` with their verdict."""
     rows = source.read_raw(PRODUCT_HISTORY, days)
     judged = with_verdict(rows)
-    is_valid = judged.verdict == VALID
-    return _store_split(rows, judged.where(is_valid), judged.where(~is_valid), folder, "quarantine")
+    valid, others = judged.where(judged.verdict == VALID), judged.where(judged.verdict != VALID)
+    return _store_split(valid, others, folder, "quarantine", days or loaded_days(rows))
 
 
 def compact_history(source: Source, folder: str, days: DateRange | None = None) -> SplitHistory:
     """Store one product snapshot per listing and day, and all others in `superseded`."""
     rows = source.read(PRODUCT_HISTORY, days)
-    return _store_split(rows, *compact(rows), folder, "superseded")
+    return _store_split(*compact(rows), folder, "superseded", days or loaded_days(rows))
 
 
 def _product_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema, bulk=True)
 
 
-def _store_split(rows: DataFrame, kept: DataFrame, others: DataFrame, folder: str, name: str) -> SplitHistory:
-    spark = rows.sparkSession
+def _store_split(kept: DataFrame, others: DataFrame, folder: str, name: str, days: DateRange) -> SplitHistory:
+    """Replace the days in both tables, so that a rerun also takes back rows that it set aside before."""
+    spark = kept.sparkSession
     history = _product_table(spark, folder)
     set_aside = PartitionedTable(spark, f"{folder}/{name}", others.schema)
-    days = history.partitions_of(rows)
     set_aside.replace(others, days)
     history.replace(kept, days)
     return SplitHistory(history, set_aside)

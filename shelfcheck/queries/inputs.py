@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
 
+#: The last complete day of the sample tables. For any other data, pass a run date.
 RUN_DATE = date(2024, 3, 1)
 
 #: When, in UTC, the day's first run takes place. Rows loaded from then on are late for it.

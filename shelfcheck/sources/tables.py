@@ -55,9 +55,18 @@ class _StoredTable:
         folders = self.folder.glob(f"{self.partition_by}=*{having}")
         return sorted(date.fromisoformat(re.split("[=/]", folder)[1]) for folder in folders)
 
+    def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
+        """The names of those partitions' folders that exist."""
+        named = {f"{self.partition_by}={value}" for value in partitions}
+        return sorted(named.intersection(self.folder.glob(f"{self.partition_by}=*"))) if named else []
+
     def _scan(self, schema: StructType, partitions: Iterable[Partition] | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.folder.path)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+        # With a filter instead of paths, Spark would first list the files of the whole table.
+        names = [""] if partitions is None else self._folders_of(partitions)
+        if not names:
+            return self.spark.range(0).selectExpr(*(f"{c.dataType.simpleString()}(NULL) AS {c.name}" for c in schema))
+        paths = (f"{self.folder.path}/{name}" for name in names)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def _write_partitions(self, rows: DataFrame, *sub_partitions: str) -> None:
         if not self.bulk:
@@ -76,14 +85,12 @@ class PartitionedTable(_StoredTable):
 
         A partition named in `partitions` is replaced even if no row falls in it: it becomes empty.
         """
-        named = {f"{self.partition_by}={value}" for value in partitions}
-        existing = named.intersection(self.folder.glob(f"{self.partition_by}=*")) if named else ()
-        earlier_files = {name: self.folder.first_match(f"{name}/*.parquet") for name in existing}
+        earlier_files = {name: self.folder.first_match(f"{name}/*.parquet") for name in self._folders_of(partitions)}
         self._write_partitions(rows)
         # File names are unique to a write, so a file that is still there marks an untouched partition.
         for name, file_name in earlier_files.items():
             if file_name is not None and self.folder.exists(f"{name}/{file_name}"):
-                no_rows = self.read().drop(self.partition_by).limit(0)
+                no_rows = self.read([]).drop(self.partition_by)
                 no_rows.write.parquet(f"{self.folder.path}/{name}", mode="overwrite")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:

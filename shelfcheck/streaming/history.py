@@ -57,7 +57,7 @@ def listing_changes(product_stream: DataFrame, folder: str) -> StreamJob:
         logged_days = [day for day in table.stored_days() if day >= min(days)]
         listings = Lookup(batch.select(*LISTING).distinct(), LISTING)
         if listings.is_small:
-            unaffected = listings.join(table.read(), "left_anti")
+            unaffected = listings.join(table.read(logged_days), "left_anti")
             log = unaffected.union(status_changes(listings.join(statuses.read(), "left_semi")))
         else:
             log = status_changes(statuses.read())

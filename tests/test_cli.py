@@ -32,6 +32,13 @@ def test_backfill_with_a_threshold(spark, run):
     assert ("rating_shift",) not in rows_of(stored, "check_name")
 
 
+@pytest.mark.parametrize(("keep", "side_tables"), [("all", []), ("valid", ["quarantine"]), ("latest", ["superseded"])])
+def test_load(run, keep, side_tables):
+    days = run(f"load --days 2024-03-01 --keep {keep}").glob("*/report_date=*")
+    expected = {(table, "report_date=2024-03-01") for table in ("rpt_product_hist.parquet", *side_tables)}
+    assert {(folder.parent.name, folder.name) for folder in days} == expected
+
+
 def test_export(run):
     output = run("export --days 2024-02-01..2024-02-29 --due-on 2024-03-01")
     assert list(output.glob("search_2024-02-01_2024-02-29/*/*.csv.gz"))
