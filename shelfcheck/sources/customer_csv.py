@@ -53,7 +53,7 @@ def _write_in_pieces(rows: DataFrame, folder: Folder) -> None:
     headers = rows.select(file, F.lit(-1).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
     # Rows stay with their neighbours from the same input partition, among which they compress best.
     body = rows.select(file, F.spark_partition_id(), F.to_csv(F.struct(*rows.columns), _DIALECT))
-    write_files(headers.union(body), ["place"], folder.uri, compress=True)
+    write_files(headers.union(body), ["place"], folder, compress=True)
 
 
 def read_customer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,70 +1,62 @@
-"""Text files with chosen names and ordered lines, which Spark's own writers cannot produce."""
+"""Text files with chosen names and ordered lines, however unequal their sizes."""
 
 from __future__ import annotations
 
 import gzip
 import itertools
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: The folder, beside a written file, that holds an empty marker of the same name once it is whole.
-COMPLETE_FOLDER = "_complete"
+from shelfcheck.sources.folders import Folder
 
 
-def write_files(lines: DataFrame, order: Sequence[str], folder_uri: str, compress: bool = False) -> int:
-    """Write each `line` to its `file`, a path below `folder_uri`, and return the number of files.
+def write_files(
+    lines: DataFrame,
+    order: Sequence[str],
+    folder: Folder,
+    compress: bool = False,
+    on_written: Callable[[str], None] = lambda file: None,
+) -> None:
+    """Write each `line` to its `file`, a path below `folder`, and pass each finished path to `on_written`.
 
     Lines are sorted by range, so a large file is sorted, encoded and compressed in pieces by many
-    tasks. One task per file then only appends the finished pieces, holding few at a time. Gzip
-    members that follow each other form a valid gzip file.
+    tasks. One task per file then only appends the finished pieces. Gzip members that follow each
+    other form a valid gzip file.
 
-    A file is written under a hidden name and takes its own when whole, replacing an earlier one.
-    Readers never see half a file, and a task that is run again writes the same one.
+    Files are staged, and take their names only when whole, in place of earlier ones. So readers
+    never see half a file.
     """
-    # Arrow knows Hadoop's S3 schemes only as "s3".
-    arrow_uri = re.sub(r"^s3[an]:", "s3:", folder_uri)
+    encode = partial(gzip.compress, compresslevel=6, mtime=0) if compress else bytes
 
-    # The task functions are local so that they travel by value, to executors without this package.
+    # A local function travels by value, so executors do not need this package.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in filter(len, batches):
             runs = pc.run_end_encode(batch["file"])
             bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
-            contents = [b"".join(batch["line"][start:end].to_pylist()) for start, end in bounds]
-            if compress:
-                contents = [gzip.compress(content, compresslevel=6, mtime=0) for content in contents]
+            contents = [encode(b"\n".join(batch["line"][start:end].to_pylist())) for start, end in bounds]
             pieces = [next(numbers) for _ in contents]
             yield pa.record_batch({"file": runs.values, "piece": pieces, "content": contents})
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(arrow_uri)
-        pieces = (piece for batch in batches for piece in zip(batch["file"].to_pylist(), batch["content"]))
-        for file, own_pieces in itertools.groupby(pieces, key=lambda piece: piece[0]):
-            parent, name = posixpath.split(f"{root}/{file}")
-            files.create_dir(f"{parent}/{COMPLETE_FOLDER}")
-            unfinished = f"{parent}/.{name}.{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished, compression=None) as stream:
-                for _, content in own_pieces:
-                    stream.write(content.as_buffer())
-            files.move(unfinished, f"{parent}/{name}")
-            files.open_output_stream(f"{parent}/{COMPLETE_FOLDER}/{name}", compression=None).close()
-            yield pa.record_batch({"file": [file]})
-
-    return (
+    pieces = (
         lines.orderBy("file", *order)
-        .select("file", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+        .selectExpr("hex(file) AS file", "binary(line) AS line")
         .mapInArrow(pack, "file string, piece bigint, content binary")
         .repartition("file")
         .sortWithinPartitions("file", "piece")
-        .mapInArrow(assemble, "file string")
-        .count()
+        .selectExpr("file", "string(content)")
     )
+    # The text writer copies values byte for byte, and ends each with a separator: here a line break,
+    # encoded like the pieces. In Latin-1 the option's characters stand for any bytes.
+    line_break = {"lineSep": encode(b"\n").decode("latin-1"), "encoding": "ISO-8859-1"}
+    with folder.staging() as staging:
+        pieces.write.partitionBy("file").options(maxRecordsPerFile=0, **line_break).text(f"{folder.path}/{staging}")
+        for staged in sorted(folder.glob(f"{staging}/file=*/part-*")):
+            file = bytes.fromhex(staged.split("/")[1].removeprefix("file=")).decode()
+            folder.publish(staged, file)
+            on_written(file)

@@ -1,26 +1,26 @@
-"""Folder listings and marker files, on any file system that the Spark session can reach."""
+"""Folder listings, marker files and staging, on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, created if it is missing. Nothing here removes or reads a file."""
+    """A folder, created if it is missing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(self.path)
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        root = self._hadoop.Path(self.path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._files.mkdirs(root)
         self._root = self._files.makeQualified(root)
 
-    @property
-    def uri(self) -> str:
-        """The absolute address, with the scheme of its file system."""
-        return self._root.toUri().toASCIIString()
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._below(name))
 
@@ -40,8 +40,26 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.createNewFile(self._below(name))
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which lasts as long as the `with` block."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._below(name), True)
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a staged file its name, as the new version of any file that has it."""
+        target = self._below(name)
+        self._files.mkdirs(target.getParent())
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._root.toUri(), self._files.getConf())
+        context.rename(self._below(staged), target, options)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._below(pattern)) or []
 
     def _below(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._hadoop.Path(self._root, name)

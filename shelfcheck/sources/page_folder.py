@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.operators.pages import FILE_SUFFIX, LINE_ORDER, page_lines
-from shelfcheck.sources.files import COMPLETE_FOLDER, write_files
+from shelfcheck.sources.files import write_files
 from shelfcheck.sources.folders import Folder
 
 # A region comes from the data and may hold characters such as "/". In a file name it is
 # URL-encoded, with this in place of "%", which file systems and browsers would decode again.
 _ESCAPE = "~"
 
+# Holds an empty marker, under the page's own path, for every page that was written whole.
+_COMPLETE = "_complete"
+
 
 def _page_path() -> Column:
     encoded = F.replace(F.url_encode("region"), F.lit("*"), F.lit("%2A"))
@@ -36,7 +39,7 @@ class PageFolder:
         codes = F.lit(sorted(set(regions))).cast("array<string>")
         pages = self.spark.tvf.explode(codes).toDF("region").withColumn("run_date", F.lit(run_date))
         lines = page_lines(exceptions, pages, per_customer)
-        write_files(lines.withColumn("file", _page_path()), LINE_ORDER, self.folder.uri)
+        write_files(lines.withColumn("file", _page_path()), LINE_ORDER, self.folder, on_written=self._record)
 
     def complete_regions(self, run_date: date) -> set[str]:
         """The regions whose page for the run date is there and was recorded as complete."""
@@ -47,7 +50,7 @@ class PageFolder:
             encoded = (path.removeprefix(start).removesuffix(FILE_SUFFIX) for path in paths)
             return {unquote_plus(code.replace(_ESCAPE, "%")) for code in encoded}
 
-        return regions_in(f"{run_date}") & regions_in(f"{run_date}/{COMPLETE_FOLDER}")
+        return regions_in(f"{run_date}") & regions_in(f"{_COMPLETE}/{run_date}")
 
     def read_lines(self) -> DataFrame:
         """The lines of all pages, in the form that `shown_sections` and `shown_exceptions` take."""
@@ -60,3 +63,6 @@ class PageFolder:
             F.monotonically_increasing_id().alias("line_order"),
             F.col("value").alias("line"),
         )
+
+    def _record(self, page_path: str) -> None:
+        self.folder.touch(f"{_COMPLETE}/{page_path}")

@@ -11,6 +11,7 @@ from shelfcheck.plans.loads import load_search_delivery
 from shelfcheck.queries import loads
 from shelfcheck.queries.inputs import histories
 from shelfcheck.sources.files import write_files
+from shelfcheck.sources.folders import Folder
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -36,10 +37,10 @@ def test_stored_tables_count_the_rows_of_a_repeated_task_once(spark, awkward_fol
     assert_same_rows(stored_search.read(), run_sql(loads.SEARCH_HISTORY_LOAD_SQL, awkward_folder))
 
 
-def test_files_come_out_whole_and_in_order_when_every_task_is_repeated(spark, tmp_path, monkeypatch, as_if_large):
+def test_files_come_out_whole_and_in_order_when_packing_is_repeated(spark, tmp_path, monkeypatch, as_if_large):
     lines = spark.range(300).selectExpr("if(id < 290, 'large.gz', 'small.gz') AS file", "id", "string(id) AS line")
     map_in_arrow = type(lines).mapInArrow
     monkeypatch.setattr(type(lines), "mapInArrow", lambda rows, task, to: map_in_arrow(rows, failing_once(task), to))
-    assert write_files(lines, ["id"], tmp_path.as_uri(), compress=True) == 2
+    write_files(lines, ["id"], Folder(spark, str(tmp_path)), compress=True)
     written = {path.name: list(map(int, gzip.decompress(path.read_bytes()).split())) for path in tmp_path.glob("*.gz")}
     assert written == {"large.gz": list(range(290)), "small.gz": list(range(290, 300))}
