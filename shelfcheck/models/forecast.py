@@ -1,7 +1,8 @@
 """Each feed's expected product count with a normal range, as an alternative to fixed thresholds.
 
 Several forecasting rules are replayed on the last days, over all feeds. The best one makes the
-forecast, and the errors that it made in the replay give the range.
+forecast. The range spans what all the rules expect, so that it also holds a feed that recovers
+from a bad day, plus a margin that is learned from the replay.
 """
 
 from __future__ import annotations
@@ -45,47 +46,46 @@ def listing_count_forecast(product_history: DataFrame, run_date: date, coverage:
         )
         .where("feed_age > 0")
     )
-    rule, width = _choose_rule(feeds, coverage)
-    forecast = _forecast(rule, F.lit(0))
-    margin = width * _usual_error(forecast)
-    ranges = feeds.select(
+    best_rule, width = _replay(feeds, coverage)
+    margin = width * F.col("usual_error")
+    ranges = _with_forecasts(feeds.withColumn("age", F.lit(0))).select(
         *FEED,
-        F.get("counts", 0).alias("actual"),
-        forecast.alias("forecast"),
-        F.greatest(forecast - margin, F.lit(0.0)).alias("low"),
-        (forecast + margin).alias("high"),
+        "actual",
+        F.get("forecasts", best_rule).alias("forecast"),
+        F.greatest(F.array_min("forecasts") - margin, F.lit(0.0)).alias("low"),
+        (F.array_max("forecasts") + margin).alias("high"),
     )
     return ranges.withColumn("is_outlier", F.expr("actual NOT BETWEEN low AND high"))
 
 
-def _forecast(rule: Rule, age: Column) -> Column:
-    """The rule's forecast for the day that lies `age` days before the run date."""
-    return rule([F.get("counts", age + back + 1) for back in range(_RULE_DAYS)]).cast("double")
+def _with_forecasts(feeds: DataFrame) -> DataFrame:
+    """Add the count and every rule's forecast for the day that lies `age` days before the run date.
 
-
-def _usual_error(forecast: Column) -> Column:
-    """Listings come and go one by one, so errors grow with the square root of a feed's size."""
-    return F.sqrt(forecast + 1)
+    Listings come and go one by one, so `usual_error` grows with the square root of a feed's size.
+    """
+    actual, *past = (F.expr(f"counts[age + {back}]") for back in range(_RULE_DAYS + 1))
+    forecasts = F.array(*(rule(past).cast("double") for rule in _RULES))
+    usual_error = F.sqrt(F.array_max(forecasts) + 1)
+    return feeds.withColumns({"actual": actual, "forecasts": forecasts, "usual_error": usual_error})
 
 
-def _choose_rule(feeds: DataFrame, coverage: float) -> tuple[Rule, float]:
-    """The rule to use, and how many usual errors covered enough feeds on a typical replayed day.
+def _replay(feeds: DataFrame, coverage: float) -> tuple[int, float]:
+    """The number of the best rule, and how many usual errors covered enough feeds on every replayed day.
 
     A few large faults decide a day's mean error. So a rule replaces the first one only if it was
     at least as good on every day.
     """
-    age = F.col("age")
-    replays = feeds.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_REPLAY_DAYS)))).where("age < feed_age")
-    mean_errors, widths = [], []
-    for rule in _RULES:
-        forecast = _forecast(rule, age)
-        error = F.abs(F.get("counts", age) - forecast)
-        mean_errors.append(F.avg(error))
-        widths.append(F.percentile_approx(error / _usual_error(forecast), coverage))
-    days = replays.groupBy("age").agg(F.array(*mean_errors).alias("errors"), F.array(*widths).alias("widths")).collect()
+    ages = feeds.selectExpr("*", f"explode(sequence(1, {_REPLAY_DAYS})) AS age").where("age < feed_age")
+    mean_errors = ", ".join(f"avg(abs(actual - forecasts[{rule}]))" for rule in range(len(_RULES)))
+    miss = F.expr("greatest(array_min(forecasts) - actual, actual - array_max(forecasts), 0) / usual_error")
+    days = (
+        _with_forecasts(ages)
+        .groupBy("age")
+        .agg(F.expr(f"array({mean_errors})").alias("errors"), F.percentile_approx(miss, coverage).alias("width"))
+        .collect()
+    )
     if not days:
-        return _RULES[0], 1.0
+        return 0, 1.0
     errors = np.array([day.errors for day in days])
     never_worse = (errors <= errors[:, :1]).all(axis=0)
-    best = int(np.argmin(np.where(never_worse, errors.sum(axis=0), np.inf)))
-    return _RULES[best], float(np.median([day.widths[best] for day in days]))
+    return int(np.argmin(np.where(never_worse, errors.sum(axis=0), np.inf))), max(day.width for day in days)
