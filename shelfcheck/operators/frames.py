@@ -1,4 +1,4 @@
-"""Branching a plan and bringing the branches together again."""
+"""Branching a plan, bringing the branches together again, and naming columns safely."""
 
 from __future__ import annotations
 
@@ -22,3 +22,16 @@ def shared(aggregate: DataFrame) -> DataFrame:
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def quoted(column: str) -> str:
+    """A column's name as an identifier, whatever dots, spaces or quotes it holds."""
+    return "`" + column.replace("`", "``") + "`"

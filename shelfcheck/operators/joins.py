@@ -1,48 +1,77 @@
-"""Joining history rows to a smaller table without sending a large key to a single task."""
+"""Joining many rows to a smaller table without sending a large key to a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcheck.operators.frames import quoted, unused_name
+from shelfcheck.session import shuffle_partitions
 from shelfcheck.workspace import checkpoint
 
 # Measured as JSON, which repeats the column names in every row and so errs on the large side.
 MAX_BROADCAST_BYTES = 64 << 20
 
-# Every salt needs its own copy of the table, so a larger table gets fewer salts.
-_MAX_SALTS = 32
-_MAX_COPIED_BYTES = 64 << 30
+# A key that is not among so many largest holds under 0.4% of the rows, which adaptive execution can split.
+_MAX_HOT_KEYS = 256
 
 
 class Lookup:
     """A table with few rows per key, computed and measured once so that rows can be joined to it.
 
-    A small one is broadcast, and the rows are not shuffled at all. Otherwise each key's rows are
-    spread over several salts, and adaptive execution can split what is still too large.
+    A small one is broadcast, and the rows are not shuffled at all. Otherwise both sides are, and
+    keys that are measured as hot are salted. If a column of the table already tells how many rows
+    have each key, name it as `weight`: that spares the pass that counts them.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self._table = checkpoint(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self.table = checkpoint(table)
         self._keys = list(keys)
-        [(n_bytes,)] = self._table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+        self._weight = weight
+        [(n_bytes,)] = self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
         self.is_empty = n_bytes == 0
         self.is_small = n_bytes <= MAX_BROADCAST_BYTES
-        self._salts = min(_MAX_COPIED_BYTES // (n_bytes + 1) + 1, _MAX_SALTS)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. The columns of `rows` come first, in their order."""
         if self.is_small:
-            joined = rows.join(F.broadcast(self._table), self._keys, how)
+            joined = rows.join(F.broadcast(self.table), self._keys, how)
         else:
-            salted_rows = rows.selectExpr("*", f"pmod(hash(*), {self._salts}) AS salt")
-            salted_table = self._table.selectExpr("*", f"explode(sequence(0, {self._salts - 1})) AS salt")
-            joined = salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
-        return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
+            hot = hot_keys(self.table if self._weight else rows, self._keys, self._weight)
+            joined = salted_join(rows, self.table, self._keys, hot, how)
+        return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def with_keys_in(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `chosen`."""
     return Lookup(chosen.selectExpr(*keys), keys).join(rows, "left_semi")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
+    """The hashes of the keys that hold more than one task's share of the rows, with the tasks each needs."""
+    weighed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    largest = weighed.rollup("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(_MAX_HOT_KEYS + 1)
+    sizes = dict(largest.collect())
+    share = max(sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession), 1)
+    return {key: math.ceil(n_rows / share) for key, n_rows in sizes.items() if n_rows > share}
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join in which only the table's rows for `hot` keys are copied, once per salt.
+
+    A row's salt follows from its input partition. That parts even exact copies of a row, and a
+    repeated task still deals its rows as it did the first time.
+    """
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salt = unused_name("salt", rows, table)
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {n_salts}' for key, n_salts in hot.items())})")
+    n_salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    salted_rows = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    salted_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.join(salted_table, [*keys, salt], how).drop(salt)

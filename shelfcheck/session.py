@@ -48,3 +48,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session({**local, **(settings or {})})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,17 +1,20 @@
-"""Intermediate results, kept where every executor can reach them and losing one does no harm."""
+"""Intermediate results and code, kept where every executor can reach them and losing one does no harm."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
 from functools import cache
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, for local sessions. It lasts until the process ends."""
+    """A folder of this process's own. It lasts until the process ends."""
     return tempfile.TemporaryDirectory(prefix="shelfcheck-", ignore_cleanup_errors=True)
 
 
@@ -36,3 +39,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a copy in the shared folder, cutting their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Let Python tasks import this package on executors that do not have it installed."""
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return  # It was loaded from an archive, which Spark already hands out.
+    path = Path(_local_folder().name, f"{package.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(path))
