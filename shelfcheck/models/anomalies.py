@@ -1,6 +1,6 @@
 """Today's feeds ranked by how unusual their overnight changes are, taken together.
 
-A feed's day is a vector of changes. Their mean and covariance are learned from the days before
+A feed's day is a vector of changes. Their mean and covariance are learned from all days before
 the run date, and a feed's score is its Mahalanobis distance from that mean. Changes that usually
 go together count once, and one that breaks a usual pattern counts more.
 """
@@ -121,14 +121,10 @@ def feed_changes(product_history: DataFrame, search_history: DataFrame, run_date
     return measured.selectExpr("run_date", *FEED, *changes)
 
 
-def feed_anomaly_scores(
-    product_history: DataFrame, search_history: DataFrame, run_date: date, training_days: int = 28
-) -> DataFrame:
+def feed_anomaly_scores(product_history: DataFrame, search_history: DataFrame, run_date: date) -> DataFrame:
     """Each feed's `anomaly_score`, `anomaly_rank` (1 is the most unusual), `main_signal` and changes."""
     # On the history's first day every feed would look new.
-    checkable = loaded_days(product_history, search_history).without_first_days(1)
-    window = DateRange.of(run_date).with_days_before(training_days)
-    first_day = min(max(checkable.first, window.first), run_date)
+    first_day = min(loaded_days(product_history, search_history).without_first_days(1).first, run_date)
     changes = checkpoint(feed_changes(product_history, search_history, DateRange(first_day, run_date)))
 
     past = changes.where(F.col("run_date") < run_date)

@@ -4,123 +4,90 @@ Each feed's overnight change y = ln((tday + 1) / (yday + 1)) is fitted as a + b,
 store and one for its customer, by least squares with a unit ridge penalty on every value.
 
 Given the stores' values, a customer's best value is the sum of its feeds' residuals divided by
-their number plus one, and the same holds the other way. Customers grow with the data and stores
-hardly do, so the customers are eliminated and only a system over the stores is solved.
+their number plus one. Customers grow with the data and stores hardly do, so the customers are
+eliminated. The system that is left over the stores is solved by conjugate gradients. Its matrix is
+never formed: each product with it is one pass of Spark over the customers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
-from shelfcheck.functions.comparison import double
 from shelfcheck.operators.compare import day_over_day
-from shelfcheck.operators.joins import Lookup
 from shelfcheck.operators.tallies import product_tallies
 from shelfcheck.schemas import FEED, STORE
 from shelfcheck.workspace import checkpoint
 
-_CUSTOMER = ("customers_id",)
-_TOLERANCE = 1e-4
-_CUSTOMERS_PER_BLOCK = 1024
+#: The solver holds and broadcasts a few numbers for each store, and refuses more stores than this.
+MAX_STORES = 1_000_000
 
+# The matrix has no eigenvalue below 1, so this length of the residual bounds every store's error.
+_TOLERANCE = 2e-4
 
-def store_customer_effects(product_history: DataFrame, run_date: date, max_direct_stores: int = 2048) -> DataFrame:
-    """One row per store and per customer, with `factor` = e to the power of its value.
 
-    Up to `max_direct_stores` stores are solved for exactly, in one pass over the feeds. Beyond
-    that, where their matrix would be too large, it is never formed and the solution is iterated.
-    """
+def store_customer_effects(product_history: DataFrame, run_date: date) -> DataFrame:
+    """One row per store and per customer, with `factor` = e to the power of its value."""
+    spark = product_history.sparkSession
     voids = day_over_day(product_tallies(product_history), FEED, measures.total("n_void"), run_date)
     feeds = checkpoint(voids.selectExpr(*FEED, "ln((tday + 1) / (yday + 1)) AS y"))
-    totals = feeds.groupBy(*STORE).agg(F.count("*").alias("n_feeds"), F.sum("y").alias("y_sum"))
-    some_totals = totals.limit(max_direct_stores + 1).collect()
-    if len(some_totals) <= max_direct_stores:
-        stores = _solve_directly(feeds, some_totals)
-    else:
-        stores = _solve_iteratively(feeds, totals)
-    customers = _customer_values(Lookup(stores.select(*STORE, "value"), STORE).join(feeds), "y - value")
+    by_store = feeds.groupBy(*STORE).agg(F.count("*").alias("n_feeds"), F.sum("y").alias("y_sum"))
+    totals = by_store.limit(MAX_STORES + 1).toArrow()
+    if len(totals) > MAX_STORES:
+        raise ValueError(f"there are more than {MAX_STORES} stores")
+
+    def stores_with(name: str, values: np.ndarray) -> DataFrame:
+        return spark.createDataFrame(totals.drop_columns("y_sum").append_column(name, [values]))
+
+    numbered = feeds.join(F.broadcast(stores_with("number", np.arange(len(totals)))), list(STORE))
+    memberships = checkpoint(
+        numbered.groupBy("customers_id").agg(F.collect_list("number").alias("stores"), F.sum("y").alias("y_sum"))
+    )
+    diagonal = totals["n_feeds"].to_numpy() + 1
+    target = totals["y_sum"].to_numpy() - _customers_part(memberships, np.zeros(len(totals)), y_weight=1)
+    values = _conjugate_gradients(lambda x: diagonal * x - _customers_part(memberships, x), target, diagonal)
+
+    stores = stores_with("value", values)
+    customers = (
+        feeds.join(F.broadcast(stores), list(STORE))
+        .groupBy("customers_id")
+        .agg(F.expr("sum(y - value) / (count(*) + 1)").alias("value"), F.count("*").alias("n_feeds"))
+    )
     both = stores.withColumn("kind", F.lit("store")).unionByName(
         customers.withColumn("kind", F.lit("customer")), allowMissingColumns=True
     )
     return both.select("kind", *FEED, F.exp("value").alias("factor"), "n_feeds")
 
 
-def _customer_values(feeds: DataFrame, residual: str) -> DataFrame:
-    """Each customer's best value for the given residuals of its feeds."""
-    return feeds.groupBy(*_CUSTOMER).agg(
-        F.expr(f"sum({residual}) / (count(*) + 1)").alias("value"), F.count("*").alias("n_feeds")
-    )
+def _customers_part(memberships: DataFrame, store_values: np.ndarray, y_weight: int = 0) -> np.ndarray:
+    """By store, the sum over its customers of (their stores' values + `y_weight` * their y) / (their feeds + 1)."""
 
-
-def _solve_directly(feeds: DataFrame, totals: list[Row]) -> DataFrame:
-    """Solve the stores' normal equations, from which tasks have subtracted the customers' part."""
-    size = len(totals)
-
-    def stores_with(**columns: np.ndarray) -> DataFrame:
-        names = {key: pa.array([store[key] for store in totals], pa.string()) for key in STORE}
-        return feeds.sparkSession.createDataFrame(pa.table(names | columns))
-
-    def customers_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum v'v / (n + 1), where v flags a customer's n stores and ends with its sum of y."""
-        part = np.zeros((size + 1, size + 1))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = np.zeros(len(store_values))
         for batch in batches:
-            for start in range(0, len(batch), _CUSTOMERS_PER_BLOCK):
-                block = batch.slice(start, _CUSTOMERS_PER_BLOCK)
-                n_stores = block["stores"].value_lengths().to_numpy()
-                vectors = np.zeros((len(block), size + 1))
-                vectors[np.repeat(np.arange(len(block)), n_stores), block["stores"].flatten().to_numpy()] = 1
-                vectors[:, size] = block["y_sum"].to_numpy()
-                part += (vectors.T / (n_stores + 1)) @ vectors
-        cells = np.flatnonzero(part)
-        yield pa.record_batch({"cell": cells, "amount": part.flat[cells]})
-
-    cells = (
-        feeds.join(F.broadcast(stores_with(number=np.arange(size))), list(STORE))
-        .groupBy(*_CUSTOMER)
-        .agg(F.collect_list("number").alias("stores"), F.sum("y").alias("y_sum"))
-        .mapInArrow(customers_part, "cell bigint, amount double")
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    part = np.zeros((size + 1, size + 1))
-    part.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
-    n_feeds = np.array([store.n_feeds for store in totals], dtype=np.int64)
-    y_sums = np.array([store.y_sum for store in totals])
-    values = np.linalg.solve(np.diag(n_feeds + 1) - part[:size, :size], y_sums - part[:size, size])
-    return stores_with(value=values, n_feeds=n_feeds)
-
-
-def _solve_iteratively(feeds: DataFrame, totals: DataFrame) -> DataFrame:
-    """Solve the same equations by preconditioned conjugate gradients, with every vector a column.
-
-    The matrix has no eigenvalue below 1, so the residual's length bounds every store's error.
-    """
-
-    def with_customers_part(stores: DataFrame, rows: DataFrame, amount: str) -> DataFrame:
-        customers = Lookup(_customer_values(rows, amount).drop("n_feeds"), _CUSTOMER)
-        return stores.join(customers.join(feeds).groupBy(*STORE).agg(F.sum("value").alias("part")), list(STORE))
-
-    def total(stores: DataFrame, term: str) -> float:
-        return stores.selectExpr(f"sum({term})").first()[0]
-
-    start = ("n_feeds", "0D AS value", "0D AS direction", "y_sum - part AS residual")
-    stores, last_progress = checkpoint(with_customers_part(totals, feeds, "y").selectExpr(*STORE, *start)), 1.0
-    while total(stores, "residual * residual") > _TOLERANCE**2:
-        progress = total(stores, "residual * residual / (n_feeds + 1)")
-        direction = F.expr("residual / (n_feeds + 1)") + progress / last_progress * F.col("direction")
-        stores, last_progress = stores.withColumn("direction", direction), progress
-        directed_feeds = Lookup(stores.select(*STORE, "direction"), STORE).join(feeds)
-        stores = checkpoint(with_customers_part(stores, directed_feeds, "direction"))
-        product = "((n_feeds + 1) * direction - part)"
-        step = double(progress / total(stores, f"direction * {product}"))
-        moved = {"value": F.expr(f"value + {step} * direction"), "residual": F.expr(f"residual - {step} * {product}")}
-        stores = stores.withColumns(moved).drop("part")
-    return stores.select(*STORE, "value", "n_feeds")
+            stores, owners = batch["stores"].flatten().to_numpy(), batch["stores"].value_parent_indices().to_numpy()
+            sums = np.bincount(owners, store_values[stores]) + y_weight * batch["y_sum"].to_numpy()
+            np.add.at(part, stores, (sums / (np.bincount(owners) + 1))[owners])
+        yield pa.record_batch({"store": np.flatnonzero(part), "amount": part[part != 0]})
+
+    parts = memberships.mapInArrow(add_up, "store bigint, amount double").groupBy("store").sum("amount").toArrow()
+    return np.bincount(*(column.to_numpy() for column in parts), minlength=len(store_values))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve `multiply(x) = target`, preconditioned by a vector near the matrix's diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    while np.linalg.norm(residual) > _TOLERANCE:
+        progress, product = residual @ (residual / diagonal), multiply(direction)
+        step = progress / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / diagonal + residual @ (residual / diagonal) / progress * direction
+    return solution

@@ -1,6 +1,6 @@
 """Each feed's expected product count with a normal range, as an alternative to fixed thresholds.
 
-Several forecasting rules are replayed on the last days, over all feeds. The best one makes the
+Several forecasting rules are replayed on every earlier day, over all feeds. The best one makes the
 forecast. The range spans what all the rules expect, so that it also holds a feed that recovers
 from a bad day, plus a margin that is learned from the replay.
 """
@@ -8,14 +8,13 @@ from a bad day, plus a margin that is learned from the replay.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.keys import none_null
-from shelfcheck.operators.trends import listings_on
 from shelfcheck.schemas import FEED
 from shelfcheck.workspace import checkpoint
 
@@ -23,7 +22,16 @@ from shelfcheck.workspace import checkpoint
 Rule = Callable[[Sequence[Column]], Column]
 
 _RULE_DAYS = 3
-_REPLAY_DAYS = 7
+
+# A rule or a margin must have held on this share of the days. In a long history none holds on all.
+_USUAL_DAYS = 0.9
+
+# A feed's counts by age in days, from those of the `days` on which it has rows. Gaps are 0, and the
+# days before its first repeat that one.
+_COUNTS = f"""concat(
+    flatten(transform(days, (day, i) ->
+        array_append(array_repeat(0L, day.age - coalesce(get(days, i - 1).age + 1, 0)), day.n))),
+    array_repeat(element_at(days, -1).n, {_RULE_DAYS}))"""
 
 # Repeating the last count comes first: the other rules have to beat it.
 _RULES: tuple[Rule, ...] = (
@@ -35,16 +43,15 @@ _RULES: tuple[Rule, ...] = (
 
 def listing_count_forecast(product_history: DataFrame, run_date: date, coverage: float = 0.95) -> DataFrame:
     """Forecast the run date from earlier days only, with a range meant to hold `coverage` of the feeds."""
-    days = [run_date - timedelta(days=age) for age in range(_REPLAY_DAYS + _RULE_DAYS + 1)]
     feeds = checkpoint(
         product_history.where(F.col("report_date") <= run_date)
         .where(none_null(FEED))
+        .groupBy(*FEED, F.datediff(F.lit(run_date), "report_date").alias("age"))
+        .agg(F.count("trusted_rpc").alias("n"))
         .groupBy(*FEED)
-        .agg(
-            F.datediff(F.lit(run_date), F.min("report_date")).alias("feed_age"),
-            F.expr(f"array({', '.join(map(listings_on, days))})").alias("counts"),
-        )
+        .agg(F.max("age").alias("feed_age"), F.expr("sort_array(collect_list(struct(age, n)))").alias("days"))
         .where("feed_age > 0")
+        .selectExpr(*FEED, "feed_age", f"{_COUNTS} AS counts")
     )
     best_rule, width = _replay(feeds, coverage)
     margin = width * F.col("usual_error")
@@ -70,12 +77,12 @@ def _with_forecasts(feeds: DataFrame) -> DataFrame:
 
 
 def _replay(feeds: DataFrame, coverage: float) -> tuple[int, float]:
-    """The number of the best rule, and how many usual errors covered enough feeds on every replayed day.
+    """The number of the best rule, and how many usual errors covered enough feeds on the usual days.
 
     A few large faults decide a day's mean error. So a rule replaces the first one only if it was
-    at least as good on every day.
+    at least as good on nearly every day.
     """
-    ages = feeds.selectExpr("*", f"explode(sequence(1, {_REPLAY_DAYS})) AS age").where("age < feed_age")
+    ages = feeds.where("feed_age > 1").selectExpr("*", "explode(sequence(1, feed_age - 1)) AS age")
     mean_errors = ", ".join(f"avg(abs(actual - forecasts[{rule}]))" for rule in range(len(_RULES)))
     miss = F.expr("greatest(array_min(forecasts) - actual, actual - array_max(forecasts), 0) / usual_error")
     days = (
@@ -87,5 +94,6 @@ def _replay(feeds: DataFrame, coverage: float) -> tuple[int, float]:
     if not days:
         return 0, 1.0
     errors = np.array([day.errors for day in days])
-    never_worse = (errors <= errors[:, :1]).all(axis=0)
-    return int(np.argmin(np.where(never_worse, errors.sum(axis=0), np.inf))), max(day.width for day in days)
+    rarely_worse = (errors <= errors[:, :1]).mean(axis=0) >= _USUAL_DAYS
+    width = np.quantile([day.width for day in days], _USUAL_DAYS, method="higher")
+    return int(np.argmin(np.where(rarely_worse, errors.sum(axis=0), np.inf))), float(width)

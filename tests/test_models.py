@@ -60,8 +60,9 @@ def test_effects_equal_the_dense_solution(spark, folder):
     assert {row[:4]: row[4:] for row in found} == dense_effects(folder)
 
 
-def test_effects_for_too_many_stores_converge_to_the_dense_solution(spark, awkward_folder):
-    found = rows_of(store_customer_effects(product_history(spark, awkward_folder), TODAY, max_direct_stores=2))
+@pytest.mark.usefixtures("as_if_large")
+def test_effects_over_many_tasks_converge_to_the_dense_solution(spark, awkward_folder):
+    found = rows_of(store_customer_effects(product_history(spark, awkward_folder), TODAY))
     assert {row[:4]: row[4:] for row in found} == dense_effects(awkward_folder)
 
 
@@ -119,6 +120,14 @@ def test_the_forecast_learns_to_ignore_one_day_outages(spark):
     assert rows_of(found, "customers_id", "forecast") == [(feed, 20.0) for feed in range(5)]
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    calm = [product(day(-age)) for age in range(15) for _ in range(20)]
+    restless = [product(day(-age)) for age in range(15, 40) for _ in range(20 + 9 * (age % 5))]
+    ranges = (listing_count_forecast(products_of(spark, rows), TODAY).first() for rows in (calm, calm + restless))
+    narrow, wide = (feed.high - feed.low for feed in ranges)
+    assert narrow == 0 and wide > 9
+
+
 def assert_settled(clusters):
     feeds = clusters.toArrow().to_pandas()
     assert sorted(set(feeds.cluster)) == list(range(min(5, len(feeds[SHARES].drop_duplicates()))))
@@ -160,6 +169,15 @@ def test_anomaly_ranks_follow_the_scores_of_all_current_feeds(spark, folder):
     assert found["anomaly_rank"].to_pylist() == scores.rank(method="min", ascending=False).tolist()
 
 
+def test_days_over_a_month_back_change_what_is_usual(spark):
+    def score(ratings):
+        rows = [product(day(-age), normalised_ratings=rating) for age, rating in enumerate(ratings)]
+        return feed_anomaly_scores(products_of(spark, rows), hits_of(spark, []), TODAY).first().anomaly_score
+
+    recent = [3.0, *[4.0] * 32]
+    assert score([*recent, *[3.0, 4.0] * 10]) < 3 < 10 < score([*recent, *[4.0] * 20])
+
+
 def test_planted_faults_rank_first_and_a_broken_pattern_beats_a_kept_one(spark):
     chance, listed, found = random.Random(7), [], []
     # Listings and search hits always move together, except today for feed 2.
