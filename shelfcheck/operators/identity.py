@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.keys import none_null
+from shelfcheck.operators.joins import hot_keys, salted_join
 from shelfcheck.operators.tallies import both_histories
 from shelfcheck.workspace import checkpoint
 
@@ -56,9 +57,10 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge on to its own lowest neighbour."""
+    """Move the low end of each edge on to its own lowest neighbour. A large component's edges share that end."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    joined = salted_join(edges, onward, ["low"], hot_keys(edges, ["low"]), "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

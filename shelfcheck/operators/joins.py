@@ -50,12 +50,12 @@ def with_keys_in(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Dat
     return Lookup(chosen.selectExpr(*keys), keys).join(rows, "left_semi")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None, min_share: int = 1) -> dict[int, int]:
     """The hashes of the keys that hold more than one task's share of the rows, with the tasks each needs."""
     weighed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("n"))
     largest = weighed.rollup("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(_MAX_HOT_KEYS + 1)
     sizes = dict(largest.collect())
-    share = max(sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession), 1)
+    share = max(sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession), min_share)
     return {key: math.ceil(n_rows / share) for key, n_rows in sizes.items() if n_rows > share}
 
 

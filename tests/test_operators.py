@@ -12,7 +12,7 @@ import pytest
 from shelfcheck.dates import loaded_days
 from shelfcheck.operators import baselines, catalog, drilldown, listings, repeats, schedule, trends
 from shelfcheck.operators.identity import connected_components
-from shelfcheck.operators.joins import Lookup
+from shelfcheck.operators.joins import Lookup, hot_keys
 from shelfcheck.operators.ordered import running_totals
 from shelfcheck.schemas import CUSTOMERS, ONLINE_STORES, PRODUCTS, SCHEDULE
 from tests.compare import assert_same_rows, rows_of
@@ -152,3 +152,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(300).selectExpr("nullif(least(id, 20), 3) AS key", "id")
     lookup = spark.range(10, 42).selectExpr("id DIV 2 AS key", "id AS extra")
     assert_same_rows(Lookup(lookup, ["key"]).join(rows, how), rows.join(lookup, "key", how))
+
+
+def test_only_a_key_with_more_than_a_tasks_share_is_hot(spark):
+    assert list(hot_keys(spark.range(300).selectExpr("least(id, 100) AS key"), ["key"]).values()) == [3]
+    assert hot_keys(spark.range(300), ["id"]) == {}
