@@ -7,15 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.functions.keys import last_loaded_first, none_null
-from shelfcheck.operators.joins import Lookup
+from shelfcheck.functions.keys import none_null
+from shelfcheck.operators.joins import Lookup, hot_keys
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
 from shelfcheck.schemas import FEED, LISTING, PRODUCT_HISTORY, STORE
 from shelfcheck.workspace import checkpoint
 
 # What was observed about a listing. Rows that agree in these say the same thing.
 _OBSERVED = ("availability", "number_of_customer_reviews", "normalised_ratings", "change_on_last_period")
-_COPIES_PER_CHUNK = 10_000
 _FINGERPRINT_SEEDS = 12
 
 
@@ -29,31 +28,24 @@ class Compaction(NamedTuple):
 def compact(product_history: DataFrame) -> Compaction:
     """Keep one whole row per listing and day: the last loaded, then that with the smallest values.
 
-    Rows that identify no listing are all kept. Most listings have a single row anyway, so a count
-    over narrow key hashes first finds those that may have more, and only their rows are compared.
+    Rows that identify no listing are all kept. One shuffle by listing and day marks the rows of both
+    results. A key that is measured as hot stays spread, and only the best row of each of its shares
+    goes on to a second, tiny comparison.
     """
-    columns = PRODUCT_HISTORY.columns
-    hashed = product_history.selectExpr(
-        *columns, f"if({none_null(LISTING)}, xxhash64({', '.join(LISTING)}, report_date), NULL) AS key_hash"
-    )
-    repeated = hashed.where("key_hash IS NOT NULL").groupBy("key_hash").count().where("count > 1")
-    repeated_keys = Lookup(repeated.drop("count"), ["key_hash"])
-    contested = checkpoint(repeated_keys.join(hashed, "left_semi").drop("key_hash"))
-    uncontested = repeated_keys.join(hashed, "left_anti").drop("key_hash")
-
-    ranking = F.expr(last_loaded_first(*_OBSERVED, "brand_owner", "brand"))
-    best = contested.groupBy(*LISTING_SORT_KEY, "report_date").agg(F.min(ranking).alias("best"))
-    winners = best.select("*", "best.*").select(*columns)
-    return Compaction(uncontested.union(winners), _except_all(contested, winners))
-
-
-def _except_all(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """`rows.exceptAll(taken)`, but with the copies of a much repeated row made by many tasks."""
-    signed = rows.withColumn("copies", F.lit(1)).union(taken.withColumn("copies", F.lit(-1)))
-    surplus = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    chunks = surplus.withColumn("remaining", F.expr(f"explode(sequence(copies, 1, -{_COPIES_PER_CHUNK}))"))
-    each_copy = F.expr(f"explode(sequence(1, least(remaining, {_COPIES_PER_CHUNK})))")
-    return chunks.repartition(*rows.columns, "remaining").withColumn("copy", each_copy).select(*rows.columns)
+    columns, keys = PRODUCT_HISTORY.columns, (*LISTING_SORT_KEY, "report_date")
+    is_listing = F.expr(none_null(LISTING))
+    is_hot = is_listing & F.xxhash64(*keys).isin(list(hot_keys(listing_rows(product_history), keys)))
+    best_first = [F.desc("loaded_at"), *map(F.asc_nulls_last, (*_OBSERVED, "brand_owner", "brand"))]
+
+    def with_winners(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))
+        return rows.withColumn("wins", ~is_listing | (place == 1))
+
+    shares = product_history.select(*columns, F.when(is_hot | ~is_listing, F.spark_partition_id()).alias("share"))
+    marked = checkpoint(with_winners(shares, *keys, "share"))
+    is_finalist = is_hot & F.col("wins")
+    judged = marked.where(~is_finalist).union(with_winners(marked.where(is_finalist), *keys))
+    return Compaction(judged.where("wins").select(*columns), judged.where("NOT wins").select(*columns))
 
 
 def duplicate_snapshots(product_history: DataFrame) -> DataFrame:

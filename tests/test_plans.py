@@ -6,11 +6,13 @@ import re
 
 import pytest
 
-from shelfcheck.operators import checks
+from shelfcheck.dates import DateRange
+from shelfcheck.operators import checks, repeats
 from shelfcheck.plans.loads import load_product_history
 from shelfcheck.queries import by_name
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
+from shelfcheck.workspace import checkpoint
 from tests.made_up import TODAY, YESTERDAY
 
 QUERIES = by_name()
@@ -53,6 +55,14 @@ def test_nine_product_checks_share_one_scan(spark, sample_folder, final_plan, na
     assert "Join" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_compaction_shuffles_whole_rows_once(spark, sample_folder, final_plan, monkeypatch):
+    stored = []
+    monkeypatch.setattr(repeats, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    results = repeats.compact(ParquetSource(spark, sample_folder).read(PRODUCT_HISTORY, DateRange.of(TODAY)))
+    assert [final_plan(rows).count("Exchange") for rows in (*stored, *results)] == [1, 0, 0]
+
+
 def test_a_check_prunes_the_days_of_a_stored_history(spark, sample_folder, tmp_path, final_plan):
     load_product_history(ParquetSource(spark, sample_folder), str(tmp_path))
     stored = ParquetSource(spark, str(tmp_path)).read(PRODUCT_HISTORY)
