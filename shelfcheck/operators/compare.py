@@ -13,6 +13,7 @@ from shelfcheck.functions.codes import region_codes
 from shelfcheck.functions.comparison import Comparison
 from shelfcheck.functions.keys import none_null
 from shelfcheck.functions.measures import Measure, total
+from shelfcheck.operators.joins import with_keys_in
 
 Regions = Collection[str] | DataFrame | None
 
@@ -22,7 +23,7 @@ def in_regions(rows: DataFrame, regions: Regions) -> DataFrame:
     if regions is None:
         return rows
     if isinstance(regions, DataFrame):
-        return rows.join(regions.select("region"), "region", "left_semi")
+        return with_keys_in(rows, regions, ["region"])
     return rows.where(F.col("region").isin(region_codes(regions)))
 
 

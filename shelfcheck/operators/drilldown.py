@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcheck.functions import measures
 from shelfcheck.functions.codes import IS_LIVE, UNKNOWN, VOID
-from shelfcheck.functions.keys import last_loaded_first
-from shelfcheck.operators.compare import day_over_day, measure_both_days, pair_days
+from shelfcheck.functions.keys import last_loaded_first, none_null
+from shelfcheck.operators.compare import day_over_day, measure_both_days, measure_days, pair_days
 from shelfcheck.operators.frames import shared
 from shelfcheck.operators.joins import with_keys_in
 from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
@@ -38,35 +38,55 @@ def void_spike_listings(product_history: DataFrame, spikes: DataFrame, run_date:
 
 
 def review_drop_top_listings(product_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
-    """For each result of the review check in `drops`, the `top` products that lost most reviews."""
-    rows = product_history.selectExpr("report_date", *NAMED_FEED, "trusted_rpc", "number_of_customer_reviews AS value")
-    return _largest_losses(rows, drops, "trusted_rpc", measures.total("value"), run_date, top)
+    """For each result of the review check in `drops`, the `top` products that lost most reviews.
+
+    A product that is gone has lost all its reviews. Ties go to the smallest code.
+    """
+    keys, reviews = (*NAMED_FEED, "trusted_rpc"), "number_of_customer_reviews"
+    rows = with_keys_in(product_history.select("report_date", *keys, reviews), drops, NAMED_FEED)
+    losses = day_over_day(rows, keys, measures.total(reviews), run_date).where("nom_diff < 0")
+    ranked = _first_places(losses, Window.partitionBy(*NAMED_FEED).orderBy("nom_diff", "trusted_rpc"), top)
+    return ranked.selectExpr(*NAMED_FEED, "position", "trusted_rpc", "tday", "yday", "abs_diff AS lost")
 
 
 def price_drop_top_listings(product_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
-    """For each result of the price check in `drops`, the `top` products whose price change fell most."""
+    """For each result of the price check in `drops`, the `top` products whose price change `fell` most.
+
+    The highest that have `vanished`, or have no value today, are listed under that `kind`.
+    """
     live = product_history.where(IS_LIVE)
     rows = live.selectExpr("report_date", *NAMED_FEED, "trusted_rpc", "change_on_last_period AS value")
-    return _largest_losses(rows, drops, "trusted_rpc", measures.mean("value"), run_date, top)
+    return _largest_falls(rows, drops, "trusted_rpc", measures.mean("value"), run_date, top)
 
 
 def score_drop_top_terms(search_history: DataFrame, drops: DataFrame, run_date: date, top: int = 5) -> DataFrame:
-    """For each result of the score check in `drops`, the `top` terms whose mean score fell most."""
+    """For each result of the score check in `drops`, the `top` terms whose mean score `fell` most.
+
+    The highest that have `vanished`, or have no score today, are listed under that `kind`.
+    """
     rows = by_region(search_history).select("report_date", *NAMED_FEED, "search_term", "score")
     mean_score = measures.nearest_whole(measures.mean("score"))
-    losses = _largest_losses(rows, by_region(drops), "search_term", mean_score, run_date, top)
-    return losses.withColumnRenamed("region", "market")
+    falls = _largest_falls(rows, by_region(drops), "search_term", mean_score, run_date, top)
+    return falls.withColumnRenamed("region", "market")
 
 
-def _largest_losses(
-    rows: DataFrame, drops: DataFrame, item: str, measure: measures.Measure, run_date: date, top: int
+def _largest_falls(
+    rows: DataFrame, drops: DataFrame, item: str, mean: measures.Measure, run_date: date, top: int
 ) -> DataFrame:
-    """The items of each customer in `drops` whose measure fell most; ties go to the smallest item."""
-    items = day_over_day(with_keys_in(rows, drops, NAMED_FEED), (*NAMED_FEED, item), measure, run_date)
-    # Spark applies the limit on the position in every task before it shuffles for the window.
-    position = F.row_number().over(Window.partitionBy(*NAMED_FEED).orderBy("nom_diff", item))
-    ranked = items.where("nom_diff < 0").withColumn("position", position).where(F.col("position") <= top)
-    return ranked.selectExpr(*NAMED_FEED, "position", item, "tday", "yday", "abs_diff AS lost")
+    """A missing mean is not a mean of 0, so items without one today are ranked apart. Ties go to the smallest."""
+    keys = (*NAMED_FEED, item)
+    items = measure_days(with_keys_in(rows, drops, NAMED_FEED).where(none_null(keys)), keys, mean, run_date)
+    falls = items.where("yday IS NOT NULL AND (tday IS NULL OR tday < yday)").selectExpr(
+        "*", "if(tday IS NULL, 'vanished', 'fell') AS kind", "yday - tday AS lost"
+    )
+    largest_first = Window.partitionBy(*NAMED_FEED, "kind").orderBy(F.coalesce("lost", "yday").desc(), item)
+    ranked = _first_places(falls, largest_first, top)
+    return ranked.select(*NAMED_FEED, "kind", "position", item, "tday", "yday", "lost")
+
+
+def _first_places(rows: DataFrame, order: WindowSpec, top: int) -> DataFrame:
+    """Spark applies the limit on the `position` in every task before it shuffles for the window."""
+    return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
 
 
 def rating_shift_like_for_like(product_history: DataFrame, shifts: DataFrame, run_date: date) -> DataFrame:

@@ -132,19 +132,31 @@ def load_progress(
     """How far each store's load had come at a time of the run date, in UTC.
 
     `usual_rows` is the median number of rows that had arrived by the same time on the seven days
-    before. A store that `is_behind` will raise exceptions that only mean it is still loading.
+    before, and `usual_total` that of their whole loads. A store that `is_behind` will raise
+    exceptions that only mean it is still loading. So may one that `is_loading`: it has not
+    delivered most of its usual total, be it only because it always loads later in the day.
     """
     week_and_today = DateRange.of(run_date).with_days_before(7)
     rows = both_histories(product_history, search_history, *STORE, "report_date", "loaded_at")
-    *week, today = (f"count_if(report_date = DATE '{day}')" for day in week_and_today)
+    *week, today = (f"report_date = DATE '{day}'" for day in week_and_today)
+    in_time = f"{_DELAY} < {time_of_day // timedelta(seconds=1)}"
+
+    def usual(condition: str) -> str:
+        return f"sort_array(array({', '.join(f'count_if({day} AND {condition})' for day in week)}))[3]"
+
     counts = (
         rows.where(week_and_today.covers())
-        .where(f"{none_null(STORE)} AND {_DELAY} < {time_of_day // timedelta(seconds=1)}")
+        .where(none_null(STORE))
         .groupBy("source", *STORE)
-        .agg(F.expr(f"{today} AS n_rows"), F.expr(f"sort_array(array({', '.join(week)}))[3] AS usual_rows"))
+        .agg(
+            F.expr(f"count_if({today} AND {in_time})").alias("n_rows"),
+            F.expr(usual(in_time)).alias("usual_rows"),
+            F.expr(usual("true")).alias("usual_total"),
+        )
     )
-    progress = F.try_divide("n_rows", "usual_rows")
-    return counts.withColumns({"progress": progress, "is_behind": F.coalesce(progress < min_progress, F.lit(False))})
+    progress, completion = (F.try_divide("n_rows", whole) for whole in ("usual_rows", "usual_total"))
+    is_behind, is_loading = (F.coalesce(share < min_progress, F.lit(False)) for share in (progress, completion))
+    return counts.withColumns({"progress": progress, "is_behind": is_behind, "is_loading": is_loading})
 
 
 def load_lateness(product_history: DataFrame, search_history: DataFrame) -> DataFrame:

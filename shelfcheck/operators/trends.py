@@ -14,7 +14,7 @@ from shelfcheck.functions import measures
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Comparison, Thresholds, share
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.checks import void_spike_customer
-from shelfcheck.operators.compare import day_over_day
+from shelfcheck.operators.compare import measure_days
 from shelfcheck.operators.tallies import MEAN_PRICE_CHANGE, MEAN_RATING, add_up, product_tallies
 from shelfcheck.schemas import FEED, STORE
 
@@ -75,15 +75,17 @@ def geo_availability_change(
 
     `is_shift` applies the store availability rule to the whole region. Beside it,
     `n_stores_shifted` out of `n_stores` tells a regional event from a fault at one large store.
+    Rows without a store count for their region, but not as a store.
     """
-    stores = day_over_day(product_history, (*STORE, "availability"), measures.count("trusted_rpc"), run_date)
+    rows = product_history.where(none_null(("region", "availability")))
+    stores = measure_days(rows, (*STORE, "availability"), measures.count("trusted_rpc"), run_date)
     is_shift = F.expr(thresholds.is_shift(Comparison()))
     regions = stores.groupBy("region", "availability").agg(
         F.sum("tday").alias("tday"),
         F.sum("yday").alias("yday"),
-        F.sum("nom_diff").alias("nom_diff"),
-        F.count("*").alias("n_stores"),
-        F.count_if(is_shift).alias("n_stores_shifted"),
+        F.expr("sum(tday - yday)").alias("nom_diff"),
+        F.count("online_store").alias("n_stores"),
+        F.count_if(is_shift & F.isnotnull("online_store")).alias("n_stores_shifted"),
     )
     shares = [f"{share(day, f'sum({day}) OVER (PARTITION BY region)')} AS {day}_share" for day in ("tday", "yday")]
     compared = regions.selectExpr("*", *shares)

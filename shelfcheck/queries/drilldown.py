@@ -23,12 +23,18 @@ _MARKET_FEED = "market, online_store, customers_id, brand_owner"
 _TERM = f"{_MARKET_FEED}, search_term"
 
 
-def _top_losses(drops: str, rows: str, keys: str, item: str, measure: str, where: str = "true") -> str:
+def _top_falls(drops: str, rows: str, keys: str, item: str, mean: str, where: str = "true") -> str:
+    def means(day: str, name: str) -> str:
+        return f"""(SELECT {keys}, {item}, {mean} AS {name} FROM {rows}
+                    WHERE report_date = {day} AND {item} IS NOT NULL AND {where} GROUP BY ALL)"""
+
     return f"""
-        SELECT {keys}, row_number() OVER (PARTITION BY {keys} ORDER BY tday - yday, {item})::INT AS position,
+        SELECT {keys}, if(tday IS NULL, 'vanished', 'fell') AS kind,
+               row_number() OVER (PARTITION BY {keys}, kind ORDER BY coalesce(tday, 0) - yday, {item})::INT AS position,
                {item}, tday, yday, yday - tday AS lost
-        FROM {sql.compared(rows, f"{keys}, {item}", measure, where)} SEMI JOIN ({drops}) USING ({keys})
-        WHERE run_date = {sql.TODAY} AND tday < yday QUALIFY position <= 5"""
+        FROM {means(sql.YESTERDAY, "yday")} LEFT JOIN {means(sql.TODAY, "tday")} USING ({keys}, {item})
+        SEMI JOIN ({drops}) USING ({keys})
+        WHERE yday IS NOT NULL AND (tday < yday) IS NOT false QUALIFY position <= 5"""
 
 
 def listing_churn(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -61,18 +67,22 @@ def review_drop_top_listings(spark: SparkSession, folder: str, run_date: date =
     return drilldown.review_drop_top_listings(history, checks.review_count_drop(history, run_date), run_date)
 
 
-REVIEW_DROP_TOP_LISTINGS_SQL = _top_losses(
-    REVIEW_COUNT_DROP_SQL, sql.PRODUCT, sql.NAMED_FEED, "trusted_rpc", "sum(number_of_customer_reviews)::BIGINT"
-)
+REVIEW_DROP_TOP_LISTINGS_SQL = f"""
+    SELECT {sql.NAMED_FEED},
+           row_number() OVER (PARTITION BY {sql.NAMED_FEED} ORDER BY tday - yday, trusted_rpc)::INT AS position,
+           trusted_rpc, tday, yday, yday - tday AS lost
+    FROM {sql.compared(sql.PRODUCT, _OWNED_LISTING, "sum(number_of_customer_reviews)::BIGINT")}
+    SEMI JOIN ({REVIEW_COUNT_DROP_SQL}) USING ({sql.NAMED_FEED})
+    WHERE run_date = {sql.TODAY} AND tday < yday QUALIFY position <= 5"""
 
 
 def price_drop_top_listings(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """For each price exception, the five products whose price change fell most."""
+    """For each price exception, the five products whose price change fell most, and five that vanished."""
     history = product_history(spark, folder)
     return drilldown.price_drop_top_listings(history, checks.price_change_drop(history, run_date), run_date)
 
 
-PRICE_DROP_TOP_LISTINGS_SQL = _top_losses(
+PRICE_DROP_TOP_LISTINGS_SQL = _top_falls(
     PRICE_CHANGE_DROP_SQL,
     sql.PRODUCT,
     sql.NAMED_FEED,
@@ -83,12 +93,12 @@ PRICE_DROP_TOP_LISTINGS_SQL = _top_losses(
 
 
 def score_drop_top_terms(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """For each search score exception, the five terms whose mean score fell most."""
+    """For each search score exception, the five terms whose mean score fell most, and five that vanished."""
     history = search_history(spark, folder)
     return drilldown.score_drop_top_terms(history, checks.search_score_drop(history, run_date), run_date)
 
 
-SCORE_DROP_TOP_TERMS_SQL = _top_losses(
+SCORE_DROP_TOP_TERMS_SQL = _top_falls(
     SEARCH_SCORE_DROP_SQL, sql.SEARCH, _MARKET_FEED, "search_term", "round(avg(score))::BIGINT"
 )
 

@@ -99,12 +99,14 @@ def load_progress(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -
 
 LOAD_PROGRESS_SQL = f"""
     WITH arrived AS (
-        SELECT source, {sql.STORE}, {sql.TODAY} - report_date AS age, count(*) AS n FROM {sql.BOTH_HISTORIES}
-        WHERE age BETWEEN 0 AND 7 AND loaded_at < report_date + INTERVAL 7 HOUR AND {sql.filled(sql.STORE)}
-        GROUP BY ALL)
+        SELECT source, {sql.STORE}, {sql.TODAY} - report_date AS age, count(*) AS total,
+               count(*) FILTER (loaded_at < report_date + INTERVAL 7 HOUR) AS n
+        FROM {sql.BOTH_HISTORIES} WHERE age BETWEEN 0 AND 7 AND {sql.filled(sql.STORE)} GROUP BY ALL)
     SELECT source, {sql.STORE}, max(coalesce(n, 0)) FILTER (age = 0) AS n_rows,
            (median(coalesce(n, 0)) FILTER (age > 0))::BIGINT AS usual_rows,
-           n_rows / nullif(usual_rows, 0) AS progress, 5 * n_rows < 4 * usual_rows AS is_behind
+           (median(coalesce(total, 0)) FILTER (age > 0))::BIGINT AS usual_total,
+           n_rows / nullif(usual_rows, 0) AS progress, 5 * n_rows < 4 * usual_rows AS is_behind,
+           5 * n_rows < 4 * usual_total AS is_loading
     FROM (SELECT DISTINCT source, {sql.STORE}, unnest(range(8)) AS age FROM arrived)
     LEFT JOIN arrived USING (source, {sql.STORE}, age) GROUP BY source, {sql.STORE}"""
 

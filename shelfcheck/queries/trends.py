@@ -57,16 +57,17 @@ def geo_availability_change(spark: SparkSession, folder: str, run_date: date = R
 
 GEO_AVAILABILITY_CHANGE_SQL = f"""
     WITH regions AS (
-        FROM {sql.compared(sql.PRODUCT, "region, availability", "count(trusted_rpc)", "online_store IS NOT NULL")}),
+        FROM {sql.compared(sql.PRODUCT, "region, availability", "count(trusted_rpc)")}),
     stores AS (
         SELECT run_date, region, availability, count(*) AS n_stores,
                count(*) FILTER ({sql.shifted()}) AS n_stores_shifted
         FROM {sql.compared(sql.PRODUCT, f"{sql.STORE}, availability", "count(trusted_rpc)")} GROUP BY ALL)
-    SELECT region, availability, tday, yday, tday - yday AS nom_diff, n_stores, n_stores_shifted,
+    SELECT region, availability, tday, yday, tday - yday AS nom_diff,
+           coalesce(n_stores, 0) AS n_stores, coalesce(n_stores_shifted, 0) AS n_stores_shifted,
            tday / greatest(sum(tday) OVER (PARTITION BY region), 1) AS tday_share,
            yday / greatest(sum(yday) OVER (PARTITION BY region), 1) AS yday_share,
            tday_share - yday_share AS share_diff, {sql.shifted()} AS is_shift
-    FROM regions JOIN stores USING (run_date, region, availability) WHERE run_date = {sql.TODAY}"""
+    FROM regions LEFT JOIN stores USING (run_date, region, availability) WHERE run_date = {sql.TODAY}"""
 
 
 def availability_week_over_week(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
