@@ -39,7 +39,8 @@ def _store_counts_under_lowest_customer(tallies: DataFrame) -> DataFrame:
 
 
 def _different_products(tallies: DataFrame) -> DataFrame:
-    return tallies.selectExpr("report_date", *NAMED_FEED, "search_term", "trusted_rpc").distinct()
+    different = tallies.selectExpr("report_date", *NAMED_FEED, "search_term", "trusted_rpc").distinct()
+    return different.selectExpr("*", "if(trusted_rpc IS NOT NULL, 1, 0) AS n_rpc")
 
 
 #: Customers whose number of listed products at a store changed at all.
@@ -107,7 +108,7 @@ availability_shift_attributed = replace(
 search_term_coverage_shift = Check(
     name="search_term_coverage_shift",
     keys=(*NAMED_FEED, "search_term"),
-    measure=measures.count("trusted_rpc"),
+    measure=_LISTINGS,
     rule=Thresholds.is_shift,
     tallies=search_tallies,
     regroup=_different_products,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -91,14 +91,20 @@ def find_exceptions(
     run_dates: date | DateRange,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     per_customer: bool = False,
+    codes_counted: bool = False,
 ) -> DataFrame:
     """The exceptions of all sections, in the columns of `EXCEPTION_SCHEMA`.
 
     The product tallies are read once and summed by the finest key of any check. All product checks
     work from those sums, most of them in a single further aggregation. The two search checks each
     scan their own columns, which is cheaper than sharing sums that are as fine as the rows.
+
+    With `codes_counted`, the search tallies hold the number of different codes as `n_rpc`, not the codes.
     """
     numbers = {section.check(per_customer): section.number for section in SECTIONS}
+    if codes_counted:
+        coverage = checks.search_term_coverage_shift
+        numbers[replace(coverage, regroup=None)] = numbers.pop(coverage)
     product_sums = shared(add_up(inputs.product, (*NAMED_FEED, "availability")))
     rows_of = {product_tallies: product_sums, search_tallies: inputs.search}
     findings = evaluate_checks({check: rows_of[check.tallies] for check in numbers}, run_dates, thresholds)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared(aggregate: DataFrame) -> DataFrame:
@@ -24,6 +25,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, known to be so when plans are optimised."""
+    return spark.range(0).selectExpr(*(f"{c.dataType.simpleString()}(NULL) AS {c.name}" for c in schema)).limit(0)
+
+
 def unused_name(stem: str, *frames: DataFrame) -> str:
     """A name for a helper column that none of the frames has, in any case."""
     taken = {column.lower() for frame in frames for column in frame.columns}

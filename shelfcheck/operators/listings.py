@@ -31,7 +31,7 @@ def listing_days() -> WindowSpec:
 
 
 def daily_status(product_history: DataFrame) -> DataFrame:
-    """One row per listing and `report_date`, with that day's status in `availability`.
+    """One row per listing and `report_date`, with that day's status in `availability` and its `loaded_at`.
 
     A hash aggregation first absorbs any number of repeats, leaving each availability claimed for a
     day with the last time it was loaded. Windows over `listing_days` need no further sort.
@@ -42,7 +42,7 @@ def daily_status(product_history: DataFrame) -> DataFrame:
         claims.agg(F.max("loaded_at").alias("loaded_at"))
         .withColumn("day_above", F.lag("report_date").over(winner_first))
         .where("day_above IS DISTINCT FROM report_date")
-        .select(*LISTING, "report_date", "availability")
+        .select(*LISTING, "report_date", "availability", "loaded_at")
     )
 
 
@@ -92,17 +92,19 @@ def unknown_last_known_status(product_history: DataFrame) -> DataFrame:
     )
 
 
-def latest_states(product_history: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each listing's first and last day and the values of its newest row, with that row's `loaded_at`.
-
-    `known` is an earlier result to merge with. The newest row is chosen by its content alone, so
-    neither the order in which rows are merged nor merging them twice makes a difference.
-    """
-    states = listing_rows(product_history).selectExpr(
+def listing_states(product_history: DataFrame) -> DataFrame:
+    """Each row as the state of a listing that has been seen only once."""
+    return listing_rows(product_history).selectExpr(
         *LISTING, "report_date AS first_seen", "report_date AS last_seen", *_STATE_VALUES, "loaded_at"
     )
-    if known is not None:
-        states = states.unionByName(known)
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Merge `listing_states` into each listing's first and last day and the values of its newest row.
+
+    The newest row is chosen by its content alone, so neither the order in which states are merged
+    nor merging them twice makes a difference.
+    """
     newest = F.expr(f"min(struct(-unix_date(last_seen), {last_loaded_first(*_STATE_VALUES)} AS state)).state")
     merged = states.groupBy(*LISTING_SORT_KEY).agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), newest.alias("newest")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcheck.dates import DateRange
-from shelfcheck.functions.keys import store_shard
-from shelfcheck.operators.listings import latest_states, listing_rows
+from shelfcheck.operators.listings import latest_states, listing_states
 from shelfcheck.operators.search import product_sketches
 from shelfcheck.operators.trends import daily_feed_sums, daily_metrics
+from shelfcheck.schemas import LISTING
+from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 
 _FEED_DAY_COUNTS = """
@@ -22,7 +23,7 @@ _METRICS_SCHEMA = f"{_FEED_DAY_COUNTS}, mean_rating double, mean_price_change do
 _LISTING_STATE_SCHEMA = """
     region string, online_store string, customers_id bigint, trusted_rpc string,
     first_seen date, last_seen date, availability string, number_of_customer_reviews bigint,
-    normalised_ratings double, loaded_at timestamp, shard int
+    normalised_ratings double, loaded_at timestamp
 """
 _SKETCH_SCHEMA = "report_date date, market string, online_store string, sketch binary"
 
@@ -53,20 +54,18 @@ class DailyMetrics:
 class LatestListings:
     """Every listing's latest state, in the table `latest_listings` below a folder.
 
-    The table is sharded by store, so a delivery from a few stores rewrites only a part of it.
+    A delivery reads and rewrites only the buckets that its listings fall in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, f"{folder}/latest_listings", _LISTING_STATE_SCHEMA, "shard")
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+        self.table = KeyedTable(spark, f"{folder}/latest_listings", _LISTING_STATE_SCHEMA, LISTING, n_buckets)
 
     def apply(self, product_rows: DataFrame) -> None:
         """Update known listings and insert new ones. Deliveries may come in any order, or twice."""
-        shards = self.table.partitions_of(listing_rows(product_rows).withColumn("shard", store_shard()))
-        states = latest_states(product_rows, known=self.table.read(shards).drop("shard"))
-        self.table.replace(states.withColumn("shard", store_shard()))
+        self.table.merge(listing_states(product_rows), latest_states)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("loaded_at", "shard")
+        return self.table.read().drop("loaded_at")
 
 
 def store_product_sketches(

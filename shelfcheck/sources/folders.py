@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,13 +32,29 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
-    def first_match(self, pattern: str) -> str | None:
-        """The file name of one match, without fetching the others."""
+    def last_match(self, pattern: str) -> str | None:
+        """The file name of the match that sorts last, without fetching the others."""
         matches = self._matches(pattern)
-        return matches[0].getPath().getName() if matches else None
+        return matches[-1].getPath().getName() if matches else None
 
     def touch(self, name: str) -> None:
-        self._files.createNewFile(self._below(name))
+        """Make an empty file."""
+        self._files.create(self._below(name), True).close()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._below(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which readers see whole or not at all."""
+        staged = f"_staging-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._below(staged), False)) as stream:
+            stream.write(text.encode())
+        self.publish(staged, name)
+
+    def rename(self, name: str, unused_name: str) -> None:
+        if not self._files.rename(self._below(name), self._below(unused_name)):
+            raise OSError(f"could not rename {name} to {unused_name} in {self.path}")
 
     @contextmanager
     def staging(self) -> Iterator[str]:

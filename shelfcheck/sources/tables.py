@@ -3,19 +3,22 @@
 They are changed only through Spark's writer, which stages its output and swaps partitions in once
 all tasks have succeeded. So a lost executor leaves a table as it was. Each table allows one
 writer at a time, and must be read afresh after it has been changed.
+
+A partition is always built from other tables, so a job that stops during the swap can be repeated.
+A table that is updated from its own rows needs more: see `shelfcheck.sources.keyed`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcheck.functions.keys import same_key
+from shelfcheck.operators.frames import no_rows
 from shelfcheck.sources.folders import Folder
 
 Partition = date | int
@@ -46,10 +49,6 @@ class _StoredTable:
         """All rows, or those of some partitions. A table that was never written is empty."""
         return self._scan(self.schema, partitions).selectExpr(*self.schema.fieldNames())
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that `rows` belong in."""
-        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
-
     def stored_days(self, having: str = "") -> list[date]:
         """The partitions of a table by day, from a listing; only those `having` a subfolder, if given."""
         folders = self.folder.glob(f"{self.partition_by}=*{having}")
@@ -64,7 +63,7 @@ class _StoredTable:
         # With a filter instead of paths, Spark would first list the files of the whole table.
         names = [""] if partitions is None else self._folders_of(partitions)
         if not names:
-            return self.spark.range(0).selectExpr(*(f"{c.dataType.simpleString()}(NULL) AS {c.name}" for c in schema))
+            return no_rows(self.spark, schema)
         paths = (f"{self.folder.path}/{name}" for name in names)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
@@ -85,25 +84,12 @@ class PartitionedTable(_StoredTable):
 
         A partition named in `partitions` is replaced even if no row falls in it: it becomes empty.
         """
-        earlier_files = {name: self.folder.first_match(f"{name}/*.parquet") for name in self._folders_of(partitions)}
+        earlier_files = {name: self.folder.last_match(f"{name}/*.parquet") for name in self._folders_of(partitions)}
         self._write_partitions(rows)
         # File names are unique to a write, so a file that is still there marks an untouched partition.
         for name, file_name in earlier_files.items():
             if file_name is not None and self.folder.exists(f"{name}/{file_name}"):
-                no_rows = self.read([]).drop(self.partition_by)
-                no_rows.write.parquet(f"{self.folder.path}/{name}", mode="overwrite")
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
-        """Put `changes` in place of the stored rows with the same keys, null matching null.
-
-        A change that fails the condition `keep` only withdraws its row. The keys must determine
-        the partition, and `changes` is read several times.
-        """
-        touched = self.partitions_of(changes)
-        if touched:
-            stored = self.read(touched).alias("stored")
-            unchanged = stored.join(changes.alias("changes"), same_key("stored", "changes", keys), "left_anti")
-            self.replace(unchanged.union(changes.where(keep).select(*unchanged.columns)), touched)
+                self.read([]).drop(self.partition_by).write.parquet(f"{self.folder.path}/{name}", mode="overwrite")
 
 
 class DeliveryTable(_StoredTable):

@@ -3,6 +3,9 @@
 Each function takes conformed streams, as `shelfcheck.sources.parquet.read_stream` gives them, and
 a folder of its own, and returns a `StreamJob`. Loads can be days late and still have to count, so
 no job sets a watermark, and every result is independent of the order and batching of the rows.
+
+What grows with the listings is never stream state. It is kept in tables of `n_buckets` buckets
+(`shelfcheck.sources.keyed`), of which a batch reads and rewrites only those that it touches.
 """
 
 from shelfcheck.streaming.counts import load_sessions, search_coverage, store_counts

@@ -9,39 +9,49 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.keys import none_null, store_shard
 from shelfcheck.schemas import MARKET_STORE, STORE
-from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
+from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from shelfcheck.sources.tables import PartitionedTable
 from shelfcheck.streaming.job import StreamJob
+from shelfcheck.workspace import checkpoint
 
 
 def store_counts(product_stream: DataFrame, folder: str) -> StreamJob:
     """Keep the numbers of rows and listings per day, store and availability state, nulls included."""
     keys = ("report_date", *STORE, "availability")
     counts = product_stream.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count("trusted_rpc").alias("rpc"))
-    table = PartitionedTable(counts.sparkSession, f"{folder}/store_counts", counts.schema)
-    return StreamJob(counts, "update", lambda changed, _: table.upsert(changed, keys), table, folder)
+    table = KeyedTable(counts.sparkSession, f"{folder}/store_counts", counts.schema, keys, n_buckets=1)
+    return StreamJob(counts, "update", lambda changed, _: table.upsert(changed), table.read, folder)
 
 
-def search_coverage(search_stream: DataFrame, folder: str) -> StreamJob:
+def unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The different keys of `rows`, which must hold no null, that are not in `seen`. Only their parts are read."""
+    keys = rows.select(*seen.keys)
+    return checkpoint(keys.distinct().join(seen.read(seen.parts_of(keys)), seen.keys, "left_anti"))
+
+
+def search_coverage(search_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """Keep the exact number of a customer's different products found per day, store and term.
 
-    The codes seen so far would be stream state that grows for ever. They are stored in a table by
-    day instead, and the days that a batch touches are counted again.
+    The codes seen so far would be stream state that grows for ever, so they are kept in a table.
+    A batch appends those that are new, and adds their number to the counts of their own keys.
     """
     spark = search_stream.sparkSession
     keys = ("report_date", *MARKET_STORE, "customers_id", "search_term")
     found = search_stream.select(*keys, "trusted_rpc").where(none_null((*keys, "trusted_rpc")))
+    as_count = (*keys, "1L AS n_products")
+    codes = KeyedTable(spark, f"{folder}/found_codes", found.schema, found.columns, n_buckets)
+    table = KeyedTable(spark, f"{folder}/search_coverage", found.selectExpr(*as_count).schema, keys, n_buckets)
 
-    def count_products(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count_distinct("trusted_rpc").alias("n_products"))
-
-    codes = DeliveryTable(spark, f"{folder}/found_codes", found.schema, bulk=True)
-    table = PartitionedTable(spark, f"{folder}/search_coverage", count_products(codes.read()).schema)
+    def add_counts(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("n_products").alias("n_products"))
 
     def update_counts(batch: DataFrame, name: str) -> None:
-        days = codes.write(batch, name)
-        table.replace(count_products(codes.read(days)))
+        new_codes = unseen(batch, codes)
+        # The counts go first: were the codes stored without them, a replay would not find them new.
+        table.merge(new_codes.selectExpr(*as_count), add_counts, name)
+        codes.append(new_codes, name)
 
-    return StreamJob(found, "append", update_counts, table, folder)
+    return StreamJob(found, "append", update_counts, table.read, folder)
 
 
 def load_sessions(product_stream: DataFrame, folder: str, max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
@@ -69,7 +79,7 @@ def load_sessions(product_stream: DataFrame, folder: str, max_gap: timedelta = t
     def store_sessions(all_slots: DataFrame, _: str) -> None:
         table.replace(_join_slots(all_slots, gap_micros))
 
-    return StreamJob(slots, "complete", store_sessions, table, folder)
+    return StreamJob(slots, "complete", store_sessions, lambda: table.read().drop("shard"), folder)
 
 
 def _join_slots(slots: DataFrame, gap_micros: int) -> DataFrame:

@@ -8,11 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
-from shelfcheck.operators.exceptions import EXCEPTION_SUBJECT, CheckInputs, check_inputs, find_exceptions
-from shelfcheck.operators.frames import stacked
+from shelfcheck.functions.keys import none_null, same_key
+from shelfcheck.operators.exceptions import (
+    EXCEPTION_SCHEMA,
+    EXCEPTION_SUBJECT,
+    CheckInputs,
+    check_inputs,
+    find_exceptions,
+)
+from shelfcheck.operators.frames import no_rows, stacked
 from shelfcheck.operators.tallies import add_up
-from shelfcheck.plans.exception_log import ExceptionLog
+from shelfcheck.schemas import NAMED_FEED, STORE
+from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from shelfcheck.streaming.counts import unseen
 from shelfcheck.streaming.job import StreamJob
+from shelfcheck.workspace import checkpoint
+
+_FOUND_CODE = ("report_date", *NAMED_FEED, "search_term", "trusted_rpc")
 
 
 def live_exceptions(
@@ -21,19 +33,42 @@ def live_exceptions(
     run_date: date,
     folder: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> StreamJob:
     """After each batch, store the exceptions of all eleven checks over the rows read so far.
 
-    The stream's state is the checks' tallies for the two compared days, and the batch checks run
-    on their running sums. An exception that later rows disprove is gone from the next result.
+    A batch is added to stored sums per feed, in which a code found for a term counts only the first
+    time it is seen. No check looks beyond one store, so just the batch's stores are checked again.
+    An exception that later rows disprove is gone from the next result.
     """
+    spark = product_stream.sparkSession
     inputs = check_inputs(product_stream, search_stream, run_date)
-    all_tallies = stacked(tallies.withColumn("kind", F.lit(kind)) for kind, tallies in inputs._asdict().items())
-    table = ExceptionLog(product_stream.sparkSession, folder).table
+    tallies = stacked(rows.withColumn("kind", F.lit(kind)) for kind, rows in inputs._asdict().items())
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return add_up(rows, ("kind", *EXCEPTION_SUBJECT))
+
+    codes = KeyedTable(spark, f"{folder}/found_codes", tallies.select(*_FOUND_CODE).schema, _FOUND_CODE, n_buckets)
+    sums = KeyedTable(spark, f"{folder}/sums", summed(no_rows(spark, tallies.schema)).schema, STORE, n_buckets)
+    table = KeyedTable(spark, f"{folder}/exceptions", EXCEPTION_SCHEMA, STORE, n_buckets)
+
+    def update_exceptions(batch: DataFrame, name: str) -> None:
+        stores = checkpoint(batch.select(*STORE).distinct()).alias("changed")
+        if not (parts := sums.parts_of(stores)):
+            return
+        new_codes = unseen(batch.where(none_null(_FOUND_CODE)), codes)
+        # The sums go first: were the codes stored without them, a replay would not find them new.
+        counted = stacked([sums.read(parts), batch, new_codes.selectExpr("*", "'search' AS kind", "1 AS n_rpc")])
+        sums.replace(summed(counted), parts, name)
+        codes.append(new_codes, name)
+
+        def of_changed_stores(rows: DataFrame, how: str) -> DataFrame:
+            return rows.alias("stored").join(stores, same_key("stored", "changed", STORE), how)
 
-    def store_exceptions(sums: DataFrame, _: str) -> None:
-        so_far = CheckInputs(*(sums.where(F.col("kind") == kind) for kind in CheckInputs._fields))
-        table.replace(find_exceptions(so_far, run_date, thresholds), [run_date])
+        so_far = checkpoint(of_changed_stores(sums.read(parts), "left_semi"))
+        by_kind = CheckInputs(*(so_far.where(F.col("kind") == kind) for kind in CheckInputs._fields))
+        found = find_exceptions(by_kind, run_date, thresholds, codes_counted=True)
+        parts = table.parts_of(stores)
+        table.replace(of_changed_stores(table.read(parts), "left_anti").unionByName(found), parts)
 
-    running_sums = add_up(all_tallies, ("kind", *EXCEPTION_SUBJECT, "trusted_rpc"))
-    return StreamJob(running_sums, "complete", store_exceptions, table, folder)
+    return StreamJob(tallies, "append", update_exceptions, table.read, folder)

@@ -6,15 +6,16 @@ tables and keep no stream state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.joins import Lookup
-from shelfcheck.operators.listings import listing_rows, status_changes
+from shelfcheck.operators.listings import LISTING_SORT_KEY, daily_status, listing_days, listing_rows, status_changes
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
+from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.sources.parquet import table_path
-from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
+from shelfcheck.sources.tables import DeliveryTable
 from shelfcheck.streaming.job import StreamJob
+from shelfcheck.workspace import checkpoint
 
 
 def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
@@ -35,32 +36,51 @@ def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
         different = both.groupBy(*PRODUCT_HISTORY.columns).agg(F.bool_and("is_new").alias("is_new"))
         table.write(different.where("is_new"), name)
 
-    return StreamJob(product_stream, "append", append_new_rows, table, folder)
+    return StreamJob(product_stream, "append", append_new_rows, table.read, folder)
 
 
-def listing_changes(product_stream: DataFrame, folder: str) -> StreamJob:
+def listing_changes(product_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """Keep the log of each listing's `status_changes`, correcting it when late rows arrive.
 
-    A row can alter its own day's change and the listing's next one. So the log is worked out again
-    from the batch's earliest day on: after a small batch only for its listings, and after a bulk
-    load, where picking these out would cost more than it saves, for all.
+    Rows for a listing's newest day or a later one need only its tail: that day's status and the
+    last one known before it. All statuses are kept too, but they are read only for the buckets of
+    listings with rows for an earlier day. The log is rewritten from a listing's earliest new day on.
     """
-    spark = product_stream.sparkSession
+    spark, listing = product_stream.sparkSession, list(LISTING_SORT_KEY)
     rows = listing_rows(product_stream).select(*LISTING, "report_date", "availability", "loaded_at")
-    statuses = DeliveryTable(spark, f"{folder}/statuses", rows.schema, bulk=True)
-    table = PartitionedTable(spark, f"{folder}/listing_changes", status_changes(rows).schema)
+    statuses = KeyedTable(spark, f"{folder}/statuses", rows.schema, LISTING, n_buckets)
+    tails = KeyedTable(spark, f"{folder}/tails", rows.schema, LISTING, n_buckets)
+    log_keys = (*LISTING, "report_date")
+    log = KeyedTable(spark, f"{folder}/listing_changes", status_changes(rows).schema, log_keys, n_buckets)
 
     def update_log(batch: DataFrame, name: str) -> None:
-        days = statuses.write(batch, name)
-        if not days:
+        arrivals = checkpoint(batch.groupBy(*listing).agg(F.min("report_date").alias("since")))
+        if not (buckets := tails.parts_of(arrivals)):
             return
-        logged_days = [day for day in table.stored_days() if day >= min(days)]
-        listings = Lookup(batch.select(*LISTING).distinct(), LISTING)
-        if listings.is_small:
-            unaffected = listings.join(table.read(logged_days), "left_anti")
-            log = unaffected.union(status_changes(listings.join(statuses.read(), "left_semi")))
-        else:
-            log = status_changes(statuses.read())
-        table.replace(log.where(F.col("report_date") >= min(days)), logged_days)
-
-    return StreamJob(rows, "append", update_log, table, folder)
+        recent = tails.read(buckets)
+        late = arrivals.join(recent, listing).where("since < report_date")
+        older = statuses.read(statuses.parts_of(late)).join(late, listing, "left_semi")
+        known = daily_status(recent.unionByName(older).unionByName(batch))
+        days = checkpoint(_with_neighbours(known).join(arrivals, listing, "left"))
+
+        log.upsert(days.where("report_date >= since"), keep="from_status != to_status")
+        # The tails go last: once they have moved on, a replay of this batch needs its statuses.
+        statuses.append(batch, name)
+        tails.replace(days.where("is_in_tail"), buckets)
+
+    return StreamJob(rows, "append", update_log, log.read, folder)
+
+
+def _with_neighbours(statuses: DataFrame) -> DataFrame:
+    """Add each day's step from the last non-null status before it, and whether the day `is_in_tail`."""
+    known = F.when(F.isnotnull("availability"), F.struct("report_date", "availability"))
+    previous = F.last(known, ignorenulls=True).over(listing_days().rowsBetween(Window.unboundedPreceding, -1))
+    whole_listing = listing_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tail_days = (F.max(day).over(whole_listing) for day in ("report_date", "previous.report_date"))
+    return statuses.withColumn("previous", previous).select(
+        *statuses.columns,
+        F.col("previous.report_date").alias("previous_date"),
+        F.col("previous.availability").alias("from_status"),
+        F.col("availability").alias("to_status"),
+        F.col("report_date").isin(*tail_days).alias("is_in_tail"),
+    )

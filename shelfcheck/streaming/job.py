@@ -1,4 +1,4 @@
-"""A stream, the table it maintains and the step that carries each batch into that table."""
+"""A stream, the step that carries each batch into stored tables, and the result that they hold."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 from shelfcheck.workspace import scratch_folder
 
 
@@ -17,13 +16,13 @@ class StreamJob:
     """Progress is saved below `folder`, and a job started on the same folder resumes from there.
 
     After a failure Spark hands the last batch over again, under the same name. So `store_batch`
-    must leave the same table when it is called twice.
+    must leave the same tables when it is called twice. `read` gives the result as the last batch left it.
     """
 
     rows: DataFrame
     output_mode: str
     store_batch: Callable[[DataFrame, str], None]
-    table: PartitionedTable | DeliveryTable
+    read: Callable[[], DataFrame]
     folder: str
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -47,7 +46,3 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
-
-    def read(self) -> DataFrame:
-        """The table as the last batch left it."""
-        return self.table.read().drop("shard")

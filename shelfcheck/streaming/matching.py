@@ -6,72 +6,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IS_VOID
-from shelfcheck.functions.keys import none_null, store_shard
+from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.catalog import ITEM, catalog_entries
 from shelfcheck.operators.tallies import by_region
 from shelfcheck.schemas import LISTING
-from shelfcheck.sources.tables import PartitionedTable
+from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.streaming.job import StreamJob
+from shelfcheck.workspace import checkpoint
 
 _UNCATALOGUED_SCHEMA = """
     customers_id bigint, online_store string, trusted_rpc string, catalogued boolean,
-    first_date date, last_date date, n_rows bigint, shard int
+    first_date date, last_date date, n_rows bigint
 """
 
 
 def uncatalogued_listings(
-    product_stream: DataFrame, products: DataFrame, online_stores: DataFrame, folder: str
+    product_stream: DataFrame,
+    products: DataFrame,
+    online_stores: DataFrame,
+    folder: str,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> StreamJob:
-    """Keep the list of products that are in the snapshots without an active catalogue entry."""
-    entries = catalog_entries(products, online_stores)
-    catalog = entries.groupBy(*ITEM).agg(F.bool_or("is_active").alias("is_active"))
-    seen = (
-        product_stream.where(none_null(ITEM))
-        .groupBy(*ITEM)
-        .agg(
-            F.min("report_date").alias("first_date"),
-            F.max("report_date").alias("last_date"),
-            F.count("*").alias("n_rows"),
-        )
+    """Keep the list of products that are in the snapshots without an active catalogue entry.
+
+    The catalogue is stored by bucket when the job first runs, and a batch reads only its own
+    buckets of it. Active products are dropped there, so nothing is ever kept about them.
+    """
+    spark = product_stream.sparkSession
+    items = catalog_entries(products, online_stores).groupBy(*ITEM).agg(F.bool_or("is_active").alias("is_active"))
+    catalog = KeyedTable(spark, f"{folder}/catalog", items.schema, ITEM, n_buckets)
+    table = KeyedTable(spark, f"{folder}/uncatalogued_listings", _UNCATALOGUED_SCHEMA, ITEM, n_buckets)
+    sightings = product_stream.where(none_null(ITEM)).selectExpr(
+        *ITEM, "false AS catalogued", "report_date AS first_date", "report_date AS last_date", "1L AS n_rows"
     )
-    table = PartitionedTable(seen.sparkSession, f"{folder}/uncatalogued_listings", _UNCATALOGUED_SCHEMA, "shard")
 
-    def store_items(changed: DataFrame, _: str) -> None:
-        # After a small batch Spark applies this semi join at the scan, so the catalogue is not shuffled.
-        relevant = catalog.join(changed, list(ITEM), "left_semi")
-        derived = {"catalogued": F.isnotnull("is_active"), "shard": store_shard()}
-        items = changed.join(relevant, list(ITEM), "left").withColumns(derived)
-        table.upsert(items, ITEM, keep="is_active IS NOT true")
+    def by_item(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ITEM).agg(
+            F.bool_or("catalogued").alias("catalogued"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+
+    def store_items(batch: DataFrame, name: str) -> None:
+        catalog.append(items, "catalog")
+        matched = by_item(batch).join(catalog.read(catalog.parts_of(batch)), list(ITEM), "left")
+        missing = matched.where("is_active IS NOT true").withColumn("catalogued", F.isnotnull("is_active"))
+        table.merge(checkpoint(missing), by_item, name)
 
-    return StreamJob(seen, "update", store_items, table, folder)
+    return StreamJob(sightings, "append", store_items, table.read, folder)
 
 
-def search_listing_mismatch(product_stream: DataFrame, search_stream: DataFrame, folder: str) -> StreamJob:
+def search_listing_mismatch(
+    product_stream: DataFrame, search_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Keep the list of products found in search on a day when their listing is missing or void.
 
-    Both streams feed one aggregation instead of a join. Either side may then arrive first and
-    however late, and repeated rows on both sides do not multiply.
+    Both streams are merged into one stored row per listing and day, instead of being joined. Either
+    side may then arrive first and however late, and repeated rows on both sides do not multiply.
     """
     keys = ("report_date", *LISTING)
-    listed = product_stream.selectExpr(*keys, f"if({IS_VOID}, 'void', 'live') AS kind")
-    found = by_region(search_stream).selectExpr(*keys, "'hit' AS kind")
-    matches = (
-        listed.union(found)
-        .where(none_null(keys))
-        .groupBy(*keys)
-        .agg(
-            F.expr(
-                """CASE WHEN bool_or(kind = 'live') THEN NULL
-                        WHEN bool_or(kind = 'void') THEN 'void'
-                        ELSE 'not_listed' END"""
-            ).alias("problem"),
-            F.count_if(F.col("kind") == "hit").alias("n_hits"),
-        )
-        .where("n_hits > 0")
-    )
-    table = PartitionedTable(matches.sparkSession, f"{folder}/search_listing_mismatch", matches.schema)
+    is_live = f"({IS_VOID}) IS NOT true AS is_live"
+    listed = product_stream.selectExpr(*keys, "true AS is_listed", is_live, "0L AS n_hits")
+    signs = listed.union(by_region(search_stream).selectExpr(*keys, "false", "false", "1L")).where(none_null(keys))
+    table = KeyedTable(signs.sparkSession, f"{folder}/listing_days", signs.schema, keys, n_buckets)
+
+    def by_listing_day(rows: DataFrame) -> DataFrame:
+        flags = (F.bool_or(flag).alias(flag) for flag in ("is_listed", "is_live"))
+        return rows.groupBy(*keys).agg(*flags, F.sum("n_hits").alias("n_hits"))
 
-    def store_problems(changed: DataFrame, _: str) -> None:
-        table.upsert(changed, keys, keep="problem IS NOT NULL")
+    def read_problems() -> DataFrame:
+        problems = table.read().where("n_hits > 0 AND NOT is_live")
+        return problems.selectExpr(*keys, "if(is_listed, 'void', 'not_listed') AS problem", "n_hits")
 
-    return StreamJob(matches, "update", store_problems, table, folder)
+    return StreamJob(signs, "append", lambda rows, name: table.merge(rows, by_listing_day, name), read_problems, folder)

@@ -17,6 +17,7 @@ from shelfcheck.queries.inputs import product_history
 from shelfcheck.queries.loads import LISTING_LATEST_UPSERT_SQL
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
+from shelfcheck.sources.folders import Folder
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import TODAY, YESTERDAY, at, day, hit, hits_of, product, products_of, write_tables
@@ -90,6 +91,31 @@ def test_latest_listings_ignore_the_order_and_repetition_of_deliveries(spark, aw
     assert_same_rows(listings.read(), run_sql(LISTING_LATEST_UPSERT_SQL, awkward_folder))
 
 
+def test_a_small_delivery_rewrites_one_bucket_of_those_the_table_was_made_with(spark, tmp_path):
+    rows = [product(trusted_rpc=f"{n}") for n in range(200)]
+    LatestListings(spark, str(tmp_path), n_buckets=16).apply(products_of(spark, rows))
+    listings = LatestListings(spark, str(tmp_path), n_buckets=3)
+    before = set(listings.read().inputFiles())
+    listings.apply(products_of(spark, [product(day(1), trusted_rpc="7")]))
+    assert len(before) == 16 and len(before & set(listings.read().inputFiles())) == 15
+    assert len(listings.table.superseded_folders()) == 1
+    assert rows_of(listings.read(), "last_seen") == [(TODAY,)] * 199 + [(day(1),)]
+
+
+def test_a_stop_during_a_commit_loses_no_row(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    listings, update = LatestListings(spark, str(tmp_path), n_buckets=1), products_of(spark, [product(day(1))])
+    listings.apply(products_of(spark, [product(), product(trusted_rpc="q")]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", stop)
+        listings.apply(update)
+    assert rows_of(listings.read(), "trusted_rpc", "last_seen") == [("p", TODAY), ("q", TODAY)]
+    listings.apply(update)
+    assert rows_of(listings.read(), "trusted_rpc", "last_seen") == [("p", day(1)), ("q", TODAY)]
+
+
 def test_a_rerun_can_clear_all_of_a_days_exceptions(spark, tmp_path):
     log, no_hits = ExceptionLog(spark, str(tmp_path)), hits_of(spark, [])
     log.record(products_of(spark, [product(YESTERDAY)]), no_hits, DateRange(YESTERDAY, TODAY))

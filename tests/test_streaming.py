@@ -13,6 +13,7 @@ from shelfcheck import streaming
 from shelfcheck.operators.exceptions import daily_exceptions
 from shelfcheck.operators.listings import status_changes
 from shelfcheck.schemas import ONLINE_STORES, PRODUCT_HISTORY, PRODUCTS, SEARCH_HISTORY
+from shelfcheck.sources.keyed import KeyedTable
 from shelfcheck.sources.parquet import read_stream
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import (
@@ -152,6 +153,47 @@ def test_a_mismatch_changes_and_goes_as_its_listing_arrives(spark, tmp_path):
     assert feed([product(availability=None)], []).isEmpty()
 
 
+BUCKETED_JOBS = {
+    "live_exceptions": ((PRODUCT_HISTORY, SEARCH_HISTORY), {"run_date": TODAY}),
+    "listing_changes": ((PRODUCT_HISTORY,), {}),
+    "search_listing_mismatch": ((PRODUCT_HISTORY, SEARCH_HISTORY), {}),
+    "search_coverage": ((SEARCH_HISTORY,), {}),
+}
+
+
+@pytest.mark.parametrize("name", BUCKETED_JOBS)
+def test_a_one_row_batch_reads_and_writes_little_of_what_is_stored(spark, tmp_path, monkeypatch, name):
+    tables, arguments = BUCKETED_JOBS[name]
+    feed = Feeder(spark, tmp_path, getattr(streaming, name), *tables, n_buckets=16, **arguments)
+    states = {YESTERDAY: "in stock", TODAY: "void"}
+    rows = [hit(on) | product(on, online_store=f"{n}", availability=states[on]) for n in range(200) for on in states]
+    feed(*[rows] * len(tables))
+    stored, files_read, read = set(tmp_path.glob("job/**/*.parquet")), set(), KeyedTable.read
+
+    def noted_read(table, parts=None):
+        result = read(table, parts)
+        files_read.update(result.inputFiles())
+        return result
+
+    monkeypatch.setattr(KeyedTable, "read", noted_read)
+    feed.land(*[rows[-1:]] * len(tables))
+    feed.job().catch_up()
+    assert 0 < len(files_read) <= len(stored) / 10
+    assert len(set(tmp_path.glob("job/**/*.parquet")) - stored) <= len(stored) / 10
+    assert not any("/statuses/" in file for file in files_read)
+
+
+def test_a_stop_between_two_tables_counts_a_code_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    feed = Feeder(spark, tmp_path, streaming.search_coverage, SEARCH_HISTORY)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(KeyedTable, "append", stop)
+        feed([hit()])
+    assert rows_of(feed([hit(), hit(trusted_rpc="q")]), "n_products") == [(2,)]
+
+
 def test_sessions_split_just_above_half_an_hour_and_a_late_row_joins_them(spark, tmp_path):
     feed = Feeder(spark, tmp_path, streaming.load_sessions, PRODUCT_HISTORY)
     last = at(TODAY, 2) + timedelta(microseconds=1)
