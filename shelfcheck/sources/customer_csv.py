@@ -1,4 +1,4 @@
-"""One gzip-compressed UTF-8 CSV file per customer, each in a folder `customer=<id>`."""
+"""One gzip-compressed UTF-8 CSV file per customer, named `customer=<id>/rows.csv.gz`."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcheck.operators.joins import Lookup
-from shelfcheck.sources.files import write_files
+from shelfcheck.sources.files import line_writer
 from shelfcheck.sources.folders import Folder
 
 # Quoting as in RFC 4180, outer spaces kept, times in UTC. Null and empty text are an empty field.
@@ -21,43 +20,37 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+_COMPLETE = "_SUCCESS"
+
+# Spark must replace the whole export, and leave it to us to say when that is complete.
+_REPLACE_UNMARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-def write_customer_csv(rows: DataFrame, path: str, max_rows_per_task: int = 1_000_000) -> None:
-    """Write the rows of each `customers_id` to one file with a header, replacing the export at `path`.
 
-    Spark's CSV writer gives a file to one task. Customers with more than `max_rows_per_task` rows
-    are instead formatted and compressed by many tasks, and the pieces joined into their file.
+def write_customer_csv(rows: DataFrame, path: str) -> None:
+    """Write the rows of each `customers_id` to one file with a header, replacing the export at `path`.
 
-    A folder that holds anything but an export is refused.
+    Many tasks format and compress a large customer's rows. The marker `_SUCCESS` is written last,
+    so an export that was stopped has none. A folder that holds anything but an export is refused.
     """
     folder = Folder(rows.sparkSession, path)
-    if folder.count("*") > folder.count("{customer=*,_SUCCESS,_temporary}"):
+    if folder.count("*") > folder.count(f"{{customer=*,{_COMPLETE},_temporary}}"):
         raise FileExistsError(f"{path} holds files that are not part of an export")
-    rows = rows.where("customers_id IS NOT NULL")
-    sizes = rows.groupBy("customers_id").count()
-    large = Lookup(sizes.where(F.col("count") > max_rows_per_task), ["customers_id"])
-    _write_whole(large.join(rows, "left_anti"), path)
-    if not large.is_empty:
-        _write_in_pieces(large.join(rows, "left_semi"), folder)
-
-
-def _write_whole(rows: DataFrame, path: str) -> None:
-    # The writer leaves the partition column out of the files, hence the copy.
-    writer = rows.withColumn("customer", F.col("customers_id")).repartition("customer").write
-    writer = writer.partitionBy("customer").options(partitionOverwriteMode="static", **_DIALECT)
-    writer.csv(path, mode="overwrite", compression="gzip", header=True)
-
 
-def _write_in_pieces(rows: DataFrame, folder: Folder) -> None:
-    file = F.format_string("customer=%d/rows.csv.gz", "customers_id").alias("file")
-    headers = rows.select(file, F.lit(-1).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
+    rows, customer = rows.where("customers_id IS NOT NULL"), F.col("customers_id").alias("customer")
+    headers = rows.select(customer, F.lit(-1).alias("place"), F.lit(",".join(rows.columns)).alias("line")).distinct()
     # Rows stay with their neighbours from the same input partition, among which they compress best.
-    body = rows.select(file, F.spark_partition_id(), F.to_csv(F.struct(*rows.columns), _DIALECT))
-    write_files(headers.union(body), ["place"], folder, compress=True)
+    body = rows.select(customer, F.spark_partition_id(), F.to_csv(F.struct(*rows.columns), _DIALECT))
+    writer = line_writer(headers.union(body), "customer", ["place"], compress=True)
+    writer.options(**_REPLACE_UNMARKED).mode("overwrite").text(path)
+    for written in folder.glob("customer=*/part-*"):
+        folder.rename(written, f"{written.partition('/')[0]}/rows.csv.gz")
+    folder.touch(_COMPLETE)
 
 
 def read_customer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an export. A line that does not fit the schema fails the read."""
+    """The rows of a complete export. A line that does not fit the schema fails the read."""
+    if not Folder(spark, path).exists(_COMPLETE):
+        raise FileNotFoundError(f"{path} holds no complete export")
     # Left unset, the parser would take the NUL character for this escape and drop it.
     reader = spark.read.schema(schema).options(charToEscapeQuoteEscaping='"', **_DIALECT)
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)

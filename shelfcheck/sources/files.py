@@ -10,8 +10,10 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from shelfcheck.session import shuffle_partitions
 from shelfcheck.sources.folders import Folder
 
 
@@ -24,12 +26,23 @@ def write_files(
 ) -> None:
     """Write each `line` to its `file`, a path below `folder`, and pass each finished path to `on_written`.
 
+    Files are staged, and take their names only when whole, in place of earlier ones. So readers
+    never see half a file.
+    """
+    with folder.staging() as staging:
+        line_writer(lines.withColumn("file", F.hex("file")), "file", order, compress).text(f"{folder.path}/{staging}")
+        for staged in sorted(folder.glob(f"{staging}/file=*/part-*")):
+            file = bytes.fromhex(staged.split("/")[1].removeprefix("file=")).decode()
+            folder.publish(staged, file)
+            on_written(file)
+
+
+def line_writer(lines: DataFrame, key: str, order: Sequence[str], compress: bool) -> DataFrameWriter:
+    """A writer whose `text` method puts the `line`s of each `key`, in order, in one file in the key's folder.
+
     Lines are sorted by range, so a large file is sorted, encoded and compressed in pieces by many
     tasks. One task per file then only appends the finished pieces. Gzip members that follow each
     other form a valid gzip file.
-
-    Files are staged, and take their names only when whole, in place of earlier ones. So readers
-    never see half a file.
     """
     encode = partial(gzip.compress, compresslevel=6, mtime=0) if compress else bytes
 
@@ -44,19 +57,15 @@ def write_files(
             yield pa.record_batch({"file": runs.values, "piece": pieces, "content": contents})
 
     pieces = (
-        lines.orderBy("file", *order)
-        .selectExpr("hex(file) AS file", "binary(line) AS line")
+        lines.orderBy(key, *order)
+        .selectExpr(f"string({key}) AS file", "binary(line) AS line")
         .mapInArrow(pack, "file string, piece bigint, content binary")
-        .repartition("file")
-        .sortWithinPartitions("file", "piece")
-        .selectExpr("file", "string(content)")
+        .withColumnRenamed("file", key)
+        .repartition(shuffle_partitions(lines.sparkSession), key)
+        .sortWithinPartitions(key, "piece")
+        .selectExpr(key, "string(content)")
     )
     # The text writer copies values byte for byte, and ends each with a separator: here a line break,
     # encoded like the pieces. In Latin-1 the option's characters stand for any bytes.
     line_break = {"lineSep": encode(b"\n").decode("latin-1"), "encoding": "ISO-8859-1"}
-    with folder.staging() as staging:
-        pieces.write.partitionBy("file").options(maxRecordsPerFile=0, **line_break).text(f"{folder.path}/{staging}")
-        for staged in sorted(folder.glob(f"{staging}/file=*/part-*")):
-            file = bytes.fromhex(staged.split("/")[1].removeprefix("file=")).decode()
-            folder.publish(staged, file)
-            on_written(file)
+    return pieces.write.partitionBy(key).options(maxRecordsPerFile=0, **line_break)

@@ -14,6 +14,7 @@ from shelfcheck.plans.export import export_search_history
 from shelfcheck.schemas import SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
 from shelfcheck.sources.customer_csv import read_customer_csv, write_customer_csv
+from shelfcheck.sources.folders import Folder
 from tests.compare import assert_same_rows
 from tests.made_up import AWKWARD_TEXTS, TODAY, YESTERDAY, hit, hits_of, write_tables
 
@@ -31,11 +32,10 @@ def read_files(folder):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("max_rows_per_task", [1000, 10, 0], ids=["none large", "one large", "all large"])
-def test_each_customer_gets_one_file_that_keeps_any_text(spark, tmp_path, max_rows_per_task):
+def test_each_customer_gets_one_file_that_keeps_any_text(spark, tmp_path):
     terms = [*AWKWARD_TEXTS, None] * 2
     rows = hits_of(spark, [*(hit(search_term=term) for term in terms), hit(customers_id=-(1 << 40), score=-1)])
-    write_customer_csv(rows, str(tmp_path / "export"), max_rows_per_task)
+    write_customer_csv(rows, str(tmp_path / "export"))
 
     files = read_files(tmp_path / "export")
     assert {customer: {row["customers_id"] for row in own} for customer, own in files.items()} == {
@@ -56,6 +56,22 @@ def test_every_short_text_of_special_characters_comes_back(spark, tmp_path):
     assert_same_rows(read_customer_csv(spark, str(tmp_path), SEARCH_HISTORY.schema), rows)
 
 
+def test_a_stopped_export_never_reads_as_complete(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = hits_of(spark, [hit(customers_id=2), *[hit()] * 20])
+    write_customer_csv(rows.limit(1), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop)
+        write_customer_csv(rows, str(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists()
+    with pytest.raises(FileNotFoundError):
+        read_customer_csv(spark, str(tmp_path), SEARCH_HISTORY.schema)
+    write_customer_csv(rows, str(tmp_path))
+    assert_same_rows(read_customer_csv(spark, str(tmp_path), SEARCH_HISTORY.schema), rows)
+
+
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
