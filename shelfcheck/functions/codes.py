@@ -5,7 +5,9 @@ The source database ignores case and trailing spaces, so the stored codes vary i
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +39,29 @@ def title_code(column: Column | str) -> Column:
 def region_codes(regions: Collection[str]) -> list[str]:
     """Regions given as an argument, sorted and spelled as `upper_code` does. One may be given bare."""
     return sorted({code.rstrip(" ").upper() for code in ([regions] if isinstance(regions, str) else regions)})
+
+
+def is_spelling_of(column: str, regions: Collection[str]) -> Column:
+    """Whether a stored code, in whatever case and with whatever trailing spaces, is one of the regions.
+
+    No source can apply a condition on `upper_code`. So it is joined by one that files and database
+    indexes can: that the bare column starts with some spelling of a code's first two letters.
+    """
+    codes = region_codes(regions)
+    starts = sorted({start for code in codes for start in _starts(code, 2)})
+    may_match = reduce(operator.or_, map(F.col(column).startswith, starts), F.lit(False))
+    return may_match & upper_code(column).isin(codes)
+
+
+def _starts(code: str, length: int) -> list[str]:
+    """The first `length` characters of all texts whose upper case is `code`."""
+    if not code or not length:
+        return [""]
+    letters = [code[0], *(letter for letter in _small_letters() if code.startswith(letter.upper()))]
+    return [letter + rest for letter in letters for rest in _starts(code[len(letter.upper()) :], length - 1)]
+
+
+@cache
+def _small_letters() -> list[str]:
+    """All characters that upper-casing changes. They lie in the first two planes of Unicode."""
+    return [letter for letter in map(chr, range(0x20000)) if letter.upper() != letter]

@@ -17,11 +17,10 @@ from shelfcheck.operators.frames import stacked
 from shelfcheck.operators.ordered import running_totals
 from shelfcheck.workspace import checkpoint
 
-# The wording and the file name that readers of the report know.
-PAGE_TITLE = "Regional Data Quality Testing"
-PAGE_HEADING = "DAILY QA INSIGHTS IN"
+PAGE_TITLE = "Overnight listing checks"
+PAGE_HEADING = "Exceptions for"
 QUIET_MARKER = "NO CHANGE TODAY"
-FILE_SUFFIX = "_daily_qa_file.html"
+FILE_SUFFIX = "_exceptions.html"
 
 PAGE = ("run_date", "region")
 
@@ -50,6 +49,9 @@ _PAGE_START = (
 )
 _PAGE_END = "</body>\n</html>"
 
+#: Takes the place of the page of a region that a rerun no longer finds.
+WITHDRAWN_PAGE = f"{_PAGE_START}<h1>Withdrawn: this region is no longer in the catalogue</h1>\n{_PAGE_END}\n"
+
 
 def _row_lines(exceptions: DataFrame, per_customer: bool) -> DataFrame:
     def content(name: str) -> str:

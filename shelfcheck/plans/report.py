@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,21 @@ from shelfcheck.dates import DateRange, compared_days
 from shelfcheck.functions.codes import region_codes
 from shelfcheck.functions.comparison import DEFAULT_THRESHOLDS, Thresholds
 from shelfcheck.operators.catalog import catalog_counts, discover_regions
-from shelfcheck.operators.exceptions import daily_exceptions
+from shelfcheck.operators.exceptions import EXCEPTION_SCHEMA, daily_exceptions
 from shelfcheck.operators.schedule import customers_due
 from shelfcheck.schemas import CUSTOMERS, ONLINE_STORES, PRODUCT_HISTORY, PRODUCTS, SCHEDULE, SEARCH_HISTORY
 from shelfcheck.sources import Source
 from shelfcheck.sources.page_folder import PageFolder
-from shelfcheck.workspace import checkpoint
+from shelfcheck.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+# Below the output folder: the exceptions by run date, and for each date the settings they were found with.
+_EXCEPTIONS, _CHECKED = "_exceptions", "_checked"
+
+# Dates checked together share their scans, but a stop loses the work on all of them.
+_DATES_PER_PASS = 7
+
 
 def read_catalog(source: Source) -> DataFrame:
     """`catalog_counts` of the source's catalogue."""
@@ -60,6 +67,7 @@ class ReportJob:
     def run(self, run_date: date, list_customers_due: bool = True) -> ReportSummary:
         """Write the run date's pages, replacing earlier ones.
 
+        If the regions come from the catalogue, the pages of those that have left it are withdrawn.
         The customers due are reported for information; the schedule never narrows the checks.
         """
         due = None
@@ -67,7 +75,10 @@ class ReportJob:
             due = customers_due((self.metadata or self.source).read(SCHEDULE), run_date)
             log.info("%d customers are due a report on %s", due.count(), run_date)
         regions = self._page_regions()
-        self._publish(self._exceptions(DateRange.of(run_date), regions), run_date, regions)
+        self._check(DateRange.of(run_date), regions)
+        self._publish(run_date, regions)
+        if self.regions is None:
+            self.pages.withdraw_others(run_date, regions)
         return ReportSummary(regions, due)
 
     def resume(self, run_dates: DateRange) -> list[date]:
@@ -77,16 +88,19 @@ class ReportJob:
     def resume_stepwise(self, run_dates: DateRange) -> Iterator[date]:
         """`resume`, yielding each run date once its pages are complete, so that a caller can stop.
 
-        The checks of all outstanding dates are computed together, before the first page is written.
+        Exceptions are stored before their pages are written, and a date whose exceptions are stored
+        is not checked again.
         """
-        regions, pages = set(self._page_regions()), self.pages
-        missing = {day: regions - pages.complete_regions(day) for day in run_dates}
-        missing = {day: codes for day, codes in missing.items() if codes}
-        if not missing:
-            return
-        exceptions = self._exceptions(DateRange(min(missing), max(missing)), set().union(*missing.values()))
-        for day, codes in missing.items():
-            self._publish(exceptions, day, codes)
+        regions, pages = self._page_regions(), self.pages
+        missing = {day: set(regions) - pages.complete_regions(day) for day in run_dates}
+
+        def needs_check(day: date) -> bool:
+            return bool(missing.get(day)) and not self._is_checked(day, regions)
+
+        for day in filter(missing.get, run_dates):
+            if unchecked := list(takewhile(needs_check, DateRange(day, day + timedelta(_DATES_PER_PASS - 1)))):
+                self._check(DateRange(day, unchecked[-1]), regions)
+            self._publish(day, missing[day])
             yield day
 
     def _page_regions(self) -> list[str]:
@@ -97,11 +111,31 @@ class ReportJob:
         log.info("regions found in the catalogue: %s", found)
         return found
 
-    def _exceptions(self, run_dates: DateRange, regions: Collection[str]) -> DataFrame:
-        days = compared_days(run_dates)
-        histories = self.source.read(PRODUCT_HISTORY, days), self.source.read(SEARCH_HISTORY, days)
-        return checkpoint(daily_exceptions(*histories, run_dates, regions, self.thresholds, self.per_customer))
-
-    def _publish(self, exceptions: DataFrame, run_date: date, regions: Collection[str]) -> None:
-        self.pages.write(exceptions, run_date, regions, self.per_customer)
+    @property
+    def _exceptions(self) -> PartitionedTable:
+        return PartitionedTable(self.source.spark, f"{self.output_folder}/{_EXCEPTIONS}", EXCEPTION_SCHEMA, "run_date")
+
+    def _settings(self, regions: list[str]) -> str:
+        return repr((regions, self.thresholds, self.per_customer))
+
+    def _is_checked(self, run_date: date, regions: list[str]) -> bool:
+        folder, record = self.pages.folder, f"{_CHECKED}/{run_date}"
+        return folder.exists(record) and folder.read_text(record) == self._settings(regions)
+
+    def _check(self, run_dates: DateRange, regions: list[str]) -> None:
+        days, folder = compared_days(run_dates), self.pages.folder
+        product = self.source.read(PRODUCT_HISTORY.without("loaded_at"), days, self.regions)
+        # The two search checks each make a pass of their own.
+        search = self.source.rereadable(self.source.read(SEARCH_HISTORY.without("loaded_at"), days, self.regions))
+        found = daily_exceptions(product, search, run_dates, regions, self.thresholds, self.per_customer)
+
+        records = [f"{_CHECKED}/{day}" for day in run_dates]
+        for record in filter(folder.exists, records):
+            folder.write_text(record, "being checked again")
+        self._exceptions.replace(found, run_dates)
+        for record in records:
+            folder.write_text(record, self._settings(regions))
+
+    def _publish(self, run_date: date, regions: Collection[str]) -> None:
+        self.pages.write(self._exceptions.read([run_date]), run_date, regions, self.per_customer)
         log.info("wrote %d pages for %s below %s", len(regions), run_date, self.output_folder)

@@ -40,6 +40,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def without(self, *columns: str) -> Table:
+        """The table for a job that does not read these columns, so that a source need not have them."""
+        return Table(self.name, StructType([field for field in self.schema if field.name not in columns]))
+
 
 def _table(table_name: str, /, **columns: DataType) -> Table:
     return Table(table_name, StructType([StructField(name, kind) for name, kind in columns.items()]))

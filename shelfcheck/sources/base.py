@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcheck.dates import DateRange
-from shelfcheck.functions.codes import lower_code, title_code, upper_code
+from shelfcheck.functions.codes import is_spelling_of, lower_code, title_code, upper_code
 from shelfcheck.schemas import METADATA_TABLES, Table
 
 _CODE_COLUMNS = {
@@ -60,9 +60,16 @@ class Source(ABC):
     def read_raw(self, table: Table, days: DateRange | None = None) -> DataFrame:
         """The table's declared columns with their stored values; a history only for `days`, if given."""
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
-        """`read_raw` with the codes conformed, as the operators expect them."""
-        return conform(self.read_raw(table, days))
+    def read(self, table: Table, days: DateRange | None = None, regions: Collection[str] | None = None) -> DataFrame:
+        """`read_raw` with the codes conformed, as the operators expect them; a history only for `regions`, if given."""
+        rows = self.read_raw(table, days)
+        if regions is not None:
+            rows = rows.where(is_spelling_of("market" if "market" in table.columns else "region", regions))
+        return conform(rows)
+
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Rows of this source, for a job that makes several passes over them."""
+        return rows
 
     def read_metadata(self) -> dict[str, DataFrame]:
         """The catalogue, stores, customers and report schedule, conformed, by table name."""

@@ -1,4 +1,4 @@
-"""The folder of report pages: `<run date>/<run date>_<region>_daily_qa_file.html`."""
+"""The folder of report pages: `<run date>/<run date>_<region>_exceptions.html`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from urllib.parse import unquote_plus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.pages import FILE_SUFFIX, LINE_ORDER, page_lines
+from shelfcheck.operators.pages import FILE_SUFFIX, LINE_ORDER, WITHDRAWN_PAGE, page_lines
 from shelfcheck.sources.files import write_files
 from shelfcheck.sources.folders import Folder
 
@@ -18,6 +18,7 @@ from shelfcheck.sources.folders import Folder
 _ESCAPE = "~"
 
 # Holds an empty marker, under the page's own path, for every page that was written whole.
+# The marker of a page that has since been withdrawn says so.
 _COMPLETE = "_complete"
 
 
@@ -41,16 +42,16 @@ class PageFolder:
         lines = page_lines(exceptions, pages, per_customer)
         write_files(lines.withColumn("file", _page_path()), LINE_ORDER, self.folder, on_written=self._record)
 
+    def withdraw_others(self, run_date: date, regions: Collection[str]) -> None:
+        """Replace the run date's recorded pages of all other regions by a notice, which shows no exception."""
+        for region, path in self._complete_pages(run_date).items():
+            if region not in regions:
+                self.folder.write_text(path, WITHDRAWN_PAGE)
+                self.folder.write_text(f"{_COMPLETE}/{path}", "withdrawn")
+
     def complete_regions(self, run_date: date) -> set[str]:
         """The regions whose page for the run date is there and was recorded as complete."""
-
-        def regions_in(folder: str) -> set[str]:
-            start = f"{folder}/{run_date}_"
-            paths = self.folder.glob(f"{start}*{FILE_SUFFIX}")
-            encoded = (path.removeprefix(start).removesuffix(FILE_SUFFIX) for path in paths)
-            return {unquote_plus(code.replace(_ESCAPE, "%")) for code in encoded}
-
-        return regions_in(f"{run_date}") & regions_in(f"{_COMPLETE}/{run_date}")
+        return set(self._complete_pages(run_date))
 
     def read_lines(self) -> DataFrame:
         """The lines of all pages, in the form that `shown_sections` and `shown_exceptions` take."""
@@ -64,5 +65,14 @@ class PageFolder:
             F.col("value").alias("line"),
         )
 
+    def _complete_pages(self, run_date: date) -> dict[str, str]:
+        start = f"{run_date}/{run_date}_"
+        markers = set(self.folder.glob(f"{_COMPLETE}/{start}*{FILE_SUFFIX}"))
+        return {
+            unquote_plus(path.removeprefix(start).removesuffix(FILE_SUFFIX).replace(_ESCAPE, "%")): path
+            for path in self.folder.glob(f"{start}*{FILE_SUFFIX}")
+            if f"{_COMPLETE}/{path}" in markers and not self.folder.read_text(f"{_COMPLETE}/{path}")
+        }
+
     def _record(self, page_path: str) -> None:
         self.folder.touch(f"{_COMPLETE}/{page_path}")

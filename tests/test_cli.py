@@ -22,7 +22,7 @@ def run(spark, awkward_folder, tmp_path):
 def test_report_and_resume(run):
     run("report --run-date 2024-03-01 --regions uk")
     pages = run("resume --days 2024-02-29..2024-03-01 --regions UK").glob("*/*.html")
-    assert sorted(page.name for page in pages) == [f"{on}_UK_daily_qa_file.html" for on in (YESTERDAY, TODAY)]
+    assert sorted(page.name for page in pages) == [f"{on}_UK_exceptions.html" for on in (YESTERDAY, TODAY)]
 
 
 def test_backfill_with_a_threshold(spark, run):

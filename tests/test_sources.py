@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +17,7 @@ from shelfcheck.schemas import ALL_TABLES, METADATA_TABLES, PRODUCT_HISTORY, SCH
 from shelfcheck.sources import JdbcSource, ParquetSource, SchemaError, conform
 from shelfcheck.workspace import scratch_folder
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import TODAY, frame, product, products_of
+from tests.made_up import TODAY, frame, hit, hits_of, product, products_of, write_tables
 
 
 @pytest.fixture
@@ -58,6 +60,42 @@ def test_a_divided_database_read_loses_and_doubles_nothing(spark, awkward_folder
     assert "*GreaterThanOrEqual(report_date,2024-02-29)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("table", [PRODUCT_HISTORY, SEARCH_HISTORY], ids=lambda table: table.name)
+def test_no_connection_fetches_over_twice_its_share(spark, sample_folder, database_with, table):
+    rows = ParquetSource(spark, sample_folder).read_raw(table, compared_days(TODAY))
+    fetched = replace(database_with({table.name: rows}), connections=16).read(table)
+    sizes = [size for _, size in fetched.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / 16
+
+
+def test_files_and_databases_filter_by_region_in_any_spelling(spark, database_with, tmp_path, capsys):
+    spellings = ["UK", "uk", "Uk ", "\u0131t", " UK", "UKR", "FR", None]
+    files = ParquetSource(spark, write_tables(tmp_path, {PRODUCT_HISTORY.name: [product(region=s) for s in spellings]}))
+    for source in (files, database_with({PRODUCT_HISTORY.name: files.read_raw(PRODUCT_HISTORY)})):
+        fetched = source.read(PRODUCT_HISTORY, compared_days(TODAY), ["uk", "IT", "'%"])
+        assert rows_of(fetched, "region") == [("IT",), ("UK",), ("UK",), ("UK",)]
+        fetched.explain("formatted")
+        assert re.search(r"PushedFilters: .*StringStartsWith\(region,Uk\)", capsys.readouterr().out)
+
+
+def test_a_report_fetches_each_history_once(spark, database_with, tmp_path, monkeypatch):
+    n_fetched, read_raw = spark.sparkContext.accumulator(0), JdbcSource.read_raw
+
+    def count(batches):
+        for batch in batches:
+            n_fetched.add(len(batch))
+            yield batch
+
+    def counted_read(*arguments):
+        rows = read_raw(*arguments)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(JdbcSource, "read_raw", counted_read)
+    histories = {PRODUCT_HISTORY.name: products_of(spark, [product()]), SEARCH_HISTORY.name: hits_of(spark, [hit()])}
+    ReportJob(database_with(histories), str(tmp_path), ["UK"]).run(TODAY, list_customers_due=False)
+    assert n_fetched.value == 2
+
+
 def test_narrower_database_types_are_widened_and_others_refused(spark, database_with):
     rows = products_of(spark, [product(normalised_ratings=4.25)])
     narrow = {
@@ -69,10 +107,10 @@ def test_narrower_database_types_are_widened_and_others_refused(spark, database_
         database_with({PRODUCT_HISTORY.name: rows.withColumn("customers_id", F.lit("1"))}).read(PRODUCT_HISTORY)
 
 
-def test_two_databases_give_the_same_pages_as_the_files(spark, data_root, database_with, tmp_path):
+def test_two_databases_without_load_times_give_the_same_pages_as_the_files(spark, data_root, database_with, tmp_path):
     files = ParquetSource(spark, f"{data_root}/sf0.001")
     facts, metadata = (
-        database_with({table.name: files.read_raw(table) for table in tables})
+        database_with({table.name: files.read_raw(table).drop("loaded_at") for table in tables})
         for tables in ((PRODUCT_HISTORY, SEARCH_HISTORY), METADATA_TABLES)
     )
     jobs = ReportJob(files, f"{tmp_path}/files"), ReportJob(facts, f"{tmp_path}/database", metadata=metadata)
