@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfcheck.llm.tasks import batch_udf
 from shelfcheck.operators.frames import quoted, unused_name
+from shelfcheck.operators.joins import hot_keys
 from shelfcheck.session import shuffle_partitions
+from shelfcheck.workspace import checkpoint
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
 
 _BANDS_PER_TASK = 16
+_ROWS_FOR_ANY_TASK = 10_000
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -52,13 +55,13 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", id_col: s
     So the rows are shuffled once, and no task numbers a whole shard or all rows of a frequent key.
 
     Every row gets a slot of its own, also a repeated one. Rows with the same id, or none, get
-    neighbouring slots in the order of a hash of their content. Texts are passed on as they are.
+    neighbouring slots in the order of a hash of their content, unless they are too many for one
+    task: then they are scattered over their shard. Texts are passed on as they are.
     """
     place, band, before = (unused_name(stem, rows) for stem in ("place", "band", "rows_before"))
     band_bits = max((_BANDS_PER_TASK * shuffle_partitions(rows.sparkSession) // max(n_shards, 1)).bit_length(), 1)
-    banded = rows.withColumns(
-        {"shard": shard_of(key, n_shards), place: F.xxhash64(F.lit("slot"), F.col(id_col).cast("string"))}
-    ).withColumn(band, F.struct("shard", F.shiftright(place, 64 - band_bits).alias("number")))
+    placed = _with_place(rows, id_col, place).withColumn("shard", shard_of(key, n_shards))
+    banded = placed.withColumn(band, F.struct("shard", F.shiftright(place, 64 - band_bits).alias("number")))
 
     earlier = Window.partitionBy(f"{band}.shard").orderBy(f"{band}.number").rowsBetween(Window.unboundedPreceding, -1)
     sizes = banded.groupBy(band).count()
@@ -73,3 +76,14 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", id_col: s
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` to a new folder: a subfolder per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _with_place(rows: DataFrame, id_col: str, place: str) -> DataFrame:
+    """Add the hash that slots follow: of the id, or of the row's position where its id is measured as hot."""
+    placed = rows.withColumn(place, F.xxhash64(F.lit("slot"), F.col(id_col).cast("string")))
+    if not (hot := hot_keys(rows, [id_col], min_share=_ROWS_FOR_ANY_TASK)):
+        return placed
+    is_hot = F.xxhash64(id_col).isin(list(hot))
+    # Positions must be the same when the bands are counted and when they are numbered.
+    scattered = checkpoint(rows.where(is_hot).withColumn(place, F.xxhash64(F.monotonically_increasing_id())))
+    return placed.where(~is_hot).union(scattered)

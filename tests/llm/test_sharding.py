@@ -57,6 +57,12 @@ def test_rows_of_a_key_share_a_shard(spark):
     assert_gapless(sharded)
 
 
+def test_very_many_rows_without_an_id_are_scattered_over_their_shard(spark):
+    sharded = assign_shards(spark.range(18_000).selectExpr("if(id % 3 = 0, id, NULL) AS doc_id"), 1)
+    assert_gapless(sharded)
+    assert len(counted(sharded.where("doc_id IS NOT NULL").selectExpr("slot DIV 1000"), "*")) == 18
+
+
 def test_written_shards_read_back(spark, tmp_path):
     sharded = assign_shards(documents(spark, odd_rows()), 4)
     write_shards(sharded, str(tmp_path / "shards"))
