@@ -45,9 +45,10 @@ def encode_documents(
     A null or empty text has no tokens. Every input row gives a row, also with a null or repeated id.
     """
     codec = _broadcast_codec(docs, tokenizer_path)
-    # Chunks are looked up by content, so two documents whose keys collide only receive more than they need.
     texts = docs.select(F.col(id_col).alias("id"), utf8_of(text_col).alias("text"))
-    texts = texts.withColumn("document", F.xxhash64("id", "text"))
+    # The partition keeps a much repeated row spread. Chunks are looked up by content, so keys that
+    # collide, or differ between the two scans, can cost time but never change a result.
+    texts = texts.withColumn("document", F.xxhash64("id", "text", F.spark_partition_id()))
 
     name_chunks = partial(_name_chunks, chunk_bytes=chunk_bytes)
     holders = checkpoint(map_batches(texts.drop("id"), name_chunks, "document long, chunk binary"))
@@ -67,7 +68,7 @@ def encode_documents(
     received = (
         salted_join(holders, encoded, ["chunk"], hot_keys(shared, ["chunk"], "n_holders"))
         .groupBy("document")
-        .agg(F.collect_list(F.struct("chunk", "ids")).alias("received"))
+        .agg(F.collect_set(F.struct("chunk", "ids")).alias("received"))
     )
 
     results = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}" + ", decoded string" * with_decoded

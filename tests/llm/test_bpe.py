@@ -5,13 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcheck.llm import bpe
 from shelfcheck.llm.chunking import split_chunks
 from shelfcheck.llm.codec import ID_TYPE, Codec, join_encodings
 from shelfcheck.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from tests.llm.corpus import documents, final_plan, odd_rows, prose, tricky_texts
+from tests.llm.corpus import counted, documents, final_plan, odd_rows, prose, tricky_texts
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -74,6 +75,13 @@ def test_a_shared_passage_is_encoded_once_and_texts_are_shuffled_once(spark, mon
     assert "ReusedExchange" in plan and plan.count("ArrowEvalPython [_compress") == 1
 
 
+def test_a_much_repeated_row_is_encoded_by_several_tasks(spark, as_if_large):
+    docs = spark.range(4000, numPartitions=8).select(F.lit(1).alias("doc_id"), F.lit(prose(1, 200)).alias("text"))
+    encoded = bpe.encode_documents(docs, tokenizer_path(WORD_TOKENIZER), packed=True)
+    by_task = counted(encoded.withColumn("task", F.spark_partition_id()), "task", "token_ids")
+    assert by_task.total() == 4000 and len(by_task) > 1 and len({ids for _, ids in by_task}) == 1
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, path, library):
     rows = spark.createDataFrame([([320, None, -1, 10**9, 1000],), ([],), (None,)], "token_ids array<long>")
     decoded = [row.decoded for row in bpe.decode_documents(rows, path).collect()]
