@@ -95,7 +95,7 @@ def _with_plan(
     id_col: str,
     source_col: str,
 ) -> tuple[DataFrame, str]:
-    """The rows with a struct of the results, and its name. Texts are not shuffled for it."""
+    """The rows with a struct of the results, and its name."""
     if max_copies < 1 or total_share < 0:
         raise ValueError("max_copies must be at least 1, and total_share not negative")
     size = F.greatest(size.cast("long"), F.lit(0))
@@ -107,26 +107,27 @@ def _with_plan(
     cells = checkpoint(draws.groupBy("cell.source", "cell.size").agg(F.count("*").alias("n_docs")))
     cells = cells.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     sources = _balance(cells, weights, max_copies, total_share)
-    rated = _rated(cells, sources, max_copies).drop("tilt").withColumn("n_raised", F.lit(0).cast("long"))
-    rounded = map_groups(rated, ["source"], _round_rates, rated.schema).withColumn("cell", F.struct("source", "size"))
-
-    # In each cell the `n_raised` lowest draws get their rate rounded up.
+    cell, plan, cut = (unused_name(stem, docs) for stem in ("cell", "plan", "cut"))
+    cuts = Lookup(_last_raised(draws, _rated(cells, sources, max_copies)).toDF(cell, cut), [cell])
+    by_source = F.broadcast(docs.sparkSession.createDataFrame(sources).select(F.struct("*").alias(plan)))
+    is_own_source = F.expr(f"{cell}.source <=> {plan}.source")
+    planned = cuts.join(docs.withColumn(cell, own_cell), "left").join(by_source, is_own_source, "left")
+
+    rate = _rate(F.col(f"{plan}.tilt"), F.col(f"{cell}.size"), max_copies)
+    copies = (F.floor(rate) + F.when(own_draw <= F.col(cut), 1).otherwise(0)).cast("int")
+    results = F.struct(f"{cell}.size", f"{plan}.*", rate.alias("rate"), copies.alias("copies"))
+    return planned.withColumn(plan, results).drop(cell, cut), plan
+
+
+def _last_raised(draws: DataFrame, rated_cells: DataFrame) -> DataFrame:
+    """Each cell in which some rates are rounded up, with the highest draw that is among them."""
+    rates = rated_cells.select("source", "size", "n_docs", "rate")
+    rounded = map_groups(rates, ["source"], _round_rates, "source string, size long, n_docs long, n_raised long")
+    quotas = rounded.where("n_raised > 0").select(F.struct("source", "size").alias("cell"), "n_docs", "n_raised")
     counted = draws.groupBy("cell", "draw").agg(F.count("*").alias("n"))
     ranked = running_totals(counted, ["cell"], "draw", ["n"], F.shiftright("draw", 54))
-    is_raised = F.expr("n_so_far - n / 2 < n_raised")
-    cell, plan = unused_name("cell", docs), unused_name("plan", docs)
-    plans = (
-        Lookup(rounded.drop("source", "size"), ["cell"], weight="n_docs")
-        .join(ranked)
-        .groupBy("cell", "source_size", "target", "rate")
-        .agg(F.max(F.when(is_raised, F.col("draw"))).alias("last_raised"))
-        .select(F.col("cell").alias(cell), F.struct("source_size", "target", "rate", "last_raised").alias(plan))
-    )
-
-    copies = F.floor(f"{plan}.rate") + F.when(own_draw <= F.col(f"{plan}.last_raised"), 1).otherwise(0)
-    results = F.col(plan).withField("size", F.col(f"{cell}.size")).withField("copies", copies.cast("int"))
-    planned = Lookup(plans, [cell]).join(docs.withColumn(cell, own_cell), "left")
-    return planned.withColumn(plan, results).drop(cell), plan
+    raised = Lookup(quotas, ["cell"], weight="n_docs").join(ranked).where("n_so_far - n / 2 < n_raised")
+    return raised.groupBy("cell").agg(F.max("draw"))
 
 
 def _balance(cells: DataFrame, weights: Weights, max_copies: int, total_share: float) -> pa.Table:
@@ -185,16 +186,20 @@ def _newton(cells: DataFrame, names: pa.Array, targets: np.ndarray, sizes: np.nd
 def _rated(cells: DataFrame, sources: pa.Table, max_copies: int) -> DataFrame:
     """The cells of the given sources, with those sources' columns and the `rate` that their `tilt` gives."""
     known = cells.sparkSession.createDataFrame(sources).withColumnRenamed("source", "name")
-    rate = F.expr(f"if(tilt IS NULL, 0D, least(exp(tilt * size), {max_copies}D))")
+    rate = _rate(F.col("tilt"), F.col("size"), max_copies)
     return cells.join(F.broadcast(known), F.expr("source <=> name")).drop("name").withColumn("rate", rate)
 
 
+def _rate(tilt: Column, size: Column, max_copies: int) -> Column:
+    return F.when(tilt.isNull(), 0.0).otherwise(F.least(F.exp(tilt * size), F.lit(float(max_copies))))
+
+
 def _round_rates(source: pa.Table) -> pa.Table:
-    """Fill in `n_raised`, how many documents of each size are rounded up. Smaller sizes absorb the error."""
+    """`n_raised`: how many of a source's documents of each size are rounded up. Smaller sizes absorb the error."""
     source = source.sort_by([("size", "descending")])
     owed, raised = 0.0, []
     for size, n_docs, rate in zip(*(source[name].to_pylist() for name in ("size", "n_docs", "rate"))):
         owed += rate % 1 * n_docs * size
         raised.append(min(max(round(owed / size), 0), n_docs) if rate % 1 else 0)
         owed -= raised[-1] * size
-    return source.drop_columns("n_raised").append_column("n_raised", [raised])
+    return source.drop_columns("rate").append_column("n_raised", [raised])
