@@ -43,6 +43,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Just under a power of two: the garbage collector would give a slightly larger page twice its size.
         "spark.buffer.pageSize": "1000k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

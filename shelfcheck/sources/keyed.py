@@ -25,7 +25,7 @@ class KeyedTable:
     of each part's current folders. No file is ever overwritten, so a stop at any moment leaves the
     table either wholly before or wholly after the change. There can be one writer at a time.
 
-    A change may have a name. It is skipped if the last change had the same, as when a stream
+    A change may have a name. It is skipped if the last named one had the same, as when a stream
     replays a batch. The number of buckets is stored with the table: `n_buckets` is for a new one.
     """
 
@@ -53,7 +53,7 @@ class KeyedTable:
         return sorted(part for (part,) in rows.select(self._part()).distinct().collect())
 
     def ends_with(self, change: str | None) -> bool:
-        """Whether the last change had this name."""
+        """Whether the last named change had this name."""
         return change is not None and self._index()["change"] == change
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
@@ -71,7 +71,7 @@ class KeyedTable:
         for folder in self.folder.glob(f"{version}/part=*"):
             part = folder.partition("=")[2]
             current[part] = [*current.get(part, ()), version]
-        index = index | {"number": index["number"] + 1, "change": change, "parts": current}
+        index = index | {"number": index["number"] + 1, "change": change or index["change"], "parts": current}
         self.folder.write_text(f"_index/{index['number']:012}.json", json.dumps(index))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None) -> None:
@@ -90,9 +90,15 @@ class KeyedTable:
             unchanged = stored.join(rows.alias("changes"), same_key("stored", "changes", self.keys), "left_anti")
             self.replace(unchanged.union(rows.where(keep).select(*stored.columns)), parts)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to expire while no change is running."""
-        return sorted(set(self.folder.glob("*/part=*")).difference(self._current_folders()))
+    def compact(self) -> None:
+        """Rewrite each part that appends have spread over several folders into one."""
+        parts = [part for part, versions in self._index()["parts"].items() if len(versions) > 1]
+        self.replace(self.read(parts), parts)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders and indexes no longer in use, for a retention job to expire while no change is running."""
+        folders = set(self.folder.glob("*/part=*")).difference(self._current_folders())
+        return sorted(folders) + sorted(self.folder.glob("_index/*.json"))[:-1]
 
     def _current_folders(self, parts: Iterable[str] | None = None) -> list[str]:
         stored = self._index()["parts"]

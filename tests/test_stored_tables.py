@@ -18,6 +18,7 @@ from shelfcheck.queries.loads import LISTING_LATEST_UPSERT_SQL
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
 from shelfcheck.sources.folders import Folder
+from shelfcheck.sources.keyed import KeyedTable
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import TODAY, YESTERDAY, at, day, hit, hits_of, product, products_of, write_tables
@@ -98,10 +99,19 @@ def test_a_small_delivery_rewrites_one_bucket_of_those_the_table_was_made_with(s
     before = set(listings.read().inputFiles())
     listings.apply(products_of(spark, [product(day(1), trusted_rpc="7")]))
     assert len(before) == 16 and len(before & set(listings.read().inputFiles())) == 15
-    assert len(listings.table.superseded_folders()) == 1
+    assert [path.startswith("_index") for path in listings.table.superseded_paths()] == [False, True]
     assert rows_of(listings.read(), "last_seen") == [(TODAY,)] * 199 + [(day(1),)]
 
 
+def test_a_replayed_append_counts_once_even_after_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], n_buckets=1)
+    for name in ("first", "second"):
+        table.append(spark.range(2), name)
+    table.compact()
+    table.append(spark.range(2), "second")
+    assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)] and len(table.read().inputFiles()) == 1
+
+
 def test_a_stop_during_a_commit_loses_no_row(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
