@@ -4,6 +4,9 @@
    sent its part of them, Golomb-coded in a few bytes each.
 2. An owner answers each message with a bitmap of the fingerprints that it got more than once.
 3. Only the texts so marked are shuffled, and compared byte by byte. All others are proven unique.
+
+The marked ids reach their texts by a broadcast while they are few. Beyond that it takes a join on
+the id, which moves no other text if the corpus is stored bucketed by id, and each once if it is not.
 """
 
 from __future__ import annotations

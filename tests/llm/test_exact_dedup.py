@@ -9,9 +9,9 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from shelfcheck.llm import golomb
+from shelfcheck.llm import exact_dedup, golomb
 from shelfcheck.llm.exact_dedup import FingerprintExchange, drop_duplicates, find_duplicates
-from tests.llm.corpus import assert_extras_kept, counted, documents, odd_rows, prose
+from tests.llm.corpus import assert_extras_kept, counted, documents, final_plan, odd_rows, prose
 
 
 def brute_force(rows) -> Counter:
@@ -58,6 +58,15 @@ def test_colliding_fingerprints_and_a_huge_group_are_told_apart(spark):
     assert counted(find_duplicates(documents(spark, rows), false_suspect_rate=1.0), "*") == brute_force(rows)
 
 
+def test_a_corpus_bucketed_by_id_gives_up_its_suspects_without_a_shuffle(spark, tmp_path, monkeypatch, as_if_large):
+    rows, compared, verify = [(number, prose(max(number, 2))) for number in range(50)], [], exact_dedup._verify
+    monkeypatch.setattr(exact_dedup, "_verify", lambda texts, rule: compared.append(texts) or verify(texts, rule))
+    documents(spark, rows).write.bucketBy(4, "doc_id").saveAsTable("bucketed_corpus", path=str(tmp_path / "corpus"))
+    assert counted(find_duplicates(spark.table("bucketed_corpus")), "*") == brute_force(rows)
+    assert counted(compared[0], "id") == Counter([(0,), (1,), (2,)])
+    assert final_plan(compared[0]).count("Exchange hashpartitioning") == 1
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(odd_docs):
     kept = drop_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
