@@ -102,10 +102,10 @@ def _with_plan(
     own_cell = F.struct(F.col(source_col).cast("string").alias("source"), size.alias("size"))
     own_draw = F.xxhash64(id_col, F.lit(seed))
 
-    draws = checkpoint(docs.select(own_cell.alias("cell"), own_draw.alias("draw")))
+    draws = checkpoint(docs.groupBy(own_cell.alias("cell"), own_draw.alias("draw")).agg(F.count("*").alias("n")))
     # A source with n tokens has fewer than sqrt(2n) + 1 different sizes.
-    cells = checkpoint(draws.groupBy("cell.source", "cell.size").agg(F.count("*").alias("n_docs")))
-    cells = cells.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    cells = draws.groupBy("cell.source", "cell.size").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_draws"))
+    cells = checkpoint(cells).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     sources = _balance(cells, weights, max_copies, total_share)
     cell, plan, cut = (unused_name(stem, docs) for stem in ("cell", "plan", "cut"))
     cuts = Lookup(_last_raised(draws, _rated(cells, sources, max_copies)).toDF(cell, cut), [cell])
@@ -121,11 +121,10 @@ def _with_plan(
 
 def _last_raised(draws: DataFrame, rated_cells: DataFrame) -> DataFrame:
     """Each cell in which some rates are rounded up, with the highest draw that is among them."""
-    rates = rated_cells.select("source", "size", "n_docs", "rate")
+    rates = rated_cells.select("source", "size", "n_docs", "n_draws", "rate")
     rounded = map_groups(rates, ["source"], _round_rates, "source string, size long, n_docs long, n_raised long")
     quotas = rounded.where("n_raised > 0").select(F.struct("source", "size").alias("cell"), "n_docs", "n_raised")
-    counted = draws.groupBy("cell", "draw").agg(F.count("*").alias("n"))
-    ranked = running_totals(counted, ["cell"], "draw", ["n"], F.shiftright("draw", 54))
+    ranked = running_totals(draws, ["cell"], "draw", ["n"], F.shiftright("draw", 54))
     raised = Lookup(quotas, ["cell"], weight="n_docs").join(ranked).where("n_so_far - n / 2 < n_raised")
     return raised.groupBy("cell").agg(F.max("draw"))
 
@@ -198,8 +197,9 @@ def _round_rates(source: pa.Table) -> pa.Table:
     """`n_raised`: how many of a source's documents of each size are rounded up. Smaller sizes absorb the error."""
     source = source.sort_by([("size", "descending")])
     owed, raised = 0.0, []
-    for size, n_docs, rate in zip(*(source[name].to_pylist() for name in ("size", "n_docs", "rate"))):
+    for size, n_docs, n_draws, rate in zip(*source.select(["size", "n_docs", "n_draws", "rate"]).to_pydict().values()):
         owed += rate % 1 * n_docs * size
-        raised.append(min(max(round(owed / size), 0), n_docs) if rate % 1 else 0)
+        together = n_docs / n_draws  # Repeated rows share a draw, so they can only be raised together.
+        raised.append(min(max(round(round(owed / size / together) * together), 0), n_docs) if rate % 1 else 0)
         owed -= raised[-1] * size
-    return source.drop_columns("rate").append_column("n_raised", [raised])
+    return source.select(["source", "size", "n_docs"]).append_column("n_raised", [raised])

@@ -57,6 +57,12 @@ def test_the_mix_does_not_depend_on_partitioning(sized, plan, as_if_large):
     assert counted(mixed, "doc_id") == Counter({(doc_id,): n for doc_id, n in zip(plan.doc_id, plan.copies)})
 
 
+def test_targets_are_met_when_every_row_is_there_twice(sized):
+    planned = plan_mix(sized.union(sized), WEIGHTS, F.col("words")).toPandas()
+    for _, source in planned.groupby("source", dropna=False):
+        assert source.copies @ source.words == pytest.approx(source.target.iloc[0], abs=20)
+
+
 def test_odd_rows(odd_docs):
     planned = plan_mix(odd_docs.withColumn("size", odd_docs.text), source_weights, word_count("text"))
     rows = planned.collect()
