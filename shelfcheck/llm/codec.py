@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 _ID = ID_TYPE.itemsize
 
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_WORD_BYTES = 32
 
 
@@ -67,12 +67,12 @@ class Codec:
         return pa.array(map(self._library.id_to_token, range(self.n_ids)), pa.string())
 
     def _encode_anew(self, text: bytes) -> bytes:
-        ids = self._library.encode(text.decode(), add_special_tokens=False).ids
+        ids = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)
 
 
 class _WordMemory(dict):
-    """The packed ids of recent short words. It starts afresh when full, which frequent words soon mend."""
+    """The packed ids of short words. When full it drops the newer half, as frequent words came early."""
 
     def __init__(self, encode: Callable[[bytes], bytes]):
         self._encode = encode
@@ -80,7 +80,8 @@ class _WordMemory(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self._encode(word)
         if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(len(self) // 2):
+                self.popitem()
         if len(word) <= _MAX_REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids

@@ -13,16 +13,18 @@ from shelfcheck.workspace import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that maps arrays to an array of the same length."""
-    ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, return_type)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """Map the batches of each partition to any number of other batches."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -30,10 +32,17 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Map each group, which the caller must have bounded in size, to a table."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(function, schema)
 
 
 def each(values: pa.Array) -> Iterator:
     """The values as Python objects, one at a time, so that a batch of texts is never held twice."""
     return (value.as_py() for value in values)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep batches small unless the session sets their size: they are held outside the heap."""
+    ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
