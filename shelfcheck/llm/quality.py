@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ _INVERSE_POWERS = np.cumprod(np.full(_PIECE + 3, pow(_BASE, -1, 1 << 32), np.uin
 # recognised in words that were never seen.
 _DITTO = np.uint32(1)
 
+# The n-grams of a text take several times its bytes. They are kept only if examples are few, and so come up often.
+_KEPT_BAGS = 1024
+
 
 @dataclass(frozen=True)
 class Training:
@@ -88,8 +92,7 @@ def fit_quality_model(
         .limit(training.max_examples)
     )
     sample = _within_bounds(texts.join(F.broadcast(chosen), "id"), training)
-    bags = [_bag(text.decode(), training) for text in each(sample["text"])]
-    return _descend(bags, [int(label) for label in each(sample["label"])], training)
+    return _descend(sample["text"].to_pylist(), [int(label) for label in each(sample["label"])], training)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -162,17 +165,18 @@ def _bag(text: str, training: Training) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / max(len(ngrams), 1)).astype(np.float32)
 
 
-def _descend(bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], training: Training) -> QualityModel:
+def _descend(texts: Sequence[bytes], labels: Sequence[int], training: Training) -> QualityModel:
     """Minimise the cross-entropy one example at a time, at rates that fall to zero."""
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (2, training.dimensions)).astype(np.float32)
     biases = np.zeros(2, np.float32)
-    if not bags:
+    if not texts:
         return QualityModel(training, vectors, weights, biases)
 
-    for step, example in enumerate(np.resize(random.permutation(len(bags)), training.steps)):
-        buckets, shares = bags[example]
+    bag_of = lru_cache(_KEPT_BAGS)(lambda example: _bag(texts[example].decode(), training))
+    for step, example in enumerate(np.resize(random.permutation(len(texts)), training.steps)):
+        buckets, shares = bag_of(example)
         used = vectors.take(buckets, axis=0)
         mean = shares @ used
         error = _softmax(weights @ mean + biases)

@@ -59,14 +59,14 @@ def test_repeated_and_unusable_labels_change_nothing(spark, model):
 
 
 def test_the_sample_keeps_within_both_bounds(spark, monkeypatch):
-    seen, bag = [], quality._bag
-    monkeypatch.setattr(quality, "_bag", lambda text, training: seen.append(text) or bag(text, training))
+    seen = []
+    monkeypatch.setattr(quality, "_descend", lambda texts, *_: seen.extend(texts))
     docs, labels = documents(spark, map(example, range(100))), labels_of(spark, range(100))
     fit_quality_model(docs, labels, training=replace(QUICK, max_examples=30))
     assert len(seen) == 30
     seen.clear()
     fit_quality_model(docs, labels, training=replace(QUICK, max_sample_bytes=4000))
-    assert 3000 < len("".join(seen).encode()) <= 4000
+    assert 3000 < len(b"".join(seen)) <= 4000
 
 
 def test_odd_rows_can_be_learnt_from(spark, odd_docs):
