@@ -120,7 +120,7 @@ def _encode_shared(batches: Batches, codec: Broadcast[Codec], chunk_bytes: int)
         for chunks, duties in zip(_chunked(batch["text"], chunk_bytes), map(set, each(batch["chunks"]))):
             for name, chunk in zip(map(chunk_name, chunks), chunks):
                 if name in duties and name not in encoded:
-                    encoded[name] = codec.value.encode(chunk)
+                    encoded[name] = codec.value.shrink(codec.value.encode(chunk))
         yield pa.record_batch({"chunk": pa.array(encoded, pa.binary()), "ids": pa.array(encoded.values(), pa.binary())})
 
 
@@ -137,7 +137,7 @@ def _assemble(batches: Batches, codec: Broadcast[Codec], chunk_bytes: int, packe
     for batch in batches:
         encodings, n_bytes = [], 0
         for n_done, (chunks, received) in enumerate(zip(_chunked(batch["text"], chunk_bytes), batch["received"]), 1):
-            known = {pair["chunk"]: pair["ids"] for pair in received.as_py() or ()}
+            known = {pair["chunk"]: codec.value.widen(pair["ids"]) for pair in received.as_py() or ()}
             chunk_ids = [known and known.get(chunk_name(chunk)) or encode(chunk) for chunk in chunks]
             encodings.append(join_encodings(chunks, chunk_ids, encode))
             n_bytes += len(encodings[-1])

@@ -36,6 +36,8 @@ class Codec:
         if spec["model"]["type"] != "BPE" or spec["model"].get("dropout") or not spec["pre_tokenizer"] or marks_ends:
             raise ValueError("chunks can only be reused with a BPE that splits at words and marks no start of text")
         self._json = tokenizer_json
+        self.n_ids = max([*spec["model"]["vocab"].values(), *(token["id"] for token in spec["added_tokens"])]) + 1
+        self._short_type = np.min_scalar_type(self.n_ids - 1)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -58,9 +60,12 @@ class Codec:
             return pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, self._tokens.take(id_lists.values)), " ")
         return pa.array((self._library.decode(ids.as_py(), skip_special_tokens=False) for ids in id_lists), pa.string())
 
-    @property
-    def n_ids(self) -> int:
-        return self._library.get_vocab_size()
+    def shrink(self, ids: bytes) -> bytes:
+        """Packed ids in as few bytes each as the vocabulary allows. `widen` undoes it."""
+        return np.frombuffer(ids, ID_TYPE).astype(self._short_type).tobytes()
+
+    def widen(self, ids: bytes) -> bytes:
+        return np.frombuffer(ids, self._short_type).astype(ID_TYPE).tobytes()
 
     @cached_property
     def _tokens(self) -> pa.Array:

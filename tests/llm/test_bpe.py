@@ -61,7 +61,7 @@ def test_a_shared_passage_is_encoded_once_and_texts_are_shuffled_once(spark, mon
     codec = Codec(Path(path).read_text(encoding="utf-8"))
 
     class Metered:
-        value = property(lambda self: self)
+        value, shrink, widen = property(lambda self: self), codec.shrink, codec.widen
 
         def encode(self, text):
             n_bytes.add(len(text))
