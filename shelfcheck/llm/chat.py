@@ -75,7 +75,7 @@ def expand_conversations(
     text, and repeated rows are repeated turns. Rows without `conv_id` form one conversation.
 
     A conversation must fit in one string, as its last example holds it all. Its examples together
-    grow with the square of its length, so those of a long one are made by many tasks.
+    grow with the square of its length, so those of one that `is_long` are made by many tasks.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
@@ -100,18 +100,18 @@ def expand_conversations(
         F.least(F.ceil(F.sum(cut["n_chars"]) / _PART_CHARS), F.count(cut)).alias("n_parts"),
     )
 
-    short = conversations.where("n_parts = 1").select("conv_id", "transcript", "cuts")
+    short = conversations.where("n_parts = 1").selectExpr("conv_id", "false AS is_long", "transcript", "cuts")
     spread = (
         conversations.where("n_parts > 1")
         .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
         .withColumn("cuts", F.expr("filter(cuts, cut -> pmod(hash(cut.n_turns), n_parts) = part)"))
         .repartition("conv_id", "part")
-        .select(*short.columns)
+        .selectExpr("conv_id", "true AS is_long", "transcript", "cuts")
     )
     loss_end = F.col("n_chars") - len(template.ending)
     return (
         short.union(spread)
-        .select("conv_id", "transcript", F.inline("cuts"))
+        .select("conv_id", "is_long", "transcript", F.inline("cuts"))
         .select(
             "conv_id",
             F.col("n_turns").cast("long"),
@@ -119,6 +119,7 @@ def expand_conversations(
             "is_whole",
             (loss_end - F.col("loss_chars")).alias("loss_start"),
             loss_end.alias("loss_end"),
+            "is_long",
         )
     )
 
@@ -130,6 +131,11 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
     whole example, and are null without one. `loss_chars` and `loss_sha256` cover the unescaped text
     under all masks, in order. `formatted_chars` is the length of all `n_examples` together.
     """
+    # The examples of a short conversation are made in one task. Taken apart from the rest, they stay there.
+    return _digests(examples.where("NOT is_long"), template).union(_digests(examples.where("is_long"), template))
+
+
+def _digests(examples: DataFrame, template: Template) -> DataFrame:
     masked = F.expr("substring(text, int(loss_start) + 1, int(loss_end - loss_start))")
     plain = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
     read = examples.select(

@@ -69,10 +69,11 @@ def test_odd_rows_read_back(spark):
 
 def test_a_long_conversation_is_expanded_by_several_tasks(spark, monkeypatch, as_if_large):
     turns = turns_of(spark, [(1, n, "assistant" if n % 2 else "user", prose(n, 5)) for n in range(100)])
-    in_one_task = masked(expand_conversations(turns))
+    in_one_task = expand_conversations(turns)
     monkeypatch.setattr(chat, "_PART_CHARS", 5000)
     spread = expand_conversations(turns)
-    assert masked(spread) == in_one_task
+    assert masked(spread) == masked(in_one_task)
+    assert audit_examples(spread).collect() == audit_examples(in_one_task).collect()
     assert spread.select(F.spark_partition_id()).distinct().count() > 1
 
 
