@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -21,6 +23,8 @@ _ID = ID_TYPE.itemsize
 _MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_WORD_BYTES = 32
 
+_PLAIN_WORD = re.compile(rb"([A-Za-z]*)([.,]?)")
+
 
 class Codec:
     """A BPE file of the `tokenizers` library, loaded on first use so that it is cheap to send to tasks.
@@ -51,7 +55,7 @@ class Codec:
         """Maps a text to its packed ids. Where white space has no tokens, words are looked up one by one."""
         if self._encode_anew(b"a \t\n\x0b\x0c\rb") != self._encode_anew(b"a") + self._encode_anew(b"b"):
             return self._encode_anew
-        ids_of = _WordMemory(self._encode_anew).__getitem__
+        ids_of = _WordMemory(self._word_encoder()).__getitem__
         return lambda text: b"".join(map(ids_of, text.split()))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -71,6 +75,26 @@ class Codec:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._library.id_to_token, range(self.n_ids)), pa.string())
 
+    def _word_encoder(self) -> Callable[[bytes], bytes]:
+        """Plain words go straight to the merges, if the tokenizer only lower-cases them and parts a closing mark."""
+        library, tokenize = self._library, self._library.model.tokenize
+        mark_ids = {mark: self._encode_anew(mark) for mark in (b"", b".", b",")}
+
+        def encode_word(word: bytes) -> bytes:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
+                return self._encode_anew(word)
+            ids = [token.id for token in tokenize(plain[1].lower().decode())]
+            return pack(f"<{len(ids)}I", *ids) + mark_ids[plain[2]]
+
+        def pieces(text: str) -> list[str]:
+            normalised = library.normalizer.normalize_str(text)
+            return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalised)]
+
+        letters, added = string.ascii_letters * 20, library.get_added_tokens_decoder().values()
+        is_simple = library.normalizer and all(pieces(letters + mark) == [letters.lower(), mark] for mark in ".,")
+        has_plain_special = any(_PLAIN_WORD.fullmatch(token.content.encode()) for token in added)
+        return encode_word if is_simple and not has_plain_special else self._encode_anew
+
     def _encode_anew(self, text: bytes) -> bytes:
         ids = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)

@@ -44,6 +44,15 @@ def test_repaired_joins_equal_the_uncut_encoding(path, library, chunk_bytes):
     assert n_spoilt > 20
 
 
+def test_plain_words_encode_alike_in_any_case_and_with_a_full_memory(path, library, monkeypatch):
+    monkeypatch.setattr("shelfcheck.llm.codec._MAX_REMEMBERED_WORDS", 50)
+    words = [*prose(3, 300).split(), "", "s", "<|endoftext|>"]
+    forms = [spell(word) for word in words for spell in (str, str.title, str.upper)]
+    text = " ".join(form + mark for form in forms for mark in ("", ".", ",", ".,", "'s"))
+    ids = Codec(Path(path).read_text(encoding="utf-8")).encode(text.encode())
+    assert np.frombuffer(ids, ID_TYPE).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, odd_docs, path, library, as_if_large):
     more = [(100 + n, f"{text} {prose(9, 200)}{text}", None) for n, text in enumerate(tricky_texts(30))]
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
