@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcheck.llm.chunking import chunk_name, split_chunks
-from shelfcheck.llm.codec import ID_TYPE, Codec, join_encodings
+from shelfcheck.llm.codec import Codec, first_windows, in_blocks, join_encodings
 from shelfcheck.llm.columns import utf8_of
+from shelfcheck.llm.merges import ID_TYPE
 from shelfcheck.llm.tasks import Batches, batch_udf, each, map_batches
 from shelfcheck.operators.joins import hot_keys, salted_join
 from shelfcheck.workspace import checkpoint
 
-_OUTPUT_BATCH_BYTES = 2 << 20
-
 
 def encode_documents(
     docs: DataFrame,
@@ -115,32 +114,47 @@ def _name_chunks(batches: Batches, chunk_bytes: int) -> Batches:
 
 
 def _encode_shared(batches: Batches, codec: Broadcast[Codec], chunk_bytes: int) -> Batches:
-    for batch in batches:
-        encoded = {}
+    def due(batch: pa.RecordBatch) -> Iterator[bytes]:
+        done = set()
         for chunks, duties in zip(_chunked(batch["text"], chunk_bytes), map(set, each(batch["chunks"]))):
             for name, chunk in zip(map(chunk_name, chunks), chunks):
-                if name in duties and name not in encoded:
-                    encoded[name] = codec.value.shrink(codec.value.encode(chunk))
-        yield pa.record_batch({"chunk": pa.array(encoded, pa.binary()), "ids": pa.array(encoded.values(), pa.binary())})
-
+                if name in duties and name not in done:
+                    done.add(name)
+                    yield chunk
 
-def _assemble(batches: Batches, codec: Broadcast[Codec], chunk_bytes: int, packed: bool, with_decoded: bool) -> Batches:
-    encode = codec.value.encode
+    for batch in batches:
+        for chunks in in_blocks(due(batch), len):
+            ids = map(codec.value.shrink, codec.value.encode_many(chunks))
+            yield pa.record_batch({"chunk": list(map(chunk_name, chunks)), "ids": list(ids)})
 
-    def result(ids: pa.Array, encodings: Sequence[bytes]) -> pa.RecordBatch:
-        lengths = [len(encoding) // ID_TYPE.itemsize for encoding in encodings]
-        lists = pa.ListArray.from_arrays([0, *accumulate(lengths)], np.frombuffer(b"".join(encodings), "<i4"))
-        token_ids = pa.array(encodings, pa.binary()) if packed else lists
-        decoded = {"decoded": codec.value.decode(lists)} if with_decoded else {}
-        return pa.record_batch({"id": ids, "n_tokens": lengths, "token_ids": token_ids, **decoded})
 
+def _assemble(batches: Batches, codec: Broadcast[Codec], chunk_bytes: int, packed: bool, with_decoded: bool) -> Batches:
     for batch in batches:
-        encodings, n_bytes = [], 0
-        for n_done, (chunks, received) in enumerate(zip(_chunked(batch["text"], chunk_bytes), batch["received"]), 1):
-            known = {pair["chunk"]: codec.value.widen(pair["ids"]) for pair in received.as_py() or ()}
-            chunk_ids = [known and known.get(chunk_name(chunk)) or encode(chunk) for chunk in chunks]
-            encodings.append(join_encodings(chunks, chunk_ids, encode))
-            n_bytes += len(encodings[-1])
-            if n_bytes >= _OUTPUT_BATCH_BYTES or n_done == len(batch):
-                yield result(batch["id"][n_done - len(encodings) : n_done], encodings)
-                encodings, n_bytes = [], 0
+        for texts in in_blocks(_chunked(batch["text"], chunk_bytes), lambda chunks: sum(map(len, chunks))):
+            rows, batch = batch[: len(texts)], batch[len(texts) :]
+            names, shared_ids = (column.to_pylist() for column in rows["received"].flatten().flatten())
+            encodings = _encode_texts(texts, dict(zip(names, shared_ids)), codec.value)
+
+            lengths = [len(encoding) // ID_TYPE.itemsize for encoding in encodings]
+            lists = pa.ListArray.from_arrays([0, *accumulate(lengths)], np.frombuffer(b"".join(encodings), "<i4"))
+            token_ids = pa.array(encodings, pa.binary()) if packed else lists
+            decoded = {"decoded": codec.value.decode(lists)} if with_decoded else {}
+            yield pa.record_batch({"id": rows["id"], "n_tokens": lengths, "token_ids": token_ids, **decoded})
+
+
+def _encode_texts(texts: Sequence[list[bytes]], received: Mapping[bytes, bytes], codec: Codec) -> list[bytes]:
+    """The packed ids of chunked texts. Chunks that were not `received` are encoded together with the joins."""
+    known, wanted = {}, set()
+    for chunks in texts:
+        wanted.update(first_windows(chunks))
+        for chunk in chunks:
+            if (ids := received.get(chunk_name(chunk))) is None:
+                wanted.add(chunk)
+            else:
+                known[chunk] = codec.widen(ids)
+    known.update(zip(wanted, codec.encode_many(wanted)))
+
+    def encode(text: bytes) -> bytes:
+        return known[text] if text in known else codec.encode(text)
+
+    return [join_encodings(chunks, [known[chunk] for chunk in chunks], encode) for chunks in texts]

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import json
-import re
-import string
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
 from itertools import accumulate
 from struct import pack
 
@@ -16,14 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Packed ids are little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
+from shelfcheck.llm.merges import ID_TYPE, WordMerger
+
 _ID = ID_TYPE.itemsize
 
-_MAX_REMEMBERED_WORDS = 300_000
-_MAX_REMEMBERED_WORD_BYTES = 32
+# Texts are encoded in blocks of about so many bytes. Larger ones repeat more words, and take more memory.
+_BLOCK_BYTES = 2 << 20
 
-_PLAIN_WORD = re.compile(rb"([A-Za-z]*)([.,]?)")
+_MAX_REMEMBERED_WORDS = 100_000
+_MAX_REMEMBERED_WORD_BYTES = 32
+_FIRST_REACH = 8
 
 
 class Codec:
@@ -50,13 +50,16 @@ class Codec:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def encode(self) -> Callable[[bytes], bytes]:
-        """Maps a text to its packed ids. Where white space has no tokens, words are looked up one by one."""
-        if self._encode_anew(b"a \t\n\x0b\x0c\rb") != self._encode_anew(b"a") + self._encode_anew(b"b"):
-            return self._encode_anew
-        ids_of = _WordMemory(self._word_encoder()).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of one text."""
+        ids = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def encode_many(self, texts: Iterable[bytes]) -> list[bytes]:
+        """`encode` for each text. With word ends, the different words of a block of texts are merged all at once."""
+        if self._merger is None:
+            return list(map(self.encode, texts))
+        return [ids for block in in_blocks(texts, len) for ids in self._encode_by_word(block)]
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The texts of lists of valid ids, special tokens included."""
@@ -75,45 +78,44 @@ class Codec:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._library.id_to_token, range(self.n_ids)), pa.string())
 
-    def _word_encoder(self) -> Callable[[bytes], bytes]:
-        """Plain words go straight to the merges, if the tokenizer only lower-cases them and parts a closing mark."""
-        library, tokenize = self._library, self._library.model.tokenize
-        mark_ids = {mark: self._encode_anew(mark) for mark in (b"", b".", b",")}
-
-        def encode_word(word: bytes) -> bytes:
-            if not (plain := _PLAIN_WORD.fullmatch(word)):
-                return self._encode_anew(word)
-            ids = [token.id for token in tokenize(plain[1].lower().decode())]
-            return pack(f"<{len(ids)}I", *ids) + mark_ids[plain[2]]
-
-        def pieces(text: str) -> list[str]:
-            normalised = library.normalizer.normalize_str(text)
-            return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalised)]
-
-        letters, added = string.ascii_letters * 20, library.get_added_tokens_decoder().values()
-        is_simple = library.normalizer and all(pieces(letters + mark) == [letters.lower(), mark] for mark in ".,")
-        has_plain_special = any(_PLAIN_WORD.fullmatch(token.content.encode()) for token in added)
-        return encode_word if is_simple and not has_plain_special else self._encode_anew
-
-    def _encode_anew(self, text: bytes) -> bytes:
-        ids = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-        return pack(f"<{len(ids)}I", *ids)
-
-
-class _WordMemory(dict):
-    """The packed ids of short words. When full it drops the newer half, as frequent words came early."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    @cached_property
+    def _merger(self) -> WordMerger | None:
+        spec = json.loads(self._json)
+        spans_words = any(len(token["content"].split()) != 1 for token in spec["added_tokens"])
+        return WordMerger(spec, self._library) if WordMerger.supports(spec) and not spans_words else None
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            for _ in range(len(self) // 2):
-                self.popitem()
-        if len(word) <= _MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    @cached_property
+    def _encode_word(self) -> Callable[[bytes], bytes]:
+        remembering = lru_cache(_MAX_REMEMBERED_WORDS)(self.encode)
+        return lambda word: remembering(word) if len(word) <= _MAX_REMEMBERED_WORD_BYTES else self.encode(word)
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.dictionary_encode()
+        ids = self._merger.encode(words.dictionary)
+        others = words.dictionary.filter(ids.is_null()).view(pa.binary()).to_pylist()
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(map(self._encode_word, others), pa.binary()))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+
+def in_blocks(items: Iterable, n_bytes: Callable[..., int]) -> Iterator[list]:
+    """Runs of items that are worth encoding together. Each ends with the item that fills it."""
+    block, room = [], _BLOCK_BYTES
+    for item in items:
+        block.append(item)
+        if (room := room - n_bytes(item)) <= 0:
+            yield block
+            block, room = [], _BLOCK_BYTES
+    if block:
+        yield block
+
+
+def first_windows(chunks: Sequence[bytes]) -> Iterator[bytes]:
+    """What `join_encodings` is likely to ask for, so that it can be encoded beforehand with much else."""
+    text = b"".join(chunks)
+    for join in accumulate(map(len, chunks[:-1])):
+        start, end = _window(text, join, _FIRST_REACH)
+        yield from (text[start:end], text[start:join], text[join:end])
 
 
 def join_encodings(chunks: Sequence[bytes], chunk_ids: Sequence[bytes], encode: Callable[[bytes], bytes]) -> bytes:
@@ -125,11 +127,10 @@ def join_encodings(chunks: Sequence[bytes], chunk_ids: Sequence[bytes], encode:
     of neighbouring tokens then comes from an uncut encoding, which for BPE makes the whole right.
     """
     text, starts = b"".join(chunks), [0, *accumulate(map(len, chunks))]
-    ids, n_joined, reach = bytearray(chunk_ids[0]), 1, 8
+    ids, n_joined, reach = bytearray(chunk_ids[0]), 1, _FIRST_REACH
     while n_joined < len(chunks):
         join = starts[n_joined]
-        start = max(text.rfind(b" ", 0, max(join - reach, 0)), 0)
-        end = blank if (blank := text.find(b" ", join + reach)) >= 0 else len(text)
+        start, end = _window(text, join, reach)
         last = bisect_left(starts, end) - 1
 
         window, before, after = encode(text[start:end]), encode(text[start:join]), encode(text[starts[last] : end])
@@ -137,7 +138,13 @@ def join_encodings(chunks: Sequence[bytes], chunk_ids: Sequence[bytes], encode:
         ends_alike = end == len(text) or (after and chunk_ids[last].startswith(after) and window[-_ID:] == after[-_ID:])
         if starts_alike and ends_alike:
             ids[len(ids) - len(before) :] = window + chunk_ids[last][len(after) :]
-            n_joined, reach = last + 1, 8
+            n_joined, reach = last + 1, _FIRST_REACH
         else:
             reach *= 2
     return bytes(ids)
+
+
+def _window(text: bytes, join: int, reach: int) -> tuple[int, int]:
+    """From blank to blank, or to the text's ends, at least `reach` bytes on both sides of a join."""
+    end = text.find(b" ", join + reach)
+    return max(text.rfind(b" ", 0, max(join - reach, 0)), 0), end if end >= 0 else len(text)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +11,8 @@ from tokenizers import Tokenizer
 
 from shelfcheck.llm import bpe
 from shelfcheck.llm.chunking import split_chunks
-from shelfcheck.llm.codec import ID_TYPE, Codec, join_encodings
+from shelfcheck.llm.codec import Codec, join_encodings
+from shelfcheck.llm.merges import ID_TYPE
 from shelfcheck.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from tests.llm.corpus import counted, documents, final_plan, odd_rows, prose, tricky_texts
 
@@ -25,6 +27,12 @@ def library(path):
     return Tokenizer.from_file(path)
 
 
+def assert_encoded_together_as_alone(texts: list[str], path: str, library: Tokenizer) -> None:
+    together = Codec(Path(path).read_text(encoding="utf-8")).encode_many([text.encode() for text in texts])
+    for text, ids in zip(texts, together, strict=True):
+        assert np.frombuffer(ids, ID_TYPE).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(1, 3000).encode()
     chunks, shifted = split_chunks(passage, 128), split_chunks(b"Another opening. " + passage, 128)
@@ -49,8 +57,25 @@ def test_plain_words_encode_alike_in_any_case_and_with_a_full_memory(path, libra
     words = [*prose(3, 300).split(), "", "s", "<|endoftext|>"]
     forms = [spell(word) for word in words for spell in (str, str.title, str.upper)]
     text = " ".join(form + mark for form in forms for mark in ("", ".", ",", ".,", "'s"))
-    ids = Codec(Path(path).read_text(encoding="utf-8")).encode(text.encode())
-    assert np.frombuffer(ids, ID_TYPE).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert_encoded_together_as_alone([text], path, library)
+
+
+def test_every_short_character_encodes_alike_beside_any_other(path, library, monkeypatch):
+    monkeypatch.setattr("shelfcheck.llm.codec._BLOCK_BYTES", 20_000)
+    draw, characters = random.Random(0), list(map(chr, range(0x900)))
+    beside = [f"{c} {c}{c} a{c}A 1{c}2 !{c}? {c}'s" for c in characters]
+    mixed = ["".join(draw.choices(characters, k=draw.randint(1, 6))) for _ in range(8000)]
+    assert_encoded_together_as_alone([*beside, *mixed, *tricky_texts(300, 12)], path, library)
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" ", "\n"], ["a"], ["中文"], ["x" * 300]])
+def test_blocks_with_hardly_a_plain_word(path, library, texts):
+    assert_encoded_together_as_alone(texts, path, library)
+
+
+def test_tied_merges_go_from_the_left_at_any_length(path, library):
+    runs = [unit * count for unit in ("a", "o", "ha", "!", ".", "é", "ии") for count in range(1, 60)]
+    assert_encoded_together_as_alone(runs, path, library)
 
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, odd_docs, path, library, as_if_large):
@@ -76,6 +101,9 @@ def test_a_shared_passage_is_encoded_once_and_texts_are_shuffled_once(spark, mon
             n_bytes.add(len(text))
             return codec.encode(text)
 
+        def encode_many(self, texts):
+            return list(map(self.encode, texts))
+
     monkeypatch.setattr(bpe, "_broadcast_codec", lambda *_: Metered())
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [(number, f"{prose(number, 5)} {passage}") for number in range(40)])
