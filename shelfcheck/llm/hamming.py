@@ -7,6 +7,7 @@ own value, and the complete distances to their fingerprints are verified. No lin
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise
 from typing import NamedTuple
@@ -27,6 +28,9 @@ _SCREENED_COMPARISONS = 256
 # A task reduces its links to a forest whenever it has found so many.
 _MAX_HELD_LINKS = 1 << 20
 
+_MIN_BLOCK, _MAX_BLOCK = 512, 1 << 15
+_COMPARED_AT_ONCE = 1 << 18
+
 
 class Segment(NamedTuple):
     """Some bits of a fingerprint, and the masks that turn their value into each one within the ball."""
@@ -50,15 +54,27 @@ def segments_for(max_distance: int, n_segments: int) -> list[Segment]:
     return segments
 
 
+def block_size_for(n_fingerprints: int, segments: list[Segment]) -> int:
+    """Twice the mean load of a bucket, within bounds.
+
+    A block is copied to every block of the buckets that it probes. With this size, only buckets
+    that are crowded by near copies are cut, and the copies stay in proportion to the corpus.
+    """
+    mean_load = n_fingerprints >> min(part.width for part in segments)
+    return min(max(2 * mean_load, _MIN_BLOCK), _MAX_BLOCK)
+
+
 def hamming_components(
-    fingerprints: DataFrame, max_distance: int, n_segments: int = 3, block_size: int = 512
+    fingerprints: DataFrame, max_distance: int, n_segments: int = 3, block_size: int | None = None
 ) -> DataFrame:
     """Each of the different `fingerprint`s that is linked to another, with `root`, the lowest it leads to.
 
     A bucket with over `block_size` entries is cut into blocks, and each pair of blocks is compared
     on its own. Tasks pass on a spanning forest of their links, never all pairs of a group.
+    The size, by default `block_size_for` the fingerprints, only divides the work.
     """
     segments = segments_for(max_distance, n_segments)
+    block_size = block_size or block_size_for(fingerprints.count(), segments)
     values = (F.shiftright("fingerprint", part.shift).bitwiseAND((1 << part.width) - 1) for part in segments)
     entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
 
@@ -102,6 +118,16 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([values, values[roots]])[:, values != values[roots]]
 
 
+def near_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The linked values of two blocks, as two rows. They are compared in strips, so memory stays bounded."""
+    step = max(_COMPARED_AT_ONCE // len(right), 1)
+    for start in range(0, len(left), step):
+        strip = left[start : start + step]
+        is_near = np.bitwise_count((strip[:, None] ^ right).view(np.uint64)) <= max_distance
+        rows, columns = np.divmod(np.flatnonzero(is_near), len(right))
+        yield np.stack([strip[rows], right[columns]])
+
+
 def _verified_links(batches: Batches, max_distance: int) -> Batches:
     held, n_held = [], 0
 
@@ -110,12 +136,11 @@ def _verified_links(batches: Batches, max_distance: int) -> Batches:
 
     for batch in batches:
         for probing, stored in zip(batch["probing"], batch["stored"]):
-            left, right = probing.values.to_numpy(), stored.values.to_numpy()
-            rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-            held.append(np.stack([left[rows], right[columns]]))
-            n_held += len(rows) + 16
-            if n_held >= _MAX_HELD_LINKS:
-                yield forest()
-                held, n_held = [], 0
+            for links in near_pairs(probing.values.to_numpy(), stored.values.to_numpy(), max_distance):
+                held.append(links)
+                n_held += links.shape[1] + 16
+                if n_held >= _MAX_HELD_LINKS:
+                    yield forest()
+                    held, n_held = [], 0
     if held:
         yield forest()

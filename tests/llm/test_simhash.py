@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
-from shelfcheck.llm.hamming import hamming_components, segments_for
+from shelfcheck.llm.hamming import block_size_for, hamming_components, near_pairs, segments_for
 from shelfcheck.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import (
     assert_extras_kept,
@@ -60,6 +61,20 @@ def test_some_ball_holds_every_small_difference(max_distance, n_segments):
         assert any(difference >> shift & (1 << width) - 1 in flips for shift, width, flips in segments)
 
 
+@pytest.mark.parametrize("n_fingerprints", [0, 10**6, 10**9, 3 * 10**10])
+def test_an_ordinary_bucket_fits_one_block(n_fingerprints):
+    segments = segments_for(4, 3)
+    fullest = max(n_fingerprints / 2**part.width for part in segments)
+    assert 1.5 * fullest < block_size_for(n_fingerprints, segments) <= block_size_for(10**15, segments) == 2**15
+
+
+def test_strips_of_large_blocks_find_each_link_once():
+    left, right = np.arange(-450, 450), np.arange(-100, 900)
+    strips = list(near_pairs(left, right, 2))
+    near = [(a, b) for a in left.tolist() for b in right.tolist() if ((a ^ b) % 2**64).bit_count() <= 2]
+    assert len(strips) > 1 and list(zip(*np.hstack(strips).tolist())) == near
+
+
 def test_chains_and_crowded_buckets_give_the_brute_force_groups(spark, either_size):
     draw = random.Random(1)
 
