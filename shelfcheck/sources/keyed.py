@@ -52,6 +52,10 @@ class KeyedTable:
         """The parts that rows with these keys belong in."""
         return sorted(part for (part,) in rows.select(self._part()).distinct().collect())
 
+    def is_empty(self) -> bool:
+        """Whether no row is stored. Then nobody need scan new rows for the parts that they touch."""
+        return not self._index()["parts"]
+
     def ends_with(self, change: str | None) -> bool:
         """Whether the last named change had this name."""
         return change is not None and self._index()["change"] == change
@@ -76,7 +80,9 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None) -> None:
         """Add `rows` to their parts, and let `combine` fold the rows of each key. `rows` is read twice."""
-        if not self.ends_with(change) and (parts := self.parts_of(rows)):
+        if self.is_empty():
+            self.append(combine(rows.select(*self.schema.fieldNames())), change)
+        elif not self.ends_with(change) and (parts := self.parts_of(rows)):
             stored = self.read(parts)
             self.replace(combine(stored.union(rows.select(*stored.columns))), parts, change)
 
@@ -85,7 +91,9 @@ class KeyedTable:
 
         A row that fails the condition `keep` only withdraws its key. `rows` is read several times.
         """
-        if parts := self.parts_of(rows):
+        if self.is_empty():
+            self.append(rows.where(keep))
+        elif parts := self.parts_of(rows):
             stored = self.read(parts).alias("stored")
             unchanged = stored.join(rows.alias("changes"), same_key("stored", "changes", self.keys), "left_anti")
             self.replace(unchanged.union(rows.where(keep).select(*stored.columns)), parts)

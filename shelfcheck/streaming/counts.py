@@ -26,7 +26,8 @@ def store_counts(product_stream: DataFrame, folder: str) -> StreamJob:
 def unseen(rows: DataFrame, seen: KeyedTable) -> DataFrame:
     """The different keys of `rows`, which must hold no null, that are not in `seen`. Only their parts are read."""
     keys = rows.select(*seen.keys)
-    return checkpoint(keys.distinct().join(seen.read(seen.parts_of(keys)), seen.keys, "left_anti"))
+    stored = seen.read(() if seen.is_empty() else seen.parts_of(keys))
+    return checkpoint(keys.distinct().join(stored, seen.keys, "left_anti"))
 
 
 def search_coverage(search_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> StreamJob:

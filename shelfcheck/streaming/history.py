@@ -58,12 +58,16 @@ def listing_changes(product_stream: DataFrame, folder: str, n_buckets: int = DEF
         if not (buckets := tails.parts_of(arrivals)):
             return
         recent = tails.read(buckets)
-        late = arrivals.join(recent, listing).where("since < report_date")
+        newest = recent.groupBy(*listing).agg(F.max("report_date").alias("logged_until"))
+        spans = arrivals.join(newest, listing, "left")
+        late = spans.where("since < logged_until")
         older = statuses.read(statuses.parts_of(late)).join(late, listing, "left_semi")
         known = daily_status(recent.unionByName(older).unionByName(batch))
-        days = checkpoint(_with_neighbours(known).join(arrivals, listing, "left"))
+        # A day without a change matters only where it may withdraw one that was logged before.
+        alters_log = F.expr("report_date >= since AND (from_status != to_status OR report_date <= logged_until)")
+        days = checkpoint(_with_neighbours(known).join(spans, listing, "left").where(alters_log | F.col("is_in_tail")))
 
-        log.upsert(days.where("report_date >= since"), keep="from_status != to_status")
+        log.upsert(days.where(alters_log), keep="from_status != to_status")
         # The tails go last: once they have moved on, a replay of this batch needs its statuses.
         statuses.append(batch, name)
         tails.replace(days.where("is_in_tail"), buckets)

@@ -118,6 +118,12 @@ def test_late_rows_move_and_withdraw_logged_changes(spark, tmp_path):
     assert log_after() == []
 
 
+def test_a_correction_of_the_newest_day_withdraws_its_change(spark, tmp_path):
+    feed = Feeder(spark, tmp_path, streaming.listing_changes, PRODUCT_HISTORY)
+    assert rows_of(feed([product(day(0)), product(day(1), availability="void")]), "report_date") == [(day(1),)]
+    assert feed([product(day(1), loaded_at=at(day(5))), product(day(2))]).isEmpty()
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_the_change_log_does_not_depend_on_the_order_of_rows(spark, tmp_path, request, large):
     if large:
