@@ -4,15 +4,23 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the inpu
 last return the columns that they were given, extra ones included. A stage's result is stored as
 Parquet in the shared folder before the next one reads it, so a lost executor costs only its tasks.
 An empty table passes through every stage.
+
+As a job: `spark-submit corpus_pipeline.py TABLES WORK`, which prints the folder of the token ids.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.llm import bpe, line_dedup, mixing, quality, queries, simhash
 from shelfcheck.llm.columns import word_count
+from shelfcheck.session import build_session
+from shelfcheck.sources.folders import Folder
 from shelfcheck.workspace import scratch_folder
 
 
@@ -68,10 +76,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`."""
-    folder = scratch_folder(spark, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
+    return spark.read.parquet(store_stages(spark, sf_dir, scratch_folder(spark, "corpus")))
+
+
+def store_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> str:
+    """Run the stages that have no finished result below `work_dir` yet, and give the path of the last one's.
+
+    So a job that was stopped goes on with the stage that it was in. Every attempt writes to a new
+    folder, named after the path that it read, and a result is reused only for that same path.
+    Nothing is overwritten or removed. Take a new `work_dir` when the tables or the settings change.
+    """
+    work, path = Folder(spark, work_dir), f"{sf_dir.rstrip('/')}/documents.parquet"
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+        stem = f"{name}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        if finished := work.glob(f"{stem}-*/_SUCCESS"):
+            attempt = min(finished).removesuffix("/_SUCCESS")
+        else:
+            attempt = f"{stem}-{uuid.uuid4().hex}"
+            stage(spark, spark.read.parquet(path), sf_dir).write.parquet(f"{work.path}/{attempt}")
+        path = f"{work.path}/{attempt}"
+    return path
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("work", help="a shared folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args(argv)
+    print(store_stages(build_session(), arguments.tables, arguments.work))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import counted, documents, odd_rows, prose
@@ -38,6 +39,32 @@ def test_spam_footers_and_copies_do_not_reach_the_tokens(spark, tables):
     assert len(endings) == len(copies)
 
 
+def test_a_stopped_job_goes_on_with_the_stage_that_it_was_in(spark, tables, tmp_path, monkeypatch):
+    started = []
+
+    def run_filters(folder: str, *conditions: str) -> list[int]:
+        def stage_for(condition: str):
+            def stage(_spark, docs, _folder):
+                started.append(condition)
+                return docs.where(condition)
+
+            return stage
+
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), map(stage_for, conditions))))
+        result = spark.read.parquet(corpus_pipeline.store_stages(spark, folder, f"{tmp_path}/work"))
+        return sorted(row.doc_id for row in result.select("doc_id").collect())
+
+    late, even = "doc_id >= 2000", "doc_id % 2 = 0"
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        run_filters(tables, late, "assert_true(doc_id < 2002, 'stopped by the test') IS NULL")
+    assert run_filters(tables, late, even) == [2000, 2002] and started == [even]
+    assert run_filters(tables, late, even) == [2000, 2002] and started == []
+
+    documents(spark, []).write.parquet(f"{tmp_path}/other/documents.parquet")
+    assert run_filters(f"{tmp_path}/other", late, even) == [] and started == [late, even]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_none(spark, tables, odd_docs, no_docs, name, stage):
     docs = odd_docs.selectExpr("*", "0L AS n_chars", "0 AS score", "0 AS size")
