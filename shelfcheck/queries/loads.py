@@ -16,6 +16,7 @@ from shelfcheck.queries import sql
 from shelfcheck.queries.inputs import RUN_DATE, morning_of, product_history
 from shelfcheck.schemas import METADATA_TABLES, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
+from shelfcheck.sources.keyed import buckets_for
 from shelfcheck.workspace import scratch_folder
 
 
@@ -122,8 +123,11 @@ DAILY_METRICS_INCREMENTAL_SQL = f"""
 
 def listing_latest_upsert(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build the table of each listing's latest state from two deliveries."""
-    listings = LatestListings(spark, scratch_folder(spark, "listings"))
-    for rows in _deliveries(product_history(spark, folder), _backlog_end(run_date)):
+    history = product_history(spark, folder)
+    # With one row per listing, the table is about as large as one day of the history.
+    buckets = buckets_for(history.where(DateRange.of(run_date).covers()))
+    listings = LatestListings(spark, scratch_folder(spark, "listings"), buckets.overall)
+    for rows in _deliveries(history, _backlog_end(run_date)):
         listings.apply(rows)
     return listings.read()
 

@@ -3,20 +3,47 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcheck.functions.keys import same_key
-from shelfcheck.operators.frames import no_rows
+from shelfcheck.operators.frames import no_rows, stacked
 from shelfcheck.sources.folders import Folder
 
-#: Enough for a few gigabytes. Choose a number that leaves a part with about a hundred megabytes.
+#: Enough for a few gigabytes. `buckets_for` finds the number that suits a history.
 DEFAULT_BUCKETS = 8
 
+#: So many snapshot rows make about a hundred megabytes of Parquet.
+ROWS_PER_PART = 8_000_000
+
+
+class Buckets(NamedTuple):
+    """The number of buckets for a table whose parts span all days, and for one that is divided by day too."""
+
+    overall: int
+    per_day: int
+
+
+def buckets_for(*histories: DataFrame, rows_per_part: int = ROWS_PER_PART) -> Buckets:
+    """The fewest buckets that keep the histories' parts within `rows_per_part` and give every core a part.
+
+    Larger parts make a small change dear, and smaller ones make every change write many tiny files.
+    Only `report_date` is read.
+    """
+    days = stacked(rows.select("report_date") for rows in histories).groupBy("report_date").count()
+    [(n_days, n_rows, fullest_day)] = days.selectExpr("count(*)", "sum(count)", "max(count)").fillna(0).collect()
+    n_cores = days.sparkSession.sparkContext.defaultParallelism
+    return Buckets(
+        overall=math.ceil(max(n_rows / rows_per_part, n_cores)),
+        per_day=math.ceil(max(fullest_day / rows_per_part, n_cores / max(n_days, 1))),
+    )
+
 
 class KeyedTable:
     """Parquet files divided into parts: by a hash of the `keys`, and also by day if `report_date` is one of them.

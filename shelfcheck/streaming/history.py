@@ -39,19 +39,22 @@ def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
     return StreamJob(product_stream, "append", append_new_rows, table.read, folder)
 
 
-def listing_changes(product_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def listing_changes(
+    product_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS, n_log_buckets: int | None = None
+) -> StreamJob:
     """Keep the log of each listing's `status_changes`, correcting it when late rows arrive.
 
     Rows for a listing's newest day or a later one need only its tail: that day's status and the
     last one known before it. All statuses are kept too, but they are read only for the buckets of
     listings with rows for an earlier day. The log is rewritten from a listing's earliest new day on.
+    It is also divided by day, so it can do with fewer buckets than the others: `n_log_buckets`.
     """
     spark, listing = product_stream.sparkSession, list(LISTING_SORT_KEY)
     rows = listing_rows(product_stream).select(*LISTING, "report_date", "availability", "loaded_at")
     statuses = KeyedTable(spark, f"{folder}/statuses", rows.schema, LISTING, n_buckets)
     tails = KeyedTable(spark, f"{folder}/tails", rows.schema, LISTING, n_buckets)
-    log_keys = (*LISTING, "report_date")
-    log = KeyedTable(spark, f"{folder}/listing_changes", status_changes(rows).schema, log_keys, n_buckets)
+    log_schema, log_keys = status_changes(rows).schema, (*LISTING, "report_date")
+    log = KeyedTable(spark, f"{folder}/listing_changes", log_schema, log_keys, n_log_buckets or n_buckets)
 
     def update_log(batch: DataFrame, name: str) -> None:
         arrivals = checkpoint(batch.groupBy(*listing).agg(F.min("report_date").alias("since")))

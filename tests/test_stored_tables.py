@@ -18,7 +18,7 @@ from shelfcheck.queries.loads import LISTING_LATEST_UPSERT_SQL
 from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources import ParquetSource
 from shelfcheck.sources.folders import Folder
-from shelfcheck.sources.keyed import KeyedTable
+from shelfcheck.sources.keyed import KeyedTable, buckets_for
 from shelfcheck.sources.tables import DeliveryTable, PartitionedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import TODAY, YESTERDAY, at, day, hit, hits_of, product, products_of, write_tables
@@ -103,6 +103,15 @@ def test_a_small_delivery_rewrites_one_bucket_of_those_the_table_was_made_with(s
     assert rows_of(listings.read(), "last_seen") == [(TODAY,)] * 199 + [(day(1),)]
 
 
+def test_buckets_grow_with_the_rows_and_leave_no_core_idle(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    quiet_days = products_of(spark, [product(day(-offset)) for offset in range(1, 21)])
+    busy_day = products_of(spark, [product()] * 81)
+    assert buckets_for(quiet_days, busy_day, rows_per_part=2) == (51, 41)
+    assert buckets_for(quiet_days, busy_day) == (n_cores, 1)
+    assert buckets_for(busy_day) == buckets_for(products_of(spark, [])) == (n_cores, n_cores)
+
+
 def test_a_replayed_append_counts_once_even_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], n_buckets=1)
     for name in ("first", "second"):
