@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfcheck.operators.frames import no_rows
 from shelfcheck.sources.folders import Folder
+from shelfcheck.sources.writers import unsorted_writes
 
 Partition = date | int
 
@@ -71,9 +72,10 @@ class _StoredTable:
         if not self.bulk:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.selectExpr(*self.schema.fieldNames(), *sub_partitions).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder.path, mode="overwrite", partitionBy=[self.partition_by, *sub_partitions]
-        )
+        with unsorted_writes(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(
+                self.folder.path, mode="overwrite", partitionBy=[self.partition_by, *sub_partitions]
+            )
 
 
 class PartitionedTable(_StoredTable):
