@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfcheck.queries import by_name
+from shelfcheck.schemas import PRODUCT_HISTORY
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
+from tests.compare import assert_same_rows
+from tests.made_up import day, product, products_of, write_tables
 
 QUERIES = by_name()
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -46,3 +49,10 @@ def test_a_session_keeps_its_own_limit_on_open_files(spark, settings):
     with unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES) == "3"
     assert spark.conf.get(OPEN_FILES) == "3"
+
+
+def test_a_load_writes_straight_to_open_files_and_loses_no_day_beyond_them(spark, tmp_path, open_file_limits):
+    rows = [product(day(-offset), trusted_rpc=code) for code in "pq" for offset in range(MAX_OPEN_FILES + 5)]
+    stored = QUERIES["product_history_load"](spark, write_tables(tmp_path, {PRODUCT_HISTORY.name: rows}))
+    assert open_file_limits == [MAX_OPEN_FILES] * 2
+    assert_same_rows(stored, products_of(spark, rows))
