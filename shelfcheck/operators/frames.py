@@ -1,13 +1,21 @@
-"""Branching a plan, bringing the branches together again, and naming columns safely."""
+"""Branching a plan, bringing the branches together again, sizing its tasks, and naming columns safely."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: So many snapshot rows take about a hundred megabytes in a sort or a hash table.
+ROWS_PER_TASK = 500_000
+
+# Rows are counted by so many cells of keys, as a count for each key could be as long as the table.
+_KEY_CELLS = 4096
+
 
 def shared(aggregate: DataFrame) -> DataFrame:
     """The same rows, scanned and shuffled once however many branches of a plan read them.
@@ -20,6 +28,37 @@ def shared(aggregate: DataFrame) -> DataFrame:
     return aggregate.selectExpr("inline(array(struct(*)))")
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The same rows in ranges of `keys`, with about `ROWS_PER_TASK` in a task however many there are.
+
+    Aggregations and windows by these keys, or by more, then need no shuffle. Use it where keys hardly
+    repeat within a file: there Spark's partial aggregation would hold a whole input split to no gain.
+    Unlike a hash, ranges keep similar rows together, so the shuffle and later files compress well.
+
+    `rows` is counted now, unless `n_rows` is given, and Spark reads it once more to find the ranges.
+    """
+    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK)
+    return rows.repartitionByRange(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def folded_in_key_ranges(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Aggregate rows `in_key_ranges`. `fold` groups by `keys` or more, and can be applied to its own result.
+
+    Keys so often repeated that they would overfill a task are folded once before, where they are read.
+    """
+    sizes = dict(rows.groupBy(key_cell(keys)).count().collect())
+    n_rows = sum(sizes.values())
+    if crowded := [cell for cell, size in sizes.items() if size > ROWS_PER_TASK + 2 * n_rows / _KEY_CELLS]:
+        is_crowded = key_cell(keys).isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(fold(rows.where(is_crowded)))
+    return fold(in_key_ranges(rows, keys, n_rows))
+
+
+def key_cell(keys: Sequence[str]) -> Column:
+    """One of a fixed number of cells, by a hash of the keys. A much repeated key makes its cell stand out."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_CELLS))
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -6,17 +6,23 @@ availability of the row loaded last; ties take the smallest value, nulls last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IS_UNKNOWN, UNKNOWN
 from shelfcheck.functions.keys import last_loaded_first, none_null
+from shelfcheck.operators.frames import folded_in_key_ranges
 from shelfcheck.operators.ordered import consecutive_runs
 from shelfcheck.schemas import FEED, LISTING, STORE
 
 # Spark settles most comparisons of a sort on a prefix of its first key, so the code goes first.
 LISTING_SORT_KEY = ("trusted_rpc", *FEED)
 
+# An order that keeps a feed's listings, which share most of their text, next to each other.
+LISTING_RANGE_KEY = ("customers_id", *STORE, "trusted_rpc")
+
 _STATE_VALUES = ("availability", "number_of_customer_reviews", "normalised_ratings")
 
 
@@ -25,24 +31,37 @@ def listing_rows(product_history: DataFrame) -> DataFrame:
     return product_history.where(none_null(LISTING))
 
 
+def listing_extremes(rows: DataFrame, *by: str, **extremes: Callable[[str], Column]) -> DataFrame:
+    """Per listing and `by`, the `F.min` or `F.max` of each column named by a keyword.
+
+    The result lies in tasks of a bounded size, and windows over `listing_days` need no further shuffle.
+    """
+    values = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    needed = listing_rows(rows).select(*LISTING, *by, *extremes)
+    return folded_in_key_ranges(needed, LISTING_RANGE_KEY, lambda some: some.groupBy(*LISTING, *by).agg(*values))
+
+
 def listing_days() -> WindowSpec:
     """A listing's days in order. Aggregate its repeated rows before using this window."""
     return Window.partitionBy(*LISTING_SORT_KEY).orderBy("report_date")
 
 
-def daily_status(product_history: DataFrame) -> DataFrame:
+def daily_status(product_history: DataFrame, **extremes: Callable[[str], Column]) -> DataFrame:
     """One row per listing and `report_date`, with that day's status in `availability` and its `loaded_at`.
 
     A hash aggregation first absorbs any number of repeats, leaving each availability claimed for a
     day with the last time it was loaded. Windows over `listing_days` need no further sort.
+
+    A keyword names a further column, and `F.min` or `F.max` to take over all of the listing's rows.
     """
-    claims = listing_rows(product_history).groupBy(*LISTING, "report_date", "availability")
+    claims = listing_extremes(product_history, "report_date", "availability", loaded_at=F.max, **extremes)
     winner_first = listing_days().orderBy("report_date", F.desc("loaded_at"), F.asc_nulls_last("availability"))
+    whole_listing = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        claims.agg(F.max("loaded_at").alias("loaded_at"))
+        claims.withColumns({name: extreme(name).over(whole_listing) for name, extreme in extremes.items()})
         .withColumn("day_above", F.lag("report_date").over(winner_first))
         .where("day_above IS DISTINCT FROM report_date")
-        .select(*LISTING, "report_date", "availability", "loaded_at")
+        .select(*LISTING, "report_date", "availability", "loaded_at", *extremes)
     )
 
 

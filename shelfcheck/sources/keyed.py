@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from shelfcheck.functions.keys import same_key
 from shelfcheck.operators.frames import no_rows, stacked
 from shelfcheck.sources.folders import Folder
+from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
 
 #: Enough for a few gigabytes. `buckets_for` finds the number that suits a history.
 DEFAULT_BUCKETS = 8
@@ -90,13 +91,21 @@ class KeyedTable:
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         self.replace(rows, (), change)
 
-    def replace(self, rows: DataFrame, parts: Iterable[str], change: str | None = None) -> None:
-        """Empty some parts and add `rows`, in one step."""
+    def append_bulk(self, rows: DataFrame, change: str | None = None) -> None:
+        """Append rows that are seldom read, with no shuffle if a task can have a file open for every part."""
+        has_many_parts = "report_date" in self.keys or self._index()["n_buckets"] >= MAX_OPEN_FILES
+        self.replace(rows, (), change, regroup=has_many_parts)
+
+    def replace(self, rows: DataFrame, parts: Iterable[str], change: str | None = None, regroup: bool = True) -> None:
+        """Empty some parts and add `rows`, in one step. Without `regroup`, every task writes files of its own."""
         if self.ends_with(change):
             return
         index, version, emptied = self._index(), uuid.uuid4().hex, set(parts)
-        divided = rows.select(*self.schema.fieldNames(), self._part().alias("part")).hint("rebalance", "part")
-        divided.write.parquet(f"{self.folder.path}/{version}", partitionBy="part")
+        divided = rows.select(*self.schema.fieldNames(), self._part().alias("part"))
+        if regroup:
+            divided = divided.hint("rebalance", "part")
+        with unsorted_writes(divided.sparkSession):
+            divided.write.parquet(f"{self.folder.path}/{version}", partitionBy="part")
 
         current = {part: versions for part, versions in index["parts"].items() if part not in emptied}
         for folder in self.folder.glob(f"{version}/part=*"):

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.listings import LISTING_SORT_KEY, daily_status, listing_days, listing_rows, status_changes
+from shelfcheck.operators.frames import no_rows, stacked
+from shelfcheck.operators.joins import with_keys_in
+from shelfcheck.operators.listings import daily_status, listing_days, listing_extremes, listing_rows, status_changes
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
 from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.sources.parquet import table_path
@@ -49,35 +51,46 @@ def listing_changes(
     listings with rows for an earlier day. The log is rewritten from a listing's earliest new day on.
     It is also divided by day, so it can do with fewer buckets than the others: `n_log_buckets`.
     """
-    spark, listing = product_stream.sparkSession, list(LISTING_SORT_KEY)
+    spark = product_stream.sparkSession
     rows = listing_rows(product_stream).select(*LISTING, "report_date", "availability", "loaded_at")
     statuses = KeyedTable(spark, f"{folder}/statuses", rows.schema, LISTING, n_buckets)
     tails = KeyedTable(spark, f"{folder}/tails", rows.schema, LISTING, n_buckets)
-    log_schema, log_keys = status_changes(rows).schema, (*LISTING, "report_date")
+    log_schema, log_keys = status_changes(no_rows(spark, rows.schema)).schema, (*LISTING, "report_date")
     log = KeyedTable(spark, f"{folder}/listing_changes", log_schema, log_keys, n_log_buckets or n_buckets)
 
     def update_log(batch: DataFrame, name: str) -> None:
-        arrivals = checkpoint(batch.groupBy(*listing).agg(F.min("report_date").alias("since")))
-        if not (buckets := tails.parts_of(arrivals)):
+        if not (buckets := tails.parts_of(batch)):
             return
-        recent = tails.read(buckets)
-        newest = recent.groupBy(*listing).agg(F.max("report_date").alias("logged_until"))
-        spans = arrivals.join(newest, listing, "left")
-        late = spans.where("since < logged_until")
-        older = statuses.read(statuses.parts_of(late)).join(late, listing, "left_semi")
-        known = daily_status(recent.unionByName(older).unionByName(batch))
+        day = F.col("report_date")
+        needed = stacked([tails.read(buckets).withColumn("logged_until", day), batch.withColumn("since", day)])
+        if not tails.is_empty():
+            needed = stacked([needed, _statuses_of_late_listings(statuses, needed)])
+        known = daily_status(needed, since=F.min, logged_until=F.max)
         # A day without a change matters only where it may withdraw one that was logged before.
         alters_log = F.expr("report_date >= since AND (from_status != to_status OR report_date <= logged_until)")
-        days = checkpoint(_with_neighbours(known).join(spans, listing, "left").where(alters_log | F.col("is_in_tail")))
+        days = checkpoint(_with_neighbours(known).where(alters_log | F.col("is_in_tail")))
 
         log.upsert(days.where(alters_log), keep="from_status != to_status")
         # The tails go last: once they have moved on, a replay of this batch needs its statuses.
-        statuses.append(batch, name)
+        statuses.append_bulk(batch, name)
         tails.replace(days.where("is_in_tail"), buckets)
 
     return StreamJob(rows, "append", update_log, log.read, folder)
 
 
+def _statuses_of_late_listings(statuses: KeyedTable, days: DataFrame) -> DataFrame:
+    """The stored statuses of the listings that have a new day, `since`, before a day `logged_until`.
+
+    They are picked by hash, so that even millions of listings can be broadcast and the statuses need
+    no shuffle. A listing that only shares a hash does no harm: its own statuses lead to its own tail.
+    """
+    late = checkpoint(listing_extremes(days, since=F.min, logged_until=F.max).where("since < logged_until"))
+    if not (parts := statuses.parts_of(late)):
+        return statuses.read(())
+    key = F.xxhash64(*LISTING).alias("key")
+    return checkpoint(with_keys_in(statuses.read(parts).select("*", key), late.select(key), ["key"]).drop("key"))
+
+
 def _with_neighbours(statuses: DataFrame) -> DataFrame:
     """Add each day's step from the last non-null status before it, and whether the day `is_in_tail`."""
     known = F.when(F.isnotnull("availability"), F.struct("report_date", "availability"))

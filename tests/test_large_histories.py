@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfcheck import streaming
+from shelfcheck.operators.listings import status_changes
 from shelfcheck.queries import by_name
 from shelfcheck.schemas import PRODUCT_HISTORY
+from shelfcheck.sources.parquet import read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
 from tests.compare import assert_same_rows
-from tests.made_up import day, product, products_of, write_tables
+from tests.made_up import day, product, products_of, write_file, write_tables
 
 QUERIES = by_name()
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -29,6 +34,39 @@ def open_file_limits(spark, monkeypatch):
     return limits
 
 
+@pytest.fixture
+def plan_of(capsys, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch, plan_of):
+    """The plans of all that is written or checkpointed."""
+    plans, frame = [], type(spark.range(0))
+
+    def noted(store):
+        return lambda rows: plans.append(plan_of(rows)) or store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noted(frame.write.fget)))
+    return plans
+
+
+def streamed(spark, folder, make_job, *batches):
+    for number, rows in enumerate(batches):
+        write_file(folder / "landing" / f"{number}.parquet", PRODUCT_HISTORY, rows)
+        job = make_job(read_stream(spark, PRODUCT_HISTORY, str(folder / "landing")), str(folder / "job"))
+        job.catch_up()
+    return job.read()
+
+
 def test_quarantine_writes_both_tables_without_sorting(spark, awkward_folder, open_file_limits):
     QUERIES["history_quarantine"](spark, awkward_folder)
     assert open_file_limits == [MAX_OPEN_FILES] * 2
@@ -56,3 +94,19 @@ def test_a_load_writes_straight_to_open_files_and_loses_no_day_beyond_them(spark
     stored = QUERIES["product_history_load"](spark, write_tables(tmp_path, {PRODUCT_HISTORY.name: rows}))
     assert open_file_limits == [MAX_OPEN_FILES] * 2
     assert_same_rows(stored, products_of(spark, rows))
+
+
+def test_the_change_log_shuffles_a_backlog_once(spark, tmp_path, stored_plans):
+    streamed(spark, tmp_path, streaming.listing_changes, [product(day(0)), product(day(1), availability="void")])
+    days, log, statuses, tails = (len(re.findall(r"\bExchange", plan)) for plan in stored_plans)
+    assert (days, log, statuses, tails) == (1, 1, 0, 1)
+
+
+def test_a_late_row_does_not_shuffle_the_stored_statuses(spark, tmp_path, stored_plans, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    backlog = [product(day(offset), trusted_rpc=code) for offset in (0, 2, 3, 4) for code in "pq"]
+    late = [product(day(1), availability="void")]
+    log = streamed(spark, tmp_path, streaming.listing_changes, backlog, late)
+    [lookup] = [plan for plan in stored_plans if "/statuses/" in plan]
+    assert not re.search(r"\bExchange", lookup)
+    assert_same_rows(log, status_changes(products_of(spark, backlog + late)))
