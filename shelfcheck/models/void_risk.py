@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.codes import IN_STOCK, OUT_OF_STOCK, UNKNOWN, VOID
 from shelfcheck.functions.comparison import double
-from shelfcheck.operators.listings import listing_days, listing_rows
+from shelfcheck.operators.listings import listing_days, listing_extremes
 from shelfcheck.schemas import LISTING
 
 # A listing's state on a day is the first of these that one of its rows has, or else "any other".
@@ -40,7 +40,7 @@ def void_examples(product_history: DataFrame) -> DataFrame:
         *(F.when(F.col("availability").eqNullSafe(name), number) for number, name in enumerate(_STATES)),
         F.lit(len(_STATES)),
     )
-    days = listing_rows(product_history).groupBy(*LISTING, "report_date").agg(F.min(state).alias("state"))
+    days = listing_extremes(product_history.withColumn("state", state), "report_date", state=F.min)
     neighbours = {
         name: F.when(
             F.lead("report_date", offset).over(listing_days()) == F.date_add("report_date", offset),

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfcheck import streaming
+from shelfcheck.models.void_risk import void_examples
 from shelfcheck.operators.listings import status_changes
 from shelfcheck.queries import by_name
+from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
 from shelfcheck.sources.parquet import read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
@@ -59,6 +61,24 @@ def stored_plans(spark, monkeypatch, plan_of):
     return plans
 
 
+@pytest.fixture
+def rows_for_ten_tasks(monkeypatch):
+    monkeypatch.setattr("shelfcheck.operators.frames.ROWS_PER_TASK", 20, raising=False)
+    return [product(day(-offset), trusted_rpc=f"{n}") for offset in range(4) for n in range(50)]
+
+
+@pytest.fixture
+def folder_for_ten_tasks(tmp_path, rows_for_ten_tasks):
+    return write_tables(tmp_path / "tables", {PRODUCT_HISTORY.name: rows_for_ten_tasks})
+
+
+def assert_rows_are_first_held_in_ten_tasks(plan):
+    """Nothing sorts or aggregates a whole input split, and the first shuffle is sized by its rows."""
+    first_stage = plan.rpartition("Exchange ")[2]
+    assert not re.search(r"Aggregate|Sort \[", first_stage)
+    assert re.match(r"rangepartitioning\(.*, 10\), REPARTITION_BY_NUM", first_stage)
+
+
 def streamed(spark, folder, make_job, *batches):
     for number, rows in enumerate(batches):
         write_file(folder / "landing" / f"{number}.parquet", PRODUCT_HISTORY, rows)
@@ -110,3 +130,9 @@ def test_a_late_row_does_not_shuffle_the_stored_statuses(spark, tmp_path, stored
     [lookup] = [plan for plan in stored_plans if "/statuses/" in plan]
     assert not re.search(r"\bExchange", lookup)
     assert_same_rows(log, status_changes(products_of(spark, backlog + late)))
+
+
+def test_void_examples_are_built_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
+    plan = plan_of(void_examples(product_history(spark, folder_for_ten_tasks)))
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    assert plan.count("Exchange") == 1
