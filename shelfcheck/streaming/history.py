@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.frames import no_rows, stacked
+from shelfcheck.operators.frames import folded_in_key_ranges, no_rows, stacked
 from shelfcheck.operators.joins import with_keys_in
-from shelfcheck.operators.listings import daily_status, listing_days, listing_extremes, listing_rows, status_changes
+from shelfcheck.operators.listings import (
+    LISTING_RANGE_KEY,
+    daily_status,
+    listing_days,
+    listing_extremes,
+    listing_rows,
+    status_changes,
+)
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
 from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.sources.parquet import table_path
@@ -19,6 +26,9 @@ from shelfcheck.sources.tables import DeliveryTable
 from shelfcheck.streaming.job import StreamJob
 from shelfcheck.workspace import checkpoint
 
+# Every column counts, so that different rows can be parted even if their listing columns are all null.
+_WHOLE_ROW_KEY = tuple(dict.fromkeys(("report_date", *LISTING_RANGE_KEY, *PRODUCT_HISTORY.columns)))
+
 
 def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
     """Append arriving snapshots to the table by day, without exact copies of rows seen before."""
@@ -35,12 +45,16 @@ def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
         same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
         stored = table.read_others(name, days).where(same_time)
         both = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        different = both.groupBy(*PRODUCT_HISTORY.columns).agg(F.bool_and("is_new").alias("is_new"))
+        different = folded_in_key_ranges(both, _WHOLE_ROW_KEY, _without_copies)
         table.write(different.where("is_new"), name)
 
     return StreamJob(product_stream, "append", append_new_rows, table.read, folder)
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PRODUCT_HISTORY.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def listing_changes(
     product_stream: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS, n_log_buckets: int | None = None
 ) -> StreamJob:

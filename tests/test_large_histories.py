@@ -136,3 +136,12 @@ def test_void_examples_are_built_in_tasks_of_bounded_size(spark, folder_for_ten_
     plan = plan_of(void_examples(product_history(spark, folder_for_ten_tasks)))
     assert_rows_are_first_held_in_ten_tasks(plan)
     assert plan.count("Exchange") == 1
+
+
+def test_ingest_finds_copies_in_one_shuffle_of_bounded_tasks(spark, tmp_path, rows_for_ten_tasks, stored_plans):
+    different = rows_for_ten_tasks[::2]
+    stored = streamed(spark, tmp_path, streaming.history_ingest, different * 2)
+    [plan] = stored_plans
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    assert plan.count("Exchange") == 1
+    assert_same_rows(stored, products_of(spark, different))
