@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcheck import streaming
 from shelfcheck.models.void_risk import void_examples
-from shelfcheck.operators.listings import status_changes
+from shelfcheck.operators.listings import availability_transitions, status_changes
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
 from shelfcheck.sources.parquet import read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
-from tests.compare import assert_same_rows
-from tests.made_up import day, product, products_of, write_file, write_tables
+from tests.compare import assert_same_rows, rows_of
+from tests.made_up import at, day, product, products_of, write_file, write_tables
 
 QUERIES = by_name()
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -145,3 +145,16 @@ def test_ingest_finds_copies_in_one_shuffle_of_bounded_tasks(spark, tmp_path, ro
     assert_rows_are_first_held_in_ten_tasks(plan)
     assert plan.count("Exchange") == 1
     assert_same_rows(stored, products_of(spark, different))
+
+
+def test_transitions_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
+    plan = plan_of(QUERIES["availability_transitions"](spark, folder_for_ten_tasks))
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    assert plan.count("Exchange") == 3
+
+
+def test_a_much_repeated_listing_is_folded_before_it_meets_in_one_task(spark, rows_for_ten_tasks, plan_of):
+    reloads = [product(trusted_rpc="7", availability="void", loaded_at=at(day(1), n)) for n in range(300)]
+    transitions = availability_transitions(products_of(spark, rows_for_ten_tasks + reloads))
+    assert "partial_max(loaded_at" in plan_of(transitions).partition("rangepartitioning")[2]
+    assert rows_of(transitions, "to_status", "n_moves") == [("in stock", 149), ("void", 1)]
