@@ -158,3 +158,9 @@ def test_a_much_repeated_listing_is_folded_before_it_meets_in_one_task(spark, ro
     transitions = availability_transitions(products_of(spark, rows_for_ten_tasks + reloads))
     assert "partial_max(loaded_at" in plan_of(transitions).partition("rangepartitioning")[2]
     assert rows_of(transitions, "to_status", "n_moves") == [("in stock", 149), ("void", 1)]
+
+
+def test_last_known_statuses_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
+    plan = plan_of(QUERIES["unknown_last_known_status"](spark, folder_for_ten_tasks))
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    assert plan.count("Exchange") == 1
