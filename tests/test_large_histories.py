@@ -164,3 +164,9 @@ def test_last_known_statuses_are_found_in_tasks_of_bounded_size(spark, folder_fo
     plan = plan_of(QUERIES["unknown_last_known_status"](spark, folder_for_ten_tasks))
     assert_rows_are_first_held_in_ten_tasks(plan)
     assert plan.count("Exchange") == 1
+
+
+def test_spells_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
+    plan = plan_of(QUERIES["availability_spells"](spark, folder_for_ten_tasks))
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    assert plan.count("Exchange") == 1
