@@ -170,3 +170,8 @@ def test_spells_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks,
     plan = plan_of(QUERIES["availability_spells"](spark, folder_for_ten_tasks))
     assert_rows_are_first_held_in_ten_tasks(plan)
     assert plan.count("Exchange") == 1
+
+
+def test_search_deliveries_are_written_without_sorting(spark, awkward_folder, open_file_limits):
+    QUERIES["search_history_load"](spark, awkward_folder)
+    assert open_file_limits == [MAX_OPEN_FILES] * 2
