@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.keys import none_null
+from shelfcheck.operators.frames import in_key_ranges, key_cell
 from shelfcheck.operators.joins import Lookup, hot_keys
-from shelfcheck.operators.listings import LISTING_SORT_KEY, listing_rows
+from shelfcheck.operators.listings import LISTING_RANGE_KEY, LISTING_SORT_KEY, listing_rows
 from shelfcheck.schemas import FEED, LISTING, PRODUCT_HISTORY, STORE
 from shelfcheck.workspace import checkpoint
 
@@ -29,12 +30,14 @@ def compact(product_history: DataFrame) -> Compaction:
     """Keep one whole row per listing and day: the last loaded, then that with the smallest values.
 
     Rows that identify no listing are all kept. One shuffle by listing and day marks the rows of both
-    results. A key that is measured as hot stays spread, and only the best row of each of its shares
-    goes on to a second, tiny comparison.
+    results. A key in a cell that is measured as hot stays spread, and only the best row of each of its
+    shares goes on to a second, tiny comparison.
     """
-    columns, keys = PRODUCT_HISTORY.columns, (*LISTING_SORT_KEY, "report_date")
+    columns, keys = PRODUCT_HISTORY.columns, (*LISTING_RANGE_KEY, "report_date")
     is_listing = F.expr(none_null(LISTING))
-    is_hot = is_listing & F.xxhash64(*keys).isin(list(hot_keys(listing_rows(product_history), keys)))
+    cell = key_cell(keys)
+    hot_cells = hot_keys(listing_rows(product_history).select(cell.alias("cell")), ["cell"])
+    is_hot = is_listing & F.xxhash64(cell).isin(list(hot_cells))
     best_first = [F.desc("loaded_at"), *map(F.asc_nulls_last, (*_OBSERVED, "brand_owner", "brand"))]
 
     def with_winners(rows: DataFrame, *group: str) -> DataFrame:
@@ -42,7 +45,8 @@ def compact(product_history: DataFrame) -> Compaction:
         return rows.withColumn("wins", ~is_listing | (place == 1))
 
     shares = product_history.select(*columns, F.when(is_hot | ~is_listing, F.spark_partition_id()).alias("share"))
-    marked = checkpoint(with_winners(shares, *keys, "share"))
+    ranges = in_key_ranges(shares, ("report_date", *LISTING_RANGE_KEY, "share"))
+    marked = checkpoint(with_winners(ranges, *keys, "share"))
     is_finalist = is_hot & F.col("wins")
     judged = marked.where(~is_finalist).union(with_winners(marked.where(is_finalist), *keys))
     return Compaction(judged.where("wins").select(*columns), judged.where("NOT wins").select(*columns))

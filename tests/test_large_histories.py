@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shelfcheck import streaming
 from shelfcheck.models.void_risk import void_examples
 from shelfcheck.operators.listings import availability_transitions, status_changes
+from shelfcheck.operators.repeats import compact
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
@@ -175,3 +176,11 @@ def test_spells_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks,
 def test_search_deliveries_are_written_without_sorting(spark, awkward_folder, open_file_limits):
     QUERIES["search_history_load"](spark, awkward_folder)
     assert open_file_limits == [MAX_OPEN_FILES] * 2
+
+
+def test_compaction_keeps_days_together_in_bounded_tasks(spark, folder_for_ten_tasks, stored_plans):
+    kept = compact(product_history(spark, folder_for_ten_tasks)).kept
+    [plan] = stored_plans
+    assert_rows_are_first_held_in_ten_tasks(plan)
+    # Only the three borders between the four days can fall inside a task.
+    assert kept.selectExpr("report_date", "spark_partition_id()").distinct().count() <= 10 + 3
