@@ -24,6 +24,7 @@ LISTING_SORT_KEY = ("trusted_rpc", *FEED)
 LISTING_RANGE_KEY = ("customers_id", *STORE, "trusted_rpc")
 
 _STATE_VALUES = ("availability", "number_of_customer_reviews", "normalised_ratings")
+_STATE_COLUMNS = (*LISTING, "first_seen", "last_seen", *_STATE_VALUES, "loaded_at")
 
 
 def listing_rows(product_history: DataFrame) -> DataFrame:
@@ -124,6 +125,10 @@ def latest_states(states: DataFrame) -> DataFrame:
     The newest row is chosen by its content alone, so neither the order in which states are merged
     nor merging them twice makes a difference.
     """
+    return folded_in_key_ranges(states.select(*_STATE_COLUMNS), LISTING_RANGE_KEY, _merged_states)
+
+
+def _merged_states(states: DataFrame) -> DataFrame:
     newest = F.expr(f"min(struct(-unix_date(last_seen), {last_loaded_first(*_STATE_VALUES)} AS state)).state")
     merged = states.groupBy(*LISTING_SORT_KEY).agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), newest.alias("newest")

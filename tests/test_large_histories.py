@@ -11,6 +11,7 @@ from shelfcheck import streaming
 from shelfcheck.models.void_risk import void_examples
 from shelfcheck.operators.listings import availability_transitions, status_changes
 from shelfcheck.operators.repeats import compact
+from shelfcheck.plans.incremental import LatestListings
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
@@ -184,3 +185,9 @@ def test_compaction_keeps_days_together_in_bounded_tasks(spark, folder_for_ten_t
     assert_rows_are_first_held_in_ten_tasks(plan)
     # Only the three borders between the four days can fall inside a task.
     assert kept.selectExpr("report_date", "spark_partition_id()").distinct().count() <= 10 + 3
+
+
+def test_latest_states_are_merged_in_tasks_of_bounded_size(spark, tmp_path, folder_for_ten_tasks, stored_plans):
+    LatestListings(spark, str(tmp_path / "out")).apply(product_history(spark, folder_for_ten_tasks))
+    [plan] = stored_plans
+    assert_rows_are_first_held_in_ten_tasks(plan)
