@@ -7,11 +7,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcheck.dates import DateRange
 
 #: A task that meets this many partitions sorts the rest of its rows after all.
 MAX_OPEN_FILES = 64
 
+# Up to so many partitions, a shuffle by default passes rows straight to files instead of buffering them.
+_UNBUFFERED_PARTITIONS = 200
+
 _SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Streams write from threads of their own, so only the last write to end may take the setting back.
@@ -40,3 +46,20 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
                 if not _running_writes[spark]:
                     del _running_writes[spark]
                     spark.conf.unset(_SETTING)
+
+
+def with_few_days_per_task(rows: DataFrame, days: DateRange | None = None) -> DataFrame:
+    """The same rows, regrouped by `report_date` if a task would meet too many days for `unsorted_writes`.
+
+    Such a task would sort the rest of its input split. Regrouping spreads a large day over many
+    tasks, and lets many days share one only if they are small.
+
+    The rows' dates are read now, unless `days`, which they all lie in, are few enough anyway.
+    """
+    limit = int(rows.sparkSession.conf.get(_SETTING)) or MAX_OPEN_FILES
+    if days is not None and len(days) < limit:
+        return rows
+    met = rows.select(F.spark_partition_id().alias("task"), "report_date").distinct()
+    if met.groupBy("task").count().where(F.col("count") >= limit).isEmpty():
+        return rows
+    return rows.hint("rebalance", _UNBUFFERED_PARTITIONS, "report_date")

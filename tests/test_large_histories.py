@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,10 +13,11 @@ from shelfcheck.models.void_risk import void_examples
 from shelfcheck.operators.listings import availability_transitions, status_changes
 from shelfcheck.operators.repeats import compact
 from shelfcheck.plans.incremental import LatestListings
+from shelfcheck.plans.loads import load_product_history, quarantine_history
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
-from shelfcheck.sources.parquet import read_stream
+from shelfcheck.sources.parquet import ParquetSource, read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, day, product, products_of, write_file, write_tables
@@ -63,6 +65,21 @@ def stored_plans(spark, monkeypatch, plan_of):
     return plans
 
 
+@pytest.fixture
+def most_days_per_task(spark, monkeypatch, as_if_large):
+    """For each write, the most days that one of its tasks meets."""
+    counts, frame = [], type(spark.range(0))
+    write = frame.write.fget
+
+    def noted_write(rows):
+        met = rows.selectExpr("spark_partition_id() AS task", "report_date").distinct().collect()
+        counts.append(max(Counter(row.task for row in met).values(), default=0))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(noted_write))
+    return counts
+
+
 @pytest.fixture
 def rows_for_ten_tasks(monkeypatch):
     monkeypatch.setattr("shelfcheck.operators.frames.ROWS_PER_TASK", 20, raising=False)
@@ -191,3 +208,24 @@ def test_latest_states_are_merged_in_tasks_of_bounded_size(spark, tmp_path, fold
     LatestListings(spark, str(tmp_path / "out")).apply(product_history(spark, folder_for_ten_tasks))
     [plan] = stored_plans
     assert_rows_are_first_held_in_ten_tasks(plan)
+
+
+@pytest.mark.parametrize(
+    "load", [load_product_history, lambda *where: quarantine_history(*where).history], ids=["all", "valid"]
+)
+def test_no_task_loads_more_days_than_it_can_write_unsorted(spark, tmp_path, most_days_per_task, load):
+    rows = [product(day(-offset)) for offset in range(MAX_OPEN_FILES)] * 2
+    source = ParquetSource(spark, write_tables(tmp_path / "in", {PRODUCT_HISTORY.name: rows}))
+    stored = load(source, str(tmp_path / "out")).read()
+    assert 0 < max(most_days_per_task) < MAX_OPEN_FILES
+    assert_same_rows(stored, products_of(spark, rows))
+
+
+def test_a_long_history_that_arrives_by_day_is_loaded_without_a_shuffle(spark, tmp_path, stored_plans):
+    rows = [product(day(-offset)) for offset in range(MAX_OPEN_FILES)]
+    for number, some in enumerate((rows[:1], rows[1:])):
+        write_file(tmp_path / f"{PRODUCT_HISTORY.name}.parquet" / f"{number}.parquet", PRODUCT_HISTORY, some)
+    stored = load_product_history(ParquetSource(spark, str(tmp_path)), str(tmp_path / "out")).read()
+    [plan] = stored_plans
+    assert "Exchange" not in plan
+    assert_same_rows(stored, products_of(spark, rows))
