@@ -40,7 +40,7 @@ def load_search_delivery(rows: DataFrame, delivery: str, folder: str) -> Deliver
     path = table_path(folder, SEARCH_HISTORY)
     table = DeliveryTable(rows.sparkSession, path, SEARCH_HISTORY.schema, bulk=True)
     if not table.is_done(delivery):
-        table.write(conform(rows), delivery)
+        table.write(with_few_days_per_task(conform(rows)), delivery)
         table.mark_done(delivery)
     return table
 

@@ -13,14 +13,14 @@ from shelfcheck.models.void_risk import void_examples
 from shelfcheck.operators.listings import availability_transitions, status_changes
 from shelfcheck.operators.repeats import compact
 from shelfcheck.plans.incremental import LatestListings
-from shelfcheck.plans.loads import load_product_history, quarantine_history
+from shelfcheck.plans.loads import load_product_history, load_search_delivery, quarantine_history
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
 from shelfcheck.schemas import PRODUCT_HISTORY
 from shelfcheck.sources.parquet import ParquetSource, read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import at, day, product, products_of, write_file, write_tables
+from tests.made_up import at, day, hit, hits_of, product, products_of, write_file, write_tables
 
 QUERIES = by_name()
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -229,3 +229,10 @@ def test_a_long_history_that_arrives_by_day_is_loaded_without_a_shuffle(spark, t
     [plan] = stored_plans
     assert "Exchange" not in plan
     assert_same_rows(stored, products_of(spark, rows))
+
+
+def test_no_task_appends_more_days_of_a_delivery_than_it_can_write_unsorted(spark, tmp_path, most_days_per_task):
+    rows = hits_of(spark, [hit(day(-offset)) for offset in range(MAX_OPEN_FILES)] * 2)
+    stored = load_search_delivery(rows.coalesce(1), "backlog", str(tmp_path)).read()
+    assert 0 < max(most_days_per_task) < MAX_OPEN_FILES
+    assert_same_rows(stored, rows)
