Merge stream_search_listing_mismatch's rows in slices of bounded size

Symptom: stream_search_listing_mismatch held a whole input split, and then a fixed share of all listing days, in one task's hash table, so it spills once a history is large.
Evidence: On 10.5 million rows the partial aggregation held 134 MB a task only to cut 9.9 million rows to 8.8 million, the final one held 117 MB in each of 12 tasks, and a second shuffle regrouped the result for writing.
Fix: Count the rows, shuffle them once into even slices of the table's parts, and aggregate and write each slice in the same task; much repeated keys are still folded where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 1086 s, shuffle 5.50 -> 2.90 GB, spill 0.83 -> 0.00 GB, read 4.65 -> 6.27 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 8376 -> 6765 s, shuffle 34.74 -> 21.41 GB, spill 8.55 -> 0.00 GB, read 29.65 -> 40.43 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 1242 -> 1577 MB; with hot keys, at 1 GB of input CPU 1374 -> 1440 s, shuffle 5.80 -> 3.12 GB, spill 0.94 -> 0.00 GB, read 5.06 -> 6.86 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,12 @@ from pyspark.sql.types import StructType
 #: So many snapshot rows take about a hundred megabytes in a sort or a hash table.
 ROWS_PER_TASK = 500_000
 
+#: Fewer, because both steps of an aggregation hold a slice's keys, each in a hash table of its own.
+ROWS_PER_SLICE = 200_000
+
+#: Up to so many partitions, a shuffle by default passes rows straight to files instead of buffering them.
+UNBUFFERED_PARTITIONS = 200
+
 # Rows are counted by so many cells of keys, as a count for each key could be as long as the table.
 _KEY_CELLS = 4096
 
@@ -47,11 +55,50 @@ def folded_in_key_ranges(rows: DataFrame, keys: Sequence[str], fold: Callable[[D
     Keys so often repeated that they would overfill a task are folded once before, where they are read.
     """
     sizes = dict(rows.groupBy(key_cell(keys)).count().collect())
-    n_rows = sum(sizes.values())
-    if crowded := [cell for cell, size in sizes.items() if size > ROWS_PER_TASK + 2 * n_rows / _KEY_CELLS]:
-        is_crowded = key_cell(keys).isin(crowded)
-        rows = rows.where(~is_crowded).unionByName(fold(rows.where(is_crowded)))
-    return fold(in_key_ranges(rows, keys, n_rows))
+    return fold(in_key_ranges(_with_crowds_folded(rows, keys, fold, sizes), keys, sum(sizes.values())))
+
+
+def folded_in_slices(
+    rows: DataFrame, part: Column, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate rows in even tasks, each with a slice of a large part or with several small ones.
+
+    `part` is a whole number that follows from `keys` and is never null. `fold` groups by `keys` and
+    by the added column `slice`, and can be applied to its own result. `rows` is counted now, and
+    then needs one shuffle. Much repeated keys are folded once before, where they are read.
+    """
+    rows = rows.withColumn("part", part)
+    groups = rows.withColumn("cell", key_cell(keys)).groupingSets([["part"], ["cell"]], "part", "cell")
+    counts = groups.count().collect()
+    cells = {row.cell: row["count"] for row in counts if row.part is None}
+    parts = dict(sorted((row.part, row["count"]) for row in counts if row.cell is None))
+    n_rows = sum(parts.values())
+    n_slices = _slice_count(n_rows)
+
+    # The parts are laid end to end, a key's hash gives it a place in its own, and that line is cut evenly.
+    layout = {"part": list(parts), "size": list(parts.values()), "end": list(accumulate(parts.values()))}
+    layout = rows.sparkSession.createDataFrame(pa.table(layout), "part bigint, size bigint, end bigint")
+    place = F.col("end") - 1 - F.pmod(F.xxhash64(*keys), F.col("size"))
+    sliced = rows.join(F.broadcast(layout), "part").withColumn("slice", (place * n_slices / n_rows).cast("int"))
+    sliced = _with_crowds_folded(sliced.drop(*layout.columns), keys, fold, cells)
+    return fold(sliced.repartitionById(n_slices, "slice")).drop("slice")
+
+
+def _slice_count(n_rows: int) -> int:
+    """Slices grow towards `ROWS_PER_TASK` only where that spares the shuffle from buffering input splits."""
+    n_slices = max(math.ceil(n_rows / ROWS_PER_SLICE), 1)
+    return min(n_slices, UNBUFFERED_PARTITIONS) if n_rows <= UNBUFFERED_PARTITIONS * ROWS_PER_TASK else n_slices
+
+
+def _with_crowds_folded(
+    rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], sizes: Mapping[int, int]
+) -> DataFrame:
+    """Fold the rows of each `key_cell` that, going by the cells' `sizes`, would overfill a task."""
+    most = ROWS_PER_TASK + 2 * sum(sizes.values()) / _KEY_CELLS
+    if not (crowded := [cell for cell, size in sizes.items() if size > most]):
+        return rows
+    is_crowded = key_cell(keys).isin(crowded)
+    return rows.where(~is_crowded).unionByName(fold(rows.where(is_crowded)))
 
 
 def key_cell(keys: Sequence[str]) -> Column:

@@ -80,6 +80,10 @@ class KeyedTable:
         """The parts that rows with these keys belong in."""
         return sorted(part for (part,) in rows.select(self._part()).distinct().collect())
 
+    def bucket(self) -> Column:
+        """The bucket that a row's keys fall in."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._index()["n_buckets"]))
+
     def is_empty(self) -> bool:
         """Whether no row is stored. Then nobody need scan new rows for the parts that they touch."""
         return not self._index()["parts"]
@@ -88,8 +92,8 @@ class KeyedTable:
         """Whether the last named change had this name."""
         return change is not None and self._index()["change"] == change
 
-    def append(self, rows: DataFrame, change: str | None = None) -> None:
-        self.replace(rows, (), change)
+    def append(self, rows: DataFrame, change: str | None = None, regroup: bool = True) -> None:
+        self.replace(rows, (), change, regroup)
 
     def append_bulk(self, rows: DataFrame, change: str | None = None) -> None:
         """Append rows that are seldom read, with no shuffle if a task can have a file open for every part."""
@@ -114,13 +118,22 @@ class KeyedTable:
         index = index | {"number": index["number"] + 1, "change": change or index["change"], "parts": current}
         self.folder.write_text(f"_index/{index['number']:012}.json", json.dumps(index))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None) -> None:
-        """Add `rows` to their parts, and let `combine` fold the rows of each key. `rows` is read twice."""
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change: str | None = None,
+        regroup: bool = True,
+    ) -> None:
+        """Add `rows` to their parts, and let `combine` fold the rows of each key. `rows` is read twice.
+
+        If `combine` leaves the rows of a part together, there is no need to `regroup` them for writing.
+        """
         if self.is_empty():
-            self.append(combine(rows.select(*self.schema.fieldNames())), change)
+            self.append(combine(rows.select(*self.schema.fieldNames())), change, regroup)
         elif not self.ends_with(change) and (parts := self.parts_of(rows)):
             stored = self.read(parts)
-            self.replace(combine(stored.union(rows.select(*stored.columns))), parts, change)
+            self.replace(combine(stored.union(rows.select(*stored.columns))), parts, change, regroup)
 
     def upsert(self, rows: DataFrame, keep: str = "true") -> None:
         """Put `rows` in place of the stored rows with the same keys, null matching null.
@@ -154,5 +167,4 @@ class KeyedTable:
         return json.loads(self.folder.read_text(f"_index/{newest}")) if newest else self._first_index
 
     def _part(self) -> Column:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self._index()["n_buckets"]))
-        return F.concat_ws("_", *(key for key in self.keys if key == "report_date"), bucket)
+        return F.concat_ws("_", *(key for key in self.keys if key == "report_date"), self.bucket())

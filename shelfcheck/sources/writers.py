@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.dates import DateRange
+from shelfcheck.operators.frames import UNBUFFERED_PARTITIONS
 
 #: A task that meets this many partitions sorts the rest of its rows after all.
 MAX_OPEN_FILES = 64
 
-# Up to so many partitions, a shuffle by default passes rows straight to files instead of buffering them.
-_UNBUFFERED_PARTITIONS = 200
-
 _SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Streams write from threads of their own, so only the last write to end may take the setting back.
@@ -62,4 +60,4 @@ def with_few_days_per_task(rows: DataFrame, days: DateRange | None = None) -> Da
     met = rows.select(F.spark_partition_id().alias("task"), "report_date").distinct()
     if met.groupBy("task").count().where(F.col("count") >= limit).isEmpty():
         return rows
-    return rows.hint("rebalance", _UNBUFFERED_PARTITIONS, "report_date")
+    return rows.hint("rebalance", UNBUFFERED_PARTITIONS, "report_date")

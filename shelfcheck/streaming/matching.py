@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcheck.functions.codes import IS_VOID
 from shelfcheck.functions.keys import none_null
 from shelfcheck.operators.catalog import ITEM, catalog_entries
+from shelfcheck.operators.frames import folded_in_slices
 from shelfcheck.operators.tallies import by_region
 from shelfcheck.schemas import LISTING
 from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
@@ -64,6 +65,7 @@ def search_listing_mismatch(
 
     Both streams are merged into one stored row per listing and day, instead of being joined. Either
     side may then arrive first and however late, and repeated rows on both sides do not multiply.
+    Rows are merged in slices of the table's parts, so the tasks that merge them can also write them.
     """
     keys = ("report_date", *LISTING)
     is_live = f"({IS_VOID}) IS NOT true AS is_live"
@@ -73,10 +75,14 @@ def search_listing_mismatch(
 
     def by_listing_day(rows: DataFrame) -> DataFrame:
         flags = (F.bool_or(flag).alias(flag) for flag in ("is_listed", "is_live"))
-        return rows.groupBy(*keys).agg(*flags, F.sum("n_hits").alias("n_hits"))
+        return rows.groupBy(*keys, "slice").agg(*flags, F.sum("n_hits").alias("n_hits"))
+
+    def store_signs(batch: DataFrame, name: str) -> None:
+        part = F.xxhash64("report_date", table.bucket())
+        table.merge(batch, lambda rows: folded_in_slices(rows, part, keys, by_listing_day), name, regroup=False)
 
     def read_problems() -> DataFrame:
         problems = table.read().where("n_hits > 0 AND NOT is_live")
         return problems.selectExpr(*keys, "if(is_listed, 'void', 'not_listed') AS problem", "n_hits")
 
-    return StreamJob(signs, "append", lambda rows, name: table.merge(rows, by_listing_day, name), read_problems, folder)
+    return StreamJob(signs, "append", store_signs, read_problems, folder)

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcheck import streaming
 from shelfcheck.models.void_risk import void_examples
+from shelfcheck.operators import frames
 from shelfcheck.operators.listings import availability_transitions, status_changes
 from shelfcheck.operators.repeats import compact
 from shelfcheck.plans.incremental import LatestListings
 from shelfcheck.plans.loads import load_product_history, load_search_delivery, quarantine_history
 from shelfcheck.queries import by_name
 from shelfcheck.queries.inputs import product_history
-from shelfcheck.schemas import PRODUCT_HISTORY
+from shelfcheck.schemas import PRODUCT_HISTORY, SEARCH_HISTORY
 from shelfcheck.sources.parquet import ParquetSource, read_stream
 from shelfcheck.sources.writers import MAX_OPEN_FILES, unsorted_writes
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, day, hit, hits_of, product, products_of, write_file, write_tables
+from tests.test_streaming import Feeder
 
 QUERIES = by_name()
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -236,3 +238,43 @@ def test_no_task_appends_more_days_of_a_delivery_than_it_can_write_unsorted(spar
     stored = load_search_delivery(rows.coalesce(1), "backlog", str(tmp_path)).read()
     assert 0 < max(most_days_per_task) < MAX_OPEN_FILES
     assert_same_rows(stored, rows)
+
+
+@pytest.fixture
+def mismatch_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_SLICE", 20, raising=False)
+    return Feeder(spark, tmp_path, streaming.search_listing_mismatch, PRODUCT_HISTORY, SEARCH_HISTORY, n_buckets=2)
+
+
+def test_mismatches_are_merged_in_one_shuffle_sized_by_its_rows(mismatch_feed, stored_plans, tmp_path):
+    listed = [product(day(-offset), trusted_rpc=f"{n}") for offset in range(4) for n in range(50)]
+    mismatch_feed(listed, [])
+    # Only the seven borders between the eight parts can fall inside a task.
+    assert len(list(tmp_path.glob("job/listing_days/**/*.parquet"))) <= 10 + 7
+    problems = mismatch_feed([], [hit(day(0), trusted_rpc=f"{n}") for n in range(1, 51)])
+    assert rows_of(problems, "trusted_rpc", "problem") == [("50", "not_listed")]
+    for plan, n_tasks in zip(stored_plans, (10, 5), strict=True):
+        _, first_stage = re.split(r"\bExchange ", plan)
+        assert re.match(rf".*, {n_tasks}\), REPARTITION_BY_NUM", first_stage)
+        assert not re.search(r"Aggregate|Sort \[", first_stage)
+
+
+def test_a_much_searched_listing_is_folded_before_it_meets_in_one_task(mismatch_feed, rows_for_ten_tasks, stored_plans):
+    problems = mismatch_feed(rows_for_ten_tasks, [hit(trusted_rpc="gone")] * 300 + [hit(trusted_rpc="7")])
+    [plan] = stored_plans
+    assert "partial_sum(n_hits" in plan.partition("REPARTITION_BY_NUM")[2]
+    assert rows_of(problems, "trusted_rpc", "n_hits") == [("gone", 300)]
+
+
+def test_mismatches_leave_out_null_keys_and_outlast_empty_and_replayed_batches(mismatch_feed):
+    assert mismatch_feed([], []).isEmpty()
+    assert mismatch_feed([product(region=None)], [hit(trusted_rpc=None), hit(customers_id=None)]).isEmpty()
+    listed = [product(trusted_rpc=code, availability=state) for code, state in (("", "void"), ("q", None))]
+    mismatch_feed.fail_after_storing(listed * 2, [hit(trusted_rpc=code) for code in ("", "", "q", "r")])
+    problems = rows_of(mismatch_feed([], []), "trusted_rpc", "problem", "n_hits")
+    assert problems == [("", "void", 2), ("r", "not_listed", 1)]
+
+
+@pytest.mark.parametrize(("n_rows", "n_slices"), [(0, 1), (10**6, 5), (10**8, 200), (10**9, 5000)])
+def test_slices_keep_pace_with_the_rows(n_rows, n_slices):
+    assert frames._slice_count(n_rows) == n_slices
