@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcheck.operators.frames import folded_in_key_ranges, no_rows, stacked
 from shelfcheck.operators.joins import with_keys_in
-from shelfcheck.operators.listings import (
-    LISTING_RANGE_KEY,
-    daily_status,
-    listing_days,
-    listing_extremes,
-    listing_rows,
-    status_changes,
-)
+from shelfcheck.operators.listings import LISTING_RANGE_KEY, daily_status, listing_days, listing_rows, status_changes
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
 from shelfcheck.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from shelfcheck.sources.parquet import table_path
@@ -29,6 +22,12 @@ from shelfcheck.workspace import checkpoint
 # Every column counts, so that different rows can be parted even if their listing columns are all null.
 _WHOLE_ROW_KEY = tuple(dict.fromkeys(("report_date", *LISTING_RANGE_KEY, *PRODUCT_HISTORY.columns)))
 
+# In the change log, `since` is a listing's earliest new day and `logged_until` its newest stored one.
+_IS_LATE = "(since < logged_until) IS true"
+
+# A day without a change matters only where it may withdraw one that was logged before.
+_ALTERS_LOG = "report_date >= since AND (from_status != to_status OR report_date <= logged_until)"
+
 
 def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
     """Append arriving snapshots to the table by day, without exact copies of rows seen before."""
@@ -73,18 +72,18 @@ def listing_changes(
     log = KeyedTable(spark, f"{folder}/listing_changes", log_schema, log_keys, n_log_buckets or n_buckets)
 
     def update_log(batch: DataFrame, name: str) -> None:
-        if not (buckets := tails.parts_of(batch)):
+        is_first = tails.is_empty()
+        buckets = [] if is_first else tails.parts_of(batch)
+        if not (is_first or buckets):
             return
         day = F.col("report_date")
-        needed = stacked([tails.read(buckets).withColumn("logged_until", day), batch.withColumn("since", day)])
-        if not tails.is_empty():
-            needed = stacked([needed, _statuses_of_late_listings(statuses, needed)])
-        known = daily_status(needed, since=F.min, logged_until=F.max)
-        # A day without a change matters only where it may withdraw one that was logged before.
-        alters_log = F.expr("report_date >= since AND (from_status != to_status OR report_date <= logged_until)")
-        days = checkpoint(_with_neighbours(known).where(alters_log | F.col("is_in_tail")))
-
-        log.upsert(days.where(alters_log), keep="from_status != to_status")
+        recent = _steps(tails.read(buckets).withColumn("logged_until", day), batch.withColumn("since", day))
+        # A late listing needs more than its tail, so here it leaves just one row to mark it.
+        days = checkpoint(recent.where(f"if({_IS_LATE}, report_date = since, {_ALTERS_LOG} OR is_in_tail)"))
+        if not is_first:
+            days = _with_late_listings_redone(days, statuses, batch)
+
+        log.upsert(days.where(_ALTERS_LOG), keep="from_status != to_status")
         # The tails go last: once they have moved on, a replay of this batch needs its statuses.
         statuses.append_bulk(batch, name)
         tails.replace(days.where("is_in_tail"), buckets)
@@ -92,17 +91,29 @@ def listing_changes(
     return StreamJob(rows, "append", update_log, log.read, folder)
 
 
-def _statuses_of_late_listings(statuses: KeyedTable, days: DataFrame) -> DataFrame:
-    """The stored statuses of the listings that have a new day, `since`, before a day `logged_until`.
+def _steps(*rows: DataFrame) -> DataFrame:
+    """The rows' daily statuses `_with_neighbours`, each with its listing's `since` and `logged_until`."""
+    return _with_neighbours(daily_status(stacked(rows), since=F.min, logged_until=F.max))
+
+
+def _with_late_listings_redone(days: DataFrame, statuses: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Put the steps through all its rows in place of the one row that marks a late listing."""
+    late = checkpoint(days.where(_IS_LATE))
+    if not (parts := statuses.parts_of(late)):
+        return days
+    redone = _steps(_statuses_of_late_listings(stacked([statuses.read(parts), batch]), late), late)
+    redone = checkpoint(redone.where(_IS_LATE).where(f"{_ALTERS_LOG} OR is_in_tail"))
+    return stacked([days.where(f"NOT ({_IS_LATE})"), redone])
+
+
+def _statuses_of_late_listings(statuses: DataFrame, late: DataFrame) -> DataFrame:
+    """The statuses of the listings in `late`.
 
     They are picked by hash, so that even millions of listings can be broadcast and the statuses need
-    no shuffle. A listing that only shares a hash does no harm: its own statuses lead to its own tail.
+    no shuffle. A listing that only shares a hash does no harm: it has no row that marks it as late.
     """
-    late = checkpoint(listing_extremes(days, since=F.min, logged_until=F.max).where("since < logged_until"))
-    if not (parts := statuses.parts_of(late)):
-        return statuses.read(())
     key = F.xxhash64(*LISTING).alias("key")
-    return checkpoint(with_keys_in(statuses.read(parts).select("*", key), late.select(key), ["key"]).drop("key"))
+    return checkpoint(with_keys_in(statuses.select("*", key), late.select(key), ["key"]).drop("key"))
 
 
 def _with_neighbours(statuses: DataFrame) -> DataFrame:

@@ -153,6 +153,28 @@ def test_a_late_row_does_not_shuffle_the_stored_statuses(spark, tmp_path, stored
     assert_same_rows(log, status_changes(products_of(spark, backlog + late)))
 
 
+def test_the_change_log_does_not_look_for_the_buckets_of_a_backlog(spark, tmp_path, collected_plans):
+    streamed(spark, tmp_path, streaming.listing_changes, [product(day(0)), product(day(1), availability="void")])
+    assert sum("ExistingRDD" in plan for plan in collected_plans) == 1
+
+
+def test_the_change_log_shuffles_the_tails_once_even_for_a_late_row(spark, tmp_path, stored_plans):
+    backlog = [product(day(offset), trusted_rpc=code) for offset in (0, 2, 3) for code in "pq"]
+    batch = [product(day(1), trusted_rpc="p", availability="void"), product(day(4), trusted_rpc="q", availability="")]
+    log = streamed(spark, tmp_path, streaming.listing_changes, backlog, batch)
+    assert sum("/tails/" in plan for plan in stored_plans) == 1
+    assert_same_rows(log, status_changes(products_of(spark, backlog + batch)))
+
+
+def test_the_change_log_takes_empty_batches_null_keys_and_late_repeats(spark, tmp_path):
+    unlisted = [product(region=None), product(day(1), trusted_rpc=None, availability="void")]
+    backlog = [product(day(0)), product(day(2), availability=None), product(day(3), availability="void")]
+    late = [product(day(-1), availability=None), product(day(1), availability="void"), product(day(4))] * 2
+    log = streamed(spark, tmp_path, streaming.listing_changes, [], unlisted, backlog, unlisted, late)
+    changes = rows_of(log, "previous_date", "report_date", "to_status")
+    assert changes == [(day(0), day(1), "void"), (day(3), day(4), "in stock")]
+
+
 def test_void_examples_are_built_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
     plan = plan_of(void_examples(product_history(spark, folder_for_ten_tasks)))
     assert_rows_are_first_held_in_ten_tasks(plan)
