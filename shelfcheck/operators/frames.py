@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -49,12 +50,18 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
     return rows.repartitionByRange(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def folded_in_key_ranges(rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def folded_in_key_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
+    sizes: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Aggregate rows `in_key_ranges`. `fold` groups by `keys` or more, and can be applied to its own result.
 
     Keys so often repeated that they would overfill a task are folded once before, where they are read.
+    A caller that already has the rows' `cell_sizes` passes them as `sizes`, which spares a pass.
     """
-    sizes = dict(rows.groupBy(key_cell(keys)).count().collect())
+    sizes = cell_sizes(rows, keys) if sizes is None else sizes
     return fold(in_key_ranges(_with_crowds_folded(rows, keys, fold, sizes), keys, sum(sizes.values())))
 
 
@@ -106,6 +113,11 @@ def key_cell(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_CELLS))
 
 
+def cell_sizes(rows: DataFrame, keys: Sequence[str]) -> Counter[int]:
+    """The number of rows in each `key_cell` that has any."""
+    return Counter(dict(rows.groupBy(key_cell(keys)).count().collect()))
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

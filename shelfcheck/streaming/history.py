@@ -6,10 +6,13 @@ tables and keep no stream state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.operators.frames import folded_in_key_ranges, no_rows, stacked
+from shelfcheck.operators.frames import cell_sizes, folded_in_key_ranges, key_cell, no_rows, stacked
 from shelfcheck.operators.joins import with_keys_in
 from shelfcheck.operators.listings import LISTING_RANGE_KEY, daily_status, listing_days, listing_rows, status_changes
 from shelfcheck.schemas import LISTING, PRODUCT_HISTORY
@@ -35,21 +38,36 @@ def history_ingest(product_stream: DataFrame, folder: str) -> StreamJob:
     table = DeliveryTable(spark, table_path(folder, PRODUCT_HISTORY), PRODUCT_HISTORY.schema, bulk=True)
 
     def append_new_rows(batch: DataFrame, name: str) -> None:
-        load_time = F.unix_micros("loaded_at")
-        extent = batch.agg(F.collect_set("report_date"), F.min(load_time), F.max(load_time))
-        [(days, earliest, latest)] = extent.collect()
+        days, same_time, sizes = _extent(batch)
         if not days:
             return
         # A copy has the same load time, so Parquet's statistics rule out most of the stored rows.
-        same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
         stored = table.read_others(name, days).where(same_time)
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        different = folded_in_key_ranges(both, _WHOLE_ROW_KEY, _without_copies)
+        rows = batch.withColumn("is_new", F.lit(True))
+        if stored_sizes := cell_sizes(stored, _WHOLE_ROW_KEY):
+            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+        different = folded_in_key_ranges(rows, _WHOLE_ROW_KEY, _without_copies, sizes + stored_sizes)
         table.write(different.where("is_new"), name)
 
     return StreamJob(product_stream, "append", append_new_rows, table.read, folder)
 
 
+def _extent(batch: DataFrame) -> tuple[list[date], Column, Counter[int]]:
+    """From one pass over a batch: its days, a condition for its span of load times, and its `cell_sizes`."""
+    load_time = F.unix_micros("loaded_at")
+    groups = (
+        batch.withColumn("cell", key_cell(_WHOLE_ROW_KEY))
+        .groupingSets([["report_date"], ["cell"]], "report_date", "cell")
+        .agg(F.count("*").alias("n_rows"), F.min(load_time).alias("earliest"), F.max(load_time).alias("latest"))
+        .collect()
+    )
+    days = [group.report_date for group in groups if group.report_date is not None]
+    times = [time for group in groups for time in (group.earliest, group.latest) if time is not None]
+    span = (F.timestamp_micros(F.lit(end(times, default=None))) for end in (min, max))
+    sizes = Counter({group.cell: group.n_rows for group in groups if group.cell is not None})
+    return days, F.col("loaded_at").between(*span), sizes
+
+
 def _without_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PRODUCT_HISTORY.columns).agg(F.bool_and("is_new").alias("is_new"))
 

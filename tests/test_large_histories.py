@@ -67,6 +67,15 @@ def stored_plans(spark, monkeypatch, plan_of):
     return plans
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch, plan_of):
+    """The plans of all that is collected."""
+    plans, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    return plans
+
+
 @pytest.fixture
 def most_days_per_task(spark, monkeypatch, as_if_large):
     """For each write, the most days that one of its tasks meets."""
@@ -190,6 +199,26 @@ def test_ingest_finds_copies_in_one_shuffle_of_bounded_tasks(spark, tmp_path, ro
     assert_same_rows(stored, products_of(spark, different))
 
 
+def test_ingest_measures_a_batch_in_one_pass(spark, tmp_path, collected_plans):
+    streamed(spark, tmp_path, streaming.history_ingest, [product()])
+    assert sum("ExistingRDD" in plan for plan in collected_plans) == 1
+
+
+def test_ingest_shuffles_stored_rows_only_if_their_load_times_overlap(spark, tmp_path, stored_plans):
+    early, late = product(loaded_at=at(day(0), 1)), product(loaded_at=at(day(0), 9))
+    stored = streamed(spark, tmp_path, streaming.history_ingest, [early], [late], [late, early])
+    assert ["FileScan" in plan for plan in stored_plans] == [False, False, True]
+    assert_same_rows(stored, products_of(spark, [early, late]))
+
+
+def test_ingest_folds_many_copies_early_and_keeps_odd_rows(spark, tmp_path, rows_for_ten_tasks, stored_plans):
+    blank = dict.fromkeys(PRODUCT_HISTORY.columns) | {"report_date": day(0), "loaded_at": at(day(0))}
+    odd = [blank, product(trusted_rpc=""), product(loaded_at=None)]
+    stored = streamed(spark, tmp_path, streaming.history_ingest, [], odd + [blank] * 300, odd[:2] + rows_for_ten_tasks)
+    assert "Aggregate" in stored_plans[0].partition("rangepartitioning")[2]
+    assert_same_rows(stored, products_of(spark, odd + rows_for_ten_tasks))
+
+
 def test_transitions_are_found_in_tasks_of_bounded_size(spark, folder_for_ten_tasks, plan_of):
     plan = plan_of(QUERIES["availability_transitions"](spark, folder_for_ten_tasks))
     assert_rows_are_first_held_in_ten_tasks(plan)
